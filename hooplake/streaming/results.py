@@ -1,0 +1,154 @@
+"""Standings and running streaks from a game feed whose results get corrected and voided.
+
+Spark's state store remembers each game's latest revision. Every change is booked in a ledger, as in
+accounting: an entry of weight 1 adds a result, and one of weight -1 takes an earlier result back.
+A batch appends only its own entries and updates only the clubs that they name.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from hooplake.analytics.games import CLUB_SEASON, club_games, current_streaks, is_played
+from hooplake.operators.cleansing import deduplicate, drop_missing
+from hooplake.operators.filters import distinct_values, lookup_rows, partition_values
+from hooplake.operators.joins import attach
+from hooplake.sources.lake import Lake
+from hooplake.sources.readers import scan_if_present, scan_parquet
+from hooplake.sources.writers import merge_into, replace_table
+from hooplake.streaming.runner import start_batches
+
+STANDINGS = "standings"
+STREAKS = "current_streaks"
+
+_RESULT = ("lg", "season", "game_date", "home_team", "away_team", "home_pts", "away_pts")
+_LEDGER = """
+    game_id BIGINT, lg STRING, season INT, game_date DATE, home_team STRING, away_team STRING,
+    home_pts INT, away_pts INT, weight BIGINT, batch BIGINT
+"""
+# What one game adds to a club's line in the standings.
+_TALLIES = {
+    "wins": "int(won)",
+    "losses": "int(NOT won)",
+    "home_wins": "int(won AND at_home)",
+    "pts_for": "pts_for",
+    "pts_against": "pts_against",
+}
+_STANDING = "lg STRING, season INT, team STRING, " + ", ".join(f"{name} BIGINT" for name in _TALLIES)
+_STREAK = """
+    lg STRING, team STRING, won BOOLEAN, games BIGINT, start_date DATE, last_date DATE,
+    last_game_id BIGINT
+"""
+_CLUB = ("lg", "team")
+# Streaks span seasons, so their table is partitioned by a hash of the league instead.
+_STREAK_BUCKETS = 8
+
+
+def start_standings(reports: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep each club's wins, losses and points per season current."""
+    return start_batches(_latest_revisions(reports), update_standings, lake, STANDINGS, every)
+
+
+def start_streaks(reports: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep the run of wins or losses that each club is on current."""
+    return start_batches(_latest_revisions(reports), update_streaks, lake, STREAKS, every)
+
+
+def read_standings(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The standings, without the clubs whose games have all been taken back."""
+    return scan_if_present(spark, lake.gold(STANDINGS), _STANDING).where("wins + losses > 0")
+
+
+def read_streaks(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The running streaks, without the clubs whose games have all been taken back."""
+    return drop_missing(scan_if_present(spark, lake.gold(STREAKS), _STREAK), ["games"])
+
+
+def update_standings(games: DataFrame, lake: Lake, batch: int) -> None:
+    """Add a batch's entries to the standings. Each line records its batch, so none adds twice."""
+    entries = _book(games, lake.state(f"{STANDINGS}/ledger"), batch)
+    seasons = partition_values(entries, "season")
+    if not seasons:
+        return
+    path = lake.gold(STANDINGS)
+    stored = scan_if_present(games.sparkSession, path, f"{_STANDING}, batch BIGINT")
+    before = lookup_rows(stored, season=seasons).select(
+        *CLUB_SEASON, F.struct(*_TALLIES, "batch").alias("before")
+    )
+    lines = (
+        club_games(entries)
+        .groupBy(*CLUB_SEASON)
+        .agg(*[F.expr(f"sum(weight * {tally}) AS {name}") for name, tally in _TALLIES.items()])
+        .join(before, list(CLUB_SEASON), "left")
+        .where(F.col("before").isNull() | (F.col("before.batch") < batch))
+        .selectExpr(*CLUB_SEASON, *[f"{name} + nvl(before.{name}, 0) AS {name}" for name in _TALLIES])
+        .withColumn("batch", F.lit(batch).cast("bigint"))
+    )
+    merge_into(lines, path, "season", partial(deduplicate, keys=CLUB_SEASON, prefer=["batch"]), seasons)
+
+
+def update_streaks(games: DataFrame, lake: Lake, batch: int) -> None:
+    """Work out again the streaks of the clubs in a batch's entries.
+
+    Their whole history is read, because correcting one old game can join two runs.
+    """
+    ledger_path = lake.state(f"{STREAKS}/ledger")
+    clubs = distinct_values(club_games(_book(games, ledger_path, batch)), *_CLUB).withColumn(
+        "bucket", F.pmod(F.hash("lg"), F.lit(_STREAK_BUCKETS))
+    )
+    buckets = partition_values(clubs, "bucket")
+    if not buckets:
+        return
+    ledger = scan_if_present(games.sparkSession, ledger_path, _LEDGER)
+    theirs = attach(club_games(ledger), clubs, _CLUB, "semi")
+    standing = _net(theirs.select(*_CLUB, "game_id", "game_date", "won", "weight"))
+    streaks = clubs.join(current_streaks(standing), list(_CLUB), "left")
+    merge_into(
+        streaks.withColumn("batch", F.lit(batch).cast("bigint")),
+        lake.gold(STREAKS),
+        "bucket",
+        partial(deduplicate, keys=_CLUB, prefer=["batch"]),
+        buckets,
+    )
+
+
+def _latest_revisions(reports: DataFrame) -> DataFrame:
+    """Per game, its latest result and the seasons that it was ever reported in."""
+    return reports.groupBy("game_id").agg(
+        F.max_by(F.struct(*_RESULT), "revision").alias("result"),
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+    )
+
+
+def _book(games: DataFrame, ledger_path: str, batch: int) -> DataFrame:
+    """Write and return the entries that bring the ledger in line with these games' latest results.
+
+    They depend only on earlier batches, so a repeated batch writes the same entries again.
+    """
+    spark = games.sparkSession
+    games = games.select("game_id", "result.*", "first_season", "last_season").persist()
+    try:
+        first, last = games.agg(F.min("first_season"), F.max("last_season")).first()
+        earlier = scan_if_present(spark, ledger_path, _LEDGER).where(
+            (F.col("batch") < batch) & F.col("season").between(F.lit(first), F.lit(last))
+        )
+        taken_back = earlier.join(games, "game_id", "semi").withColumn("weight", -F.col("weight"))
+        added = games.where(is_played()).withColumn("weight", F.lit(1))
+        columns = ["game_id", *_RESULT, "weight"]
+        entries = _net(taken_back.select(*columns).union(added.select(*columns)))
+        # Sorted by season, old entries are skipped by their row group statistics.
+        replace_table(entries.sortWithinPartitions("season"), f"{ledger_path}/batch={batch}")
+    finally:
+        games.unpersist()
+    return scan_parquet(spark, f"{ledger_path}/batch={batch}", entries.schema)
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    """Let equal entries of opposite weight cancel out."""
+    netted = entries.groupBy(*entries.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+    return netted.where(F.col("weight") != 0)
