@@ -1,7 +1,9 @@
 """Lenient conversions: a value that cannot be read becomes null, with ANSI mode on or off.
 
 The expressions are written as SQL text because a table needs dozens of them, and one call into the
-JVM per column is much cheaper than one per operator.
+JVM per column is much cheaper than one per operator. The numeric ones name their result more than
+once on purpose. Spark then computes it once, in a method of its own, which keeps the projection of
+a whole table under the 8,000 bytes that the JVM will compile and makes it several times faster.
 """
 
 from __future__ import annotations
@@ -25,8 +27,7 @@ def quoted(name: str) -> str:
 
 
 def _finite(number: str) -> Column:
-    # x - x is NaN exactly if x is not finite. Naming x unconditionally more than once also makes
-    # Spark compile it as a method of its own, which keeps wide projections small enough to JIT.
+    # x - x is NaN exactly if x is not finite.
     return F.expr(f"nanvl({number} - ({number} - {number}), NULL)")
 
 
@@ -42,13 +43,12 @@ def to_double(name: str) -> Column:
 def to_integer(name: str, sql_type: str = "INT") -> Column:
     """Read a numeral and cut its fraction toward zero. Exponents and overflow give null."""
     text = quoted(name)
-    return F.expr(
-        rf"""CASE
-            WHEN {text} RLIKE r'\A *[-+]?[0-9]+(\.[0-9]*)? *\z'
-                THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
-            WHEN {text} RLIKE r'\A *[-+]?\.[0-9]+ *\z' THEN CAST(0 AS {sql_type})
-        END"""
-    )
+    whole = rf"""CASE
+        WHEN {text} RLIKE r'\A *[-+]?[0-9]+(\.[0-9]*)? *\z'
+            THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
+        WHEN {text} RLIKE r'\A *[-+]?\.[0-9]+ *\z' THEN CAST(0 AS {sql_type})
+    END"""
+    return F.expr(f"{whole} | {whole}")
 
 
 def to_boolean(name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from hooplake.analytics.players import complete_totals
 from hooplake.operators.neighbours import nearest_neighbours
-from hooplake.session import run_together
 from hooplake.sources.storage import materialize
 
 STYLE_STATS = ("pts", "x3pa", "trb", "ast", "stl", "blk")
@@ -44,31 +43,33 @@ def similar_players(stints: DataFrame, k: int = 5) -> DataFrame:
     return nearest_neighbours(points, k).toDF("player_id", "place", "similar_id", "distance")
 
 
-def player_archetypes(stints: DataFrame, k: int = 5, attempts: int = 3) -> DataFrame:
-    """Cluster the established players into ``k`` styles, with each one's distance from the style's mean.
-
-    K-means can settle in a poor optimum, so the tightest of several seeded attempts is kept.
-    """
+def player_archetypes(stints: DataFrame, k: int = 5) -> DataFrame:
+    """Cluster the established players into ``k`` styles; ``distance`` is from the style's mean."""
     profiles = style_profiles(stints)
-    if profiles.isEmpty():
-        return profiles.selectExpr("player_id", "mp", "0 AS archetype", "0D AS distance")
-    features = profiles.withColumn("features", array_to_vector("profile"))
-    learners = [
-        KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="archetype")
-        for seed in range(attempts)
-    ]
-    models = run_together(stints.sparkSession, *[partial(each.fit, features) for each in learners])
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    gaps = F.array(*[_distance(centre.tolist()) for centre in tightest.clusterCenters()])
-    nearest = F.array_position(gaps, F.array_min(gaps)).cast("int") - 1
-    assigned = profiles.withColumn("archetype", nearest)
-
-    mean = F.array(*[F.avg(F.col("profile")[axis]) for axis in _AXES])
-    means = assigned.groupBy("archetype").agg(mean.alias("mean"))
+    gaps = F.array(*[_distance([f"{x!r}D" for x in centre]) for centre in _centres(profiles, k)])
+    assigned = profiles.withColumn("gaps", gaps).selectExpr(
+        *profiles.columns, "int(array_position(gaps, array_min(gaps))) - 1 AS archetype"
+    )
+    means = assigned.groupBy("archetype").agg(
+        *[F.expr(f"avg(profile[{axis}]) AS mean_{axis}") for axis in _AXES]
+    )
+    distance = _distance([f"mean_{axis}" for axis in _AXES])
     return assigned.join(F.broadcast(means), "archetype").select(
-        "player_id", "mp", "archetype", _distance(F.col("mean")).alias("distance")
+        "player_id", "mp", "archetype", distance.alias("distance")
     )
 
 
-def _distance(point: Column | list[float]) -> Column:
-    return F.sqrt(sum((F.col("profile")[axis] - point[axis]) ** 2 for axis in _AXES))
+def _centres(profiles: DataFrame, k: int) -> list[list[float]]:
+    """K-means centres. MLlib fails unless it finds ``k`` different profiles to start from."""
+    first = profiles.select("profile").distinct().take(k + 1)
+    if len(first) <= k:
+        return sorted(row.profile for row in first) or [[0.0 for _ in _AXES]]
+    learner = KMeans(k=k, seed=0, initSteps=k - 1, maxIter=30, tol=0.02)
+    model = learner.fit(profiles.select(array_to_vector("profile").alias("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _distance(point: Sequence[str]) -> Column:
+    """The distance from ``profile`` to a point whose coordinates are SQL expressions."""
+    squares = [f"pow(profile[{axis}] - ({point[axis]}), 2)" for axis in _AXES]
+    return F.expr(f"sqrt({' + '.join(squares)})")

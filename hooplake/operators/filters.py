@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.dates import utc_month
+from hooplake.functions.dates import month_start, utc_month
 from hooplake.schemas import FIRST_SEASON, TEAM_CODES, UNWANTED_FILES
 
 
@@ -20,6 +20,11 @@ def season_range(first: int = FIRST_SEASON, last: int | None = None) -> range:
     return range(first, last + 1)
 
 
+def seasons_until(month: str | None, first: int = FIRST_SEASON, last: int | None = None) -> range:
+    """``season_range`` for a job on one month's snapshot: by default up to that month's year."""
+    return season_range(first, month_start(month).year if month and last is None else last)
+
+
 def filter_season(df: DataFrame, season: int | str) -> DataFrame:
     """Keep one season, which may be given as text, as job arguments are."""
     return df.where(F.col("season") == int(season))

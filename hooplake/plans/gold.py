@@ -16,7 +16,7 @@ from hooplake.operators.filters import (
     filter_month,
     filter_season_range,
     filter_valid_teams,
-    season_range,
+    seasons_until,
 )
 from hooplake.operators.quality import require_rows, require_schema, row_counts
 from hooplake.operators.trades import (
@@ -95,7 +95,7 @@ def backfill_gold(
     If any of the seasons would be empty, the job fails and writes nothing.
     """
     silver = scan_snapshot(spark, silver_path, month, dataset)
-    return publish_gold(silver, dataset, gold_path, season_range(first, last))
+    return publish_gold(silver, dataset, gold_path, seasons_until(month, first, last))
 
 
 def publish_season(

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.dates import month_start, utc_month
-from hooplake.operators.filters import filter_season_range, season_range
+from hooplake.functions.dates import utc_month
+from hooplake.operators.filters import filter_season_range, seasons_until
 from hooplake.operators.quality import QualityError
 from hooplake.plans.bronze import land_archives, read_bronze
 from hooplake.plans.gold import curate, require_publishable
 from hooplake.plans.silver import bronze_to_silver
-from hooplake.schemas import CSV_KINDS, PLAYERS, TEAMS, Dataset
+from hooplake.schemas import CSV_KINDS, FIRST_SEASON, PLAYERS, TEAMS, Dataset
 from hooplake.session import run_together
 from hooplake.sources.lake import Lake, Progress
 from hooplake.sources.readers import scan_parquet
@@ -77,7 +77,8 @@ def monthly_refresh(
     archives: DataFrame,
     lake: Lake,
     month: str | None = None,
-    seasons: range | None = None,
+    first: int = FIRST_SEASON,
+    last: int | None = None,
     run_id: str | None = None,
 ) -> str:
     """Take one month's downloads through Bronze and Silver to Gold, and return the month.
@@ -91,7 +92,7 @@ def monthly_refresh(
     month = month or archives.agg(utc_month(F.max("downloaded_at"))).first()[0]
     if month is None:
         raise QualityError("there are no downloads to refresh from")
-    seasons = seasons or season_range(last=month_start(month).year)
+    seasons = seasons_until(month, first, last)
     run_id = run_id and f"{run_id}/{month}"
     progress = Progress(spark, lake.state(f"refresh/{run_id}") if run_id else None)
 

@@ -123,7 +123,8 @@ GOLD_REFRESH_RESTART_SQL = f"""
 def monthly_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the newest month's downloads all the way to Gold, and summarise it by season and team."""
     lake = Lake.temporary(spark)
-    refresh.monthly_refresh(inputs.table(spark, data_dir, "source_archives"), lake, seasons=SEASONS)
+    downloads = inputs.table(spark, data_dir, "source_archives")
+    refresh.monthly_refresh(downloads, lake, first=SEASONS[0], last=SEASONS[-1])
     clubs = row_counts(_stored(spark, lake, TEAMS), ["season", "abbreviation"])
     return (
         _stored(spark, lake, PLAYERS)

@@ -21,7 +21,10 @@ _SILVER_KEY = rf"\A([^/]+)/silver/ingest_date=(\d{{4}}-\d\d)/({PLAYERS.name}|{TE
 
 
 def list_files(spark: SparkSession, prefix: str, suffix: str = PARQUET) -> DataFrame:
-    """List the files below ``prefix`` that end in ``suffix``, unopened. Fails if there are none."""
+    """List the non-empty files below ``prefix`` that end in ``suffix``, without opening them.
+
+    Fails if there are none.
+    """
     if Location(spark, prefix).exists():
         files = spark.read.load(
             prefix, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}"

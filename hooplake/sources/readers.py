@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -41,7 +42,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def scan_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read a stored dataset with its own columns first and in order, then any others."""
-    stored = scan_parquet(spark, path)
+    try:
+        stored = scan_parquet(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise QualityError(f"no Parquet file of {dataset.name} below {path}") from error
+        raise
     if dict(stored.dtypes).get("team", "string") != "string":
         # Folder names that all look like numbers would otherwise turn the code 007 into 7.
         team = StructField("team", StringType())
@@ -69,28 +75,34 @@ def scan_snapshot(spark: SparkSession, path: str, month: str | None, dataset: Da
     ``path`` is a Silver root with ``ingest_date=YYYY-MM/<dataset>`` folders, a table that holds
     its months in an ``ingest_date`` column, or the file or folder of a single snapshot.
     """
-    root = Location(spark, path)
-    folders = {
-        found: folder
-        for found in root.partition_values("ingest_date")
-        if (folder := root / f"ingest_date={found}/{dataset.name}").exists()
-    }
-    if folders:
-        month = month or max(folders)
-        if month not in folders:
-            raise QualityError(f"{path} holds no {dataset.name} snapshot of {month}")
-        return scan_dataset(spark, folders[month].path, dataset)
+    if months := _snapshot_months(spark, path, dataset):
+        folder = f"{path}/ingest_date={month or max(months)}/{dataset.name}"
+        return scan_dataset(spark, folder, dataset)
     table = scan_dataset(spark, path, dataset)
     if "ingest_date" not in table.columns:
         return table
     return filter_month(table, month).drop("ingest_date")
 
 
+def newest_snapshot(spark: SparkSession, silver_root: str, dataset: Dataset) -> str:
+    """The latest month that has a Silver folder of the dataset."""
+    months = _snapshot_months(spark, silver_root, dataset)
+    if not months:
+        raise QualityError(f"{silver_root} holds no {dataset.name} snapshot")
+    return max(months)
+
+
+def _snapshot_months(spark: SparkSession, silver_root: str, dataset: Dataset) -> list[str]:
+    root = Location(spark, silver_root)
+    months = root.partition_values("ingest_date")
+    return [month for month in months if (root / f"ingest_date={month}/{dataset.name}").exists()]
+
+
 def scan_all_snapshots(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """Read all of a lake's cleaned monthly snapshots of a dataset, with their ``ingest_date``."""
     snapshots = no_rows(spark, dataset.schema).withColumn("ingest_date", F.lit(""))
-    for month in Location(spark, lake.silver).partition_values("ingest_date"):
-        snapshot = scan_if_present(spark, lake.snapshot(month, dataset.name), dataset.schema)
+    for month in _snapshot_months(spark, lake.silver, dataset):
+        snapshot = scan_parquet(spark, lake.snapshot(month, dataset.name), dataset.schema)
         snapshots = snapshots.union(snapshot.withColumn("ingest_date", F.lit(month)))
     return snapshots
 

@@ -6,6 +6,7 @@ job keeps the current points of every stint and ranks again the seasons that a b
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hooplake.analytics.players import identified
 from hooplake.operators.cleansing import deduplicate, drop_missing
-from hooplake.operators.filters import lookup_rows, partition_values
+from hooplake.operators.filters import lookup_rows, partition_values, season_range
 from hooplake.operators.ranking import top_k_per_group
 from hooplake.plans.gold import publishable_stints
 from hooplake.schemas import PLAYERS
@@ -27,10 +28,19 @@ TABLE = "season_leaderboard"
 
 
 def start_leaderboard(
-    snapshots: DataFrame, lake: Lake, seasons: range, k: int = 10, every: str | None = None
+    snapshots: DataFrame,
+    lake: Lake,
+    seasons: range | None = None,
+    k: int = 10,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``k`` top scorers of each season. A stint's later month replaces its earlier ones."""
-    points = identified(publishable_stints(snapshots, seasons)).select(*PLAYERS.key, "ingest_date", "pts")
+    """Keep the ``k`` top scorers of each season; a stint's later month replaces its earlier ones.
+
+    By default the seasons run up to next year's, which starts this autumn.
+    """
+    seasons = seasons or season_range(last=date.today().year + 1)
+    stints = identified(publishable_stints(snapshots, seasons))
+    points = stints.select(*PLAYERS.key, "ingest_date", "pts")
     return start_batches(points, partial(rank_batch, k=k), lake, TABLE, every)
 
 

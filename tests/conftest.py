@@ -3,6 +3,7 @@ import os
 import pytest
 
 from hooplake.sources.lake import Lake
+from tests.samples import write_hostile_tables
 from tests.support import start_session
 
 
@@ -12,13 +13,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def data_dir():
+    """The supplied tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+def hostile_dir(tmp_path_factory):
+    """Small made-up tables with a hot key and dirt in every column."""
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session", params=["data_dir", "hostile_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -27,6 +27,7 @@ def start_session():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
@@ -85,10 +86,19 @@ def _columns(table):
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
+def data_files(folder):
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(df):
-    """The physical plan as adaptive execution left it."""
+    """Run the query and return its physical plan as adaptive execution left it."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(df)
 
 
 @contextmanager
