@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.measures import all_present, per_game, shooting
@@ -182,22 +182,23 @@ def player_percentile_ranks(stints: DataFrame, stats: Sequence[str] = HEADLINE_S
 
 def player_dimension(stints: DataFrame) -> DataFrame:
     """One row per player: the latest name, the most frequent position, and the teams played for."""
-    known = identified(stints)
-    latest_name = F.max(F.when(all_present("player"), F.struct("season", "player")))["player"]
-    details = known.groupBy("player_id").agg(
-        latest_name.alias("player"),
-        F.count_distinct("player").alias("name_variants"),
-        F.array_join(F.sort_array(F.collect_set("team")), ",").alias("teams"),
-        F.count_distinct("lg").alias("leagues"),
-        F.max("season").alias("last_season"),
-    )
-    positions = (
-        drop_missing(known, ["pos"])
-        .groupBy("player_id", "pos")
-        .count()
-        .groupBy("player_id")
-        .agg(F.min_by("pos", F.struct(-F.col("count"), "pos")).alias("main_pos"))
+    # Each detail becomes a row of its own, so that one aggregation counts the values of them all.
+    details = (
+        identified(stints)
+        .unpivot(["player_id", "season"], ["player", "pos", "team", "lg"], "detail", "value")
+        .where(all_present("value"))
+        .groupBy("player_id", "detail", "value")
+        .agg(F.count("*").alias("stints"), F.max("season").alias("season"))
     )
-    return details.join(positions, "player_id", "left").select(
-        "player_id", "player", "name_variants", "main_pos", "teams", "leagues", "last_season"
+
+    def of(detail: str, expression: str = "value") -> Column:
+        return F.when(F.col("detail") == detail, F.expr(expression))
+
+    return details.groupBy("player_id").agg(
+        F.max(of("player", "struct(season, value)"))["value"].alias("player"),
+        F.count(of("player")).alias("name_variants"),
+        F.min(of("pos", "struct(-stints, value)"))["value"].alias("main_pos"),
+        F.array_join(F.sort_array(F.collect_list(of("team"))), ",").alias("teams"),
+        F.count(of("lg")).alias("leagues"),
+        F.max("season").alias("last_season"),
     )

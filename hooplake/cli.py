@@ -27,7 +27,7 @@ _DATASETS = {"players": PLAYERS, "teams": TEAMS}
 _STREAMS = {
     "landing": (schemas.ARCHIVE_FEED, ingest.start_landing),
     "cleaning": (schemas.FILE_FEED, ingest.start_cleaning),
-    "leaderboard": (schemas.PLAYER_FEED, leaderboard.start_leaderboard),
+    "leaderboard": (schemas.POINTS_FEED, leaderboard.start_leaderboard),
     "standings": (schemas.REPORT_FEED, results.start_standings),
     "streaks": (schemas.REPORT_FEED, results.start_streaks),
     "intake": (schemas.REPORT_FEED, intake.start_intake),

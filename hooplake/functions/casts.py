@@ -1,9 +1,7 @@
 """Lenient conversions: a value that cannot be read becomes null, with ANSI mode on or off.
 
 The expressions are written as SQL text because a table needs dozens of them, and one call into the
-JVM per column is much cheaper than one per operator. The numeric ones name their result more than
-once on purpose. Spark then computes it once, in a method of its own, which keeps the projection of
-a whole table under the 8,000 bytes that the JVM will compile and makes it several times faster.
+JVM per column is much cheaper than one per operator.
 """
 
 from __future__ import annotations
@@ -26,9 +24,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _in_own_method(number: str) -> Column:
+    """Name a number several times, so that Spark computes it in a generated method of its own.
+
+    Inlined, the casts of a whole table exceed the 8,000 bytes up to which the JVM compiles a
+    method, and the projection runs at a fraction of its speed.
+    """
+    return F.expr(f"{number} - ({number} - {number})")
+
+
 def _finite(number: str) -> Column:
-    # x - x is NaN exactly if x is not finite.
-    return F.expr(f"nanvl({number} - ({number} - {number}), NULL)")
+    # The remainder by infinity is the number itself if that is finite, and NaN if not.
+    return _in_own_method(f"nanvl({number} % double('inf'), NULL)")
 
 
 def to_double(name: str) -> Column:
@@ -48,7 +55,7 @@ def to_integer(name: str, sql_type: str = "INT") -> Column:
             THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
         WHEN {text} RLIKE r'\A *[-+]?\.[0-9]+ *\z' THEN CAST(0 AS {sql_type})
     END"""
-    return F.expr(f"{whole} | {whole}")
+    return _in_own_method(whole)
 
 
 def to_boolean(name: str) -> Column:

@@ -10,36 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.analytics.players import complete_totals
+from hooplake.operators.filters import distinct_values
 from hooplake.operators.neighbours import nearest_neighbours
 from hooplake.sources.storage import materialize
 
 STYLE_STATS = ("pts", "x3pa", "trb", "ast", "stl", "blk")
 ESTABLISHED_MINUTES = 500
 
-_AXES = range(len(STYLE_STATS))
-
 
 def style_profiles(stints: DataFrame, min_minutes: float = ESTABLISHED_MINUTES) -> DataFrame:
-    """Per established player, ``mp`` and a ``profile`` of standardised per-minute rates."""
+    """Per established player, ``mp`` and the ``STYLE_STATS`` per minute, standardised."""
     rates = materialize(
         complete_totals(stints, ["player_id"], ["mp", *STYLE_STATS])
         .where((F.col("mp") >= min_minutes) & (F.col("mp") > 0))
         .selectExpr("player_id", "mp", *[f"{stat} / mp AS {stat}" for stat in STYLE_STATS]),
         "rates",
     )
-    moments = rates.agg(
-        *[F.struct(F.avg(stat), F.stddev_pop(stat), F.min(stat) < F.max(stat)) for stat in STYLE_STATS]
+    moments = rates.selectExpr(
+        *[f"struct(avg({s}), stddev_pop({s}), min({s}) < max({s}))" for s in STYLE_STATS]
     ).first()
-    scores = [
-        (F.col(stat) - mean) / deviation if varies else F.lit(0.0)
+    scores = {
+        stat: (F.col(stat) - mean) * (1 / deviation) if varies else F.lit(0.0)
         for stat, (mean, deviation, varies) in zip(STYLE_STATS, moments)
-    ]
-    return rates.select("player_id", "mp", F.array(*scores).alias("profile"))
+    }
+    return rates.withColumns(scores)
 
 
 def similar_players(stints: DataFrame, k: int = 5) -> DataFrame:
     """For every established player, the ``k`` with the nearest profiles, from any league."""
-    points = style_profiles(stints).selectExpr("player_id AS id", "profile AS vector")
+    points = style_profiles(stints).select("player_id", F.array(*STYLE_STATS)).toDF("id", "vector")
     return nearest_neighbours(points, k).toDF("player_id", "place", "similar_id", "distance")
 
 
@@ -50,26 +49,24 @@ def player_archetypes(stints: DataFrame, k: int = 5) -> DataFrame:
     assigned = profiles.withColumn("gaps", gaps).selectExpr(
         *profiles.columns, "int(array_position(gaps, array_min(gaps))) - 1 AS archetype"
     )
-    means = assigned.groupBy("archetype").agg(
-        *[F.expr(f"avg(profile[{axis}]) AS mean_{axis}") for axis in _AXES]
-    )
-    distance = _distance([f"mean_{axis}" for axis in _AXES])
-    return assigned.join(F.broadcast(means), "archetype").select(
+    means = assigned.groupBy("archetype").agg(*[F.avg(s).alias(f"mean_{s}") for s in STYLE_STATS])
+    distance = _distance([f"mean_{stat}" for stat in STYLE_STATS])
+    return assigned.join(F.broadcast(means), "archetype", "left").select(
         "player_id", "mp", "archetype", distance.alias("distance")
     )
 
 
-def _centres(profiles: DataFrame, k: int) -> list[list[float]]:
+def _centres(profiles: DataFrame, k: int) -> list[Sequence[float]]:
     """K-means centres. MLlib fails unless it finds ``k`` different profiles to start from."""
-    first = profiles.select("profile").distinct().take(k + 1)
+    first = distinct_values(profiles, *STYLE_STATS).take(k + 1)
     if len(first) <= k:
-        return sorted(row.profile for row in first) or [[0.0 for _ in _AXES]]
+        return sorted(first) or [[0.0] * len(STYLE_STATS)]
     learner = KMeans(k=k, seed=0, initSteps=k - 1, maxIter=30, tol=0.02)
-    model = learner.fit(profiles.select(array_to_vector("profile").alias("features")))
+    model = learner.fit(profiles.select(array_to_vector(F.array(*STYLE_STATS)).alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _distance(point: Sequence[str]) -> Column:
-    """The distance from ``profile`` to a point whose coordinates are SQL expressions."""
-    squares = [f"pow(profile[{axis}] - ({point[axis]}), 2)" for axis in _AXES]
+    """The distance from a row's profile to a point whose coordinates are SQL expressions."""
+    squares = [f"pow({stat} - ({value}), 2)" for stat, value in zip(STYLE_STATS, point)]
     return F.expr(f"sqrt({' + '.join(squares)})")

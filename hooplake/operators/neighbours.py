@@ -19,6 +19,7 @@ from hooplake.operators.joins import attach
 from hooplake.operators.ranking import top_k_per_group
 from hooplake.sources.storage import materialize
 
+_CELLS_PER_CORE = 8
 _FEWEST_CELL_ROWS, _MOST_CELL_ROWS = 1_000, 100_000
 _SAMPLE_PER_CELL, _MOST_SAMPLED = 32, 2_000_000
 _LEAF_ROWS = 128
@@ -51,10 +52,11 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int | None = None)
         return pa.table({"vector": visitors["vector"], "near": near})
 
     # Equal vectors are searched for once, and no answer can hold more than `wanted` of them.
-    located = (
+    located = materialize(
         top_k_per_group(points, ["vector"], ["id"], wanted)
         .select("id", "vector", (F.col("place") == 1).alias("asks"))
-        .mapInArrow(locate, "id STRING, vector ARRAY<DOUBLE>, asks BOOLEAN, cell INT")
+        .mapInArrow(locate, "id STRING, vector ARRAY<DOUBLE>, asks BOOLEAN, cell INT"),
+        "cells",
     )
     at_home = materialize(
         located.groupBy("cell").applyInArrow(search_home, f"{_FOUND}, radius DOUBLE, others ARRAY<INT>"),
@@ -76,8 +78,8 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int | None = None)
 def _cells_for(points: DataFrame, cell_rows: int | None) -> _Cells:
     rows = points.count()
     if cell_rows is None:
-        per_core = rows // points.sparkSession.sparkContext.defaultParallelism
-        cell_rows = min(max(per_core, _FEWEST_CELL_ROWS), _MOST_CELL_ROWS)
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        cell_rows = min(max(rows // (_CELLS_PER_CORE * cores), _FEWEST_CELL_ROWS), _MOST_CELL_ROWS)
     fraction = min(_SAMPLE_PER_CELL / cell_rows, _MOST_SAMPLED / max(rows, 1), 1.0)
     sample = points.select("vector").sample(fraction, seed=0).toArrow()
     return _Cells.fit(_matrix(sample), max(cell_rows * fraction, 1))

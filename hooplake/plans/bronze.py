@@ -26,6 +26,7 @@ from hooplake.schemas import UNWANTED_FILES
 from hooplake.sources.archives import expand_archives
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_if_present
+from hooplake.sources.storage import cached
 from hooplake.sources.writers import append_new
 
 FILE_KEY = ("feed", "ingest_date", "file_name")
@@ -49,14 +50,11 @@ def land_archives(archives: DataFrame, lake: Lake, month: str | None = None) ->
     if month:
         archives = archives.where(in_utc_month("downloaded_at", month))
     downloads = archives.select("archive_id", "feed", "downloaded_at", "zip_bytes")
-    members = stamp_ingest_month(expand_archives(downloads), "downloaded_at").persist()
-    try:
-        failed = F.col("error").isNotNull()
+    failed = F.col("error").isNotNull()
+    with cached(stamp_ingest_month(expand_archives(downloads), "downloaded_at")) as members:
         unreadable = members.where(failed).select("archive_id", "feed", "downloaded_at", "error")
         append_new(unreadable, lake.quarantine(UNREADABLE), ["archive_id"])
         land_bronze(exclude_files(members.where(~failed)), lake)
-    finally:
-        members.unpersist()
 
 
 def land_bronze(members: DataFrame, lake: Lake) -> None:

@@ -67,17 +67,20 @@ def curate(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
     return {PLAYERS.name: player_gold, TEAMS.name: team_gold}[dataset.name](silver, seasons)
 
 
-def require_publishable(gold: DataFrame, dataset: Dataset, seasons: range) -> int:
-    """Fail unless the schema is right and every season has rows; return the number of rows."""
-    require_schema(gold, dataset.required)
-    return require_rows(gold, seasons, f"Gold {dataset.name}")
+def require_publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> int:
+    """Fail unless Gold would get its schema and rows for every season; return how many.
+
+    Flagging trades changes no count, so this scans the season and team columns and joins nothing.
+    """
+    rows = {PLAYERS.name: publishable_stints, TEAMS.name: team_gold}[dataset.name](silver, seasons)
+    require_schema(rows, dataset.required)
+    return require_rows(rows, seasons, f"Gold {dataset.name}")
 
 
 def publish_gold(silver: DataFrame, dataset: Dataset, gold_path: str, seasons: range) -> int:
-    """Curate, check and write one snapshot, and return the number of rows written."""
-    gold = curate(silver, dataset, seasons)
-    rows = require_publishable(gold, dataset, seasons)
-    overwrite_partitions(gold, gold_path, dataset.partition_by, rows)
+    """Check, curate and write one snapshot, and return the number of rows written."""
+    rows = require_publishable(silver, dataset, seasons)
+    overwrite_partitions(curate(silver, dataset, seasons), gold_path, dataset.partition_by, rows)
     return rows
 
 

@@ -8,6 +8,7 @@ from hooplake.analytics import games, players
 from hooplake.operators.quality import require_rows
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_parquet
+from hooplake.sources.storage import cached
 from hooplake.sources.writers import overwrite_partitions, replace_table
 
 
@@ -32,12 +33,9 @@ def publish_team_performance(
 ) -> DataFrame:
     """Replace the seasons of the team performance table that have games; fail if none has."""
     path = lake.gold("team_performance")
-    performance = games.team_performance(reports, teams, seasons).persist()
-    try:
+    with cached(games.team_performance(reports, teams, seasons)) as performance:
         rows = require_rows(performance, name="team_performance")
         overwrite_partitions(performance, path, ["season"], rows)
-    finally:
-        performance.unpersist()
     return scan_parquet(reports.sparkSession, path, performance.schema)
 
 

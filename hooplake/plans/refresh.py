@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import utc_month
-from hooplake.operators.filters import filter_season_range, seasons_until
+from hooplake.operators.filters import seasons_until
 from hooplake.operators.quality import QualityError
 from hooplake.plans.bronze import land_archives, read_bronze
 from hooplake.plans.gold import curate, require_publishable
@@ -35,22 +35,20 @@ def refresh_gold_stepwise(
     """
     spark = players.sparkSession
     progress = Progress(spark, lake.state(f"refresh/{run_id}") if run_id else None)
-    tables = [(PLAYERS, curate(players, PLAYERS, seasons)), (TEAMS, curate(teams, TEAMS, seasons))]
-    sizes = run_together(
-        spark, *[partial(require_publishable, gold, dataset, seasons) for dataset, gold in tables]
-    )
+    tables = [(players, PLAYERS), (teams, TEAMS)]
+    sizes = run_together(spark, *[partial(require_publishable, *t, seasons) for t in tables])
 
-    def write(dataset: Dataset, gold: DataFrame, rows: int, step: range) -> None:
-        part = filter_season_range(gold, step[0], step[-1])
+    def write(silver: DataFrame, dataset: Dataset, rows: int, step: range) -> None:
+        path, by = lake.gold(dataset.name), dataset.partition_by
         progress.once(
             f"gold-{dataset.name}-{step[0]}-{step[-1]}",
-            lambda: overwrite_partitions(part, lake.gold(dataset.name), dataset.partition_by, rows),
+            lambda: overwrite_partitions(curate(silver, dataset, step), path, by, rows),
         )
 
-    size = seasons_per_step or len(seasons)
-    for start in range(0, len(seasons), size):
-        step = seasons[start : start + size]
-        run_together(spark, *[partial(write, *table, rows, step) for table, rows in zip(tables, sizes)])
+    length = seasons_per_step or len(seasons)
+    for start in range(0, len(seasons), length):
+        step = seasons[start : start + length]
+        run_together(spark, *[partial(write, *t, rows, step) for t, rows in zip(tables, sizes)])
         yield step
 
 

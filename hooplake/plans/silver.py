@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hooplake.functions.measures import all_present
 from hooplake.operators.cleansing import deduplicate, drop_missing, enforce_schema
@@ -20,6 +21,7 @@ from hooplake.operators.quality import QualityError, require_schema
 from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, CsvKind, Dataset
 from hooplake.sources.lake import Lake
 from hooplake.sources.raw_files import parse_csv_files, parse_game_logs
+from hooplake.sources.storage import cached
 from hooplake.sources.writers import replace_table, write_silver
 
 
@@ -40,13 +42,13 @@ def bronze_to_silver(
     """
     tables, all_lines = [], []
     for kind in CSV_KINDS[dataset.name]:
-        lines = typed_lines(filter_month(files, month), kind, dataset.key)
+        lines = keyed_lines(filter_month(files, month), kind, dataset.key)
         latest = [precedence, "line_no"]
         rows = usable(lines).select(*kind.schema.names, *latest)
         tables.append(deduplicate(rows, dataset.key, latest).drop(*latest))
         all_lines.append(lines.drop("ingest_date", *kind.schema.names))
     table = reduce(lambda left, right: left.join(right, list(dataset.key), "full"), tables)
-    table = table.select(*dataset.schema.names)
+    table = enforce_schema(table.select(*dataset.schema.names), dataset.schema)
     if impute:
         table = impute(table)
 
@@ -71,10 +73,10 @@ def games_to_silver(files: DataFrame, lake: Lake, precedence: str = "file_id") -
     replace_table(games, lake.silver_table(GAMES.name), GAMES.partition_by, kept)
 
 
-def typed_lines(files: DataFrame, kind: CsvKind, key: Sequence[str]) -> DataFrame:
-    """The lines of all files of one kind, typed, and marked with their problem if they have one."""
+def keyed_lines(files: DataFrame, kind: CsvKind, key: Sequence[str]) -> DataFrame:
+    """The lines of all files of one kind, with their problem if any. Only the key is typed yet."""
     lines = parse_csv_files(_named(files, kind.file_name), kind.schema.names)
-    return _require_key(enforce_schema(lines, kind.schema), key)
+    return _require_key(enforce_schema(lines, StructType([kind.schema[n] for n in key])), key)
 
 
 def usable(lines: DataFrame) -> DataFrame:
@@ -85,18 +87,14 @@ def quarantine(lines: DataFrame, path: str) -> int:
     """Replace the folder's content with the rejected lines, and return the number of the others."""
     # All usable lines collapse into one null group in their own task, so one pass serves both.
     rejected = F.when(F.col("problem").isNotNull(), F.struct(*lines.columns))
-    tally = lines.groupBy(rejected.alias("rejected")).count().persist()
-    try:
+    with cached(lines.groupBy(rejected.alias("rejected")).count()) as tally:
         rejects = drop_missing(tally, ["rejected"]).select("rejected.*")
         replace_table(rejects.hint("rebalance"), path)
         return sum(row["count"] for row in tally.where(F.col("rejected").isNull()).collect())
-    finally:
-        tally.unpersist()
 
 
 def _named(files: DataFrame, file_name: str) -> DataFrame:
-    origin = [name for name in files.columns if name != "content"]
-    return lookup_rows(files, file_name=file_name).select(*origin)
+    return lookup_rows(files, file_name=file_name).drop("content")
 
 
 def _require_key(lines: DataFrame, key: Sequence[str]) -> DataFrame:

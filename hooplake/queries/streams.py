@@ -9,7 +9,7 @@ from hooplake.plans.bronze import read_bronze
 from hooplake.queries import inputs
 from hooplake.queries.ingest import CLEANED_TABLES, LANDED_FILE
 from hooplake.queries.inputs import GAME_TABLES, PLAYER_TABLES, SEASONS
-from hooplake.schemas import ARCHIVE_FEED, FILE_FEED, PLAYER_FEED, PLAYERS, REPORT_FEED
+from hooplake.schemas import ARCHIVE_FEED, FILE_FEED, PLAYERS, POINTS_FEED, REPORT_FEED
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_all_snapshots
 from hooplake.streaming import ingest, intake, leaderboard, results
@@ -19,7 +19,7 @@ from hooplake.streaming.runner import replay, wait_for
 _FEEDS = {
     "source_archives": (ARCHIVE_FEED, ["downloaded_at", "archive_id"]),
     "bronze_files": (FILE_FEED, ["ingest_date", "file_id"]),
-    "player_totals": (PLAYER_FEED, ["ingest_date", "season", "player_id"]),
+    "player_totals": (POINTS_FEED, ["ingest_date", "season", "player_id"]),
     "game_reports": (REPORT_FEED, ["reported_at", "game_id"]),
 }
 

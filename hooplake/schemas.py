@@ -192,11 +192,7 @@ FILE_FEED = StructType(
         body=StringType(),
     )
 )
-PLAYER_FEED = StructType(
-    [
-        StructField(field.name, StringType()) if field.name in PLAYER_STATS else field
-        for field in PLAYERS.schema
-    ]
-    + _fields(ingest_date=StringType())
+POINTS_FEED = StructType(
+    PLAYERS.subset(*PLAYERS.key).fields + _fields(ingest_date=StringType(), pts=StringType())
 )
 REPORT_FEED = StructType(GAMES.schema.fields + _fields(reported_at=TimestampType()))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,12 +12,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results depend on none of these. Adaptive execution is what splits hot join keys and hot output
-# partitions, and the low minimum size keeps all cores busy on small, CPU-heavy stages.
+# Results depend on none of these.
 SETTINGS = {
+    # Adaptive execution is what splits hot join keys and hot output partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keeps all cores busy on stages that are small but heavy on CPU.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The team folders of a season are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +34,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent Spark jobs at once and return their results in order.
 

@@ -45,25 +45,29 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     body = F.col("body")
     slots = F.transform(expected, lambda name: F.array_position("header", name).cast("int") - 1)
     read = F.when(accepted, lines_of(body)).otherwise(F.array(first_line(body)))
-    lines = (
-        _with_header(files, expected)
-        .withColumn("slots", slots)
-        .select("*", F.posexplode(read).alias("index", "line"))
-        .where(~accepted | ((F.col("index") > 0) & (F.col("line") != "")))
-        .withColumn("fields", _computed_once(csv_fields(F.col("line"))))
-    )
     problem = (
         F.when(~accepted, "missing_columns")
         .when(F.col("fields").isNull(), "open_quote")
         .when(F.size("fields") != F.size("header"), "field_count")
     )
-    values = [
-        F.expr(f"if({field} IN ('', 'NA'), NULL, {field}) AS {quoted(name)}")
-        for slot, name in enumerate(columns)
-        for field in [f"get(fields, slots[{slot}])"]
-    ]
-    line_no = (F.col("index") + 1).alias("line_no")
-    return lines.select(*origin, line_no, "line", problem.alias("problem"), *values)
+    values = F.expr(
+        "transform(slots, slot -> if(get(fields, slot) IN ('', 'NA'), NULL, get(fields, slot)))"
+    )
+    return (
+        _with_header(files, expected)
+        .withColumn("slots", slots)
+        .select("*", F.posexplode(read).alias("index", "line"))
+        .where(~accepted | ((F.col("index") > 0) & (F.col("line") != "")))
+        .withColumn("fields", csv_fields(F.col("line")))
+        .withColumn("parsed", _computed_once(F.struct(problem.alias("problem"), values.alias("v"))))
+        .selectExpr(
+            *map(quoted, origin),
+            "index + 1 AS line_no",
+            "line",
+            "parsed.problem",
+            *[f"parsed.v[{slot}] AS {quoted(name)}" for slot, name in enumerate(columns)],
+        )
+    )
 
 
 def check_csv_files(files: DataFrame, kinds: Sequence[CsvKind]) -> DataFrame:

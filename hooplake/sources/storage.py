@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +76,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` for the actions inside the block. What a lost executor held is recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``df`` once into shared scratch space and continue from there.
 

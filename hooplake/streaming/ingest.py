@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooplake.operators.cleansing import deduplicate
+from hooplake.operators.cleansing import deduplicate, enforce_schema
 from hooplake.operators.filters import filter_month
 from hooplake.plans.bronze import land_archives
-from hooplake.plans.silver import quarantine, typed_lines, usable
+from hooplake.plans.silver import keyed_lines, quarantine, usable
 from hooplake.schemas import CSV_KINDS, PLAYERS
 from hooplake.session import run_together
 from hooplake.sources.lake import Lake
+from hooplake.sources.storage import cached
 from hooplake.sources.writers import merge_into
 from hooplake.streaming.runner import start_batches
 
@@ -40,16 +41,15 @@ def start_cleaning(files: DataFrame, lake: Lake, every: str | None = None) -> St
 def clean_batch(files: DataFrame, lake: Lake, batch: int) -> None:
     """Quarantine one batch's bad lines and merge the rest into the seasons that they touch."""
     (kind,) = CSV_KINDS[PLAYERS.name]
-    lines = typed_lines(files, kind, PLAYERS.key).persist()
+    lines = enforce_schema(keyed_lines(files, kind, PLAYERS.key), PLAYERS.schema)
 
     def merge(month: str, seasons: list[int]) -> None:
-        rows = filter_month(usable(lines), month).select(*kind.schema.names, *_LATEST)
+        rows = filter_month(usable(lines), month).select(*PLAYERS.schema.names, *_LATEST)
         latest = partial(deduplicate, keys=PLAYERS.key, prefer=_LATEST)
         merge_into(rows, lake.snapshot(month, PLAYERS.name), "season", latest, seasons)
 
-    try:
-        quarantine(lines.drop(*kind.schema.names), f"{lake.quarantine(REJECTED_LINES)}/batch={batch}")
+    with cached(lines):
+        rejects = f"{lake.quarantine(REJECTED_LINES)}/batch={batch}"
+        quarantine(lines.drop(*PLAYERS.schema.names), rejects)
         touched = usable(lines).groupBy("ingest_date").agg(F.collect_set("season")).collect()
         run_together(files.sparkSession, *[partial(merge, *folders) for folders in touched])
-    finally:
-        lines.unpersist()

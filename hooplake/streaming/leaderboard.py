@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hooplake.analytics.players import identified
-from hooplake.operators.cleansing import deduplicate, drop_missing
-from hooplake.operators.filters import lookup_rows, partition_values, season_range
+from hooplake.operators.cleansing import deduplicate, drop_missing, enforce_schema
+from hooplake.operators.filters import (
+    filter_season_range,
+    filter_valid_teams,
+    lookup_rows,
+    partition_values,
+    season_range,
+)
 from hooplake.operators.ranking import top_k_per_group
-from hooplake.plans.gold import publishable_stints
-from hooplake.schemas import PLAYERS
+from hooplake.schemas import PLAYERS, POINTS_FEED
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_if_present, scan_parquet
 from hooplake.sources.writers import merge_into, overwrite_partitions
@@ -39,8 +44,8 @@ def start_leaderboard(
     By default the seasons run up to next year's, which starts this autumn.
     """
     seasons = seasons or season_range(last=date.today().year + 1)
-    stints = identified(publishable_stints(snapshots, seasons))
-    points = stints.select(*PLAYERS.key, "ingest_date", "pts")
+    stints = filter_valid_teams(filter_season_range(identified(snapshots), seasons[0], seasons[-1]))
+    points = enforce_schema(stints.select(*POINTS_FEED.names), PLAYERS.subset("pts"))
     return start_batches(points, partial(rank_batch, k=k), lake, TABLE, every)
 
 

@@ -7,18 +7,21 @@ A batch appends only its own entries and updates only the clubs that they name.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooplake.analytics.games import CLUB_SEASON, club_games, current_streaks, is_played
+from hooplake.analytics.games import CLUB_SEASON, GAME_ORDER, club_games, current_streaks, is_played
 from hooplake.operators.cleansing import deduplicate, drop_missing
 from hooplake.operators.filters import distinct_values, lookup_rows, partition_values
 from hooplake.operators.joins import attach
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_if_present, scan_parquet
+from hooplake.sources.storage import cached
 from hooplake.sources.writers import merge_into, replace_table
 from hooplake.streaming.runner import start_batches
 
@@ -86,9 +89,8 @@ def update_standings(games: DataFrame, lake: Lake, batch: int) -> None:
         .join(before, list(CLUB_SEASON), "left")
         .where(F.col("before").isNull() | (F.col("before.batch") < batch))
         .selectExpr(*CLUB_SEASON, *[f"{name} + nvl(before.{name}, 0) AS {name}" for name in _TALLIES])
-        .withColumn("batch", F.lit(batch).cast("bigint"))
     )
-    merge_into(lines, path, "season", partial(deduplicate, keys=CLUB_SEASON, prefer=["batch"]), seasons)
+    _store(lines, path, CLUB_SEASON, "season", seasons, batch)
 
 
 def update_streaks(games: DataFrame, lake: Lake, batch: int) -> None:
@@ -97,31 +99,36 @@ def update_streaks(games: DataFrame, lake: Lake, batch: int) -> None:
     Their whole history is read, because correcting one old game can join two runs.
     """
     ledger_path = lake.state(f"{STREAKS}/ledger")
-    clubs = distinct_values(club_games(_book(games, ledger_path, batch)), *_CLUB).withColumn(
-        "bucket", F.pmod(F.hash("lg"), F.lit(_STREAK_BUCKETS))
-    )
-    buckets = partition_values(clubs, "bucket")
-    if not buckets:
-        return
-    ledger = scan_if_present(games.sparkSession, ledger_path, _LEDGER)
-    theirs = attach(club_games(ledger), clubs, _CLUB, "semi")
-    standing = _net(theirs.select(*_CLUB, "game_id", "game_date", "won", "weight"))
-    streaks = clubs.join(current_streaks(standing), list(_CLUB), "left")
-    merge_into(
-        streaks.withColumn("batch", F.lit(batch).cast("bigint")),
-        lake.gold(STREAKS),
-        "bucket",
-        partial(deduplicate, keys=_CLUB, prefer=["batch"]),
-        buckets,
-    )
+    touched = distinct_values(club_games(_book(games, ledger_path, batch)), *_CLUB)
+    clubs = touched.withColumn("bucket", F.pmod(F.hash("lg"), F.lit(_STREAK_BUCKETS)))
+    ledger = club_games(scan_if_present(games.sparkSession, ledger_path, _LEDGER))
+    theirs = attach(ledger, clubs, _CLUB, "semi").select(*_CLUB, *GAME_ORDER, "won", "weight")
+    with cached(clubs), cached(_net(theirs)) as history:
+        if buckets := partition_values(clubs, "bucket"):
+            streaks = clubs.join(current_streaks(history), list(_CLUB), "left")
+            _store(streaks, lake.gold(STREAKS), _CLUB, "bucket", buckets, batch)
+
+
+def _store(
+    lines: DataFrame, path: str, keys: Sequence[str], partition: str, touched: list, batch: int
+) -> None:
+    stamped = lines.withColumn("batch", F.lit(batch).cast("bigint"))
+    merge_into(stamped, path, partition, partial(deduplicate, keys=keys, prefer=["batch"]), touched)
 
 
 def _latest_revisions(reports: DataFrame) -> DataFrame:
-    """Per game, its latest result and the seasons that it was ever reported in."""
-    return reports.groupBy("game_id").agg(
-        F.max_by(F.struct(*_RESULT), "revision").alias("result"),
-        F.min("season").alias("first_season"),
-        F.max("season").alias("last_season"),
+    """Per game, its latest result and, if an earlier batch had it, the seasons it may be booked in.
+
+    In a stream ``current_timestamp`` is the time of the batch, and stays so if that is repeated.
+    """
+    seen_before = F.min("batch_time") < F.max("batch_time")
+    return (
+        reports.withColumn("batch_time", F.current_timestamp())
+        .groupBy("game_id")
+        .agg(
+            F.max_by(F.struct(*_RESULT), "revision").alias("result"),
+            F.when(seen_before, F.struct(F.min("season"), F.max("season"))).alias("booked"),
+        )
     )
 
 
@@ -130,21 +137,24 @@ def _book(games: DataFrame, ledger_path: str, batch: int) -> DataFrame:
 
     They depend only on earlier batches, so a repeated batch writes the same entries again.
     """
-    spark = games.sparkSession
-    games = games.select("game_id", "result.*", "first_season", "last_season").persist()
-    try:
-        first, last = games.agg(F.min("first_season"), F.max("last_season")).first()
-        earlier = scan_if_present(spark, ledger_path, _LEDGER).where(
-            (F.col("batch") < batch) & F.col("season").between(F.lit(first), F.lit(last))
-        )
-        taken_back = earlier.join(games, "game_id", "semi").withColumn("weight", -F.col("weight"))
-        added = games.where(is_played()).withColumn("weight", F.lit(1))
-        columns = ["game_id", *_RESULT, "weight"]
-        entries = _net(taken_back.select(*columns).union(added.select(*columns)))
-        # Sorted by season, old entries are skipped by their row group statistics.
-        replace_table(entries.sortWithinPartitions("season"), f"{ledger_path}/batch={batch}")
-    finally:
-        games.unpersist()
+    spark, columns = games.sparkSession, ["game_id", *_RESULT, "weight"]
+    with cached(games.selectExpr("game_id", "result.*", "1L AS weight", "booked")) as latest:
+        entries = latest.where(is_played() & F.col("booked").isNull()).select(*columns)
+        repeats = drop_missing(latest, ["booked"])
+        spans = distinct_values(repeats, "booked.*").collect()
+        if spans:
+            in_spans = reduce(or_, [F.col("season").between(*span) for span in spans])
+            taken_back = (
+                scan_if_present(spark, ledger_path, _LEDGER)
+                .where((F.col("batch") < batch) & in_spans)
+                .join(repeats, "game_id", "semi")
+                .withColumn("weight", -F.col("weight"))
+            )
+            corrected = repeats.where(is_played()).select(*columns)
+            entries = entries.union(_net(corrected.union(taken_back.select(*columns))))
+        # Sorted by season, the entries of other seasons are skipped by their Parquet statistics.
+        by_season = entries.hint("rebalance", "season").sortWithinPartitions("season")
+        replace_table(by_season, f"{ledger_path}/batch={batch}")
     return scan_parquet(spark, f"{ledger_path}/batch={batch}", entries.schema)
 
 

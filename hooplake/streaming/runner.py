@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hooplake.session import temporary_settings
 from hooplake.sources.lake import Lake
 from hooplake.sources.storage import scratch_folder
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State has a row per game or report and never expires, so it belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -19,6 +21,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,19 +50,16 @@ def replay(
     return read_feed(spark, path, schema, math.ceil(files / batches))
 
 
-def start(writer: DataStreamWriter, spark: SparkSession, lake: Lake, name: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, spark: SparkSession, lake: Lake, name: str, every: str | None
+) -> StreamingQuery:
     """Start a job that runs at an interval such as ``"5 minutes"``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    # A query copies the session's settings as it starts, so the session can have its own back.
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        checkpoint = lake.state(f"{name}/checkpoint")
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    writer = writer.trigger(**trigger).option("checkpointLocation", lake.state(f"{name}/checkpoint"))
+    defaults = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    # A query takes its own copy of the session as it starts.
+    with temporary_settings(spark, defaults):
+        return writer.start()
 
 
 def start_batches(
@@ -70,8 +70,14 @@ def start_batches(
     every: str | None,
 ) -> StreamingQuery:
     """Call ``apply(rows, lake, batch)`` for each batch; after a stop, again for the same one."""
-    writer = changes.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rows, batch: apply(rows, lake, batch))
+    adaptive = {_ADAPTIVE: changes.sparkSession.conf.get(_ADAPTIVE)}
+
+    def apply_adaptively(rows: DataFrame, batch: int) -> None:
+        # A stateful query turns adaptive execution off, which the joins and writes of a batch need.
+        with temporary_settings(rows.sparkSession, adaptive):
+            apply(rows, lake, batch)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply_adaptively)
     return start(writer, changes.sparkSession, lake, name, every)
 
 

@@ -14,11 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hooplake import schemas
 
-PLAYER_TOTALS = to_arrow_schema(schemas.PLAYER_FEED).insert(31, pa.field("notes", pa.string()))
-TEAM_SEASONS = pa.schema(
-    (name, pa.int32() if name == "season" else pa.string())
-    for name in [*schemas.TEAMS.schema.names, "ingest_date"]
-)
+
+def _as_text(*names):
+    return pa.schema((name, pa.int32() if name == "season" else pa.string()) for name in names)
+
+
+PLAYER_TOTALS = _as_text(*schemas.PLAYERS.schema.names, "notes", "ingest_date")
+TEAM_SEASONS = _as_text(*schemas.TEAMS.schema.names, "ingest_date")
 GAME_REPORTS = to_arrow_schema(schemas.REPORT_FEED)
 BRONZE_FILES = to_arrow_schema(schemas.FILE_FEED)
 SOURCE_ARCHIVES = to_arrow_schema(schemas.ARCHIVE_FEED)

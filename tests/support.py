@@ -2,7 +2,6 @@
 
 import math
 import tempfile
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -99,16 +98,3 @@ def final_plan(df):
     """Run the query and return its physical plan as adaptive execution left it."""
     df.collect()
     return executed_plan(df)
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hooplake.functions import casts, dates, measures, text
+from hooplake.session import temporary_settings
 from tests import brute_force
 from tests.samples import ODD_NUMBERS, utc
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 
 def evaluate(spark, expression, values):
@@ -23,7 +24,7 @@ def test_integers_are_cut_toward_zero(spark, ansi):
     expected = {" 82 ": 82, "82.0": 82, "82.7": 82, "-3.9": -3, ".456": 0, "+5.": 5}
     expected |= {"2147483647.9": 2**31 - 1, "0.99999999999999999999": 0}
     expected |= dict.fromkeys(["NA", "", "3000000000", "1e2", ".", "-", "1.2.3"])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, casts.to_integer("v"), expected) == list(expected.values())
 
 

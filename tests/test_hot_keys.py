@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from hooplake.analytics import games
 from hooplake.operators import components, distribution, neighbours, sequences, trades
+from hooplake.session import temporary_settings
 from hooplake.sources.writers import overwrite_partitions
 from tests import brute_force
 from tests.samples import GAME_REPORTS, frame, random_reports, report
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, final_plan
 
 # With these, adaptive execution treats a few kilobytes as it would treat gigabytes.
 TINY_CLUSTER = {
@@ -65,7 +66,7 @@ def test_components_of_chains_stars_and_loners_spread_over_many_tasks(spark, mon
     edges = [(f"c{n:04}", f"c{n + 1:04}") for n in range(600)]
     edges += [("hub", f"s{n}") for n in range(600)] + [("alone", "alone"), ("", "é")]
     table = spark.createDataFrame(edges * 2, "a STRING, b STRING")
-    with settings(spark, TINY_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+    with temporary_settings(spark, TINY_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         found = components.connected_components(table).groupBy("component").agg(F.collect_list("node"))
         groups = dict(found.collect())
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, brute_force.components(edges)))
@@ -97,14 +98,14 @@ def test_the_trade_join_splits_a_hot_player(spark):
         "md5(string(id)) AS notes",
     )
     flagged = trades.flag_changed_team(trades.stint_rows(rows), trades.combined_rows(rows))
-    with settings(spark, TINY_CLUSTER):
+    with temporary_settings(spark, TINY_CLUSTER):
         assert "skew=true" in final_plan(flagged)
         assert_rows(flagged.groupBy("changed_team").count(), [(1, 18_000), (0, 36_000)])
 
 
 def test_a_hot_partition_is_written_by_many_tasks(spark, tmp_path):
     rows = spark.range(20_000, numPartitions=8).selectExpr("id", "if(id < 5, 'LAL', 'BOS') AS team")
-    with settings(spark, TINY_CLUSTER):
+    with temporary_settings(spark, TINY_CLUSTER):
         overwrite_partitions(rows, str(tmp_path), ["team"])
     assert len(list(tmp_path.glob("team=BOS/*.parquet"))) >= 4
     assert len(list(tmp_path.glob("team=LAL/*.parquet"))) == 1

@@ -3,7 +3,8 @@
 import re
 
 from hooplake.queries import gold, players, steps, teams
-from tests.support import executed_plan, final_plan, settings
+from hooplake.session import temporary_settings
+from tests.support import executed_plan, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -41,12 +42,12 @@ def test_queries_shuffle_no_more_than_they_need(spark, data_dir):
         teams.team_rolling_form: 2,
         teams.head_to_head: 2,
     }
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         assert {query: shuffles(query(spark, data_dir)) for query in budgets} == budgets
 
 
 def test_nothing_that_grows_with_the_data_is_forced_to_broadcast(spark, hostile_dir):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         for query in (steps.player_gold, players.player_percentile_ranks, players.teammate_networks):
             assert "Broadcast" not in final_plan(query(spark, hostile_dir))
 

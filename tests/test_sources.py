@@ -12,9 +12,10 @@ from hooplake.operators.cleansing import deduplicate
 from hooplake.operators.quality import QualityError
 from hooplake.plans.refresh import refresh_gold
 from hooplake.schemas import PLAYERS, TEAMS
+from hooplake.session import temporary_settings
 from hooplake.sources import catalog, listing, readers, storage, writers
 from tests.samples import PLAYER_TOTALS, TEAM_SEASONS, club, frame, stint
-from tests.support import assert_rows, data_files, settings
+from tests.support import assert_rows, data_files
 
 
 def test_csv_is_read_as_text_with_nulls(spark, tmp_path):
@@ -101,7 +102,7 @@ def test_a_merge_that_dies_while_swapping_folders_loses_no_row(spark, tmp_path,
 
     merge(spark, tmp_path, ("a", 1, 2016), ("b", 1, 2016))
     dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with settings(spark, dynamic), monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with temporary_settings(spark, dynamic), monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(writers, "overwrite_partitions", swap_half_and_die)
         merge(spark, tmp_path, ("b", 2, 2016))
     assert_rows(readers.scan_parquet(spark, str(tmp_path)), [("b", 2, 2016)])

@@ -76,7 +76,7 @@ def test_the_leaderboard_is_right_after_every_batch(spark, lake, deliver):
     def start(feed):
         return [leaderboard.start_leaderboard(feed, lake, SEASONS)]
 
-    for so_far in deliver("player_totals", schemas.PLAYER_FEED, start):
+    for so_far in deliver("player_totals", schemas.POINTS_FEED, start):
         board = leaderboard.read_leaderboard(spark, lake)
         assert_matches_sql(board, so_far, streams.STREAM_SEASON_LEADERBOARD_SQL)
 
