@@ -8,29 +8,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.analytics.players import HEADLINE_STATS, identified
-from hooplake.functions.measures import ratio_of_sums
+from hooplake.functions.measures import paired_sum, season_bits
+from hooplake.operators.joins import attach
 
 FILTERS = {"season": "all_seasons", "team": "all_teams", "pos": "all_positions"}
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_SHARES = {"x3p_percent": ("x3p", "x3pa"), "x3p_attempt_share": ("x3pa", "fga")}
+
 
 def filter_totals(stints: DataFrame) -> DataFrame:
     """Exact totals for every combination of the filters.
 
     The ``all_*`` flags tell a filter that is not set from a value that is null.
     """
-    measures = {
-        "stints": F.count("*"),
-        "players": F.count_distinct("player_id"),
-        "pts": F.sum("pts"),
-        "x3p_percent": ratio_of_sums("x3p", "x3pa"),
-        "x3p_attempt_share": ratio_of_sums("x3pa", "fga"),
-    }
+    sums = {"stints": F.count("*"), "pts": F.sum("pts")}
+    for name, (part, whole) in _SHARES.items():
+        sums |= {f"{name}_part": paired_sum(part, whole), f"{name}_whole": paired_sum(whole, part)}
+    cells = stints.groupBy(*FILTERS).agg(*[total.alias(name) for name, total in sums.items()])
     flags = [(F.grouping(name) == 1).alias(flag) for name, flag in FILTERS.items()]
+    totals = cells.cube(*FILTERS).agg(*flags, *[F.sum(name).alias(name) for name in sums])
+    setting = [*FILTERS.values(), *FILTERS]
+    shares = [f"try_divide({name}_part, {name}_whole) AS {name}" for name in _SHARES]
+    return attach(totals, _distinct_players(stints), setting).selectExpr(
+        *setting, "stints", "nvl(players, 0) AS players", "pts", *shares
+    )
+
+
+def _distinct_players(stints: DataFrame) -> DataFrame:
+    """Count the players under each setting of the filters.
+
+    A plain cube would shuffle every stint eight times. With the seasons packed into one number, a
+    player needs only a row per team and position, and equal careers are unpacked once.
+    """
+    where = ["all_teams", "all_positions", "team", "pos"]
+    subsets = [["player_id", *kept] for kept in (["team", "pos"], ["team"], ["pos"], [])]
+    careers = (
+        identified(stints)
+        .groupingSets(subsets, "player_id", "team", "pos")
+        .agg(
+            *[(F.grouping(name) == 1).alias(FILTERS[name]) for name in ("team", "pos")],
+            F.min("season").alias("debut"),
+            season_bits().alias("bits"),
+        )
+        .groupBy(*where, "debut", "bits")
+        .count()
+    )
+    played = F.expr("filter(sequence(debut, debut + 63), year -> bit_get(bits, year & 63) = 1)")
     return (
-        stints.cube(*FILTERS)
-        .agg(*flags, *[measure.alias(name) for name, measure in measures.items()])
-        .select(*FILTERS.values(), *FILTERS, *measures)
+        careers.withColumn("season", F.explode(F.array_append(played, F.lit(None).cast("int"))))
+        .groupBy(F.col("season").isNull().alias("all_seasons"), "season", *where)
+        .agg(F.sum("count").alias("players"))
     )
 
 

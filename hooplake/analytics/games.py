@@ -12,7 +12,13 @@ from hooplake.functions.measures import all_present
 from hooplake.operators.cleansing import deduplicate, drop_missing
 from hooplake.operators.filters import filter_season_range
 from hooplake.operators.joins import attach
-from hooplake.operators.sequences import BLOCK_ROWS, Sequences, longest_group, win_loss_streaks
+from hooplake.operators.sequences import (
+    SPLITTING,
+    Sequences,
+    Splitting,
+    longest_group,
+    win_loss_streaks,
+)
 from hooplake.schemas import GAMES
 
 LEAGUE_SEASON = ("lg", "season")
@@ -36,7 +42,7 @@ def played_games(reports: DataFrame) -> DataFrame:
 
 
 def club_games(games: DataFrame) -> DataFrame:
-    """Each game from both sides: ``team``, ``opponent``, the two scores, ``at_home`` and ``won``."""
+    """Each game from both sides: ``team``, ``opponent``, the scores, ``at_home`` and ``won``."""
     sides = """
         stack(2, home_team, away_team, bigint(home_pts), bigint(away_pts), true,
                  away_team, home_team, bigint(away_pts), bigint(home_pts), false)
@@ -51,14 +57,14 @@ def _most_games_of_a_club(reports: DataFrame) -> int:
     return longest_group(reports, LEAGUE_SEASON)
 
 
-def club_streaks(reports: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def club_streaks(reports: DataFrame, splitting: Splitting = SPLITTING) -> DataFrame:
     """Every winning and losing streak of every club in each season."""
     streaks = win_loss_streaks(
         club_games(played_games(reports)),
         CLUB_SEASON,
         GAME_ORDER,
         longest=_most_games_of_a_club(reports),
-        block_rows=block_rows,
+        splitting=splitting,
     )
     return streaks.selectExpr(
         *CLUB_SEASON,
@@ -94,8 +100,8 @@ def current_streaks(sides: DataFrame) -> DataFrame:
     )
 
 
-def rolling_form(reports: DataFrame, span: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """After each game, a club's wins, scoring and net rating over its last ``span`` of the season."""
+def rolling_form(reports: DataFrame, span: int = 5, splitting: Splitting = SPLITTING) -> DataFrame:
+    """After each game, the club's form over its last ``span`` games of that season."""
     timed = F.col("possessions") > 0
 
     def form(recent: WindowSpec) -> dict[str, Column]:
@@ -108,7 +114,7 @@ def rolling_form(reports: DataFrame, span: int = 5, block_rows: int = BLOCK_ROWS
         }
 
     sides = club_games(played_games(reports)).drop("revision", "opponent", "at_home")
-    seasons = Sequences(sides, CLUB_SEASON, GAME_ORDER, _most_games_of_a_club(reports), block_rows)
+    seasons = Sequences(sides, CLUB_SEASON, GAME_ORDER, _most_games_of_a_club(reports), splitting)
     return seasons.with_trailing(span, form).select(
         "game_id", "team", "lg", "season", "game_date", "games", "wins", "pts_per_game", "net_rtg"
     )

@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hooplake.functions.measures import all_present, per_game, shooting
+from hooplake.functions.measures import all_present, per_game, seasons_played, shooting
 from hooplake.operators.cleansing import drop_missing
 from hooplake.operators.distribution import with_percentiles
 from hooplake.operators.filters import lookup_rows
@@ -52,7 +52,7 @@ def player_season_averages(stints: DataFrame) -> DataFrame:
 
 def player_career_stats(stints: DataFrame) -> DataFrame:
     """Each player's totals, and averages per season and per game."""
-    seasons = F.count_distinct("season")
+    seasons = seasons_played()
     return (
         identified(stints)
         .groupBy("player_id")
@@ -61,7 +61,7 @@ def player_career_stats(stints: DataFrame) -> DataFrame:
             F.max("season").alias("last_season"),
             seasons.alias("seasons"),
             *[F.sum(stat).alias(stat) for stat in ("g", *HEADLINE_STATS)],
-            *[F.try_divide(F.sum(stat), seasons).alias(f"{stat}_per_season") for stat in HEADLINE_STATS],
+            *[F.try_divide(F.sum(s), seasons).alias(f"{s}_per_season") for s in HEADLINE_STATS],
             *per_game(*HEADLINE_STATS),
         )
     )
@@ -108,7 +108,7 @@ def top_scorers(stints: DataFrame, since: int = FIRST_SEASON, k: int = 10) -> Da
         .agg(
             F.max(F.when(scored, F.col("player"))).alias("player"),
             F.sum("pts").alias("pts"),
-            F.size(F.collect_set(F.when(scored, F.col("season")))).cast("bigint").alias("seasons"),
+            seasons_played(F.when(scored, F.col("season"))).alias("seasons"),
         )
     )
     return top_k(careers.where(scored), [F.desc("pts"), "player_id"], k)

@@ -49,7 +49,7 @@ def trade_totals(snapshot: DataFrame) -> DataFrame:
 
 
 def team_points(stints: DataFrame, teams: DataFrame) -> DataFrame:
-    """Compare each club's points with its players'. Coverage far from 1 means lost or doubled stints."""
+    """Compare each club's points with its players', to find lost or doubled stints."""
     players = (
         drop_missing(stints, ["lg"])
         .groupBy(*CLUB_SEASON)

@@ -15,7 +15,7 @@ FULLEST_FIRST = ("g", "mp", "pts")
 
 
 def _variants(snapshots: DataFrame) -> DataFrame:
-    """Keyed rows with their points and a SHA-256 of all stored values, to shuffle in their place."""
+    """Keyed rows with their points and a SHA-256 that is shuffled in place of all values."""
     values = F.struct(*map(quoted, snapshots.drop("ingest_date", *PLAYERS.key).columns))
     digested = snapshots.withColumn("variant", F.unhex(F.sha2(F.to_json(values), 256)))
     keyed = cast_player_columns(drop_missing(digested, PLAYERS.key))

@@ -70,6 +70,6 @@ def playoff_team_profile(teams: DataFrame) -> DataFrame:
     """Per season, how the teams that reached the playoffs differ from those that did not."""
     clubs = drop_missing(teams, ["abbreviation"])
     by = ["season", "playoffs"]
-    means = [F.avg(stat).alias(stat) for stat in ("o_rtg", "d_rtg", "pace", "x3p_ar", "pts_per_game")]
+    means = [F.avg(s).alias(s) for s in ("o_rtg", "d_rtg", "pace", "x3p_ar", "pts_per_game")]
     profile = clubs.groupBy(*by).agg(F.count("*").alias("team_rows"), *means)
     return attach(profile, exact_median(clubs, by, "n_rtg", "median_n_rtg"), by)

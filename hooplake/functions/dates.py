@@ -24,7 +24,7 @@ def utc_month(timestamp: Column | str) -> Column:
 
 
 def month_start(month: str) -> datetime:
-    """The first instant of a month. Anything but YYYY-MM is refused, as months name folders."""
+    """The first instant of a month. Anything but YYYY-MM is refused."""
     if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
         raise ValueError(f"a month is written YYYY-MM, not {month!r}")
     return datetime(int(month[:4]), int(month[5:]), 1, tzinfo=timezone.utc)

@@ -12,11 +12,11 @@ passes settle any number of blocks, and at worst each pass fixes one more.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,14 +25,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hooplake.analytics.games import GAME_ORDER, played_games
 from hooplake.operators.joins import attach
-from hooplake.operators.sequences import BLOCK, BLOCK_ROWS, cut_into_blocks
+from hooplake.operators.sequences import BLOCK, SPLITTING, Splitting, cut_into_blocks
 from hooplake.sources.storage import materialize
 
 START = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
-RATINGS = ("home_elo", "away_elo", "home_expected", "home_elo_after", "away_elo_after")
 
+_BEFORE_GAME = ("home_elo", "away_elo", "home_expected")
 # Block borders have settled once no starting rating moves by more than this.
 _SETTLED = 1e-8
 # The share of an error in a club's rating that survives one even game.
@@ -40,34 +40,40 @@ _MEMORY = 1 - K_FACTOR * math.log(10) / (4 * SCALE)
 _BORDER = f"lg STRING, {BLOCK} BIGINT, team STRING, start DOUBLE"
 
 
-def elo_ratings(reports: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For every played game, both clubs' ratings before and after it and the home win expectation."""
+def elo_ratings(reports: DataFrame, splitting: Splitting = SPLITTING) -> DataFrame:
+    """For every played game, both clubs' ratings before and after, and the home side's chance."""
     games = played_games(reports).selectExpr(
-        "lg", *GAME_ORDER, "home_team", "away_team", "home_pts > away_pts AS home_won"
+        "lg", *GAME_ORDER, "home_team", "away_team", "int(home_pts > away_pts) AS home_won"
     )
-    rated = StructType(games.schema.fields + [StructField(name, DoubleType()) for name in RATINGS])
-    long_leagues = reports.groupBy("lg").count().where(F.col("count") > block_rows)
+    rated = StructType(games.schema.fields + [StructField(n, DoubleType()) for n in _BEFORE_GAME])
+    long_leagues = reports.groupBy("lg").count().where(F.col("count") > splitting.above)
     if long_leagues.isEmpty():
         result = _rate_by_league(games, rated)
     else:
         games, long_leagues = materialize(games, "games"), materialize(long_leagues, "leagues")
         short, long = (attach(games, long_leagues, ["lg"], how) for how in ("anti", "semi"))
-        result = _rate_by_league(short, rated).union(_rate_by_block(long, rated, block_rows))
-    return result.select("game_id", "lg", "home_team", "away_team", *RATINGS)
+        blocks = cut_into_blocks(long, ["lg", *GAME_ORDER], splitting.block_rows)
+        result = _rate_by_league(short, rated).union(_rate_by_block(blocks, rated))
+    gain = K_FACTOR * (F.col("home_won") - F.col("home_expected"))
+    return result.select(
+        *("game_id", "lg", "home_team", "away_team", *_BEFORE_GAME),
+        (F.col("home_elo") + gain).alias("home_elo_after"),
+        (F.col("away_elo") - gain).alias("away_elo_after"),
+    )
 
 
 def _play(games: pa.Table | pa.RecordBatch, ratings: dict[str, float]) -> pa.Table | pa.RecordBatch:
-    """Play ordered games of one league, updating ``ratings``, and append the ``RATINGS`` columns."""
-    results = []
-    fixtures = (games[name].to_pylist() for name in ("home_team", "away_team", "home_won"))
+    """Play ordered games of one league, updating ``ratings``; append what held before each."""
+    before = []
+    fixtures = (np.asarray(games[name]).tolist() for name in ("home_team", "away_team", "home_won"))
     for home, away, home_won in zip(*fixtures):
         home_elo, away_elo = ratings.get(home, START), ratings.get(away, START)
         expected = 1 / (1 + 10 ** ((away_elo - home_elo) / SCALE))
         gain = K_FACTOR * (home_won - expected)
         ratings[home], ratings[away] = home_elo + gain, away_elo - gain
-        results.append((home_elo, away_elo, expected, home_elo + gain, away_elo - gain))
-    for name, values in zip(RATINGS, zip(*results)):
-        games = games.append_column(name, pa.array(values, pa.float64()))
+        before += home_elo, away_elo, expected
+    for name, values in zip(_BEFORE_GAME, np.reshape(before, (-1, len(_BEFORE_GAME))).T):
+        games = games.append_column(name, pa.array(values))
     return games
 
 
@@ -87,8 +93,11 @@ def _rate_by_league(games: DataFrame, rated: StructType) -> DataFrame:
     return in_order.mapInArrow(play_leagues, rated)
 
 
-def _rate_by_block(games: DataFrame, rated: StructType, block_rows: int) -> DataFrame:
-    blocks = cut_into_blocks(games, ["lg", *GAME_ORDER], block_rows).groupBy("lg", BLOCK)
+def _rate_by_block(games: DataFrame, rated: StructType) -> DataFrame:
+    def play_block(block, border):
+        return _play(_in_order(block), _ratings_at(border)).select(rated.names)
+
+    blocks = games.groupBy("lg", BLOCK)
     starts = games.sparkSession.createDataFrame([], _BORDER)
     moved = math.inf
     while moved > _SETTLED:
@@ -98,9 +107,7 @@ def _rate_by_block(games: DataFrame, rated: StructType, block_rows: int) -> Data
         in_order = ends.repartition("lg").sortWithinPartitions("lg", BLOCK)
         starts = materialize(in_order.mapInArrow(_carry_over, f"{_BORDER}, moved DOUBLE"), "starts")
         moved = starts.agg(F.max("moved")).first()[0] or 0.0
-    return blocks.cogroup(starts.groupBy("lg", BLOCK)).applyInArrow(
-        lambda block, border: _play(_in_order(block), _ratings_at(border)).select(rated.names), rated
-    )
+    return blocks.cogroup(starts.groupBy("lg", BLOCK)).applyInArrow(play_block, rated)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -116,13 +123,18 @@ def _block_ends(block, border):
     before = _ratings_at(border)
     after = dict(before)
     _play(_in_order(block), after)
-    where = block.select(["lg", BLOCK]).slice(0, 1).to_pylist()[0]
-    played = Counter(block["home_team"].to_pylist() + block["away_team"].to_pylist())
-    return pa.Table.from_pylist(
-        [
-            {**where, "team": team, "start": before.get(team, START), "end": after[team], "games": n}
-            for team, n in played.items()
-        ]
+    sides = pa.chunked_array(block["home_team"].chunks + block["away_team"].chunks)
+    played = pc.value_counts(sides)
+    teams = played.field("values").to_pylist()
+    return pa.table(
+        {
+            "lg": pa.repeat(block["lg"][0], len(teams)),
+            BLOCK: pa.repeat(block[BLOCK][0], len(teams)),
+            "team": teams,
+            "start": [before.get(team, START) for team in teams],
+            "end": [after[team] for team in teams],
+            "games": played.field("counts"),
+        }
     )
 
 

@@ -25,9 +25,8 @@ def impute_positions(stints: DataFrame, check_season: int | None = None) -> Data
     of ``check_season`` are held out and predicted too, which shows how far to trust the model.
     """
     identity = ["player_id", "season", "team", "pos", "mp"]
-    rates = materialize(
-        stints.selectExpr(*identity, *[f"if(mp > 0, {s} / mp, NULL) AS {s}" for s in ROLE_STATS]), "rates"
-    )
+    per_minute = [f"if(mp > 0, {stat} / mp, NULL) AS {stat}" for stat in ROLE_STATS]
+    rates = materialize(stints.selectExpr(*identity, *per_minute), "rates")
     positions = F.lit(list(POSITIONS))
     label = F.coalesce(F.array_position(positions, F.col("pos")), F.lit(0)) - 1
     teaches = (label >= 0) & ~F.col("season").eqNullSafe(check_season)

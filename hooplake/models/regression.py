@@ -1,4 +1,4 @@
-"""Least squares from sums that Spark aggregates; only a matrix of feature pairs leaves the cluster."""
+"""Least squares from sums that Spark aggregates, one for each pair of features."""
 
 from __future__ import annotations
 
@@ -29,9 +29,7 @@ class LinearFit:
         return linear(self.intercept, self.coefficients.values(), map(F.col, self.coefficients))
 
 
-def least_squares(
-    df: DataFrame, features: Sequence[str], target: str, weight: str = "1"
-) -> LinearFit:
+def least_squares(df: DataFrame, features: Sequence[str], target: str) -> LinearFit:
     """Fit ``target`` on ``features`` with an intercept. No value may be null.
 
     The values are centred before they are multiplied, which takes a second pass but keeps the sums
@@ -39,19 +37,21 @@ def least_squares(
     """
     names = [*features, target]
     rows, *columns = df.selectExpr(
-        "count(*)",
-        *[f"struct(sum({weight} * {n}) / sum({weight}), min({n}) < max({n}))" for n in names],
+        "count(*)", *[f"struct(avg({name}), min({name}) < max({name}))" for name in names]
     ).first()
+    no_fit = LinearFit(0.0, dict.fromkeys(features, 0.0), rows, None, False)
     if rows == 0:
-        return LinearFit(0.0, dict.fromkeys(features, 0.0), 0, None, False)
+        return no_fit
     means = np.array([mean for mean, _ in columns])
     centred = df.withColumns(
         {n: F.col(n) - mean if varies else F.lit(0.0) for n, (mean, varies) in zip(names, columns)}
     )
     left, right = np.triu_indices(len(names))
-    sums = centred.selectExpr(*[f"sum({weight} * {names[i]} * {names[j]})" for i, j in zip(left, right)])
+    sums = centred.selectExpr(*[f"sum({names[i]} * {names[j]})" for i, j in zip(left, right)])
     products = np.zeros((len(names), len(names)))
     products[left, right] = products[right, left] = list(sums.first())
+    if not np.isfinite(products).all():
+        return no_fit
 
     among_features, with_target, total = products[:-1, :-1], products[:-1, -1], products[-1, -1]
     scale = np.sqrt(np.diag(among_features))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.analytics.games import CLUB_SEASON, LEAGUE_SEASON, club_games, played_games
@@ -24,7 +24,7 @@ DIRECT_SOLVE_CLUBS = 1_000
 
 # The iterative solver stops at this mean squared error per game, in points.
 _SOLVED = 1e-24
-_SOLUTION = "lg STRING, season INT, team STRING, games BIGINT, points BIGINT, strength DOUBLE"
+_SOLUTION = "team STRING, games BIGINT, points BIGINT, strength DOUBLE, lg STRING, season INT"
 
 
 def opponent_adjusted_ratings(
@@ -64,11 +64,14 @@ def _solve_in_tasks(pairs: DataFrame) -> DataFrame:
         for batch in filter(len, batches):
             solutions = [_solve(season.values) for season in batch["pairs"]]
             owner = np.repeat(np.arange(len(batch)), [len(clubs) for clubs in solutions])
-            keys, clubs = batch.select(LEAGUE_SEASON).take(owner), pa.concat_batches(solutions)
-            yield pa.record_batch(keys.columns + clubs.columns, keys.schema.names + clubs.schema.names)
+            clubs = pa.concat_batches(solutions)
+            for key in LEAGUE_SEASON:
+                clubs = clubs.append_column(key, batch[key].take(owner))
+            yield clubs
 
     met = F.collect_list(F.struct("team", "opponent", "games", "points"))
-    return pairs.groupBy(*LEAGUE_SEASON).agg(met.alias("pairs")).mapInArrow(solve_seasons, _SOLUTION)
+    seasons = pairs.groupBy(*LEAGUE_SEASON).agg(met.alias("pairs"))
+    return seasons.mapInArrow(solve_seasons, _SOLUTION)
 
 
 def _solve(pairs: pa.StructArray) -> pa.RecordBatch:
@@ -78,13 +81,13 @@ def _solve(pairs: pa.StructArray) -> pa.RecordBatch:
     own, other = np.split(codes.indices.to_numpy(), 2)
     meetings = np.zeros((size, size), np.int64)
     meetings[own, other] = games
-    played, total = meetings.sum(axis=1), np.bincount(own, points, size)
+    played, total = meetings.sum(axis=1), np.bincount(own, points, size).astype(np.int64)
     # Strengths are fixed only up to a constant per connected group; this term makes each sum 0.
     group = least_connected(size, own, other)
     centring = (group[:, None] == group) * played[:, None] / size
     strength = np.linalg.solve(np.diag(played) - meetings + centring, total)
     return pa.record_batch(
-        {"team": codes.dictionary, "games": played, "points": total.astype(np.int64), "strength": strength}
+        {"team": codes.dictionary, "games": played, "points": total, "strength": strength}
     )
 
 
@@ -93,7 +96,7 @@ def _solve_across_tasks(pairs: DataFrame) -> DataFrame:
     clubs = (
         pairs.groupBy(*CLUB_SEASON)
         .agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
-        .selectExpr("*", "0D AS strength", "double(points) AS residual", "points / games AS heading")
+        .selectExpr("*", "0D AS strength", "1D * points AS residual", "points / games AS heading")
     )
     squared_error = F.sum(F.expr("residual * residual / games"))
     error, games = clubs.agg(squared_error, F.sum("games")).first()
@@ -117,10 +120,17 @@ def _solve_across_tasks(pairs: DataFrame) -> DataFrame:
         previous, error = error, clubs.agg(squared_error).first()[0]
         heading = F.expr("residual / games") + error / previous * F.col("heading")
         clubs = clubs.withColumn("heading", heading)
+    return _centred(clubs, pairs)
 
-    own, other = (F.to_json(F.struct(*LEAGUE_SEASON, F.col(side).alias("team"))) for side in ("team", "opponent"))
-    groups = connected_components(pairs.select(own.alias("a"), other.alias("b")))
-    grouped = materialize(clubs.withColumn("node", own).join(groups, "node"), "strengths")
+
+def _centred(clubs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Shift the strengths so that they average 0 in each group of connected clubs."""
+
+    def node(side: str) -> Column:
+        return F.to_json(F.struct(*LEAGUE_SEASON, F.col(side).alias("team")))
+
+    groups = connected_components(pairs.select(node("team"), node("opponent")).toDF("a", "b"))
+    grouped = materialize(clubs.withColumn("node", node("team")).join(groups, "node"), "strengths")
     means = grouped.groupBy("component").agg(F.avg("strength").alias("mean"))
     return attach(grouped, means, ["component"]).selectExpr(
         *CLUB_SEASON, "games", "points", "strength - mean AS strength"

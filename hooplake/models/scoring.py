@@ -59,12 +59,13 @@ def _careers(stints: DataFrame, season: int) -> tuple[DataFrame, list[str]]:
     games = F.least("games", F.lit(_MOST_GAMES))
     weight = games * F.pow(_RECENCY, F.col("season") - season)
     doubt = _HALF_TRUST_GAMES / (F.sum(games).over(career) + _HALF_TRUST_GAMES)
-    past_prime = F.coalesce(clipped(F.col("age"), _YOUNGEST, _OLDEST), F.lit(_PRIME_AGE)) - _PRIME_AGE
+    past_prime = F.zeroifnull(clipped(F.col("age"), _YOUNGEST, _OLDEST) - _PRIME_AGE)
 
     features = {"doubt": doubt, "past_prime": past_prime}
     for stat, ceiling in _CEILINGS.items():
         last = clipped(F.col(stat), 0.0, ceiling)
-        mean = F.sum(weight * last).over(career) / F.sum(F.when(last.isNotNull(), weight)).over(career)
+        counted = F.when(last.isNotNull(), weight)
+        mean = F.sum(counted * last).over(career) / F.sum(counted).over(career)
         features[f"last_{stat}"] = F.coalesce(last, mean, F.lit(0.0))
         features[f"career_{stat}"] = F.coalesce(mean, F.lit(0.0))
     features["doubted_pts"] = doubt * features["career_pts"]

@@ -26,8 +26,10 @@ def style_profiles(stints: DataFrame, min_minutes: float = ESTABLISHED_MINUTES)
         .selectExpr("player_id", "mp", *[f"{stat} / mp AS {stat}" for stat in STYLE_STATS]),
         "rates",
     )
+    # A rate that is constant, or so absurd that its deviation overflows, tells nobody apart.
+    usable = "min({0}) < max({0}) AND stddev_pop({0}) > 0 AND stddev_pop({0}) < double('inf')"
     moments = rates.selectExpr(
-        *[f"struct(avg({s}), stddev_pop({s}), min({s}) < max({s}))" for s in STYLE_STATS]
+        *[f"struct(avg({stat}), stddev_pop({stat}), {usable.format(stat)})" for stat in STYLE_STATS]
     ).first()
     scores = {
         stat: (F.col(stat) - mean) * (1 / deviation) if varies else F.lit(0.0)

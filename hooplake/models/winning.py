@@ -44,11 +44,10 @@ def playoff_probability(teams: DataFrame, last_training_season: int) -> DataFram
     inputs = {"net": F.coalesce("n_rtg", margin), "margin": F.coalesce(margin, "n_rtg")}
     inputs |= {name: F.col(name) for name in FOUR_FACTORS}
     identity = ["lg", "season", "abbreviation", "playoffs"]
-    clubs = materialize(
-        drop_missing(teams, ["abbreviation"]).withColumns(inputs).select(*identity, *inputs), "clubs"
-    )
+    clubs = drop_missing(teams, ["abbreviation"]).withColumns(inputs)
+    clubs = materialize(clubs.selectExpr(*identity, *inputs, "double(playoffs) AS label"), "clubs")
     past = F.col("season") <= last_training_season
-    training = drop_missing(clubs.where(past), ["playoffs"]).withColumn("label", F.expr("double(playoffs)"))
+    training = drop_missing(clubs.where(past), ["label"])
     scored = clubs.where(~past)
 
     base_rate = training.agg(F.avg("label")).first()[0]
@@ -57,6 +56,7 @@ def playoff_probability(teams: DataFrame, last_training_season: int) -> DataFram
         return scored.select(*identity, F.lit(constant).alias("probability"))
     scores = robust_scores(training, list(inputs))
     features = array_to_vector(F.array(*scores.values()))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.withColumn("features", features))
+    learner = LogisticRegression(regParam=0.01, tol=1e-4)
+    model = learner.fit(training.withColumn("features", features))
     log_odds = linear(model.intercept, model.coefficients.toArray(), scores.values())
     return scored.select(*identity, (1 / (1 + F.exp(-log_odds))).alias("probability"))

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import attach
+from hooplake.sources.storage import materialize
 
 # Bands are about a thousandth wide, relatively. All doubles together fill under 1.5 million.
 _BANDS_PER_E_FOLD = 1000
 
 
 def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct non-null value: the rows ``equal`` to it, ``at_most`` it and in ``total``."""
+    """Per distinct non-null value, its group's rows: ``equal`` to it, ``at_most`` it, ``total``."""
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
     counts = (
         df.where(F.col(value).isNotNull())
@@ -40,9 +41,10 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def with_percentiles(df: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """For each ``{name: value}``, add the share of the group's rows whose value is at most this one."""
+    """For each ``{name: value}``, add the share of the group's rows with no greater value."""
     long = df.unpivot(list(by), list(columns.values()), "_column", "_value")
-    ranks = value_ranks(long, [*by, "_column"], "_value")
+    # Written out, the ranks have a known size; if that is small, the rows are never shuffled.
+    ranks = materialize(value_ranks(long, [*by, "_column"], "_value"), "ranks")
     for name, value in columns.items():
         shares = ranks.where(F.col("_column") == value).select(
             *by, F.col("_value").alias(value), (F.col("at_most") / F.col("total")).alias(name)

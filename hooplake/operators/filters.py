@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -84,7 +84,7 @@ def filter_month(df: DataFrame, month: str | None = None) -> DataFrame:
 
     The month is looked up first, so that the scan gets a literal and can skip the other months.
     """
-    return df.where(F.col("ingest_date") == F.lit(month or newest_month(df)))
+    return df.where(F.col("ingest_date") == F.lit(newest_month(df) if month is None else month))
 
 
 def stamp_ingest_month(df: DataFrame, as_of: date | Column | str) -> DataFrame:

@@ -38,14 +38,17 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int | None = None)
 
     def locate(batches):
         for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.value.home(_matrix(batch)), pa.int32()))
+            homes = cells.value.home(_matrix(batch))
+            yield batch.append_column("cell", pa.array(homes, pa.int32()))
 
     def search_home(members):
         queries = members.filter(members["asks"])
         near, radius = _search(queries, members, wanted, np.full(len(queries), np.inf))
         who, others = cells.value.others_within(_matrix(queries), radius)
         others = _lists(np.bincount(who, minlength=len(queries)), pa.array(others, pa.int32()))
-        return pa.table({"vector": queries["vector"], "near": near, "radius": radius, "others": others})
+        return pa.table(
+            {"vector": queries["vector"], "near": near, "radius": radius, "others": others}
+        )
 
     def search_away(visitors, members):
         near, _ = _search(visitors, members, wanted, visitors["radius"].to_numpy())
@@ -58,14 +61,14 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int | None = None)
         .mapInArrow(locate, "id STRING, vector ARRAY<DOUBLE>, asks BOOLEAN, cell INT"),
         "cells",
     )
+    by_cell = located.groupBy("cell")
     at_home = materialize(
-        located.groupBy("cell").applyInArrow(search_home, f"{_FOUND}, radius DOUBLE, others ARRAY<INT>"),
-        "neighbours",
+        by_cell.applyInArrow(search_home, f"{_FOUND}, radius DOUBLE, others ARRAY<INT>"), "near"
     )
     visitors = at_home.select("vector", "radius", F.explode("others").alias("cell"))
-    away = visitors.groupBy("cell").cogroup(located.groupBy("cell")).applyInArrow(search_away, _FOUND)
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, wanted)
-    answers = at_home.select("vector", "near").union(away).groupBy("vector").agg(merged.alias("near"))
+    away = visitors.groupBy("cell").cogroup(by_cell).applyInArrow(search_away, _FOUND)
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, wanted).alias("near")
+    answers = at_home.select("vector", "near").union(away).groupBy("vector").agg(merged)
 
     others = F.slice(F.filter("near", lambda found: found.id != F.col("id")), 1, k)
     return (
@@ -87,7 +90,7 @@ def _cells_for(points: DataFrame, cell_rows: int | None) -> _Cells:
 
 @dataclass(frozen=True)
 class _Cells:
-    """A k-d tree in arrays. Node ``n`` cuts ``axis[n]`` at ``cut[n]``, or is a cell if that is -1."""
+    """A k-d tree in arrays. Node ``n`` cuts ``axis[n]`` at ``cut[n]``; axis -1 marks a cell."""
 
     axis: np.ndarray
     cut: np.ndarray
@@ -116,7 +119,9 @@ class _Cells:
             node[inner] = self.first_child[at] + (points[inner, self.axis[at]] >= self.cut[at])
         return node
 
-    def others_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def others_within(
+        self, points: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a foreign cell that is nearer than its radius, in point order."""
         who, node, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros_like(points)
         while len(inner := np.flatnonzero(self.axis[node] >= 0)):
@@ -149,8 +154,8 @@ def _search(
         for leaf, visitors in _grouped(who, where).items():
             found = residents[leaf]
             for rows in np.array_split(visitors, 1 + len(visitors) // 1024):
-                steps = asked[rows, None] - points[found]
-                lengths = np.hstack([distance[rows], np.einsum("qpd,qpd->qp", steps, steps) ** 0.5])
+                squares = sum((a[:, None] - p) ** 2 for a, p in zip(asked[rows].T, points[found].T))
+                lengths = np.hstack([distance[rows], np.sqrt(squares)])
                 owners = np.hstack([index[rows], np.tile(found, (len(rows), 1))])
                 best = np.argpartition(lengths, k - 1, axis=1)[:, :k]
                 distance[rows] = np.take_along_axis(lengths, best, axis=1)

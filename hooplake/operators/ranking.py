@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, number: str = "place") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered from 1 in a leading column."""
+    # Within the one partition of at most k rows, the ids count up from 0.
     best = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
     return best.select((F.monotonically_increasing_id() + 1).cast("int").alias(number), "*")
 

@@ -1,14 +1,15 @@
 """Ordered computations per key that stay parallel when one key holds a large share of the rows.
 
 A window function gives all rows of a key to one task. That is the fastest plan while every key is
-short. Once one is longer than ``block_rows``, the rows are sorted across the cluster and cut into
-blocks of that size. Windows then run per block, and what a block needs to know about the blocks
-before it travels as a few rows.
+short. Once one is too long, the rows are sorted across the cluster and cut into blocks of equal
+size. Windows then run per block, and what a block needs to know about the blocks before it travels
+as a few rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,11 +18,21 @@ from pyspark.sql import functions as F
 from hooplake.operators.joins import attach
 from hooplake.sources.storage import materialize
 
-BLOCK_ROWS = 500_000
 BLOCK = "_block"
 _POSITION = "_position"
 
 
+@dataclass(frozen=True)
+class Splitting:
+    """A key with more than ``above`` rows is too long for one task and is cut into blocks."""
+
+    above: int = 500_000
+    block_rows: int = 50_000
+
+
+SPLITTING = Splitting()
+
+
 def longest_group(df: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows of the most frequent key."""
     return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
@@ -65,11 +76,11 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         longest: int | None = None,
-        block_rows: int = BLOCK_ROWS,
+        splitting: Splitting = SPLITTING,
     ):
-        self._columns, self._keys, self._block_rows = df.columns, list(keys), block_rows
-        self._split = (longest_group(df, keys) if longest is None else longest) > block_rows
-        self._rows = cut_into_blocks(df, [*keys, *order], block_rows) if self._split else df
+        self._columns, self._keys, self._block_rows = df.columns, list(keys), splitting.block_rows
+        self._split = (longest_group(df, keys) if longest is None else longest) > splitting.above
+        self._rows = cut_into_blocks(df, [*keys, *order], self._block_rows) if self._split else df
         self._piece = [*keys, BLOCK] if self._split else self._keys
         self._window = Window.partitionBy(*self._piece).orderBy(*order)
         self._so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -121,7 +132,7 @@ def win_loss_streaks(
     order: Sequence[str],
     won: str = "won",
     longest: int | None = None,
-    block_rows: int = BLOCK_ROWS,
+    splitting: Splitting = SPLITTING,
 ) -> DataFrame:
     """A row per maximal run of equal outcomes. Rows without an outcome do not break a run.
 
@@ -129,7 +140,7 @@ def win_loss_streaks(
     the leading ``order`` column, and ``length`` is the number of rows.
     """
     decided = df.where(F.col(won).isNotNull()).select(*keys, *order, won)
-    runs = Sequences(decided, keys, order, longest, block_rows).with_run_number("streak_no", won)
+    runs = Sequences(decided, keys, order, longest, splitting).with_run_number("streak_no", won)
     return runs.groupBy(*keys, "streak_no", won).agg(
         F.min(order[0]).alias("start"), F.max(order[0]).alias("end"), F.count("*").alias("length")
     )

@@ -114,6 +114,6 @@ def member_inventory(archives: DataFrame) -> DataFrame:
         .when(F.col("namesakes") > 1, "name_clash")
         .otherwise("ok")
     )
-    return members.select(
-        "archive_id", "member_no", "member_path", "file_name", "size_bytes", "line_count", status.alias("status")
+    return members.withColumn("status", status).select(
+        "archive_id", "member_no", "member_path", "file_name", "size_bytes", "line_count", "status"
     )

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.cleansing import cast_player_columns, cast_team_columns, enforce_schema
 from hooplake.operators.filters import (
-    filter_month,
     filter_season_range,
     filter_valid_teams,
+    lookup_rows,
+    partition_values,
     seasons_until,
 )
-from hooplake.operators.quality import require_rows, require_schema, row_counts
+from hooplake.operators.quality import require_rows, require_schema
 from hooplake.operators.trades import (
     combined_rows,
     default_team_count,
@@ -27,7 +28,7 @@ from hooplake.operators.trades import (
 )
 from hooplake.schemas import COMBINED_MARKERS, FIRST_SEASON, PLAYERS, TEAM_CODES, TEAMS, Dataset
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_snapshot
+from hooplake.sources.readers import scan_if_present, scan_snapshot
 from hooplake.sources.writers import overwrite_partitions
 
 DROPPED_ROWS = "dropped_player_rows"
@@ -67,14 +68,16 @@ def curate(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
     return {PLAYERS.name: player_gold, TEAMS.name: team_gold}[dataset.name](silver, seasons)
 
 
-def require_publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> int:
-    """Fail unless Gold would get its schema and rows for every season; return how many.
-
-    Flagging trades changes no count, so this scans the season and team columns and joins nothing.
-    """
+def _publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
+    """The rows to count before a write. Flagging trades changes no count, so it is left out."""
     rows = {PLAYERS.name: publishable_stints, TEAMS.name: team_gold}[dataset.name](silver, seasons)
     require_schema(rows, dataset.required)
-    return require_rows(rows, seasons, f"Gold {dataset.name}")
+    return rows
+
+
+def require_publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> int:
+    """Fail unless Gold would get its schema and rows for every season; return how many."""
+    return require_rows(_publishable(silver, dataset, seasons), seasons, f"Gold {dataset.name}")
 
 
 def publish_gold(silver: DataFrame, dataset: Dataset, gold_path: str, seasons: range) -> int:
@@ -113,17 +116,26 @@ def publish_season(
     return backfill_gold(spark, dataset, silver_path, gold_path, month, int(season), int(season))
 
 
-def publish_each_month(snapshots: DataFrame, gold_path: str, seasons: range) -> None:
-    """Catch Gold players up with a series of partial snapshots, oldest first.
+def publish_partial(silver: DataFrame, dataset: Dataset, gold_path: str, seasons: range) -> int:
+    """``publish_gold`` for a snapshot that may lack seasons, which are skipped and not refused."""
+    rows = _publishable(silver, dataset, seasons).count()
+    overwrite_partitions(curate(silver, dataset, seasons), gold_path, dataset.partition_by, rows)
+    return rows
+
+
+def publish_each_month(
+    snapshots: DataFrame, dataset: Dataset, gold_path: str, seasons: range
+) -> DataFrame:
+    """Catch a Gold table up with a series of partial snapshots, oldest first, and return it.
 
-    Seasons that a month lacks are skipped rather than refused. Each row records its
-    ``source_month``, which shows the partitions that newer snapshots no longer cover.
+    Each row records its ``source_month``, which shows the partitions that newer snapshots no
+    longer cover.
     """
-    counts = row_counts(publishable_stints(snapshots, seasons), ["ingest_date"])
-    for month, rows in sorted(counts.collect()):
-        gold = player_gold(filter_month(snapshots, month), seasons)
-        stamped = gold.withColumnRenamed("ingest_date", "source_month")
-        overwrite_partitions(stamped, gold_path, PLAYERS.partition_by, rows)
+    stamped = snapshots.withColumnRenamed("ingest_date", "source_month")
+    for month in partition_values(stamped, "source_month"):
+        publish_partial(lookup_rows(stamped, source_month=month), dataset, gold_path, seasons)
+    schema = curate(stamped, dataset, seasons).schema
+    return scan_if_present(snapshots.sparkSession, gold_path, schema)
 
 
 def row_outcome(seasons: range) -> Column:

@@ -95,7 +95,8 @@ def monthly_refresh(
     progress = Progress(spark, lake.state(f"refresh/{run_id}") if run_id else None)
 
     def clean(dataset: Dataset) -> None:
-        files = read_bronze(spark, lake, month, [kind.file_name for kind in CSV_KINDS[dataset.name]])
+        names = [kind.file_name for kind in CSV_KINDS[dataset.name]]
+        files = read_bronze(spark, lake, month, names)
         bronze_to_silver(files, lake, month, dataset, precedence="feed")
 
     def silver(dataset: Dataset) -> DataFrame:

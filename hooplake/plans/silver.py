@@ -52,7 +52,7 @@ def bronze_to_silver(
     if impute:
         table = impute(table)
 
-    kept = quarantine(reduce(DataFrame.unionByName, all_lines), lake.quarantine(dataset.name, month))
+    kept = quarantine(reduce(DataFrame.union, all_lines), lake.quarantine(dataset.name, month))
     _require_fit(table, dataset, kept)
     write_silver(table, lake, month, dataset.name, dataset.partition_by, kept)
 
@@ -98,7 +98,8 @@ def _named(files: DataFrame, file_name: str) -> DataFrame:
 
 
 def _require_key(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    return lines.withColumn("problem", F.coalesce("problem", F.when(~all_present(*key), "missing_key")))
+    unkeyed = F.when(~all_present(*key), "missing_key")
+    return lines.withColumn("problem", F.coalesce("problem", unkeyed))
 
 
 def _require_fit(table: DataFrame, dataset: Dataset, rows: int) -> None:

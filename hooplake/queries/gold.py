@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,9 @@ from pyspark.sql import functions as F
 from hooplake.operators.quality import row_counts
 from hooplake.plans import current_stints, gold, refresh
 from hooplake.queries import inputs
-from hooplake.queries.inputs import (
-    LAST_FULL_SEASON,
-    PLAYER_TABLES,
-    SEASONS,
-    TEAM_TABLES,
-)
+from hooplake.queries.inputs import LAST_FULL_SEASON, PLAYER_TABLES, SEASONS, TEAM_TABLES
 from hooplake.schemas import PLAYERS, TEAMS, Dataset
+from hooplake.session import run_together
 from hooplake.sources.catalog import query_gold
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_dataset, scan_partition
@@ -43,7 +40,9 @@ def _stored(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     return scan_dataset(spark, lake.gold(dataset.name), dataset)
 
 
-def player_gold_season(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON) -> DataFrame:
+def player_gold_season(
+    spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON
+) -> DataFrame:
     """Publish one season of players, without combined rows and with trades flagged."""
     return scan_dataset(spark, _published(spark, data_dir, PLAYERS, season), PLAYERS)
 
@@ -51,7 +50,9 @@ def player_gold_season(spark: SparkSession, data_dir: str, season: int = LAST_FU
 PLAYER_GOLD_SEASON_SQL = f"WITH {PLAYER_TABLES} FROM stints WHERE season = {LAST_FULL_SEASON}"
 
 
-def team_gold_season(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON) -> DataFrame:
+def team_gold_season(
+    spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON
+) -> DataFrame:
     """Publish one season of teams with typed statistics."""
     return scan_dataset(spark, _published(spark, data_dir, TEAMS, season), TEAMS)
 
@@ -121,7 +122,7 @@ GOLD_REFRESH_RESTART_SQL = f"""
 
 
 def monthly_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the newest month's downloads all the way to Gold, and summarise it by season and team."""
+    """Take the newest month's downloads all the way to Gold, and sum it up per partition."""
     lake = Lake.temporary(spark)
     downloads = inputs.table(spark, data_dir, "source_archives")
     refresh.monthly_refresh(downloads, lake, first=SEASONS[0], last=SEASONS[-1])
@@ -143,9 +144,8 @@ def gold_monthly_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every snapshot in turn, and show which month each Gold partition now comes from."""
     lake = Lake.temporary(spark)
     snapshots = inputs.table(spark, data_dir, "player_totals")
-    gold.publish_each_month(snapshots, lake.gold(PLAYERS.name), SEASONS)
     return (
-        _stored(spark, lake, PLAYERS)
+        gold.publish_each_month(snapshots, PLAYERS, lake.gold(PLAYERS.name), SEASONS)
         .groupBy("season", "team", "source_month")
         .agg(
             F.count("*").alias("row_count"),
@@ -186,7 +186,9 @@ TRADED_SHARE_OF_POINTS = """
     ) t ON t.lg = p.lg AND t.season = p.season AND t.abbreviation = p.team
 """
 
-GOLD_TABLES = f"{PLAYER_TABLES}, {TEAM_TABLES}, gold_players AS (FROM stints), gold_teams AS (FROM teams)"
+GOLD_TABLES = f"""
+    {PLAYER_TABLES}, {TEAM_TABLES}, gold_players AS (FROM stints), gold_teams AS (FROM teams)
+"""
 
 
 def gold_adhoc_sql(
@@ -197,7 +199,12 @@ def gold_adhoc_sql(
 ) -> DataFrame:
     """Publish Gold and run any SQL on it; by default, each club's reliance on traded players."""
     lake = Lake.temporary(spark)
-    refresh.refresh_gold(*_snapshots(spark, data_dir), lake, SEASONS)
+
+    def publish(dataset: Dataset) -> None:
+        silver = inputs.newest(spark, data_dir, _SILVER_TABLES[dataset.name])
+        gold.publish_partial(silver, dataset, lake.gold(dataset.name), SEASONS)
+
+    run_together(spark, partial(publish, PLAYERS), partial(publish, TEAMS))
     return query_gold(spark, lake, sql, parameters)
 
 

@@ -61,7 +61,8 @@ def season_row_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEASON_ROW_GATE_SQL = f"""
     WITH found AS (
-        SELECT 'playerdata' AS dataset, ingest_date, season, {IS_CURRENT} AS counts FROM player_totals
+        SELECT 'playerdata' AS dataset, ingest_date, season, {IS_CURRENT} AS counts
+        FROM player_totals
         UNION ALL SELECT 'teamdata', ingest_date, season, true FROM team_seasons
     ),
     expected AS (
@@ -136,7 +137,7 @@ STAT_RULE_VIOLATIONS_SQL = f"""
 
 
 def impute_missing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed player rows with a missing age filled by season and position, and missing starts by 0."""
+    """Keyed player rows, with missing ages filled by season and position, and starts by 0."""
     typed = cast_player_columns(inputs.newest(spark, data_dir, "player_totals"))
     rows = drop_missing(typed, PLAYERS.key).select(*PLAYERS.key, "pos", "age", "gs", "x3p_percent")
     return impute_missing(rows, constants={"gs": 0}, means=["age"], by=["season", "pos"])
@@ -246,8 +247,8 @@ def snapshot_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 
 
 SNAPSHOT_PREVIEW_SQL = f"""
-    SELECT row_number() OVER (ORDER BY season DESC, lg, team, abbreviation, w, l)::INTEGER AS row_no,
-        season, lg, team, abbreviation, w, l
+    SELECT row_number() OVER (ORDER BY season DESC, lg, team, abbreviation, w, l)::INTEGER
+        AS row_no, season, lg, team, abbreviation, w, l
     FROM {sql_newest("team_seasons")} QUALIFY row_no <= 20
 """
 

@@ -24,7 +24,8 @@ LINE_TABLES = rf"""
         SELECT file_id, ingest_date, file_name,
             unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
         FROM (
-            SELECT *, regexp_split_to_array(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n') AS parts
+            SELECT *, regexp_split_to_array(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n')
+                AS parts
             FROM bronze_files
         )
     ),
@@ -36,7 +37,8 @@ LINE_TABLES = rf"""
         FROM lines WHERE file_name LIKE '%.csv'
     ),
     csv_lines AS (
-        SELECT *, first(fields) OVER (PARTITION BY file_id ORDER BY line_no) AS names FROM split_lines
+        SELECT *, first(fields) OVER (PARTITION BY file_id ORDER BY line_no) AS names
+        FROM split_lines
     )
 """
 
@@ -126,7 +128,7 @@ PLAYER_BRONZE_TO_SILVER_SQL = f"""
 
 
 def team_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and unite the newest month's two kinds of team files into Silver, and read that back."""
+    """Clean and unite the newest month's two kinds of team file in Silver, and read it back."""
     return _newest_silver(spark, data_dir, TEAMS)
 
 

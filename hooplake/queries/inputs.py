@@ -134,7 +134,7 @@ TEAM_TABLES = f"""
 
 GAME_TABLES = """
     games AS (
-        FROM (FROM game_reports QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY revision DESC) = 1)
+        FROM (SELECT DISTINCT ON (game_id) * FROM game_reports ORDER BY game_id, revision DESC)
         WHERE lg IS NOT NULL AND season IS NOT NULL AND game_date IS NOT NULL
             AND home_team <> away_team AND home_pts <> away_pts
     ),

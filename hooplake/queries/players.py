@@ -219,14 +219,14 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of each season's per-game statistics, as bands to compare players with."""
+    """Estimated quantiles of each season's per-game statistics, to compare players against."""
     return dashboard.approx_stat_quantiles(inputs.stints(spark, data_dir))
 
 
 def player_lookup(
     spark: SparkSession, data_dir: str, player_id: str | None = None, team: str | None = None
 ) -> DataFrame:
-    """The Gold rows of a player or team; by default, of the first player traded last full season."""
+    """The Gold rows of a player or team; by default, of a player traded last full season."""
     gold = inputs.flagged_stints(spark, data_dir)
     if player_id is None and team is None:
         traded = lookup_rows(gold, season=LAST_FULL_SEASON, changed_team=1)

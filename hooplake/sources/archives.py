@@ -73,7 +73,7 @@ def expand_archives(archives: DataFrame, with_content: bool = True) -> DataFrame
     of the archive have. An archive with any damage gives a single row with ``member_no`` 0 and an
     ``error``, so that nothing of a failed download can land.
     """
-    schema = StructType(archives.drop("zip_bytes").schema.fields + from_arrow_schema(_MEMBER).fields)
+    schema = StructType([*archives.drop("zip_bytes").schema, *from_arrow_schema(_MEMBER)])
     members = archives.mapInArrow(partial(_expand, with_content=with_content), schema)
     return members if with_content else members.drop("content")
 

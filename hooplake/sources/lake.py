@@ -7,8 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from hooplake.functions.dates import month_start
-from hooplake.sources.storage import Location, scratch_folder
+from hooplake.sources.storage import Location, escaped, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ class Lake:
 
     def snapshot(self, month: str, dataset: str) -> str:
         """One month of one Silver dataset."""
-        return f"{self.silver}/{_month_folder(month)}/{dataset}"
+        return f"{self.silver}/{month_folder(month)}/{dataset}"
 
     def silver_table(self, name: str) -> str:
         """A Silver table that spans all months."""
@@ -44,16 +43,15 @@ class Lake:
     def quarantine(self, name: str, month: str | None = None) -> str:
         """What a job has set aside for inspection."""
         folder = f"{self.root}/quarantine/{name}"
-        return f"{folder}/{_month_folder(month)}" if month else folder
+        return folder if month is None else f"{folder}/{month_folder(month)}"
 
     def state(self, name: str) -> str:
         """What a job needs in order to continue after a stop."""
         return f"{self.root}/state/{name}"
 
 
-def _month_folder(month: str) -> str:
-    month_start(month)
-    return f"ingest_date={month}"
+def month_folder(month: str) -> str:
+    return f"ingest_date={escaped(month)}"
 
 
 class Progress:
@@ -67,8 +65,9 @@ class Progress:
 
     def once(self, step: str, work: Callable[[], object]) -> None:
         """Do ``work`` unless it is done. It must be repeatable: a stop may fall before the mark."""
-        if self._folder is None:
-            work()
-        elif not (self._folder / step).exists():
-            work()
-            (self._folder / step).touch()
+        marker = self._folder and self._folder / f"{escaped(step)}.done"
+        if marker and marker.exists():
+            return
+        work()
+        if marker:
+            marker.touch()

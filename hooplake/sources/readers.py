@@ -11,8 +11,8 @@ from hooplake.functions.casts import quoted
 from hooplake.operators.filters import filter_month, lookup_rows
 from hooplake.operators.quality import QualityError
 from hooplake.schemas import Dataset
-from hooplake.sources.lake import Lake
-from hooplake.sources.storage import Location
+from hooplake.sources.lake import Lake, month_folder
+from hooplake.sources.storage import Location, escaped
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -40,10 +40,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def scan_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """Read a stored dataset with its own columns first and in order, then any others."""
+def scan_dataset(spark: SparkSession, path: str, dataset: Dataset, folder: str = "") -> DataFrame:
+    """Read a stored dataset, or one ``folder`` of it: its own columns in order, then any others."""
+    reader = spark.read.option("basePath", path) if folder else spark.read
     try:
-        stored = scan_parquet(spark, path)
+        stored = reader.parquet(path + folder)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise QualityError(f"no Parquet file of {dataset.name} below {path}") from error
@@ -52,7 +53,7 @@ def scan_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
         # Folder names that all look like numbers would otherwise turn the code 007 into 7.
         team = StructField("team", StringType())
         fields = [team if field.name == "team" else field for field in stored.schema]
-        stored = scan_parquet(spark, path, StructType(fields))
+        stored = reader.schema(StructType(fields)).parquet(path + folder)
     known = [name for name in dataset.schema.names if name in stored.columns]
     others = [name for name in stored.columns if name not in known]
     return stored.selectExpr(*map(quoted, known + others))
@@ -61,12 +62,18 @@ def scan_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 def scan_partition(spark: SparkSession, path: str, dataset: Dataset, **keys: object) -> DataFrame:
     """Read one slice of a Gold table, such as ``season=2016`` or ``season=2016, team="BOS"``.
 
-    Only the folders of the slice are scanned, and the columns that name them stay in the result.
-    A slice that does not exist has no rows.
+    Only the folders of the slice are listed and read, and the columns that name them stay in the
+    result. A slice that does not exist has no rows.
     """
     if not set(keys) <= set(dataset.partition_by):
         raise ValueError(f"{dataset.name} is partitioned by {', '.join(dataset.partition_by)} only")
-    return lookup_rows(scan_dataset(spark, path, dataset), **keys)
+    folder = ""
+    for column in dataset.partition_by:
+        deeper = f"{folder}/{column}={escaped(keys.get(column))}"
+        if keys.get(column) is None or not Location(spark, path + deeper).exists():
+            break
+        folder = deeper
+    return lookup_rows(scan_dataset(spark, path, dataset, folder), **keys)
 
 
 def scan_snapshot(spark: SparkSession, path: str, month: str | None, dataset: Dataset) -> DataFrame:
@@ -76,8 +83,8 @@ def scan_snapshot(spark: SparkSession, path: str, month: str | None, dataset: Da
     its months in an ``ingest_date`` column, or the file or folder of a single snapshot.
     """
     if months := _snapshot_months(spark, path, dataset):
-        folder = f"{path}/ingest_date={month or max(months)}/{dataset.name}"
-        return scan_dataset(spark, folder, dataset)
+        folder = month_folder(max(months) if month is None else month)
+        return scan_dataset(spark, f"{path}/{folder}/{dataset.name}", dataset)
     table = scan_dataset(spark, path, dataset)
     if "ingest_date" not in table.columns:
         return table
@@ -95,7 +102,7 @@ def newest_snapshot(spark: SparkSession, silver_root: str, dataset: Dataset) ->
 def _snapshot_months(spark: SparkSession, silver_root: str, dataset: Dataset) -> list[str]:
     root = Location(spark, silver_root)
     months = root.partition_values("ingest_date")
-    return [month for month in months if (root / f"ingest_date={month}/{dataset.name}").exists()]
+    return [m for m in months if (root / f"{month_folder(m)}/{dataset.name}").exists()]
 
 
 def scan_all_snapshots(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:

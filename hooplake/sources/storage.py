@@ -7,10 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def escaped(value: object) -> str:
+    """A value as part of a file name, such that it cannot name any other place."""
+    return quote(str(value), safe="")
+
+
 class Location:
     """A path on a Hadoop file system: local disk, HDFS or an object store."""
 
@@ -38,8 +44,8 @@ class Location:
 
     def partition_values(self, column: str) -> list[str]:
         """The values of ``column`` that have a ``column=value`` folder here."""
-        prefix = f"{column}="
-        return [name.removeprefix(prefix) for name in self.children() if name.startswith(prefix)]
+        folders = (name.partition("=") for name in self.children())
+        return [unquote(value) for name, equals, value in folders if equals and name == column]
 
 
 class NewFolder(Location):

@@ -38,7 +38,7 @@ def _overwrite(df: DataFrame, path: str, by: Sequence[str], rows: int | None, mo
 def replace_table(
     df: DataFrame, path: str, by: Sequence[str] = (), rows: int | None = None
 ) -> None:
-    """Make ``df`` the whole content of a table. ``rows`` is a bound on its size, if one is known."""
+    """Make ``df`` the whole content of a table. ``rows`` bounds its size, if that is known."""
     _overwrite(df, path, by, rows, "static")
 
 

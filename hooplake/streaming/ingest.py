@@ -25,7 +25,11 @@ _LATEST = ("file_id", "line_no")
 
 def start_landing(archives: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Land each download in Bronze. One that arrives late never replaces a newer file."""
-    return start_batches(archives, lambda rows, lake, _: land_archives(rows, lake), lake, "landing", every)
+    return start_batches(archives, _land_batch, lake, "landing", every)
+
+
+def _land_batch(archives: DataFrame, lake: Lake, _batch: int) -> None:
+    land_archives(archives, lake)
 
 
 def start_cleaning(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -24,7 +24,7 @@ PUNCTUAL_DAYS = 1
 def start_intake(
     reports: DataFrame, lake: Lake, every: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start two jobs: one appends each distinct report to Silver, one counts all rows that arrive."""
+    """Start two jobs: one appends each distinct report to Silver, one counts all arrivals."""
     distinct = reports.dropDuplicates(["game_id", "revision"])
     sink = distinct.writeStream.format("parquet").option("path", lake.silver_table(REPORTS))
     days = reports.select(utc_date("reported_at").alias("report_date"))
@@ -44,7 +44,7 @@ def read_reports(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Per UTC day of issue: reports, surplus copies, corrections, late reports and the worst delay."""
+    """Per UTC day of issue: reports, copies, corrections, late reports and the worst delay."""
     delay = F.datediff("report_date", "game_date")
     stored = (
         read_reports(spark, lake)

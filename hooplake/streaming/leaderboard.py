@@ -64,7 +64,8 @@ def rank_batch(points: DataFrame, lake: Lake, batch: int, k: int = 10) -> None:
     )
     # Players without points rank last and are stored too, so that an emptied board is overwritten.
     board = top_k_per_group(totals, ["season"], [F.desc("pts"), "player_id"], k)
-    overwrite_partitions(board.withColumn("batch", F.lit(batch)), lake.gold(TABLE), ["season"], k * len(touched))
+    board = board.withColumn("batch", F.lit(batch).cast("bigint"))
+    overwrite_partitions(board, lake.gold(TABLE), ["season"], k * len(touched))
 
 
 def read_leaderboard(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -41,7 +41,7 @@ _TALLIES = {
     "pts_for": "pts_for",
     "pts_against": "pts_against",
 }
-_STANDING = "lg STRING, season INT, team STRING, " + ", ".join(f"{name} BIGINT" for name in _TALLIES)
+_STANDING = "lg STRING, season INT, team STRING, " + ", ".join(f"{t} BIGINT" for t in _TALLIES)
 _STREAK = """
     lg STRING, team STRING, won BOOLEAN, games BIGINT, start_date DATE, last_date DATE,
     last_game_id BIGINT
@@ -88,7 +88,7 @@ def update_standings(games: DataFrame, lake: Lake, batch: int) -> None:
         .agg(*[F.expr(f"sum(weight * {tally}) AS {name}") for name, tally in _TALLIES.items()])
         .join(before, list(CLUB_SEASON), "left")
         .where(F.col("before").isNull() | (F.col("before.batch") < batch))
-        .selectExpr(*CLUB_SEASON, *[f"{name} + nvl(before.{name}, 0) AS {name}" for name in _TALLIES])
+        .selectExpr(*CLUB_SEASON, *[f"{t} + nvl(before.{t}, 0) AS {t}" for t in _TALLIES])
     )
     _store(lines, path, CLUB_SEASON, "season", seasons, batch)
 

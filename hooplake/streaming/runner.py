@@ -55,11 +55,11 @@ def start(
 ) -> StreamingQuery:
     """Start a job that runs at an interval such as ``"5 minutes"``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", lake.state(f"{name}/checkpoint"))
+    writer = writer.option("checkpointLocation", lake.state(f"{name}/checkpoint"))
     defaults = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     # A query takes its own copy of the session as it starts.
     with temporary_settings(spark, defaults):
-        return writer.start()
+        return writer.trigger(**trigger).start()
 
 
 def start_batches(

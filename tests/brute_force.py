@@ -73,7 +73,9 @@ def land(downloads, unwanted=UNWANTED_FILES):
         for path, content in members(row["zip_bytes"]) or []:
             name = path.split("/")[-1]
             if name not in unwanted:
-                landed[row["feed"], f"{row['downloaded_at']:%Y-%m}", name] = row["archive_id"], content
+                landed[
+                    row["feed"], f"{row['downloaded_at']:%Y-%m}", name
+                ] = row["archive_id"], content
     return landed
 
 
@@ -110,7 +112,9 @@ def adjusted_ratings(reports):
         seasons[game["lg"], game["season"]].append(game)
     for key, games in seasons.items():
         teams = sorted({game[side] for game in games for side in ("home_team", "away_team")})
-        sides = np.array([[(g["home_team"] == t) - (g["away_team"] == t) for t in teams] for g in games])
+        sides = np.array(
+            [[(g["home_team"] == t) - (g["away_team"] == t) for t in teams] for g in games]
+        )
         margins = np.array([game["home_pts"] - game["away_pts"] for game in games])
         ratings = 100 + np.linalg.lstsq(sides, margins, rcond=1e-10)[0]
         for team, column, rating in zip(teams, sides.T, ratings.tolist()):

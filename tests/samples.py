@@ -25,7 +25,11 @@ GAME_REPORTS = to_arrow_schema(schemas.REPORT_FEED)
 BRONZE_FILES = to_arrow_schema(schemas.FILE_FEED)
 SOURCE_ARCHIVES = to_arrow_schema(schemas.ARCHIVE_FEED)
 LAKE_OBJECTS = pa.schema(
-    {"object_key": pa.string(), "last_modified": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
+    {
+        "object_key": pa.string(),
+        "last_modified": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+    }
 )
 (PLAYER_CSV,), (RATINGS_CSV, PER_GAME_CSV) = schemas.CSV_KINDS.values()
 
@@ -67,11 +71,22 @@ def report(game_id, home, away, home_pts, away_pts, day=None, **values):
 
 
 def raw_file(file_id, file_name, body, month="2026-02"):
-    return {"file_id": file_id, "feed": f"f{file_id}", "ingest_date": month, "file_name": file_name, "body": body}
+    return {
+        "file_id": file_id,
+        "feed": f"f{file_id}",
+        "ingest_date": month,
+        "file_name": file_name,
+        "body": body,
+    }
 
 
 def download(archive_id, downloaded_at, zip_bytes, feed="f"):
-    return {"archive_id": archive_id, "feed": feed, "downloaded_at": downloaded_at, "zip_bytes": zip_bytes}
+    return {
+        "archive_id": archive_id,
+        "feed": feed,
+        "downloaded_at": downloaded_at,
+        "zip_bytes": zip_bytes,
+    }
 
 
 def csv_text(columns, rows, ending="\n"):
@@ -85,7 +100,9 @@ def csv_text(columns, rows, ending="\n"):
 def zipped(members, compression=zipfile.ZIP_DEFLATED):
     """A ZIP of ``(path, content)`` pairs, in which a path may occur twice."""
     buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", compression) as archive:
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(
+        buffer, "w", compression
+    ) as archive:
         for path, content in members:
             archive.writestr(path, content)
     return buffer.getvalue()
@@ -135,7 +152,9 @@ def write_hostile_tables(folder, seed=7):
         player_id = "hot" if rng.random() < 1 / 3 else rng.choice([*_NAMES, *map(str, range(25))])
         row = stint(player_id, rng.choice(_SEASONS), rng.choice(_TEAMS), **common())
         row |= {"player": rng.choice(_NAMES), "notes": rng.choice([None, None, "", "a\nb"])}
-        return row | {"pos": rng.choice(["PG", "C", "SF", "pg", "", None])} | stats(schemas.PLAYER_STATS)
+        return row | {
+            "pos": rng.choice(["PG", "C", "SF", "pg", "", None])
+        } | stats(schemas.PLAYER_STATS)
 
     def team():
         row = club(rng.choice(_TEAMS), rng.choice(_SEASONS), team=rng.choice(_NAMES), **common())
@@ -152,7 +171,9 @@ def write_hostile_tables(folder, seed=7):
     def game_log():
         lines = ["", "[1]", "null", '{"game_id": 1, "revi', '{"game_id": 2, "revision": 9} x']
         for row in random_reports(rng.random(), 15):
-            sides = {s: {"team": row[f"{s}_team"], "pts": row[f"{s}_pts"]} for s in ("home", "away")}
+            sides = {
+                s: {"team": row[f"{s}_team"], "pts": row[f"{s}_pts"]} for s in ("home", "away")
+            }
             spoilt = rng.choice(["game_id", "revision", "season", "game_date", "home", "unknown"])
             wrong = rng.choice([None, "7", 1.5, 1 << 40, [1], "2025-02-30", "2025-1-1"])
             lines.append(json.dumps(row | sides | {spoilt: wrong}, default=str))
@@ -171,7 +192,12 @@ def write_hostile_tables(folder, seed=7):
     players += [row | {"ingest_date": rng.choice(_MONTHS)} for row in rng.choices(players, k=900)]
     unfit = [(PLAYER_CSV.file_name, ""), (RATINGS_CSV.file_name, "season,lg,team\n2020,L,Al\n")]
     files = [member for _ in range(4) for member in delivery()] + unfit
-    moments = [utc(2026, 1, 31, 23, 59, 59, 999_999), utc(2026, 2, 1), utc(2026, 2, 1), utc(2026, 2, 28, 23)]
+    moments = [
+        utc(2026, 1, 31, 23, 59, 59, 999_999),
+        utc(2026, 2, 1),
+        utc(2026, 2, 1),
+        utc(2026, 2, 28, 23),
+    ]
     archives = [
         download(10 - number, moment, zipped(delivery() + [("old/", "")] + delivery()[:1]), feed)
         for number, (moment, feed) in enumerate(zip(moments, "fffg"))

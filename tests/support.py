@@ -69,7 +69,9 @@ def assert_rows(actual, expected, tolerance=1e-9):
         assert len(found) == len(wanted), f"{found} != {wanted}"
         for a, b in zip(found, wanted):
             both_float = isinstance(a, float) and isinstance(b, float)
-            same = math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if both_float else a == b
+            same = math.isclose(
+                a, b, rel_tol=tolerance, abs_tol=tolerance
+            ) if both_float else a == b
             assert same, f"{found} != {wanted}"
     assert len(actual) == len(expected)
 

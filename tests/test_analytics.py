@@ -35,7 +35,9 @@ def test_a_trade_doubles_no_points_and_ties_go_to_the_smaller_id(stints):
 
 def test_shooters_need_enough_attempts(stints):
     def board(**options):
-        return players.top_three_point_shooters(stints, **options).select("player_id", "x3p_percent")
+        return players.top_three_point_shooters(stints, **options).select(
+            "player_id", "x3p_percent"
+        )
 
     assert_rows(board(), [("level", 1.0), ("traded", 0.2)])
     assert_rows(board(k=1), [("level", 1.0)])
@@ -75,10 +77,13 @@ def test_a_first_snapshot_adds_every_key_and_an_empty_table_none(spark):
     assert_rows(snapshots.stint_history(first.limit(0)), [])
 
 
-@pytest.mark.parametrize(("column", "value"), [("player_id", "hot"), ("team", "LAL"), ("team", "2TM")])
+@pytest.mark.parametrize(
+    ("column", "value"), [("player_id", "hot"), ("team", "LAL"), ("team", "2TM")]
+)
 def test_any_player_or_team_can_be_looked_up(spark, hostile_dir, column, value):
     found = player_queries.player_lookup(spark, hostile_dir, **{column: value})
-    sql = f"WITH {PLAYER_TABLES} SELECT {', '.join(found.columns)} FROM stints WHERE {column} = '{value}'"
+    columns = ", ".join(found.columns)
+    sql = f"WITH {PLAYER_TABLES} SELECT {columns} FROM stints WHERE {column} = '{value}'"
     assert_matches_sql(found, hostile_dir, sql)
 
 

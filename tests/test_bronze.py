@@ -53,12 +53,18 @@ def test_members_are_listed_as_plain_python_lists_them(spark, any_dir):
             expanded.append((row["archive_id"], number, name, *digest(content)))
     assert_rows(ingest.archive_member_inventory(spark, any_dir), inventory)
     assert_rows(steps.expand_archives(spark, any_dir), expanded)
-    assert_rows(steps.exclude_files(spark, any_dir), [m for m in expanded if m[2] not in UNWANTED_FILES])
+    assert_rows(
+        steps.exclude_files(spark, any_dir), [m for m in expanded if m[2] not in UNWANTED_FILES]
+    )
 
 
 def test_a_later_landing_replaces_same_named_files_and_leaves_the_rest(spark, lake):
-    first = download(9, JANUARY, zipped([("a.csv", "old"), ("x/É &.csv", b"\xff\r\n"), ("Team Abbrev.csv", "")]))
-    second = download(1, LATE_JANUARY, zipped([("x/a.csv", "draft"), ("a.csv", "new"), ("empty", "")]))
+    first = download(
+        9, JANUARY, zipped([("a.csv", "old"), ("x/É &.csv", b"\xff\r\n"), ("Team Abbrev.csv", "")])
+    )
+    second = download(
+        1, LATE_JANUARY, zipped([("x/a.csv", "draft"), ("a.csv", "new"), ("empty", "")])
+    )
     land(spark, lake, first)
     expected = [("a.csv", b"new"), ("É &.csv", b"\xff\r\n"), ("empty", b"")]
     assert_rows(land(spark, lake, second), expected)
@@ -70,7 +76,9 @@ def test_a_later_landing_replaces_same_named_files_and_leaves_the_rest(spark, la
 
 def test_a_download_repaired_in_place_replaces_what_it_landed(spark, lake):
     land(spark, lake, download(1, JANUARY, zipped([("a.csv", "wrong")])))
-    assert_rows(land(spark, lake, download(1, JANUARY, zipped([("a.csv", "right")]))), [("a.csv", b"right")])
+    assert_rows(
+        land(spark, lake, download(1, JANUARY, zipped([("a.csv", "right")]))), [("a.csv", b"right")]
+    )
 
 
 def test_a_damaged_archive_lands_nothing_and_is_recorded_once(spark, lake):
@@ -88,7 +96,9 @@ def test_no_corruption_fails_the_job_or_lets_wrong_bytes_through(spark):
     rng = random.Random(8)
     downloads = []
     for number in range(3_000):
-        codec = rng.choice([zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+        codec = rng.choice(
+            [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+        )
         # One byte of each archive is corrupted on purpose.
         content = bytearray(zipped([("é.csv", "a,b\n" * 9)], codec))
         content[rng.randrange(len(content))] = rng.randrange(256)
@@ -103,7 +113,9 @@ def test_members_larger_than_the_buffers_come_through_whole(spark, monkeypatch):
     files = [(f"{n}.csv", b"line\n" * n + b"end") for n in range(30)]
     downloads = [download(n, JANUARY, zipped(files)) for n in range(2)]
     members = archives.expand_archives(frame(spark, SOURCE_ARCHIVES, downloads).coalesce(1))
-    expected = [(n, name, content, content.count(b"\n") + 1) for n in range(2) for name, content in files]
+    expected = [
+        (n, name, content, content.count(b"\n") + 1) for n in range(2) for name, content in files
+    ]
     assert_rows(members.select("archive_id", "file_name", "content", "line_count"), expected)
 
 

@@ -41,20 +41,33 @@ def test_one_command_refreshes_a_month_and_another_queries_it(spark, lake, downl
 
 
 def test_the_stages_can_be_run_one_by_one(spark, lake, downloads, tmp_path):
-    stages = [f"land --downloads {downloads}", "clean players --month 2016-02", "clean teams --month 2016-02"]
-    for stage in [*stages, "clean-games", "refresh", "merge", "marts", "register --database staged"]:
+    stages = [
+        f"land --downloads {downloads}",
+        "clean players --month 2016-02",
+        "clean teams --month 2016-02",
+    ]
+    for stage in [
+        *stages, "clean-games", "refresh", "merge", "marts", "register --database staged"
+    ]:
         run(spark, f"{stage} --lake {lake.root}")
     performance = spark.read.parquet(lake.gold("team_performance")).select("team", "wins", "o_rtg")
     assert_rows(performance, [("BOS", 1, 99.0), ("LAL", 0, None)])
     assert spark.table("staged.gold_players").count() == 2
 
-    run(spark, f"publish players --season 2016 --silver-path {lake.silver} --gold-path {tmp_path}/p")
-    run(spark, f"backfill teams --month 2016-02 --silver-path {lake.silver} --gold-path {tmp_path}/t")
+    run(
+        spark, f"publish players --season 2016 --silver-path {lake.silver} --gold-path {tmp_path}/p"
+    )
+    run(
+        spark,
+        f"backfill teams --month 2016-02 --silver-path {lake.silver} --gold-path {tmp_path}/t",
+    )
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in "pt"] == [2, 1]
 
 
 def test_a_failed_gate_is_reported_with_a_failing_status(spark, lake, downloads, capsys):
-    assert main(f"monthly --lake {lake.root} --downloads {downloads} --last 2017".split(), spark) == 1
+    assert main(
+        f"monthly --lake {lake.root} --downloads {downloads} --last 2017".split(), spark
+    ) == 1
     assert "no rows for season 2017" in capsys.readouterr().err
 
 

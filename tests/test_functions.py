@@ -35,11 +35,15 @@ def test_integers_are_cut_toward_zero(spark, ansi):
 def test_casts_agree_with_plain_python_on_all_short_texts(spark, sql_type, cast):
     values = ["".join(chars) for size in range(5) for chars in product("01.-+e d\n", repeat=size)]
     values += ODD_NUMBERS + ["TRUE", " Yes", "t", "No ", "F", "n", "tbd", "\tyes", "yeſ", "-inf"]
-    assert evaluate(spark, cast("v"), values) == [brute_force.read_value(v, sql_type) for v in values]
+    assert evaluate(spark, cast("v"), values) == [
+        brute_force.read_value(v, sql_type) for v in values
+    ]
 
 
 def test_only_real_iso_dates_are_read(spark):
-    bad = ["2025-02-29", "2025-1-1", "2025", " 2025-01-01", "2025-01-01T00", "0000-01-01", "TBD", None]
+    bad = [
+        "2025-02-29", "2025-1-1", "2025", " 2025-01-01", "2025-01-01T00", "0000-01-01", "TBD", None
+    ]
     found = evaluate(spark, casts.to_date("v"), ["2024-02-29", *bad])
     assert found == [date(2024, 2, 29)] + [None] * len(bad)
 
@@ -64,11 +68,18 @@ def test_ratios_divide_sums_of_complete_rows(spark):
     assert_rows(ratios, [("a", 0.2), ("b", None), ("c", None)])
 
 
+def test_seasons_are_counted_across_the_end_of_the_bit_set(spark):
+    seasons = spark.createDataFrame([(s,) for s in (1985, 2047, 2047, 2048, None)], "season INT")
+    assert_rows(seasons.agg(measures.seasons_played()), [(3,)])
+
+
 def test_csv_fields_agree_with_the_standard_reader_on_all_short_lines(spark):
     lines = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
     rng = random.Random(0)
     lines += ["".join(rng.choices('é,,"" \\ ', k=12)) for _ in range(2_000)]
-    assert evaluate(spark, text.csv_fields(F.col("v")), lines) == list(map(brute_force.csv_fields, lines))
+    assert evaluate(
+        spark, text.csv_fields(F.col("v")), lines
+    ) == list(map(brute_force.csv_fields, lines))
 
 
 def test_a_very_long_quoted_line_is_read_whole(spark):
@@ -79,6 +90,8 @@ def test_a_very_long_quoted_line_is_read_whole(spark):
 
 def test_only_one_complete_object_makes_a_json_line(spark):
     good = ["{}", ' {"a": {"b": [1]}} ', '{"a": "}"}']
-    bad = ['{"a": 1', '{"a": {"b": 1}', "[{}]", "null", "{} x", '{"a": 1}, {"b": 2}', "{'a': 1}", " "]
+    bad = [
+        '{"a": 1', '{"a": {"b": 1}', "[{}]", "null", "{} x", '{"a": 1}, {"b": 2}', "{'a': 1}", " "
+    ]
     found = evaluate(spark, text.is_json_object(F.col("v")), good + bad)
     assert found == [True] * len(good) + [False] * len(bad)

@@ -51,7 +51,9 @@ def players(spark):
 
 @pytest.fixture
 def teams(spark):
-    return frame(spark, TEAM_SEASONS, [club("BOS", season) for season in SEASONS]).drop("ingest_date")
+    return frame(
+        spark, TEAM_SEASONS, [club("BOS", season) for season in SEASONS]
+    ).drop("ingest_date")
 
 
 def test_a_trade_is_flagged_by_a_known_marker_in_the_same_season(players):
@@ -93,7 +95,9 @@ def test_one_empty_season_keeps_everything_from_being_written(spark, lake, playe
     with pytest.raises(QualityError, match="playerdata has no rows for season 2025"):
         gold.publish_gold(only_combined, PLAYERS, lake.gold(PLAYERS.name), SEASONS)
     with pytest.raises(QualityError, match="teamdata has no rows for season 2025"):
-        refresh.refresh_gold(players, teams.where("season = 2024"), lake, SEASONS, seasons_per_step=1)
+        refresh.refresh_gold(
+            players, teams.where("season = 2024"), lake, SEASONS, seasons_per_step=1
+        )
     assert data_files(lake.root) == before
 
 
@@ -121,11 +125,15 @@ def test_the_monthly_refresh_equals_plain_python(spark, any_dir):
     landed = sorted(brute_force.land(downloads).items())
 
     def cleaned(kind, dataset):
-        bodies = [content.decode() for key, (_, content) in landed if key[1:] == (month, kind.file_name)]
+        bodies = [
+            content.decode() for key, (_, content) in landed if key[1:] == (month, kind.file_name)
+        ]
         return brute_force.clean_csv(bodies, kind.schema, dataset.key)
 
     silver = cleaned(samples.PLAYER_CSV, PLAYERS)
-    clubs = Counter((row["season"], row["abbreviation"]) for row in cleaned(samples.RATINGS_CSV, TEAMS).values())
+    clubs = Counter(
+        (row["season"], row["abbreviation"]) for row in cleaned(samples.RATINGS_CSV, TEAMS).values()
+    )
     traded = {(player, season) for player, season, team in silver if team in COMBINED_MARKERS}
     rosters = defaultdict(list)
     for (player, season, team), row in silver.items():
@@ -143,8 +151,12 @@ def test_the_monthly_refresh_equals_plain_python(spark, any_dir):
 def test_the_monthly_refresh_recovers_from_a_stop_at_every_stage(spark, lake, monkeypatch, run_id):
     clubs = [club("BOS", season) for season in SEASONS]
     files = [(samples.PLAYER_CSV, TRADES), (samples.RATINGS_CSV, clubs)]
-    archive = samples.zipped([(k.file_name, samples.csv_text(k.schema.names, rows)) for k, rows in files])
-    downloads = frame(spark, samples.SOURCE_ARCHIVES, [samples.download(1, samples.utc(2025, 2, 1), archive)])
+    archive = samples.zipped(
+        [(k.file_name, samples.csv_text(k.schema.names, rows)) for k, rows in files]
+    )
+    downloads = frame(
+        spark, samples.SOURCE_ARCHIVES, [samples.download(1, samples.utc(2025, 2, 1), archive)]
+    )
 
     for stage in ("land_archives", "bronze_to_silver", "overwrite_partitions"):
         def work_and_die(*args, work=getattr(refresh, stage), **options):
@@ -166,7 +178,9 @@ def test_dropped_rows_are_kept_with_their_reason(spark, lake):
         counts = gold.account_for_rows(frame(spark, PLAYER_TOTALS, TRADES), lake, SEASONS)
     dropped = {"season_missing": 1, "season_out_of_range": 2, "team_missing": 1}
     dropped |= {"combined_row": 5, "unknown_team": 4}
-    assert_rows(counts.select("outcome", "row_count"), [*dropped.items(), ("published", len(FLAGGED))])
+    assert_rows(
+        counts.select("outcome", "row_count"), [*dropped.items(), ("published", len(FLAGGED))]
+    )
     kept = scan_parquet(spark, lake.quarantine(gold.DROPPED_ROWS))
     assert_rows(kept.groupBy("outcome").count(), dropped.items())
 
@@ -187,7 +201,10 @@ def test_months_merge_in_any_order_and_continue_after_a_stop(spark, lake):
     current = current_stints.read_current_stints(spark, lake)
     assert_rows(
         current.select("player_id", "pts", "notes", "first_month", "last_month"),
-        [("lost", 1.0, None, "2026-01", "2026-01"), ("fixed", None, "corrected", "2026-01", "2026-02")],
+        [
+            ("lost", 1.0, None, "2026-01", "2026-01"),
+            ("fixed", None, "corrected", "2026-01", "2026-02"),
+        ],
     )
 
 
@@ -198,7 +215,9 @@ def test_marts_are_replaced_but_never_by_nothing(spark, lake, players, teams):
     for season in SEASONS:
         games = frame(spark, samples.GAME_REPORTS, [report(1, "BOS", "LAL", 2, 1, season=season)])
         performance = marts.publish_team_performance(games, clubs, lake, SEASONS)
-    assert_rows(performance.where("place = 1").select("season", "team"), [(2024, "BOS"), (2025, "BOS")])
+    assert_rows(
+        performance.where("place = 1").select("season", "team"), [(2024, "BOS"), (2025, "BOS")]
+    )
     before = data_files(lake.root)
     with pytest.raises(QualityError):
         marts.publish_career_stats(stints.where("player_id IS NULL"), lake)

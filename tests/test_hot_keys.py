@@ -28,10 +28,13 @@ TINY_CLUSTER = {
 
 def test_streaks_follow_the_outcomes_and_skip_undecided_games(spark):
     outcomes = [True, True, False, True, None, True, True]
-    rows = spark.createDataFrame([("a", *game) for game in enumerate(outcomes)], "k STRING, n INT, won BOOLEAN")
+    rows = spark.createDataFrame(
+        [("a", *game) for game in enumerate(outcomes)], "k STRING, n INT, won BOOLEAN"
+    )
     expected = [("a", 1, True, 0, 1, 2), ("a", 2, False, 2, 2, 1), ("a", 3, True, 3, 6, 3)]
-    for block_rows in (100, 2, 1):
-        assert_rows(sequences.win_loss_streaks(rows, ["k"], ["n"], block_rows=block_rows), expected)
+    for size in (100, 2, 1):
+        splitting = sequences.Splitting(above=size, block_rows=size)
+        assert_rows(sequences.win_loss_streaks(rows, ["k"], ["n"], splitting=splitting), expected)
 
 
 @pytest.mark.parametrize("block_rows", [3, 40])
@@ -39,7 +42,9 @@ def test_streaks_follow_the_outcomes_and_skip_undecided_games(spark):
 def test_a_club_cut_into_blocks_gives_the_same_result(spark, analysis, block_rows):
     unbeaten = [report(n, "hot", "B", 90, 80, day=0) for n in range(1_000, 1_200)]
     reports = frame(spark, GAME_REPORTS, random_reports(4, 400) + unbeaten)
-    assert_rows(analysis(reports, block_rows=block_rows), analysis(reports))
+    split = analysis(reports, splitting=sequences.Splitting(above=100, block_rows=block_rows))
+    assert sequences.BLOCK in final_plan(split)
+    assert_rows(split, analysis(reports))
 
 
 def test_blocks_are_full_and_consecutive_even_within_one_key(spark):
@@ -66,10 +71,16 @@ def test_components_of_chains_stars_and_loners_spread_over_many_tasks(spark, mon
     edges = [(f"c{n:04}", f"c{n + 1:04}") for n in range(600)]
     edges += [("hub", f"s{n}") for n in range(600)] + [("alone", "alone"), ("", "é")]
     table = spark.createDataFrame(edges * 2, "a STRING, b STRING")
-    with temporary_settings(spark, TINY_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
-        found = components.connected_components(table).groupBy("component").agg(F.collect_list("node"))
+    with temporary_settings(
+        spark, TINY_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}
+    ):
+        found = components.connected_components(table).groupBy("component").agg(
+            F.collect_list("node")
+        )
         groups = dict(found.collect())
-    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, brute_force.components(edges)))
+    assert sorted(map(sorted, groups.values())) == sorted(
+        map(sorted, brute_force.components(edges))
+    )
     assert all(name in members for name, members in groups.items())
 
 
@@ -79,7 +90,9 @@ def test_neighbours_are_exact_with_ties_outliers_and_a_third_of_copies(spark, ce
     grid, copies = rng.integers(0, 3, (200, 3)), np.full((500, 3), 0.5)
     points = np.vstack([rng.normal(size=(800, 3)), grid, copies, [[1e6, 0, 0]]])
     table = spark.createDataFrame(
-        [(str(n), point) for n, point in enumerate(points.tolist())], "id STRING, vector ARRAY<DOUBLE>"
+        [
+            (str(n), point) for n, point in enumerate(points.tolist())
+        ], "id STRING, vector ARRAY<DOUBLE>"
     )
     found = neighbours.nearest_neighbours(table, 5, cell_rows).toPandas()
     found = found.astype({"id": int, "neighbour": int}).sort_values(["id", "place"])

@@ -23,13 +23,15 @@ def test_filters_and_columns_reach_the_silver_scan(spark, data_dir):
 
 
 def test_a_gold_slice_reads_only_its_own_folder(spark, hostile_dir):
-    plan = executed_plan(gold.gold_partition_read(spark, hostile_dir))
-    assert re.search(r"PartitionFilters: \[.*season#\d+ = 2016.*team#\d+ = BOS", plan)
+    listed = gold.gold_partition_read(spark, hostile_dir).inputFiles()
+    assert listed and all("/season=2016/team=BOS/" in file for file in listed)
 
 
 def test_leaderboards_are_cut_before_they_are_shuffled(spark, data_dir):
     assert "TakeOrderedAndProject" in executed_plan(players.top_scorers(spark, data_dir))
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(players.season_team_leaders(spark, data_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", executed_plan(players.season_team_leaders(spark, data_dir))
+    )
 
 
 def test_queries_shuffle_no_more_than_they_need(spark, data_dir):
@@ -48,7 +50,9 @@ def test_queries_shuffle_no_more_than_they_need(spark, data_dir):
 
 def test_nothing_that_grows_with_the_data_is_forced_to_broadcast(spark, hostile_dir):
     with temporary_settings(spark, NO_BROADCAST):
-        for query in (steps.player_gold, players.player_percentile_ranks, players.teammate_networks):
+        for query in (
+            steps.player_gold, players.player_percentile_ranks, players.teammate_networks
+        ):
             assert "Broadcast" not in final_plan(query(spark, hostile_dir))
 
 

@@ -1,7 +1,9 @@
 """Every query against its SQL, on the supplied tables and on hostile ones."""
 
 import sys
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hooplake.queries import named_queries
@@ -24,5 +26,23 @@ def test_query_matches_its_sql_and_stays_in_the_jvm(spark, any_dir, name):
         assert operator not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "gold_monthly_overwrite",
+        "player_stint_upsert",
+        "player_lookup",
+        "season_row_gate",
+        "stream_bronze_to_silver",
+        "stream_standings",
+    ],
+)
+def test_empty_tables_give_an_empty_result(spark, hostile_dir, tmp_path, name):
+    for file in Path(hostile_dir).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), tmp_path / file.name)
+    query, sql = WITH_SQL[name]
+    assert_matches_sql(query(spark, str(tmp_path)), tmp_path, sql)
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in named_queries().values())

@@ -33,7 +33,9 @@ def clean(spark, lake, files, dataset=PLAYERS, month="2026-02", **options):
 
 
 def test_the_greatest_file_and_latest_line_win_and_bad_input_is_quarantined(spark, lake):
-    rows = [stint("a", 2025, "BOS", pts=1), stint("a", "2025.0", "BOS", pts=2), stint("NA", 2025, "BOS")]
+    rows = [
+        stint("a", 2025, "BOS", pts=1), stint("a", "2025.0", "BOS", pts=2), stint("NA", 2025, "BOS")
+    ]
     files = [
         csv_file(2, PLAYER_CSV, rows, tail='\nshort,line\n"open\n'),
         csv_file(1, PLAYER_CSV, [stint("a", 2025, "BOS ", pts=3), stint("a", 2025, "BOS", pts=4)]),
@@ -42,7 +44,9 @@ def test_the_greatest_file_and_latest_line_win_and_bad_input_is_quarantined(spar
     ]
     for _ in range(2):
         assert_rows(clean(spark, lake, files).select("team", "pts"), [("BOS", 2.0), ("BOS ", 3.0)])
-        rejects = scan_parquet(spark, lake.quarantine(PLAYERS.name)).select("file_id", "line_no", "problem")
+        rejects = scan_parquet(
+            spark, lake.quarantine(PLAYERS.name)
+        ).select("file_id", "line_no", "problem")
         problems = [(2, 4, "missing_key"), (2, 6, "field_count"), (2, 7, "open_quote")]
         assert_rows(rejects, [*problems, (3, 1, "missing_columns")])
     assert data_files(f"{lake.root}/silver/ingest_date=2026-02/playerdata/season=2025/team=BOS")
@@ -56,6 +60,12 @@ def test_a_rerun_replaces_its_own_month_whole_and_no_other(spark, lake):
     assert_rows(stored.select("ingest_date", "player_id"), [("2026-01", "jan"), ("2026-02", "feb")])
 
 
+@pytest.mark.parametrize("month", ["", "../x y", "50%"])
+def test_an_odd_month_stays_inside_its_own_folder(spark, lake, month):
+    file = csv_file(1, PLAYER_CSV, [stint("a", 2025, "BOS")], month=month)
+    assert_rows(clean(spark, lake, [file], month=month).select("ingest_date"), [(month,)])
+
+
 @pytest.mark.parametrize("files", [[], [csv_file(1, PLAYER_CSV, [stint(None, 2025, "BOS")])]])
 def test_without_usable_rows_silver_stays_as_it_was(spark, lake, files):
     clean(spark, lake, [csv_file(1, PLAYER_CSV, [stint("a", 2025, "BOS")])])
@@ -76,7 +86,9 @@ def test_imputation_is_opt_in_and_must_keep_the_schema(spark, lake):
 
 def test_a_team_found_in_only_one_kind_of_file_is_kept(spark, lake):
     files = [
-        csv_file(1, RATINGS_CSV, [club("BOS", 2025, playoffs=" Y"), club("LAL", 2025, playoffs="0")]),
+        csv_file(
+            1, RATINGS_CSV, [club("BOS", 2025, playoffs=" Y"), club("LAL", 2025, playoffs="0")]
+        ),
         csv_file(2, PER_GAME_CSV, [club("BOS", 2025, g="82.7"), club("MIA", 2025, g="3")]),
     ]
     teams = clean(spark, lake, files, TEAMS).select("team", "playoffs", "g")

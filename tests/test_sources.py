@@ -20,7 +20,9 @@ from tests.support import assert_rows, data_files
 
 def test_csv_is_read_as_text_with_nulls(spark, tmp_path):
     (tmp_path / "a b.csv").write_text('name,g\n"Bo ""B"", Jr.",082\nNA,\n"", 7\n')
-    assert_rows(readers.scan_csv(spark, str(tmp_path)), [('Bo "B", Jr.', "082"), (None, None), (None, " 7")])
+    assert_rows(
+        readers.scan_csv(spark, str(tmp_path)), [('Bo "B", Jr.', "082"), (None, None), (None, " 7")]
+    )
 
 
 def test_csv_files_with_swapped_columns_are_not_mixed_up(spark, tmp_path):
@@ -40,8 +42,12 @@ def test_json_is_read_by_lines_or_as_documents(spark, tmp_path):
 
 def test_a_snapshot_is_all_files_of_one_month_and_dataset(spark, lake):
     for month, players in [("2026-01", "a"), ("2026-02", "bc")]:
-        rows = frame(spark, PLAYER_TOTALS, [stint(p, 2025, f"00{n}") for n, p in enumerate(players)])
-        writers.write_silver(rows.drop("ingest_date"), lake, month, PLAYERS.name, PLAYERS.partition_by)
+        rows = frame(
+            spark, PLAYER_TOTALS, [stint(p, 2025, f"00{n}") for n, p in enumerate(players)]
+        )
+        writers.write_silver(
+            rows.drop("ingest_date"), lake, month, PLAYERS.name, PLAYERS.partition_by
+        )
     writers.write_silver(spark.range(1), lake, "2026-03", TEAMS.name)
 
     def scan(path, month):
@@ -82,7 +88,12 @@ def test_only_the_partitions_written_are_replaced(spark, tmp_path):
 
 def merge(spark, path, *rows):
     updates = spark.createDataFrame(list(rows), "id STRING, version INT, season INT")
-    writers.merge_into(updates, str(path), "season", partial(deduplicate, keys=["id", "season"], prefer=["version"]))
+    writers.merge_into(
+        updates,
+        str(path),
+        "season",
+        partial(deduplicate, keys=["id", "season"], prefer=["version"]),
+    )
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -102,14 +113,18 @@ def test_a_merge_that_dies_while_swapping_folders_loses_no_row(spark, tmp_path,
 
     merge(spark, tmp_path, ("a", 1, 2016), ("b", 1, 2016))
     dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with temporary_settings(spark, dynamic), monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with temporary_settings(spark, dynamic), monkeypatch.context() as patch, pytest.raises(
+        ConnectionError
+    ):
         patch.setattr(writers, "overwrite_partitions", swap_half_and_die)
         merge(spark, tmp_path, ("b", 2, 2016))
     assert_rows(readers.scan_parquet(spark, str(tmp_path)), [("b", 2, 2016)])
 
     merge(spark, tmp_path, ("b", 3, 2016))
     merge(spark, tmp_path, ("c", 1, 2016))
-    assert_rows(readers.scan_parquet(spark, str(tmp_path)), [("a", 1, 2016), ("b", 3, 2016), ("c", 1, 2016)])
+    assert_rows(
+        readers.scan_parquet(spark, str(tmp_path)), [("a", 1, 2016), ("b", 3, 2016), ("c", 1, 2016)]
+    )
 
 
 def test_gold_can_be_queried_by_name(spark, lake):

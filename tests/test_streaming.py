@@ -47,7 +47,9 @@ def deliver(spark, hostile_dir, tmp_path, monkeypatch):
         for part in range(PARTS):
             pq.write_table(table.take(order[part::PARTS]), folder / f"{part}.parquet")
             if part == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    StreamingQueryException, match="outage"
+                ):
                     patch.setattr(DataStreamWriter, "foreachBatch", die_after_each_batch)
                     runner.wait_for(*start(feed))
             runner.wait_for(*start(feed))
@@ -61,15 +63,25 @@ def test_standings_and_streaks_are_right_after_every_batch(spark, lake, deliver)
         return results.start_standings(feed, lake), results.start_streaks(feed, lake)
 
     for so_far in deliver("game_reports", schemas.REPORT_FEED, start):
-        assert_matches_sql(results.read_standings(spark, lake), so_far, streams.STREAM_STANDINGS_SQL)
-        assert_matches_sql(results.read_streaks(spark, lake), so_far, streams.STREAM_CURRENT_STREAKS_SQL)
+        assert_matches_sql(
+            results.read_standings(spark, lake), so_far, streams.STREAM_STANDINGS_SQL
+        )
+        assert_matches_sql(
+            results.read_streaks(spark, lake), so_far, streams.STREAM_CURRENT_STREAKS_SQL
+        )
 
 
 def test_each_report_is_stored_once(spark, lake, deliver):
-    for so_far in deliver("game_reports", schemas.REPORT_FEED, lambda feed: intake.start_intake(feed, lake)):
-        assert_matches_sql(intake.feed_health(spark, lake), so_far, streams.STREAM_GAME_FEED_INTAKE_SQL)
+    for so_far in deliver(
+        "game_reports", schemas.REPORT_FEED, lambda feed: intake.start_intake(feed, lake)
+    ):
+        assert_matches_sql(
+            intake.feed_health(spark, lake), so_far, streams.STREAM_GAME_FEED_INTAKE_SQL
+        )
         stored = intake.read_reports(spark, lake).drop("reported_at")
-        assert_matches_sql(stored, so_far, "SELECT DISTINCT * EXCLUDE (reported_at) FROM game_reports")
+        assert_matches_sql(
+            stored, so_far, "SELECT DISTINCT * EXCLUDE (reported_at) FROM game_reports"
+        )
 
 
 def test_the_leaderboard_is_right_after_every_batch(spark, lake, deliver):
@@ -82,14 +94,18 @@ def test_the_leaderboard_is_right_after_every_batch(spark, lake, deliver):
 
 
 def test_silver_is_right_after_every_batch_and_rejects_are_kept_once(spark, lake, deliver):
-    for so_far in deliver("bronze_files", schemas.FILE_FEED, lambda feed: [ingest.start_cleaning(feed, lake)]):
+    for so_far in deliver(
+        "bronze_files", schemas.FILE_FEED, lambda feed: [ingest.start_cleaning(feed, lake)]
+    ):
         totals = (
             scan_all_snapshots(spark, lake, schemas.PLAYERS)
             .groupBy("ingest_date", "season", "team")
             .agg(F.count("*").alias("row_count"), F.sum("pts").alias("pts"))
         )
         assert_matches_sql(totals, so_far, streams.STREAM_BRONZE_TO_SILVER_SQL)
-    rejects = scan_parquet(spark, lake.quarantine(ingest.REJECTED_LINES)).select("file_id", "line_no")
+    rejects = scan_parquet(
+        spark, lake.quarantine(ingest.REJECTED_LINES)
+    ).select("file_id", "line_no")
     assert rejects.count() == rejects.distinct().count() > 0
 
 
@@ -99,8 +115,12 @@ def test_a_late_download_never_replaces_a_newer_one(spark, lake, deliver):
 
     for so_far in deliver("source_archives", schemas.ARCHIVE_FEED, start):
         landed = brute_force.land(brute_force.table(so_far, "source_archives"))
-        stored = read_bronze(spark, lake).select("feed", "ingest_date", "file_name", F.sha2("content", 256))
-        assert_rows(stored, [(*key, hashlib.sha256(file[1]).hexdigest()) for key, file in landed.items()])
+        stored = read_bronze(spark, lake).select(
+            "feed", "ingest_date", "file_name", F.sha2("content", 256)
+        )
+        assert_rows(
+            stored, [(*key, hashlib.sha256(file[1]).hexdigest()) for key, file in landed.items()]
+        )
 
 
 def test_voiding_a_clubs_only_game_removes_it_and_leaves_other_seasons_alone(spark, lake, tmp_path):
@@ -124,6 +144,8 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, lake, tmp_path, f
     table.write.parquet(f"{tmp_path}/table")
     before, sizes = spark.conf.getAll, []
     feed = runner.replay(spark, f"{tmp_path}/table", table.schema, ["id"])
-    runner.wait_for(runner.start_batches(feed, lambda rows, *_: sizes.append(rows.count()), lake, "count", None))
+    runner.wait_for(
+        runner.start_batches(feed, lambda rows, *_: sizes.append(rows.count()), lake, "count", None)
+    )
     assert len(sizes) == 3 and sum(sizes) == 600
     assert spark.conf.getAll == before
