@@ -5,6 +5,8 @@ A game is reported again whenever it is corrected, and its greatest revision rep
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -76,21 +78,21 @@ def club_streaks(reports: DataFrame, splitting: Splitting = SPLITTING) -> DataFr
     )
 
 
-def current_streaks(sides: DataFrame) -> DataFrame:
-    """The run that each club is on, over all seasons, from rows of ``club_games``.
+def closing_runs(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The run of wins or losses that each group of ``club_games`` rows ends on.
 
-    It consists of the games after the club's last game with the other outcome, so two aggregations
-    find it without sorting anything.
+    It consists of the games after the last one with the other outcome, so two aggregations find it
+    without sorting anything. ``unbroken`` is true if the run is all there is.
     """
-    club = ["lg", "team"]
     moment = F.struct(*GAME_ORDER)
     last_win, last_loss = (F.max(F.when(F.col("won") == won, moment)) for won in (True, False))
     has_both = last_win.isNotNull() & last_loss.isNotNull()
-    breaks = sides.groupBy(*club).agg(F.when(has_both, F.least(last_win, last_loss)).alias("since"))
+    breaks = sides.groupBy(*by).agg(F.when(has_both, F.least(last_win, last_loss)).alias("since"))
+    unbroken = F.col("since").isNull()
     return (
-        attach(sides, breaks, club)
-        .where(F.col("since").isNull() | (moment > F.col("since")))
-        .groupBy(*club, "won")
+        attach(sides, breaks, by)
+        .where(unbroken | (moment > F.col("since")))
+        .groupBy(*by, unbroken.alias("unbroken"), "won")
         .agg(
             F.count("*").alias("games"),
             F.min("game_date").alias("start_date"),

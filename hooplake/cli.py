@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hooplake import schemas
@@ -18,9 +19,9 @@ from hooplake.queries import named_queries
 from hooplake.schemas import GAMES, PLAYERS, TEAMS
 from hooplake.session import build_session
 from hooplake.sources import catalog, readers
-from hooplake.sources.archives import scan_archives
+from hooplake.sources.archives import latest_download_month, scan_archives
 from hooplake.sources.lake import Lake
-from hooplake.streaming import ingest, intake, leaderboard, results
+from hooplake.streaming import ingest, intake, leaderboard, standings, streaks
 from hooplake.streaming.runner import read_feed, wait_for
 
 _DATASETS = {"players": PLAYERS, "teams": TEAMS}
@@ -28,32 +29,33 @@ _STREAMS = {
     "landing": (schemas.ARCHIVE_FEED, ingest.start_landing),
     "cleaning": (schemas.FILE_FEED, ingest.start_cleaning),
     "leaderboard": (schemas.POINTS_FEED, leaderboard.start_leaderboard),
-    "standings": (schemas.REPORT_FEED, results.start_standings),
-    "streaks": (schemas.REPORT_FEED, results.start_streaks),
+    "standings": (schemas.REPORT_FEED, standings.start_standings),
+    "streaks": (schemas.REPORT_FEED, streaks.start_streaks),
     "intake": (schemas.REPORT_FEED, intake.start_intake),
 }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job. The exit status is 1 if a quality gate stopped it."""
+    """Run one job. The exit status is 1 if a quality gate or a wrong path or query stopped it."""
     args = _parser().parse_args(argv)
     try:
         args.job(spark or build_session(args.master), args)
-    except QualityError as error:
-        print(f"stopped: {error}", file=sys.stderr)
+    except (QualityError, AnalysisException) as error:
+        print(f"stopped: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
 
 
 def _monthly(spark: SparkSession, args: Namespace) -> None:
     """Take one month's downloads through Bronze and Silver to Gold."""
-    archives = _archives(spark, args)
-    refresh.monthly_refresh(archives, args.lake, args.month, args.first, args.last, args.run_id)
+    month = args.month or latest_download_month(_archives(spark, args, None))
+    archives = _archives(spark, args, month)
+    refresh.monthly_refresh(archives, args.lake, month, args.first, args.last, args.run_id)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Expand downloaded archives into Bronze."""
-    bronze.land_archives(_archives(spark, args), args.lake, args.month)
+    bronze.land_archives(_archives(spark, args, args.month), args.lake, args.month)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -82,11 +84,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both Gold tables from one month of the lake's Silver."""
-    month = args.month or readers.newest_snapshot(spark, args.lake.silver, PLAYERS)
-    snapshots = [readers.scan_snapshot(spark, args.lake.silver, month, d) for d in (PLAYERS, TEAMS)]
+    month, players = readers.dated_snapshot(spark, args.lake.silver, args.month, PLAYERS)
+    teams = readers.scan_dataset(spark, args.lake.snapshot(month, TEAMS.name), TEAMS)
     seasons = seasons_until(month, args.first, args.last)
     run_id = args.run_id and f"{args.run_id}/{month}"
-    refresh.refresh_gold(*snapshots, args.lake, seasons, run_id, args.seasons_per_step)
+    refresh.refresh_gold(players, teams, args.lake, seasons, run_id, args.seasons_per_step)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -132,9 +134,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     wait_for(*started if isinstance(started, tuple) else [started])
 
 
-def _archives(spark: SparkSession, args: Namespace) -> DataFrame:
+def _archives(spark: SparkSession, args: Namespace, month: str | None) -> DataFrame:
     if args.downloads:
-        return scan_archives(spark, args.downloads)
+        return scan_archives(spark, args.downloads, month)
     return readers.scan_parquet(spark, args.archive_table)
 
 

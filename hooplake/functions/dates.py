@@ -30,8 +30,13 @@ def month_start(month: str) -> datetime:
     return datetime(int(month[:4]), int(month[5:]), 1, tzinfo=timezone.utc)
 
 
+def month_bounds(month: str) -> tuple[datetime, datetime]:
+    """The first instant of a month and that of the next."""
+    start = month_start(month)
+    return start, (start + timedelta(days=31)).replace(day=1)
+
+
 def in_utc_month(timestamp: str, month: str) -> Column:
     """Test for a month as a range of instants, which a Parquet scan can skip row groups by."""
-    start = month_start(month)
-    end = (start + timedelta(days=31)).replace(day=1)
+    start, end = month_bounds(month)
     return (F.col(timestamp) >= start) & (F.col(timestamp) < end)

@@ -35,20 +35,17 @@ def opponent_adjusted_ratings(
     Ratings average 100 in each group of clubs connected by games. A season of up to
     ``direct_solve_clubs`` clubs is solved inside a task, and any larger one across the cluster.
     """
-    pairs = materialize(
+    pairs = (
         club_games(played_games(reports))
         .groupBy(*CLUB_SEASON, "opponent")
-        .agg(F.count("*").alias("games"), F.sum(F.expr("pts_for - pts_against")).alias("points")),
-        "pairs",
+        .agg(F.count("*").alias("games"), F.sum(F.expr("pts_for - pts_against")).alias("points"))
     )
-    sizes = pairs.groupBy(*LEAGUE_SEASON).agg(F.count_distinct("team").alias("clubs"))
-    large = sizes.where(F.col("clubs") > direct_solve_clubs)
-    if large.isEmpty():
+    # Leagues share their codes, so counting those usually proves every season small.
+    codes = reports.selectExpr("stack(2, home_team, away_team)").distinct()
+    if codes.count() <= direct_solve_clubs:
         solved = _solve_in_tasks(pairs)
     else:
-        solved = _solve_in_tasks(attach(pairs, large, LEAGUE_SEASON, "anti")).unionByName(
-            _solve_across_tasks(materialize(attach(pairs, large, LEAGUE_SEASON, "semi"), "pairs"))
-        )
+        solved = _solve_by_size(materialize(pairs, "pairs"), direct_solve_clubs)
     margin, rating = F.col("points") / F.col("games"), F.col("strength") + AVERAGE
     return solved.select(
         *CLUB_SEASON,
@@ -59,6 +56,15 @@ def opponent_adjusted_ratings(
     )
 
 
+def _solve_by_size(pairs: DataFrame, direct_solve_clubs: int) -> DataFrame:
+    sizes = pairs.groupBy(*LEAGUE_SEASON).agg(F.count_distinct("team").alias("clubs"))
+    too_large = materialize(sizes.where(F.col("clubs") > direct_solve_clubs), "seasons")
+    if too_large.isEmpty():
+        return _solve_in_tasks(pairs)
+    small, large = (attach(pairs, too_large, LEAGUE_SEASON, how) for how in ("anti", "semi"))
+    return _solve_in_tasks(small).unionByName(_solve_across_tasks(materialize(large, "pairs")))
+
+
 def _solve_in_tasks(pairs: DataFrame) -> DataFrame:
     def solve_seasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

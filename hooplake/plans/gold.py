@@ -28,7 +28,7 @@ from hooplake.operators.trades import (
 )
 from hooplake.schemas import COMBINED_MARKERS, FIRST_SEASON, PLAYERS, TEAM_CODES, TEAMS, Dataset
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_if_present, scan_snapshot
+from hooplake.sources.readers import dated_snapshot, scan_if_present
 from hooplake.sources.writers import overwrite_partitions
 
 DROPPED_ROWS = "dropped_player_rows"
@@ -98,9 +98,10 @@ def backfill_gold(
 ) -> int:
     """Rebuild seasons ``first`` to ``last`` of a Gold table from one month, by default the newest.
 
-    If any of the seasons would be empty, the job fails and writes nothing.
+    ``last`` defaults to that month's year. If any of the seasons would be empty, the job fails and
+    writes nothing.
     """
-    silver = scan_snapshot(spark, silver_path, month, dataset)
+    month, silver = dated_snapshot(spark, silver_path, month, dataset)
     return publish_gold(silver, dataset, gold_path, seasons_until(month, first, last))
 
 

@@ -6,16 +6,14 @@ from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hooplake.functions.dates import utc_month
 from hooplake.operators.filters import seasons_until
-from hooplake.operators.quality import QualityError
 from hooplake.plans.bronze import land_archives, read_bronze
 from hooplake.plans.gold import curate, require_publishable
 from hooplake.plans.silver import bronze_to_silver
 from hooplake.schemas import CSV_KINDS, FIRST_SEASON, PLAYERS, TEAMS, Dataset
 from hooplake.session import run_together
+from hooplake.sources.archives import latest_download_month
 from hooplake.sources.lake import Lake, Progress
 from hooplake.sources.readers import scan_parquet
 from hooplake.sources.writers import overwrite_partitions
@@ -87,9 +85,7 @@ def monthly_refresh(
     skips the finished stages.
     """
     spark = archives.sparkSession
-    month = month or archives.agg(utc_month(F.max("downloaded_at"))).first()[0]
-    if month is None:
-        raise QualityError("there are no downloads to refresh from")
+    month = month or latest_download_month(archives)
     seasons = seasons_until(month, first, last)
     run_id = run_id and f"{run_id}/{month}"
     progress = Progress(spark, lake.state(f"refresh/{run_id}") if run_id else None)

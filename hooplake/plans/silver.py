@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from hooplake.functions.measures import all_present
 from hooplake.operators.cleansing import deduplicate, drop_missing, enforce_schema
 from hooplake.operators.filters import filter_month, lookup_rows
-from hooplake.operators.quality import QualityError, require_schema
-from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, CsvKind, Dataset
+from hooplake.operators.quality import QualityError, require_schema, row_counts
+from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, PLAYERS, TEAMS, CsvKind, Dataset
 from hooplake.sources.lake import Lake
 from hooplake.sources.raw_files import parse_csv_files, parse_game_logs
 from hooplake.sources.storage import cached
@@ -63,7 +63,7 @@ def games_to_silver(files: DataFrame, lake: Lake, precedence: str = "file_id") -
     The greatest revision wins, then the latest month, the greatest ``precedence`` and the latest
     line. The whole table is replaced, since a correction can move a game to another season.
     """
-    lines = _require_key(parse_game_logs(_named(files, GAME_LOG_FILE)), GAMES.key)
+    lines = _game_lines(files)
     latest = ["ingest_date", precedence, "line_no"]
     reports = usable(lines).select(*GAMES.schema.names, *latest)
     games = deduplicate(reports, GAMES.key, ["revision", *latest]).drop(*latest)
@@ -79,6 +79,16 @@ def keyed_lines(files: DataFrame, kind: CsvKind, key: Sequence[str]) -> DataFram
     return _require_key(enforce_schema(lines, StructType([kind.schema[n] for n in key])), key)
 
 
+def rejection_report(files: DataFrame) -> DataFrame:
+    """Count, per feed, month, kind of file and ``problem``, what cleaning would set aside."""
+    by = ["feed", "ingest_date", "file_name", "problem"]
+    lines = _game_lines(files).select(*by)
+    for dataset in (PLAYERS, TEAMS):
+        for kind in CSV_KINDS[dataset.name]:
+            lines = lines.union(keyed_lines(files, kind, dataset.key).select(*by))
+    return row_counts(drop_missing(lines, ["problem"]), by)
+
+
 def usable(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("problem").isNull())
 
@@ -93,6 +103,10 @@ def quarantine(lines: DataFrame, path: str) -> int:
         return sum(row["count"] for row in tally.where(F.col("rejected").isNull()).collect())
 
 
+def _game_lines(files: DataFrame) -> DataFrame:
+    return _require_key(parse_game_logs(_named(files, GAME_LOG_FILE)), GAMES.key)
+
+
 def _named(files: DataFrame, file_name: str) -> DataFrame:
     return lookup_rows(files, file_name=file_name).drop("content")
 

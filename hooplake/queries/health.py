@@ -239,6 +239,17 @@ PLAYER_STINT_HISTORY_SQL = f"""
 """
 
 
+def player_stints_as_of(spark: SparkSession, data_dir: str, month: str = "2026-01") -> DataFrame:
+    """The figures that were published in a month, and since and until when each one stood."""
+    return snapshots.as_of(player_stint_history(spark, data_dir), month)
+
+
+PLAYER_STINTS_AS_OF_SQL = f"""
+    FROM ({PLAYER_STINT_HISTORY_SQL})
+    WHERE valid_from <= '2026-01' AND coalesce(valid_to > '2026-01', true)
+"""
+
+
 def snapshot_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first rows of the newest team snapshot, as stored, latest season first."""
     text = ["lg", "team", "abbreviation", "w", "l"]

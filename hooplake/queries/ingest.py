@@ -107,6 +107,11 @@ BRONZE_CSV_CHECK_SQL = f"""
 """
 
 
+def silver_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning sets aside, by feed, month, file and reason, to see which feed needs fixing."""
+    return silver.rejection_report(inputs.table(spark, data_dir, "bronze_files"))
+
+
 def _newest_silver(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     files = inputs.table(spark, data_dir, "bronze_files")
     lake, month = Lake.temporary(spark), newest_month(files)

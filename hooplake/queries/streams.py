@@ -12,7 +12,7 @@ from hooplake.queries.inputs import GAME_TABLES, PLAYER_TABLES, SEASONS
 from hooplake.schemas import ARCHIVE_FEED, FILE_FEED, PLAYERS, POINTS_FEED, REPORT_FEED
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_all_snapshots
-from hooplake.streaming import ingest, intake, leaderboard, results
+from hooplake.streaming import ingest, intake, leaderboard, standings, streaks
 from hooplake.streaming.runner import replay, wait_for
 
 # Each feed's schema, and the columns that tell in which order its rows arrived.
@@ -78,8 +78,8 @@ STREAM_SEASON_LEADERBOARD_SQL = f"""
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the standings current from the game feed, taking back corrected and voided results."""
     lake = Lake.temporary(spark)
-    wait_for(results.start_standings(_feed(spark, data_dir, "game_reports"), lake))
-    return results.read_standings(spark, lake)
+    wait_for(standings.start_standings(_feed(spark, data_dir, "game_reports"), lake))
+    return standings.read_standings(spark, lake)
 
 
 STREAM_STANDINGS_SQL = f"""
@@ -94,8 +94,8 @@ STREAM_STANDINGS_SQL = f"""
 def stream_current_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each club's running streak current although results come late and get corrected."""
     lake = Lake.temporary(spark)
-    wait_for(results.start_streaks(_feed(spark, data_dir, "game_reports"), lake))
-    return results.read_streaks(spark, lake)
+    wait_for(streaks.start_streaks(_feed(spark, data_dir, "game_reports"), lake))
+    return streaks.read_streaks(spark, lake)
 
 
 STREAM_CURRENT_STREAKS_SQL = f"""

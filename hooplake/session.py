@@ -34,6 +34,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if everything runs in one process, so that the local disk is shared by all tasks."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change a session's settings for the length of a block."""

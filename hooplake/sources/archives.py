@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from datetime import timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from hooplake.functions.dates import month_bounds, utc_month
+from hooplake.operators.quality import QualityError
+
 _MEMBER = pa.schema(
     [
         ("member_no", pa.int32()),
@@ -53,11 +57,20 @@ _DAMAGE = (
 )
 
 
-def scan_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read downloads kept as ``<path>/<feed>/<name>.zip``, dated by their modification time."""
-    files = spark.read.load(
-        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip"
-    )
+def scan_archives(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
+    """Read downloads kept as ``<path>/<feed>/<name>.zip``, dated by their modification time.
+
+    With a ``month``, the files of other months are not opened. Spark does not list empty files, so
+    a download of no bytes goes unrecorded.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.zip")
+    if month:
+        start, end = month_bounds(month)
+        just_before = start - timedelta(microseconds=1)
+        reader = reader.options(
+            modifiedAfter=just_before.isoformat(), modifiedBefore=end.isoformat(), timeZone="UTC"
+        )
+    files = reader.load(path, format="binaryFile")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("feed"),
@@ -66,6 +79,14 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def latest_download_month(archives: DataFrame) -> str:
+    """The UTC month of the latest download. Fails if there is none."""
+    month = archives.agg(utc_month(F.max("downloaded_at"))).first()[0]
+    if month is None:
+        raise QualityError("there are no downloads")
+    return month
+
+
 def expand_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
     """Replace ``zip_bytes`` by a row per member; the archive's other columns are repeated.
 

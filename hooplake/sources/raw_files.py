@@ -37,14 +37,14 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bind the fields of each line to ``columns`` by the names in its own file's header.
 
     Values stay text, with ``NA`` and empty fields as null. Empty lines are skipped. A file that
-    lacks a column is rejected whole and is represented by its header line alone.
+    lacks a column is rejected whole and becomes a single row that holds all its text.
     """
     origin = files.drop("body").columns
     expected = F.lit(list(columns))
     accepted = F.size("missing") == 0
     body = F.col("body")
     slots = F.transform(expected, lambda name: F.array_position("header", name).cast("int") - 1)
-    read = F.when(accepted, lines_of(body)).otherwise(F.array(first_line(body)))
+    read = F.when(accepted, lines_of(body)).otherwise(F.array(body))
     problem = (
         F.when(~accepted, "missing_columns")
         .when(F.col("fields").isNull(), "open_quote")
@@ -58,7 +58,7 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("slots", slots)
         .select("*", F.posexplode(read).alias("index", "line"))
         .where(~accepted | ((F.col("index") > 0) & (F.col("line") != "")))
-        .withColumn("fields", csv_fields(F.col("line")))
+        .withColumn("fields", F.when(accepted, csv_fields(F.col("line"))))
         .withColumn("parsed", _computed_once(F.struct(problem.alias("problem"), values.alias("v"))))
         .selectExpr(
             *map(quoted, origin),

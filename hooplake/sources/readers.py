@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hooplake.functions.casts import quoted
-from hooplake.operators.filters import filter_month, lookup_rows
+from hooplake.operators.filters import filter_month, lookup_rows, newest_month
 from hooplake.operators.quality import QualityError
 from hooplake.schemas import Dataset
 from hooplake.sources.lake import Lake, month_folder
@@ -43,11 +43,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def scan_dataset(spark: SparkSession, path: str, dataset: Dataset, folder: str = "") -> DataFrame:
     """Read a stored dataset, or one ``folder`` of it: its own columns in order, then any others."""
     reader = spark.read.option("basePath", path) if folder else spark.read
+    nothing_there = QualityError(f"no Parquet file of {dataset.name} below {path}")
+    if not Location(spark, path).exists():
+        raise nothing_there
     try:
         stored = reader.parquet(path + folder)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise QualityError(f"no Parquet file of {dataset.name} below {path}") from error
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise nothing_there from error
         raise
     if dict(stored.dtypes).get("team", "string") != "string":
         # Folder names that all look like numbers would otherwise turn the code 007 into 7.
@@ -82,21 +85,21 @@ def scan_snapshot(spark: SparkSession, path: str, month: str | None, dataset: Da
     ``path`` is a Silver root with ``ingest_date=YYYY-MM/<dataset>`` folders, a table that holds
     its months in an ``ingest_date`` column, or the file or folder of a single snapshot.
     """
+    return dated_snapshot(spark, path, month, dataset)[1]
+
+
+def dated_snapshot(
+    spark: SparkSession, path: str, month: str | None, dataset: Dataset
+) -> tuple[str | None, DataFrame]:
+    """``scan_snapshot``, together with the month that was read, if the path tells it."""
     if months := _snapshot_months(spark, path, dataset):
-        folder = month_folder(max(months) if month is None else month)
-        return scan_dataset(spark, f"{path}/{folder}/{dataset.name}", dataset)
+        month = max(months) if month is None else month
+        return month, scan_dataset(spark, f"{path}/{month_folder(month)}/{dataset.name}", dataset)
     table = scan_dataset(spark, path, dataset)
     if "ingest_date" not in table.columns:
-        return table
-    return filter_month(table, month).drop("ingest_date")
-
-
-def newest_snapshot(spark: SparkSession, silver_root: str, dataset: Dataset) -> str:
-    """The latest month that has a Silver folder of the dataset."""
-    months = _snapshot_months(spark, silver_root, dataset)
-    if not months:
-        raise QualityError(f"{silver_root} holds no {dataset.name} snapshot")
-    return max(months)
+        return month, table
+    month = newest_month(table) if month is None else month
+    return month, filter_month(table, month).drop("ingest_date")
 
 
 def _snapshot_months(spark: SparkSession, silver_root: str, dataset: Dataset) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,11 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hooplake.session import is_local
+
+# Marks a folder whose content has been written in full.
+COMPLETE = "_COMPLETE"
+
 
 def escaped(value: object) -> str:
     """A value as part of a file name, such that it cannot name any other place."""
@@ -56,8 +60,8 @@ class NewFolder(Location):
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:
-        """Remove the folder. Its success marker goes first, so a remnant never looks complete."""
-        self._system.delete((self / "_SUCCESS")._path, False)
+        """Remove the folder. Its marker goes first, so a remnant never looks complete."""
+        self._system.delete((self / COMPLETE)._path, False)
         self._system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
@@ -69,7 +73,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hooplake-"))
     return context.getCheckpointDir()

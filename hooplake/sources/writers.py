@@ -6,16 +6,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hooplake.operators.filters import partition_values
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_if_present, scan_parquet
-from hooplake.sources.storage import Location, NewFolder
+from hooplake.sources.storage import COMPLETE, Location, NewFolder
 
 # Up to this many rows, opening the files costs more than filling them.
 SMALL_WRITE_ROWS = 1_000_000
 
+# Marks the journal of an interrupted merge once a later run has finished that merge.
+_APPLIED = "_APPLIED"
+
 
 def _clustered(df: DataFrame, by: Sequence[str], rows: int | None) -> DataFrame:
     """Bring each folder's rows together, so that it gets few, well-sized files.
@@ -80,30 +82,33 @@ def merge_into(
 
     ``resolve`` reduces stored and new rows together to one row per key. The ``partition`` column
     is part of that key and never null; ``touched`` lists its values in ``updates``, if the caller
-    knows them. A table has one writer at a time.
+    knows them. ``updates`` must not read the table, and a table has one writer at a time.
 
     Swapping Parquet folders is not atomic, and the old rows exist nowhere else. The merged rows
     therefore go to a journal first, from which the next merge completes an interrupted swap.
     """
     spark = updates.sparkSession
     table = Location(spark, path)
-    _finish_interrupted_merge(table, partition, updates.schema)
+    _finish_interrupted_merge(table, partition)
     if not table.partition_values(partition):
         overwrite_partitions(resolve(updates), path, [partition])
         return
     if touched is None:
         touched = partition_values(updates, partition)
+    if not touched:
+        return
     stored = scan_parquet(spark, path, updates.schema).where(F.col(partition).isin(*touched))
+    merged = resolve(stored.unionByName(updates))
     journal = NewFolder(spark, (table / "_journal").path, "merge")
-    resolve(stored.unionByName(updates)).write.parquet(journal.path, mode="append")
-    overwrite_partitions(scan_parquet(spark, journal.path, updates.schema), path, [partition])
+    merged.write.parquet(journal.path, mode="append")
+    (journal / COMPLETE).touch()
+    overwrite_partitions(scan_parquet(spark, journal.path, merged.schema), path, [partition])
     journal.remove()
 
 
-def _finish_interrupted_merge(table: Location, partition: str, schema: StructType) -> None:
+def _finish_interrupted_merge(table: Location, partition: str) -> None:
     for name in (table / "_journal").children():
         journal = table / f"_journal/{name}"
-        if (journal / "_SUCCESS").exists() and not (journal / "_APPLIED").exists():
-            merged = scan_parquet(table.spark, journal.path, schema)
-            overwrite_partitions(merged, table.path, [partition])
-            (journal / "_APPLIED").touch()
+        if (journal / COMPLETE).exists() and not (journal / _APPLIED).exists():
+            overwrite_partitions(scan_parquet(table.spark, journal.path), table.path, [partition])
+            (journal / _APPLIED).touch()

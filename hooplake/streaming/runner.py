@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hooplake.session import temporary_settings
+from hooplake.session import is_local, temporary_settings
 from hooplake.sources.lake import Lake
 from hooplake.sources.storage import scratch_folder
 
+_POLL_SECONDS = 0.05
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State has a row per game or report and never expires, so it belongs on disk and not on the heap.
@@ -56,9 +58,13 @@ def start(
     """Start a job that runs at an interval such as ``"5 minutes"``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", lake.state(f"{name}/checkpoint"))
-    defaults = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
     # A query takes its own copy of the session as it starts.
-    with temporary_settings(spark, defaults):
+    with temporary_settings(spark, settings):
         return writer.trigger(**trigger).start()
 
 
@@ -86,7 +92,10 @@ def wait_for(*queries: StreamingQuery) -> None:
     try:
         running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
     finally:
         for query in queries:
             query.stop()

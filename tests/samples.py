@@ -119,7 +119,9 @@ def random_reports(seed, games, teams="ABCDE", leagues=("L", "L", "M"), seasons=
     for game_id in rng.sample(range(-games, games), games):
         for revision in rng.sample(range(1, 5), rng.choice([1, 1, 1, 2, 3])):
             scores = [mostly(range(70, 85)) for _ in "ha"]
-            row = report(game_id, mostly(teams), mostly(teams), *scores, day=rng.randrange(60))
+            row = report(
+                game_id, mostly(teams), mostly(teams), *scores, day=rng.randrange(0, 1500, 25)
+            )
             row |= {"revision": revision, "lg": mostly(leagues), "season": mostly(seasons)}
             row |= {"game_date": mostly([row["game_date"]]), "possessions": mostly([-1, 0, 70, 80])}
             row["reported_at"] += timedelta(hours=rng.choice([0, 1, 30, 5000]))

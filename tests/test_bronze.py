@@ -127,3 +127,12 @@ def test_zip_files_on_disk_land_by_folder_and_modification_time(spark, lake, tmp
     bronze.land_archives(archives.scan_archives(spark, str(tmp_path / "downloads")), lake)
     landed = bronze.read_bronze(spark, lake).select(*bronze.FILE_KEY, "body")
     assert_rows(landed, [("north league", "2026-01", "a.csv", "1")])
+
+
+def test_only_the_zip_files_of_the_month_are_listed(spark, tmp_path):
+    times = [utc(2025, 12, 31, 23, 59, 59), utc(2026, 1, 1), LATE_JANUARY, utc(2026, 2, 1)]
+    for number, time in enumerate(times):
+        (tmp_path / f"{number}.zip").write_bytes(zipped([]))
+        os.utime(tmp_path / f"{number}.zip", (time.timestamp(),) * 2)
+    listed = archives.scan_archives(spark, str(tmp_path), "2026-01").inputFiles()
+    assert sorted(map(os.path.basename, listed)) == ["1.zip", "2.zip"]

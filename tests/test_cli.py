@@ -59,7 +59,7 @@ def test_the_stages_can_be_run_one_by_one(spark, lake, downloads, tmp_path):
     )
     run(
         spark,
-        f"backfill teams --month 2016-02 --silver-path {lake.silver} --gold-path {tmp_path}/t",
+        f"backfill teams --silver-path {lake.silver} --gold-path {tmp_path}/t",
     )
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in "pt"] == [2, 1]
 

@@ -1,5 +1,8 @@
 """Cleaning raw files into Silver. The broken lines here are made up for the tests."""
 
+import json
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -7,8 +10,10 @@ import pytest
 from hooplake.operators.cleansing import impute_missing
 from hooplake.operators.quality import QualityError
 from hooplake.plans import silver
-from hooplake.schemas import GAME_LOG_FILE, GAMES, PLAYERS, TEAMS
+from hooplake.queries.ingest import silver_rejection_report
+from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, PLAYERS, TEAMS
 from hooplake.sources.readers import scan_all_snapshots, scan_parquet
+from tests import brute_force
 from tests.samples import (
     BRONZE_FILES,
     PER_GAME_CSV,
@@ -52,6 +57,44 @@ def test_the_greatest_file_and_latest_line_win_and_bad_input_is_quarantined(spar
     assert data_files(f"{lake.root}/silver/ingest_date=2026-02/playerdata/season=2025/team=BOS")
 
 
+def test_rejections_are_counted_as_plain_python_counts_them(spark, any_dir):
+    def json_problem(line):
+        try:
+            value = json.loads(line)
+        except ValueError:
+            return "not_an_object"
+        if not isinstance(value, dict):
+            return "not_an_object"
+        return None if type(value.get("game_id")) is int else "missing_key"
+
+    def csv_problem(header, line, kind, key):
+        fields = brute_force.csv_fields(line)
+        if fields is None:
+            return "open_quote"
+        if len(fields) != len(brute_force.csv_fields(header)):
+            return "field_count"
+        return None if brute_force.clean_csv(
+            [f"{header}\n{line}"], kind.schema, key
+        ) else "missing_key"
+
+    kinds = {k.file_name: (k, d.key) for d in (PLAYERS, TEAMS) for k in CSV_KINDS[d.name]}
+    expected = []
+    for file in brute_force.table(any_dir, "bronze_files"):
+        name, problems = file["file_name"], []
+        header, *lines = re.split(r"\r?\n", file["body"].removeprefix("\ufeff"))
+        if name == GAME_LOG_FILE:
+            problems = [json_problem(line) for line in [header, *lines] if line]
+        elif name in kinds and set(kinds[name][0].schema.names) - set(
+            brute_force.csv_fields(header)
+        ):
+            problems = ["missing_columns"]
+        elif name in kinds:
+            problems = [csv_problem(header, line, *kinds[name]) for line in lines if line]
+        counts = Counter(filter(None, problems)).items()
+        expected += [(file["feed"], file["ingest_date"], name, *count) for count in counts]
+    assert_rows(silver_rejection_report(spark, any_dir), expected)
+
+
 def test_a_rerun_replaces_its_own_month_whole_and_no_other(spark, lake):
     january = csv_file(1, PLAYER_CSV, [stint("jan", 2025, "BOS")], month="2026-01")
     clean(spark, lake, [january], month="2026-01")

@@ -17,8 +17,9 @@ from hooplake import schemas
 from hooplake.plans.bronze import read_bronze
 from hooplake.queries import streams
 from hooplake.queries.inputs import SEASONS
+from hooplake.sources import writers
 from hooplake.sources.readers import scan_all_snapshots, scan_parquet
-from hooplake.streaming import ingest, intake, leaderboard, results, runner
+from hooplake.streaming import ingest, intake, leaderboard, runner, standings, streaks
 from tests import brute_force
 from tests.samples import GAME_REPORTS, frame, report
 from tests.support import assert_matches_sql, assert_rows, data_files
@@ -60,14 +61,14 @@ def deliver(spark, hostile_dir, tmp_path, monkeypatch):
 
 def test_standings_and_streaks_are_right_after_every_batch(spark, lake, deliver):
     def start(feed):
-        return results.start_standings(feed, lake), results.start_streaks(feed, lake)
+        return standings.start_standings(feed, lake), streaks.start_streaks(feed, lake)
 
     for so_far in deliver("game_reports", schemas.REPORT_FEED, start):
         assert_matches_sql(
-            results.read_standings(spark, lake), so_far, streams.STREAM_STANDINGS_SQL
+            standings.read_standings(spark, lake), so_far, streams.STREAM_STANDINGS_SQL
         )
         assert_matches_sql(
-            results.read_streaks(spark, lake), so_far, streams.STREAM_CURRENT_STREAKS_SQL
+            streaks.read_streaks(spark, lake), so_far, streams.STREAM_CURRENT_STREAKS_SQL
         )
 
 
@@ -123,19 +124,59 @@ def test_a_late_download_never_replaces_a_newer_one(spark, lake, deliver):
         )
 
 
-def test_voiding_a_clubs_only_game_removes_it_and_leaves_other_seasons_alone(spark, lake, tmp_path):
-    def arrive(*reports):
+@pytest.fixture
+def arrive(spark, lake, tmp_path):
+    """Deliver some reports and let the standings and streaks catch up."""
+
+    def catch_up(*reports):
         frame(spark, GAME_REPORTS, reports).write.parquet(f"{tmp_path}/feed", mode="append")
         feed = runner.read_feed(spark, f"{tmp_path}/feed", schemas.REPORT_FEED)
-        runner.wait_for(results.start_standings(feed, lake), results.start_streaks(feed, lake))
+        runner.wait_for(standings.start_standings(feed, lake), streaks.start_streaks(feed, lake))
+
+    return catch_up
+
+
+def test_correcting_an_old_game_joins_runs_across_years(spark, lake, arrive):
+    outcomes = {-800: "L", -790: "W", -400: "L", -10: "W", 5: "W"}
+    arrive(*[report(day, "A", "B", 2 * (result == "W"), 1) for day, result in outcomes.items()])
+
+    def run():
+        return streaks.read_streaks(spark, lake).where("team = 'A'").select("won", "games")
+
+    assert_rows(run(), [(True, 2)])
+    arrive(report(-400, "A", "B", 2, 1, revision=2))
+    assert_rows(run(), [(True, 4)])
+    arrive(report(5, "A", "B", 0, 1, day=-2_000, revision=2))
+    assert_rows(run(), [(True, 3)])
+
+
+def test_standings_survive_a_death_in_the_middle_of_swapping_folders(
+    spark, lake, arrive, monkeypatch
+):
+    swap = writers.overwrite_partitions
+
+    def lose_a_line_and_die(merged, path, by):
+        swap(merged.where("team = 'A'") if path == lake.gold(standings.TABLE) else merged, path, by)
+        if path == lake.gold(standings.TABLE):
+            raise ConnectionError("made-up outage")
+
+    arrive(report(1, "A", "B", 2, 1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(writers, "overwrite_partitions", lose_a_line_and_die)
+        arrive(report(2, "A", "B", 2, 1))
+    arrive(report(3, "B", "A", 2, 1))
+    lines = standings.read_standings(spark, lake).select("team", "wins", "losses")
+    assert_rows(lines, [("A", 2, 1), ("B", 1, 2)])
+
 
+def test_voiding_a_clubs_only_game_removes_it_and_leaves_other_seasons_alone(spark, lake, arrive):
     arrive(report(1, "A", "B", 2, 1, season=2024), report(2, "C", "D", 2, 1, lg="M"))
-    older_season = data_files(f"{lake.gold(results.STANDINGS)}/season=2024")
+    older_season = data_files(f"{lake.gold(standings.TABLE)}/season=2024")
     arrive(report(2, None, None, None, None, revision=2, lg=None, season=None))
     arrive(report(2, "C", "D", 2, 1, lg="M"))
-    for read in (results.read_standings, results.read_streaks):
+    for read in (standings.read_standings, streaks.read_streaks):
         assert_rows(read(spark, lake).select("team"), [("A",), ("B",)])
-    assert data_files(f"{lake.gold(results.STANDINGS)}/season=2024") == older_season
+    assert data_files(f"{lake.gold(standings.TABLE)}/season=2024") == older_season
 
 
 @pytest.mark.parametrize("files", [1, 6])
