@@ -50,5 +50,6 @@ def is_json_object(line: Column) -> Column:
 
     Spark's parsers stop after the first value, so the line is parsed as an array's only element.
     """
-    values = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
-    return line.rlike(r'(?s)\A\s*\{\s*(".*)?\}\s*\z') & values.eqNullSafe(1)
+    strict = {"allowSingleQuotes": "false"}
+    values = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "ARRAY<STRING>", strict)
+    return line.rlike(r"(?s)\A\s*\{.*\}\s*\z") & F.array_size(values).eqNullSafe(1)

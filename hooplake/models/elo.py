@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from hooplake.analytics.games import GAME_ORDER, played_games
 from hooplake.operators.joins import attach
 from hooplake.operators.sequences import BLOCK, SPLITTING, Splitting, cut_into_blocks
-from hooplake.sources.storage import materialize
+from hooplake.sources.storage import materialize, small_table
 
 START = 1500.0
 K_FACTOR = 20.0
@@ -98,7 +98,7 @@ def _rate_by_block(games: DataFrame, rated: StructType) -> DataFrame:
         return _play(_in_order(block), _ratings_at(border)).select(rated.names)
 
     blocks = games.groupBy("lg", BLOCK)
-    starts = games.sparkSession.createDataFrame([], _BORDER)
+    starts = small_table(games.sparkSession, [], _BORDER)
     moved = math.inf
     while moved > _SETTLED:
         ends = blocks.cogroup(starts.groupBy("lg", BLOCK)).applyInArrow(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hooplake.models.features import linear, robust_scores
 from hooplake.models.regression import least_squares
 from hooplake.operators.cleansing import drop_missing
-from hooplake.sources.storage import materialize
+from hooplake.sources.storage import materialize, small_table
 
 # Shooting, turnovers, rebounding and free throws, on offence and on defence (Oliver, 2004).
 FOUR_FACTORS = (
@@ -31,7 +31,7 @@ def four_factor_win_model(teams: DataFrame) -> DataFrame:
         for term, value in terms.items()
     ]
     schema = "term STRING, coefficient DOUBLE, rows_used BIGINT, r_squared DOUBLE"
-    return teams.sparkSession.createDataFrame(rows, schema)
+    return small_table(teams.sparkSession, rows, schema)
 
 
 def playoff_probability(teams: DataFrame, last_training_season: int) -> DataFrame:

@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame, locality: str | None = None) -> DataF
             grouped = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
         priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"]
         names = materialize(
-            grouped.select("a", "b", *priorities).mapInArrow(_contract, "node STRING, name STRING"),
+            grouped.select("a", "b", *priorities).mapInArrow(
+                _merge_locally, "node STRING, name STRING"
+            ),
             "names",
         )
         parents.append(names.groupBy("node").agg(F.min("name").alias("component")))
@@ -67,7 +69,7 @@ def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, edges = [], 0
     for batch in batches:
         held.append(batch)

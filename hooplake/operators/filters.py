@@ -69,7 +69,7 @@ def distinct_values(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def partition_values(df: DataFrame, column: str) -> list:
-    """The sorted non-null values of a column that names folders, such as the month or season."""
+    """The sorted non-null values of a column that has only few, such as the month or season."""
     return sorted(row[0] for row in distinct_values(df, column).dropna().collect())
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import attach
-from hooplake.sources.storage import materialize
+from hooplake.sources.storage import materialize, small_table
 
 BLOCK = "_block"
 _POSITION = "_position"
@@ -52,7 +52,8 @@ def cut_into_blocks(df: DataFrame, order: Sequence[str], block_rows: int) -> Dat
     # One row per shuffle partition, however many rows there are.
     found = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in found), initial=0)
-    shifts = df.sparkSession.createDataFrame(
+    shifts = small_table(
+        df.sparkSession,
         [(number, start - first_id) for (number, first_id, _), start in zip(found, starts)],
         "_range INT, _shift BIGINT",
     )

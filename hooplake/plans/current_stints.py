@@ -17,8 +17,8 @@ from hooplake.operators.cleansing import cast_player_columns, drop_missing
 from hooplake.operators.filters import filter_month, partition_values
 from hooplake.schemas import PLAYERS
 from hooplake.sources.lake import Lake, Progress
-from hooplake.sources.readers import no_rows, scan_dataset
-from hooplake.sources.storage import Location
+from hooplake.sources.readers import scan_dataset
+from hooplake.sources.storage import Location, small_table
 from hooplake.sources.writers import merge_into
 
 TABLE = "current_stints"
@@ -47,7 +47,7 @@ def read_current_stints(spark: SparkSession, lake: Lake) -> DataFrame:
     if Location(spark, path).partition_values("season"):
         return scan_dataset(spark, path, PLAYERS)
     months = dict.fromkeys(["first_month", "last_month"], F.lit(""))
-    return no_rows(spark, PLAYERS.schema).withColumns(months)
+    return small_table(spark, [], PLAYERS.schema).withColumns(months)
 
 
 def _surviving_rows(rows: DataFrame) -> DataFrame:

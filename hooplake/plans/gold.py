@@ -154,11 +154,11 @@ def row_outcome(seasons: range) -> Column:
 
 def account_for_rows(snapshots: DataFrame, lake: Lake, seasons: range) -> DataFrame:
     """Quarantine the player rows that Gold drops, as stored, and count each month's outcomes."""
-    judged = snapshots.withColumn("outcome", row_outcome(seasons))
-    dropped = judged.where(F.col("outcome") != "published")
+    labelled = snapshots.withColumn("outcome", row_outcome(seasons))
+    dropped = labelled.where(F.col("outcome") != "published")
     overwrite_partitions(dropped, lake.quarantine(DROPPED_ROWS), ["ingest_date"])
     return (
-        cast_player_columns(judged)
+        cast_player_columns(labelled)
         .groupBy("ingest_date", "outcome")
         .agg(F.count("*").alias("row_count"), F.sum("pts").alias("pts"))
     )

@@ -1,7 +1,7 @@
 """Raw Bronze files, held as rows with their whole text in ``body``, parsed into a row per line.
 
 Parsed lines keep the file's other columns and gain ``line_no``, ``line`` and ``problem``, which is
-null for a usable line and otherwise says why it is rejected. Nothing here shuffles.
+null for a usable line and otherwise says why it is rejected.
 """
 
 from __future__ import annotations
@@ -15,12 +15,37 @@ from hooplake.functions.casts import quoted, to_date
 from hooplake.functions.text import csv_fields, first_line, is_json_object, lines_of
 from hooplake.schemas import CsvKind
 
+PIECE_LINES = 2_000
+
 GAME_LOG_SCHEMA = """
     game_id BIGINT, revision INT, lg STRING, season INT, game_date STRING,
     home STRUCT<team: STRING, pts: INT>, away STRUCT<team: STRING, pts: INT>, possessions INT
 """
 
 
+def _in_pieces(files: DataFrame, lines: Column) -> DataFrame:
+    """Replace ``body`` by pieces of ``lines``, each with the number of lines ``skipped`` before it.
+
+    Parsing costs far more than moving the text, so the pieces are dealt out to all tasks. A file
+    that holds much of the data is then no slower than many small ones.
+    """
+    pieces = f"""inline(transform(
+        sequence(0, size(lines) - 1, {PIECE_LINES}),
+        skipped -> struct(skipped, slice(lines, skipped + 1, {PIECE_LINES}) AS lines)
+    ))"""
+    others = [quoted(name) for name in files.drop("body").columns]
+    cut = files.withColumn("lines", lines).selectExpr(*others, pieces)
+    return cut.repartition(F.xxhash64(*others, "skipped"))
+
+
+def _numbered_lines(files: DataFrame, lines: Column) -> DataFrame:
+    return (
+        _in_pieces(files, lines)
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumn("line_no", F.expr("skipped + index + 1"))
+    )
+
+
 def _computed_once(value: Column) -> Column:
     """Wrap a costly expression in a generator, or every filter on it would get its own copy."""
     return F.explode(F.array(value))
@@ -54,15 +79,13 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         "transform(slots, slot -> if(get(fields, slot) IN ('', 'NA'), NULL, get(fields, slot)))"
     )
     return (
-        _with_header(files, expected)
-        .withColumn("slots", slots)
-        .select("*", F.posexplode(read).alias("index", "line"))
-        .where(~accepted | ((F.col("index") > 0) & (F.col("line") != "")))
+        _numbered_lines(_with_header(files, expected).withColumn("slots", slots), read)
+        .where(~accepted | ((F.col("line_no") > 1) & (F.col("line") != "")))
         .withColumn("fields", F.when(accepted, csv_fields(F.col("line"))))
         .withColumn("parsed", _computed_once(F.struct(problem.alias("problem"), values.alias("v"))))
         .selectExpr(
             *map(quoted, origin),
-            "index + 1 AS line_no",
+            "line_no",
             "line",
             "parsed.problem",
             *[f"parsed.v[{slot}] AS {quoted(name)}" for slot, name in enumerate(columns)],
@@ -75,36 +98,35 @@ def check_csv_files(files: DataFrame, kinds: Sequence[CsvKind]) -> DataFrame:
     expected = F.coalesce(
         *[F.when(F.col("file_name") == kind.file_name, F.lit(kind.schema.names)) for kind in kinds]
     )
-    data_lines = F.filter(lines_of(F.col("body")), lambda line, index: (index > 0) & (line != ""))
-    well_formed = F.filter("lines", lambda line: F.array_size(csv_fields(line)) == F.size("header"))
-    extra = F.sort_array(F.array_except("header", expected))
     known = files.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
+    drift = _with_header(known, expected).select(
+        *files.columns,
+        F.array_join("missing", ",").alias("missing_columns"),
+        F.array_join(F.sort_array(F.array_except("header", expected)), ",").alias("extra_columns"),
+        F.size("header").alias("width"),
+    )
+    well_formed = F.filter("data", lambda line: F.array_size(csv_fields(line)) == F.col("width"))
     return (
-        _with_header(known, expected)
-        .withColumn("lines", data_lines)
-        .withColumn("good_lines", F.size(well_formed).cast("bigint"))
-        .select(
-            *files.drop("body").columns,
-            F.array_join("missing", ",").alias("missing_columns"),
-            F.array_join(extra, ",").alias("extra_columns"),
-            "good_lines",
-            (F.size("lines") - F.col("good_lines")).alias("malformed_lines"),
-            (F.size("missing") == 0).alias("accepted"),
-        )
+        _in_pieces(drift, lines_of(F.col("body")))
+        .withColumn("data", F.expr("filter(lines, (line, i) -> skipped + i > 0 AND line != '')"))
+        .withColumns({"good": F.size(well_formed), "total": F.size("data")})
+        .groupBy(*drift.drop("body", "width").columns)
+        .agg(F.sum("good").alias("good_lines"), F.expr("sum(total - good) AS malformed_lines"))
+        .withColumn("accepted", F.col("missing_columns") == "")
     )
 
 
 def parse_game_logs(files: DataFrame) -> DataFrame:
     """Read one game report per non-empty line. A wrongly typed field is null; the others stay."""
     line = F.col("line")
-    report = F.from_json(line, GAME_LOG_SCHEMA, {"allowSingleQuotes": "false"})
+    report = F.from_json(line, GAME_LOG_SCHEMA)
     return (
-        files.select("*", F.posexplode(lines_of(F.col("body"))).alias("index", "line"))
+        _numbered_lines(files, lines_of(F.col("body")))
         .where(line != "")
         .withColumn("report", _computed_once(F.when(is_json_object(line), report)))
         .select(
             *files.drop("body").columns,
-            (F.col("index") + 1).alias("line_no"),
+            "line_no",
             "line",
             F.when(F.col("report").isNull(), "not_an_object").alias("problem"),
             "report.*",

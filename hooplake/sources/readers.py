@@ -12,7 +12,7 @@ from hooplake.operators.filters import filter_month, lookup_rows, newest_month
 from hooplake.operators.quality import QualityError
 from hooplake.schemas import Dataset
 from hooplake.sources.lake import Lake, month_folder
-from hooplake.sources.storage import Location, escaped
+from hooplake.sources.storage import Location, escaped, small_table
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -31,13 +31,7 @@ def scan_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     present = Location(spark, path).exists()
-    return scan_parquet(spark, path, schema) if present else no_rows(spark, schema)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return scan_parquet(spark, path, schema) if present else small_table(spark, [], schema)
 
 
 def scan_dataset(spark: SparkSession, path: str, dataset: Dataset, folder: str = "") -> DataFrame:
@@ -110,7 +104,7 @@ def _snapshot_months(spark: SparkSession, silver_root: str, dataset: Dataset) ->
 
 def scan_all_snapshots(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """Read all of a lake's cleaned monthly snapshots of a dataset, with their ``ingest_date``."""
-    snapshots = no_rows(spark, dataset.schema).withColumn("ingest_date", F.lit(""))
+    snapshots = small_table(spark, [], dataset.schema).withColumn("ingest_date", F.lit(""))
     for month in _snapshot_months(spark, lake.silver, dataset):
         snapshot = scan_parquet(spark, lake.snapshot(month, dataset.name), dataset.schema)
         snapshots = snapshots.union(snapshot.withColumn("ingest_date", F.lit(month)))

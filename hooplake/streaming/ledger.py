@@ -7,15 +7,11 @@ A batch appends only its own entries, and looks up only the games that it has se
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.analytics.games import is_played
 from hooplake.operators.cleansing import drop_missing
-from hooplake.operators.filters import distinct_values
 from hooplake.sources.readers import scan_if_present, scan_parquet
 from hooplake.sources.storage import cached
 from hooplake.sources.writers import replace_table
@@ -34,12 +30,13 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
     In a stream ``current_timestamp`` is the time of the batch, and stays so if that is repeated.
     """
     seen_before = F.min("batch_time") < F.max("batch_time")
+    seasons = F.struct(F.min("season").alias("low"), F.max("season").alias("high"))
     return (
         reports.withColumn("batch_time", F.current_timestamp())
         .groupBy("game_id")
         .agg(
             F.max_by(F.struct(*_RESULT), "revision").alias("result"),
-            F.when(seen_before, F.struct(F.min("season"), F.max("season"))).alias("booked"),
+            F.when(seen_before, seasons).alias("booked"),
         )
     )
 
@@ -51,23 +48,31 @@ def book(games: DataFrame, path: str, batch: int) -> DataFrame:
     """
     spark, folder = games.sparkSession, f"{path}/batch={batch}"
     with cached(games.selectExpr("game_id", "result.*", "1L AS weight", "booked")) as latest:
-        entries = latest.where(is_played() & F.col("booked").isNull()).select(*_ENTRY)
+        new = latest.where(is_played() & F.col("booked").isNull())
         repeats = drop_missing(latest, ["booked"])
-        if spans := distinct_values(repeats, "booked.*").collect():
-            in_spans = reduce(or_, [F.col("season").between(*span) for span in spans])
-            taken_back = (
-                read_ledger(spark, path)
-                .where((F.col("batch") < batch) & in_spans)
-                .join(repeats, "game_id", "semi")
-                .withColumn("weight", -F.col("weight"))
-            )
-            corrected = repeats.where(is_played()).select(*_ENTRY)
-            entries = entries.union(net(corrected.union(taken_back.select(*_ENTRY))))
+        taken_back = (
+            read_ledger(spark, path)
+            .where((F.col("batch") < batch) & _in_booked_seasons(repeats))
+            .join(repeats, "game_id", "semi")
+            .withColumn("weight", -F.col("weight"))
+        )
+        corrections = repeats.where(is_played()).select(*_ENTRY).union(taken_back.select(*_ENTRY))
+        entries = new.select(*_ENTRY).union(net(corrections))
         # Sorted by season, the entries of other seasons are skipped by their Parquet statistics.
         replace_table(entries.hint("rebalance", "season").sortWithinPartitions("season"), folder)
     return scan_parquet(spark, folder, entries.schema)
 
 
+def _in_booked_seasons(repeats: DataFrame) -> Column:
+    """The seasons to look in: those of the games, and all between for games that changed season."""
+    seasons, low, high = repeats.selectExpr(
+        "collect_set(booked.low)",
+        "min(booked.low) FILTER (WHERE booked.low < booked.high)",
+        "max(booked.high) FILTER (WHERE booked.low < booked.high)",
+    ).first()
+    return F.col("season").isin(seasons) | F.col("season").between(low, high)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """All entries, with the batch that booked each."""
     return scan_if_present(spark, path, _STORED)

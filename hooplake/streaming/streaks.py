@@ -7,8 +7,7 @@ it touches, and the current run is pieced together from those summaries.
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,15 +50,19 @@ def _apply_batch(games: DataFrame, lake: Lake, batch: int) -> None:
     years, buckets = entries.agg(F.collect_set(F.year("game_date")), F.collect_set(bucket)).first()
     if not years:
         return
-    in_year = "game_date BETWEEN make_date({0}, 1, 1) AND make_date({0}, 12, 31)"
-    in_years = reduce(or_, [F.expr(in_year.format(year)) for year in years])
+    # The bound on the date itself lets the scan skip the earlier years.
+    since = F.expr(f"game_date >= make_date({min(years)}, 1, 1)")
+    in_years = since & F.year("game_date").isin(years)
     booked = _yearly_sides(read_ledger(games.sparkSession, path).where(in_years))
     touched = distinct_values(_yearly_sides(entries), *_CLUB_YEAR)
     runs = closing_runs(net(attach(booked, touched, _CLUB_YEAR, "semi")), _CLUB_YEAR)
-    # A year whose games were all taken back stays in, without a run, to displace the stored one.
-    summaries = touched.join(runs, list(_CLUB_YEAR), "left")
-    changes = summaries.groupBy("lg", "team").agg(
-        F.collect_list(F.struct(*summaries.drop("lg", "team").columns)).alias("years"),
+    # Every touched year also gets a row without a run, which displaces the stored summary even if
+    # all games of that year were taken back.
+    summary = F.struct(*runs.drop("lg", "team").columns)
+    changes = runs.unionByName(touched, allowMissingColumns=True).select(
+        "lg",
+        "team",
+        F.array(summary).alias("years"),
         F.lit(None).cast("bigint").alias("batch"),
         bucket.alias("bucket"),
     )

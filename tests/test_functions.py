@@ -1,5 +1,6 @@
 """Casts, dates, ratios and text parsing."""
 
+import json
 import random
 from datetime import date
 from itertools import product
@@ -88,6 +89,23 @@ def test_a_very_long_quoted_line_is_read_whole(spark):
     assert fields == ['say "x", ' * 50_000] + ["1"] * 20_000
 
 
+def test_json_lines_are_accepted_as_the_standard_parser_accepts_them(spark):
+    whole = '{"id": 10, "lg": "a", "home": {"pts": -1.5e3}, "x": [true, null]}'
+    # Every cut and every one-character corruption of a made-up line.
+    spoilt = [whole[:cut] for cut in range(len(whole))] + [whole.replace('"a"', "'a'")]
+    for at, char in product(range(len(whole)), ["", *"{}[],:\"'\\0\t x"]):
+        spoilt += [whole[:at] + char + whole[at + 1 :], whole[: at + 1] + char + whole[at + 1 :]]
+
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    found = evaluate(spark, text.is_json_object(F.col("v")), spoilt)
+    assert [line for line, accepted in zip(spoilt, found) if accepted != is_object(line)] == []
+
+
 def test_only_one_complete_object_makes_a_json_line(spark):
     good = ["{}", ' {"a": {"b": [1]}} ', '{"a": "}"}']
     bad = [

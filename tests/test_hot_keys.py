@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from hooplake.analytics import games
 from hooplake.operators import components, distribution, neighbours, sequences, trades
+from hooplake.queries import ingest
 from hooplake.session import temporary_settings
+from hooplake.sources import raw_files
 from hooplake.sources.writers import overwrite_partitions
 from tests import brute_force
 from tests.samples import GAME_REPORTS, frame, random_reports, report
-from tests.support import assert_rows, final_plan
+from tests.support import assert_matches_sql, assert_rows, final_plan
 
 # With these, adaptive execution treats a few kilobytes as it would treat gigabytes.
 TINY_CLUSTER = {
@@ -103,6 +105,28 @@ def test_neighbours_are_exact_with_ties_outliers_and_a_third_of_copies(spark, ce
     assert not found.duplicated(["id", "neighbour"]).any()
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (ingest.bronze_csv_check, ingest.BRONZE_CSV_CHECK_SQL),
+        (ingest.player_bronze_to_silver, ingest.PLAYER_BRONZE_TO_SILVER_SQL),
+        (ingest.game_bronze_to_silver, ingest.GAME_BRONZE_TO_SILVER_SQL),
+    ],
+    ids=["check", "players", "games"],
+)
+def test_files_cut_into_pieces_parse_as_whole_ones(spark, hostile_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(raw_files, "PIECE_LINES", 7)
+    assert_matches_sql(query(spark, hostile_dir), hostile_dir, sql)
+
+
+def test_one_large_file_is_parsed_by_many_tasks(spark):
+    file = spark.createDataFrame([("a,b\n" + "1,2\n" * 50_000,)], "body STRING")
+    with temporary_settings(spark, TINY_CLUSTER):
+        tasks = raw_files.parse_csv_files(file, ["b"]).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 15_000
+
+
 def test_the_trade_join_splits_a_hot_player(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 'hot', string(id)) AS player_id",
