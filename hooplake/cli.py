@@ -18,7 +18,7 @@ from hooplake.plans import bronze, current_stints, gold, marts, refresh, silver
 from hooplake.queries import named_queries
 from hooplake.schemas import GAMES, PLAYERS, TEAMS
 from hooplake.session import build_session
-from hooplake.sources import catalog, readers
+from hooplake.sources import catalog, listing, readers
 from hooplake.sources.archives import latest_download_month, scan_archives
 from hooplake.sources.lake import Lake
 from hooplake.streaming import ingest, intake, leaderboard, standings, streaks
@@ -111,6 +111,14 @@ def _marts(spark: SparkSession, args: Namespace) -> None:
     marts.publish_team_performance(games, teams, lake, season_range(args.first, args.last))
 
 
+def _latest_file(spark: SparkSession, args: Namespace) -> None:
+    """Print the newest Parquet file of a folder, or fail if it has none."""
+    if args.listing:
+        print(listing.latest_file_in(readers.scan_parquet(spark, args.listing), args.folder))
+    else:
+        print(listing.latest_file(listing.list_files(spark, args.folder)).first().object_key)
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Enter the Gold tables in the catalog, or make their new partitions known."""
     catalog.register_tables(spark, args.lake, args.database)
@@ -175,6 +183,7 @@ _OPTIONS = {
     "--seasons-per-step": {"type": int, "help": "seasons to write between restart points"},
     "--file-table": {"help": "Parquet table of raw files to read instead of the lake's Bronze"},
     "--games": {"help": "Parquet table of game reports to read instead of the Silver games"},
+    "--listing": {"help": "Parquet table of objects to search instead of the file system"},
     "--database": {"required": True},
     "--data-dir": {"required": True, "help": "folder of the source tables"},
     "--feed": {"required": True, "help": "folder into which Parquet files arrive"},
@@ -212,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "--lake --month --first --last --run-id --seasons-per-step")
     command("merge", _merge, "--lake --month")
     command("marts", _marts, "--lake --games --first --last")
+    command("latest-file", _latest_file, "--listing").add_argument("folder")
     command("register", _register, "--lake --database")
     command("sql", _sql, "--lake --output --rows").add_argument("statement")
     query = command("query", _query, "--data-dir --output --rows")

@@ -32,7 +32,7 @@ def style_profiles(stints: DataFrame, min_minutes: float = ESTABLISHED_MINUTES)
         *[f"struct(avg({stat}), stddev_pop({stat}), {usable.format(stat)})" for stat in STYLE_STATS]
     ).first()
     scores = {
-        stat: (F.col(stat) - mean) * (1 / deviation) if varies else F.lit(0.0)
+        stat: (F.col(stat) - mean) / deviation if varies else F.lit(0.0)
         for stat, (mean, deviation, varies) in zip(STYLE_STATS, moments)
     }
     return rates.withColumns(scores)
@@ -47,14 +47,14 @@ def similar_players(stints: DataFrame, k: int = 5) -> DataFrame:
 def player_archetypes(stints: DataFrame, k: int = 5) -> DataFrame:
     """Cluster the established players into ``k`` styles; ``distance`` is from the style's mean."""
     profiles = style_profiles(stints)
-    gaps = F.array(*[_distance([f"{x!r}D" for x in centre]) for centre in _centres(profiles, k)])
+    centres = F.array(*[F.lit(list(centre)) for centre in _centres(profiles, k)])
+    gaps = F.transform(centres, _distance)
     assigned = profiles.withColumn("gaps", gaps).selectExpr(
         *profiles.columns, "int(array_position(gaps, array_min(gaps))) - 1 AS archetype"
     )
-    means = assigned.groupBy("archetype").agg(*[F.avg(s).alias(f"mean_{s}") for s in STYLE_STATS])
-    distance = _distance([f"mean_{stat}" for stat in STYLE_STATS])
+    means = assigned.groupBy("archetype").agg(F.array(*map(F.avg, STYLE_STATS)).alias("mean"))
     return assigned.join(F.broadcast(means), "archetype", "left").select(
-        "player_id", "mp", "archetype", distance.alias("distance")
+        "player_id", "mp", "archetype", _distance(F.col("mean")).alias("distance")
     )
 
 
@@ -68,7 +68,6 @@ def _centres(profiles: DataFrame, k: int) -> list[Sequence[float]]:
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _distance(point: Sequence[str]) -> Column:
-    """The distance from a row's profile to a point whose coordinates are SQL expressions."""
-    squares = [f"pow({stat} - ({value}), 2)" for stat, value in zip(STYLE_STATS, point)]
-    return F.expr(f"sqrt({' + '.join(squares)})")
+def _distance(point: Column) -> Column:
+    """The distance from a row's profile to a point given as an array."""
+    return F.sqrt(sum((F.col(stat) - point[axis]) ** 2 for axis, stat in enumerate(STYLE_STATS)))

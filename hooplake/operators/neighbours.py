@@ -32,19 +32,18 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int | None = None)
     Ids are unique strings. The result has ``id``, ``place``, ``neighbour`` and ``distance``.
     ``points`` is read several times, so it should be cheap to read.
     """
-    context = points.sparkSession.sparkContext
-    cells = context.broadcast(_cells_for(points, cell_rows))
+    cells = _cells_for(points, cell_rows)
     wanted = k + 1  # A point finds itself too.
 
     def locate(batches):
         for batch in batches:
-            homes = cells.value.home(_matrix(batch))
+            homes = cells.home(_matrix(batch))
             yield batch.append_column("cell", pa.array(homes, pa.int32()))
 
     def search_home(members):
         queries = members.filter(members["asks"])
         near, radius = _search(queries, members, wanted, np.full(len(queries), np.inf))
-        who, others = cells.value.others_within(_matrix(queries), radius)
+        who, others = cells.others_within(_matrix(queries), radius)
         others = _lists(np.bincount(who, minlength=len(queries)), pa.array(others, pa.int32()))
         return pa.table(
             {"vector": queries["vector"], "near": near, "radius": radius, "others": others}
@@ -79,6 +78,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int | None = None)
 
 
 def _cells_for(points: DataFrame, cell_rows: int | None) -> _Cells:
+    """Place the cuts from a sample. Its fixed limit also bounds the tree that every task gets."""
     rows = points.count()
     if cell_rows is None:
         cores = points.sparkSession.sparkContext.defaultParallelism

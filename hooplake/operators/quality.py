@@ -65,7 +65,7 @@ def check_schema(df: DataFrame, schema: StructType, by: Sequence[str] = ()) -> D
         F.struct(
             F.lit(target.name).alias("column_name"),
             F.lit(target.dataType.simpleString()).alias("target_type"),
-            F.count_if(is_missing(df.schema[target.name])).alias("missing"),
+            F.count(F.when(is_missing(df.schema[target.name]), 1)).alias("missing"),
             F.count(convert(df.schema[target.name], target.dataType)).alias("readable"),
         )
         for target in schema

@@ -71,6 +71,15 @@ def test_a_failed_gate_is_reported_with_a_failing_status(spark, lake, downloads,
     assert "no rows for season 2017" in capsys.readouterr().err
 
 
+def test_the_latest_file_is_found_on_disk_or_in_a_listing(spark, hostile_dir, capsys):
+    run(spark, f"latest-file {hostile_dir}")
+    assert capsys.readouterr().out.strip().endswith(".parquet")
+    objects = f"{hostile_dir}/lake_objects.parquet"
+    run(spark, f"latest-file a/silver --listing {objects}")
+    assert capsys.readouterr().out.startswith("a/silver/")
+    assert main(f"latest-file a/bronze --listing {objects}".split(), spark) == 1
+
+
 def test_queries_and_streams_run_by_name(spark, lake, hostile_dir, tmp_path):
     run(spark, f"query deduplicate --data-dir {hostile_dir} --output {tmp_path}/games")
     run(spark, f"stream intake --lake {lake.root} --feed {tmp_path}/games")
