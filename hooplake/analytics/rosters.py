@@ -67,7 +67,7 @@ def teammate_networks(stints: DataFrame) -> DataFrame:
         "lg", player.alias("a"), F.when(F.col("lg").isNull(), player).otherwise(roster).alias("b")
     )
     members = materialize(
-        connected_components(edges, locality="lg")
+        connected_components(edges.distinct(), locality="lg")
         .where(F.col("node").startswith("p"))
         .select(F.substr("node", F.lit(2)).alias("player_id"), "component"),
         "members",

@@ -13,6 +13,7 @@ from hooplake.functions.measures import all_present
 from hooplake.operators.joins import attach
 from hooplake.operators.quality import require_columns
 from hooplake.schemas import PLAYERS, TEAMS
+from hooplake.sources.storage import materialize
 
 
 def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -58,7 +59,8 @@ def impute_missing(
     if means:
         averages = df.groupBy(*by).agg(*[F.avg(name).alias(f"_mean_{name}") for name in means])
         if by:
-            filled = attach(df, averages, by)
+            # Written out, the means have a known size; if that is small, no row is shuffled.
+            filled = attach(df, materialize(averages, "means"), by)
         else:
             filled = df.withColumns({n: averages.select(n).scalar() for n in averages.columns})
     flags = {

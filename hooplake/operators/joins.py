@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A value is hot if it has more than this many rows, and more than a thousandth of all.
+HOT_ROWS = 100_000
+
+_MOST_HOT_VALUES = 1_000
+_SAMPLE_ROWS = 100_000
+_SALTS = 256
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup``, which has one row per key, to ``rows``.
@@ -21,3 +28,31 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Collection[object]
+) -> DataFrame:
+    """``attach``, with the ``hot`` values of the first key kept as spread out as they were read.
+
+    Their rows are salted with the task that reads them, so even exact copies part ways, and only
+    their lookup rows are repeated for every salt. The result does not depend on ``hot``.
+    """
+    if not hot:
+        return attach(rows, lookup, keys)
+    key = F.col(keys[0])
+    is_hot = key.isin(*hot) | (key.isNull() & F.lit(None in hot))
+    own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", own_salt)
+    return attach(salted, lookup.withColumn("_salt", all_salts), [*keys, "_salt"]).drop("_salt")
+
+
+def hot_values(df: DataFrame, column: str, rows: int) -> list:
+    """Estimate from a sample which values are hot among the ``rows`` rows of ``df``."""
+    if rows <= HOT_ROWS:
+        return []
+    fraction = min(_SAMPLE_ROWS / rows, 1.0)
+    counts = df.select(column).sample(fraction, seed=0).groupBy(column).count()
+    hot = counts.where(F.col("count") > fraction * max(HOT_ROWS, rows / _MOST_HOT_VALUES))
+    return [value for value, _ in hot.collect()]

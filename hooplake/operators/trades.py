@@ -7,14 +7,14 @@ stints and remembers the trade as a flag.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.operators.cleansing import drop_missing
 from hooplake.operators.filters import distinct_values
-from hooplake.operators.joins import attach
+from hooplake.operators.joins import attach_salted
 from hooplake.schemas import COMBINED_MARKERS
 
 PLAYER_SEASON = ("player_id", "season")
@@ -40,11 +40,15 @@ def default_team_count(stints: DataFrame) -> DataFrame:
     return stints.withColumn("team_count", F.lit(1))
 
 
-def flag_changed_team(stints: DataFrame, combined: DataFrame) -> DataFrame:
+def flag_changed_team(
+    stints: DataFrame, combined: DataFrame, hot_players: Collection[str | None] = ()
+) -> DataFrame:
     """Add ``changed_team``: 1 if the player has a combined row in that season, else 0.
 
-    No row is added or lost, and a stint without a player id gets 0.
+    No row is added or lost, and a stint without a player id gets 0. Naming ``hot_players``, the ids
+    that hold a large share of the rows, only spreads the work.
     """
     traded = distinct_values(drop_missing(combined, PLAYER_SEASON), *PLAYER_SEASON)
-    flagged = attach(stints, traded.withColumn("_traded", F.lit(1)), PLAYER_SEASON)
+    marks = traded.withColumn("_traded", F.lit(1))
+    flagged = attach_salted(stints, marks, PLAYER_SEASON, hot_players)
     return flagged.withColumn("changed_team", F.coalesce("_traded", F.lit(0))).drop("_traded")

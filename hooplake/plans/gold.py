@@ -6,19 +6,21 @@ partitions it has rows for, so a partition that a later snapshot lacks keeps its
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.operators.cleansing import cast_player_columns, cast_team_columns, enforce_schema
 from hooplake.operators.filters import (
+    distinct_values,
     filter_season_range,
     filter_valid_teams,
     lookup_rows,
     partition_values,
     seasons_until,
 )
+from hooplake.operators.joins import hot_values
 from hooplake.operators.quality import require_rows, require_schema
 from hooplake.operators.trades import (
     combined_rows,
@@ -50,12 +52,23 @@ def player_gold(
     seasons: range,
     teams: Iterable[str] = TEAM_CODES,
     markers: Iterable[str] = COMBINED_MARKERS,
+    hot_players: Collection[str | None] = (),
 ) -> DataFrame:
     """Gold players from one snapshot: typed stints with current teams, flagged if traded."""
     stints = default_team_count(publishable_stints(silver, seasons, teams, markers))
+    return flag_changed_team(stints, combined_rows(_keys(silver, seasons), markers), hot_players)
+
+
+def traded_stints(silver: DataFrame, seasons: range) -> DataFrame:
+    """The distinct keys of the Gold stints that are flagged, without handling the wide rows."""
+    keys = _keys(silver, seasons)
+    stints = distinct_values(filter_valid_teams(keys), *PLAYERS.key)
+    return lookup_rows(flag_changed_team(stints, combined_rows(keys)), changed_team=1)
+
+
+def _keys(silver: DataFrame, seasons: range) -> DataFrame:
     keys = enforce_schema(silver.select(*PLAYERS.key), PLAYERS.subset(*PLAYERS.key))
-    combined = combined_rows(filter_season_range(keys, seasons[0], seasons[-1]), markers)
-    return flag_changed_team(stints, combined)
+    return filter_season_range(keys, seasons[0], seasons[-1])
 
 
 def team_gold(silver: DataFrame, seasons: range) -> DataFrame:
@@ -63,14 +76,17 @@ def team_gold(silver: DataFrame, seasons: range) -> DataFrame:
     return filter_season_range(cast_team_columns(silver), seasons[0], seasons[-1])
 
 
-def curate(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
-    """``player_gold`` or ``team_gold``, as the dataset asks."""
-    return {PLAYERS.name: player_gold, TEAMS.name: team_gold}[dataset.name](silver, seasons)
+def _curated(silver: DataFrame, dataset: Dataset, seasons: range, rows: int = 0) -> DataFrame:
+    if dataset == TEAMS:
+        return team_gold(silver, seasons)
+    keys = filter_valid_teams(_keys(silver, seasons))
+    hot_players = hot_values(keys, "player_id", rows)
+    return player_gold(silver, seasons, hot_players=hot_players)
 
 
 def _publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
     """The rows to count before a write. Flagging trades changes no count, so it is left out."""
-    rows = {PLAYERS.name: publishable_stints, TEAMS.name: team_gold}[dataset.name](silver, seasons)
+    rows = team_gold(silver, seasons) if dataset == TEAMS else publishable_stints(silver, seasons)
     require_schema(rows, dataset.required)
     return rows
 
@@ -80,10 +96,15 @@ def require_publishable(silver: DataFrame, dataset: Dataset, seasons: range) ->
     return require_rows(_publishable(silver, dataset, seasons), seasons, f"Gold {dataset.name}")
 
 
+def write_gold(silver: DataFrame, dataset: Dataset, path: str, seasons: range, rows: int) -> None:
+    """Curate and write seasons that have passed the checks, which put a bound on their ``rows``."""
+    overwrite_partitions(_curated(silver, dataset, seasons, rows), path, dataset.partition_by, rows)
+
+
 def publish_gold(silver: DataFrame, dataset: Dataset, gold_path: str, seasons: range) -> int:
     """Check, curate and write one snapshot, and return the number of rows written."""
     rows = require_publishable(silver, dataset, seasons)
-    overwrite_partitions(curate(silver, dataset, seasons), gold_path, dataset.partition_by, rows)
+    write_gold(silver, dataset, gold_path, seasons, rows)
     return rows
 
 
@@ -120,7 +141,7 @@ def publish_season(
 def publish_partial(silver: DataFrame, dataset: Dataset, gold_path: str, seasons: range) -> int:
     """``publish_gold`` for a snapshot that may lack seasons, which are skipped and not refused."""
     rows = _publishable(silver, dataset, seasons).count()
-    overwrite_partitions(curate(silver, dataset, seasons), gold_path, dataset.partition_by, rows)
+    write_gold(silver, dataset, gold_path, seasons, rows)
     return rows
 
 
@@ -135,7 +156,7 @@ def publish_each_month(
     stamped = snapshots.withColumnRenamed("ingest_date", "source_month")
     for month in partition_values(stamped, "source_month"):
         publish_partial(lookup_rows(stamped, source_month=month), dataset, gold_path, seasons)
-    schema = curate(stamped, dataset, seasons).schema
+    schema = _curated(stamped, dataset, seasons).schema
     return scan_if_present(snapshots.sparkSession, gold_path, schema)
 
 

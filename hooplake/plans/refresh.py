@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 
 from hooplake.operators.filters import seasons_until
 from hooplake.plans.bronze import land_archives, read_bronze
-from hooplake.plans.gold import curate, require_publishable
+from hooplake.plans.gold import require_publishable, write_gold
 from hooplake.plans.silver import bronze_to_silver
 from hooplake.schemas import CSV_KINDS, FIRST_SEASON, PLAYERS, TEAMS, Dataset
 from hooplake.session import run_together
 from hooplake.sources.archives import latest_download_month
 from hooplake.sources.lake import Lake, Progress
 from hooplake.sources.readers import scan_parquet
-from hooplake.sources.writers import overwrite_partitions
 
 
 def refresh_gold_stepwise(
@@ -37,10 +36,9 @@ def refresh_gold_stepwise(
     sizes = run_together(spark, *[partial(require_publishable, *t, seasons) for t in tables])
 
     def write(silver: DataFrame, dataset: Dataset, rows: int, step: range) -> None:
-        path, by = lake.gold(dataset.name), dataset.partition_by
         progress.once(
             f"gold-{dataset.name}-{step[0]}-{step[-1]}",
-            lambda: overwrite_partitions(curate(silver, dataset, step), path, by, rows),
+            lambda: write_gold(silver, dataset, lake.gold(dataset.name), step, rows),
         )
 
     length = seasons_per_step or len(seasons)

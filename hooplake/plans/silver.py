@@ -73,6 +73,13 @@ def games_to_silver(files: DataFrame, lake: Lake, precedence: str = "file_id") -
     replace_table(games, lake.silver_table(GAMES.name), GAMES.partition_by, kept)
 
 
+def import_snapshots(snapshots: DataFrame, lake: Lake, dataset: Dataset) -> None:
+    """Store snapshots that were cleaned elsewhere, as they are, each in its monthly folder."""
+    for month, rows in row_counts(snapshots, ["ingest_date"]).collect():
+        snapshot = filter_month(snapshots, month).drop("ingest_date")
+        write_silver(snapshot, lake, month, dataset.name, dataset.partition_by, rows)
+
+
 def keyed_lines(files: DataFrame, kind: CsvKind, key: Sequence[str]) -> DataFrame:
     """The lines of all files of one kind, with their problem if any. Only the key is typed yet."""
     lines = parse_csv_files(_named(files, kind.file_name), kind.schema.names)

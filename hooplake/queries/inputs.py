@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from hooplake.operators.filters import filter_month, season_range
-from hooplake.plans.gold import player_gold, publishable_stints, team_gold
+from hooplake.plans.gold import publishable_stints, team_gold
 from hooplake.schemas import COMBINED_MARKERS, PLAYERS, TEAM_CODES, TEAMS, Dataset
 from hooplake.sources.readers import scan_parquet
 
@@ -40,10 +40,6 @@ def stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishable_stints(newest(spark, data_dir, "player_totals"), SEASONS)
 
 
-def flagged_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return player_gold(newest(spark, data_dir, "player_totals"), SEASONS)
-
-
 def teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_gold(newest(spark, data_dir, "team_seasons"), SEASONS)
 

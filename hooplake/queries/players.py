@@ -12,8 +12,9 @@ from hooplake.operators.cleansing import cast_player_columns
 from hooplake.operators.filters import lookup_rows
 from hooplake.operators.trades import combined_rows, extract_team_count
 from hooplake.plans import marts
+from hooplake.plans.gold import player_gold, traded_stints
 from hooplake.queries import inputs
-from hooplake.queries.inputs import IS_COMBINED, LAST_FULL_SEASON, PLAYER_TABLES, sql_ratio
+from hooplake.queries.inputs import IS_COMBINED, LAST_FULL_SEASON, PLAYER_TABLES, SEASONS, sql_ratio
 from hooplake.sources.lake import Lake
 
 
@@ -227,9 +228,10 @@ def player_lookup(
     spark: SparkSession, data_dir: str, player_id: str | None = None, team: str | None = None
 ) -> DataFrame:
     """The Gold rows of a player or team; by default, of a player traded last full season."""
-    gold = inputs.flagged_stints(spark, data_dir)
+    silver = inputs.newest(spark, data_dir, "player_totals")
+    gold = player_gold(silver, SEASONS)
     if player_id is None and team is None:
-        traded = lookup_rows(gold, season=LAST_FULL_SEASON, changed_team=1)
+        traded = lookup_rows(traded_stints(silver, SEASONS), season=LAST_FULL_SEASON)
         found = lookup_rows(gold, player_id=list(traded.agg(F.min("player_id")).first()))
     else:
         found = lookup_rows(gold, player_id=player_id, team=team)
@@ -261,7 +263,8 @@ TRADED_PLAYER_TEAM_COUNTS_SQL = f"""
 
 def trade_team_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, the traded players that each pair of teams shared."""
-    return rosters.trade_team_pairs(inputs.flagged_stints(spark, data_dir))
+    silver = inputs.newest(spark, data_dir, "player_totals")
+    return rosters.trade_team_pairs(traded_stints(silver, SEASONS))
 
 
 TRADE_TEAM_PAIRS_SQL = f"""

@@ -37,15 +37,6 @@ def _teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.newest(spark, data_dir, "team_seasons")
 
 
-def _with_silver_teams(spark: SparkSession, data_dir: str) -> Lake:
-    """A temporary lake whose Silver has a folder for each monthly team snapshot."""
-    lake, snapshots = Lake.temporary(spark), inputs.table(spark, data_dir, "team_seasons")
-    for month in filters.partition_values(snapshots, "ingest_date"):
-        snapshot = filters.filter_month(snapshots, month).drop("ingest_date")
-        writers.write_silver(snapshot, lake, month, TEAMS.name, TEAMS.partition_by)
-    return lake
-
-
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """All team snapshots, with the schema that they are stored in."""
     return readers.scan_parquet(spark, inputs.path(data_dir, "team_seasons"))
@@ -108,25 +99,14 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each team snapshot in its monthly Silver folder, and read back the newest."""
-    return readers.scan_snapshot(spark, _with_silver_teams(spark, data_dir).silver, None, TEAMS)
+    lake = Lake.temporary(spark)
+    silver.import_snapshots(inputs.table(spark, data_dir, "team_seasons"), lake, TEAMS)
+    return readers.scan_snapshot(spark, lake.silver, None, TEAMS)
 
 
 WRITE_SILVER_SQL = f"FROM {_TEAMS}"
 
 
-def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the team snapshots, and tell from the file listing alone which seasons each has."""
-    files = listing.list_files(spark, _with_silver_teams(spark, data_dir).silver)
-    folder = rf"/ingest_date=([^/]+)/{TEAMS.name}/season=([^/]+)/[^/]+$"
-    return files.select(
-        F.regexp_extract("object_key", folder, 1).alias("ingest_date"),
-        F.regexp_extract("object_key", folder, 2).try_cast("int").alias("season"),
-    ).distinct()
-
-
-LIST_FILES_SQL = "SELECT DISTINCT ingest_date, season FROM team_seasons"
-
-
 def latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet file written last in each feed's store, in any layer."""
     objects = inputs.table(spark, data_dir, "lake_objects")
@@ -388,14 +368,3 @@ BRONZE_TO_SILVER_SQL = f"""
     SELECT {", ".join(TEAMS.schema.names)}, ingest_date
     FROM cleaned_ratings FULL JOIN cleaned_per_game USING (ingest_date, lg, season, team)
 """
-
-
-def backfill_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Gold teams from the newest of a lake's monthly Silver folders."""
-    lake = _with_silver_teams(spark, data_dir)
-    path = lake.gold(TEAMS.name)
-    gold.backfill_gold(spark, TEAMS, lake.silver, path, first=SEASONS[0], last=SEASONS[-1])
-    return readers.scan_dataset(spark, path, TEAMS)
-
-
-BACKFILL_GOLD_SQL = TEAM_GOLD_SQL

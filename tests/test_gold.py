@@ -158,7 +158,7 @@ def test_the_monthly_refresh_recovers_from_a_stop_at_every_stage(spark, lake, mo
         spark, samples.SOURCE_ARCHIVES, [samples.download(1, samples.utc(2025, 2, 1), archive)]
     )
 
-    for stage in ("land_archives", "bronze_to_silver", "overwrite_partitions"):
+    for stage in ("land_archives", "bronze_to_silver", "write_gold"):
         def work_and_die(*args, work=getattr(refresh, stage), **options):
             work(*args, **options)
             raise ConnectionError("made-up outage")

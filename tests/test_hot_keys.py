@@ -9,8 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hooplake.analytics import games
-from hooplake.operators import components, distribution, neighbours, sequences, trades
+from hooplake.operators import components, distribution, joins, neighbours, sequences, trades
+from hooplake.plans import gold
 from hooplake.queries import ingest
+from hooplake.schemas import PLAYERS
 from hooplake.session import temporary_settings
 from hooplake.sources import raw_files
 from hooplake.sources.writers import overwrite_partitions
@@ -130,7 +132,7 @@ def test_one_large_file_is_parsed_by_many_tasks(spark):
 def test_the_trade_join_splits_a_hot_player(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 'hot', string(id)) AS player_id",
-        "2025 AS season",
+        "int(2020 + id % 3) AS season",
         "if(id % 10 = 0, '2TM', 'BOS') AS team",
         "md5(string(id)) AS notes",
     )
@@ -140,6 +142,27 @@ def test_the_trade_join_splits_a_hot_player(spark):
         assert_rows(flagged.groupBy("changed_team").count(), [(1, 18_000), (0, 36_000)])
 
 
+def test_gold_salts_hot_players_even_if_their_rows_are_exact_copies(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1_000)
+    player = "CASE id % 4 WHEN 0 THEN 'traded' WHEN 1 THEN 'loyal' WHEN 2 THEN string(id DIV 8) END"
+    silver = spark.range(16_000, numPartitions=16).selectExpr(
+        f"{player} AS player_id",
+        "2025 AS season",
+        "if(id IN (0, 2, 3), '2TM', 'BOS') AS team",
+        *[f"'1' AS {name}" for name in PLAYERS.schema.names if name not in PLAYERS.key],
+    )
+    hot, seasons = joins.hot_values(silver, "player_id", 16_000), range(2025, 2026)
+    assert set(hot) == {"traded", "loyal", None}
+
+    with temporary_settings(spark, TINY_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        stints = gold.player_gold(silver, seasons, hot_players=hot)
+        tasks = stints.withColumn("task", F.spark_partition_id()).groupBy("task", "player_id")
+        assert tasks.count().agg(F.max("count")).first()[0] <= 2_000
+        gold.publish_gold(silver, PLAYERS, lake.gold(PLAYERS.name), seasons)
+    flags = spark.read.parquet(lake.gold(PLAYERS.name)).groupBy("changed_team").count()
+    assert_rows(flags, [(1, 4_000), (0, 11_997)])
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, tmp_path):
     rows = spark.range(20_000, numPartitions=8).selectExpr("id", "if(id < 5, 'LAL', 'BOS') AS team")
     with temporary_settings(spark, TINY_CLUSTER):
