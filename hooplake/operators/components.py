@@ -10,7 +10,6 @@ analysis", 2020).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import attach
-from hooplake.sources.storage import materialize
+from hooplake.sources.storage import Staged
 
 EDGES_IN_MEMORY = 1_000_000
 
@@ -26,30 +25,28 @@ EDGES_IN_MEMORY = 1_000_000
 def connected_components(edges: DataFrame, locality: str | None = None) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``component``: one of its members.
 
-    Nodes are non-null strings. ``locality`` names a column whose value neighbouring edges tend to
-    share; grouping by it lets the first pass do most of the work.
+    Nodes are non-null strings or integers. ``locality`` names a column whose value neighbouring
+    edges tend to share; grouping by it lets the first pass do most of the work. The passes end
+    when no more than ``EDGES_IN_MEMORY`` edges are left, which one task finishes.
     """
     parents = []
-    for seed in count():
-        if locality and seed == 0:
-            grouped = edges.hint("rebalance", locality).sortWithinPartitions(locality)
+    graph = Staged(edges, "edges")
+    while graph.rows.count() > EDGES_IN_MEMORY:
+        if locality and not parents:
+            grouped = graph.rows.hint("rebalance", locality).sortWithinPartitions(locality)
         else:
-            both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+            both_ways = graph.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
             grouped = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-        priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"]
-        names = materialize(
-            grouped.select("a", "b", *priorities).mapInArrow(
-                _merge_locally, "node STRING, name STRING"
-            ),
-            "names",
-        )
-        parents.append(names.groupBy("node").agg(F.min("name").alias("component")))
-        links = attach(names, parents[-1], ["node"]).where(F.col("name") != F.col("component"))
-        edges = materialize(links.selectExpr("name AS a", "component AS b").distinct(), "links")
-        if edges.isEmpty():
-            break
-
-    resolved = parents.pop()
+        with graph, Staged(_names(grouped, seed=len(parents)), "names") as names:
+            level = Staged(names.groupBy("node").agg(F.min("name").alias("component")), "parents")
+            links = attach(names, level.rows, ["node"]).where(F.col("name") != F.col("component"))
+            smaller = Staged(links.selectExpr("name AS a", "component AS b").distinct(), "edges")
+        parents.append(level.rows)
+        graph = smaller
+    with graph as last:
+        names = Staged(_names(last.coalesce(1), seed=len(parents)), "parents").rows
+
+    resolved = names.withColumnRenamed("name", "component")
     for level in reversed(parents):
         roots = resolved.selectExpr("node AS component", "component AS root")
         resolved = attach(level, roots, ["component"]).select(
@@ -58,6 +55,14 @@ def connected_components(edges: DataFrame, locality: str | None = None) -> DataF
     return resolved
 
 
+def _names(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``name`` of what its task could merge it into."""
+    kind = edges.schema["a"].dataType.simpleString()
+    priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"]
+    ranked = edges.select("a", "b", *priorities)
+    return ranked.mapInArrow(_merge_locally, f"node {kind}, name {kind}")
+
+
 def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes ``0 .. size - 1`` and edges ``(a[i], b[i])``, the least node each one can reach."""
     root = np.arange(size)

@@ -36,6 +36,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, as other programs must be given it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -71,22 +76,21 @@ class NewFolder(Location):
         self._system.deleteOnExit(self._path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not is_local(spark):
+def _new_scratch(spark: SparkSession, label: str) -> NewFolder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hooplake-"))
-    return context.getCheckpointDir()
+    folder = NewFolder(spark, shared or tempfile.gettempdir(), f"hooplake-{label}")
+    folder.remove_on_exit()
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = NewFolder(spark, _shared_folder(spark), f"hooplake-{label}")
-    folder.remove_on_exit()
-    return folder.path
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    Only a session that runs in one process may leave that setting out; it gets a temporary folder.
+    """
+    return _new_scratch(spark, label).path
 
 
 def small_table(
@@ -107,12 +111,29 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def materialize(df: DataFrame, label: str = "step") -> DataFrame:
-    """Compute ``df`` once into shared scratch space and continue from there.
+class Staged:
+    """A DataFrame computed once into shared scratch space; ``rows`` continues from there.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer the true size
-    of the result.
+    of the result. As a context manager it gives the rows and frees their space at the end.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df: DataFrame, label: str = "step", compression: str = "snappy"):
+        self._folder = _new_scratch(df.sparkSession, label)
+        path = f"{self._folder.path}/rows"
+        df.write.parquet(path, compression=compression)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def release(self) -> None:
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Stage ``df`` for the rest of the application."""
+    return Staged(df, label).rows

@@ -9,15 +9,6 @@ import pyarrow as pa
 
 from hooplake.session import build_session
 
-TABLES = (
-    "player_totals",
-    "team_seasons",
-    "game_reports",
-    "bronze_files",
-    "source_archives",
-    "lake_objects",
-)
-
 
 def start_session():
     """A local session far from UTC, so that no result can lean on the time zone."""
@@ -40,11 +31,9 @@ def start_session():
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
