@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.analytics.players import HEADLINE_STATS, identified
-from hooplake.functions.measures import paired_sum, season_bits
+from hooplake.functions.measures import paired_sum
 from hooplake.operators.joins import attach
 
 FILTERS = {"season": "all_seasons", "team": "all_teams", "pos": "all_positions"}
@@ -38,7 +38,7 @@ def filter_totals(stints: DataFrame) -> DataFrame:
 def _distinct_players(stints: DataFrame) -> DataFrame:
     """Count the players under each setting of the filters.
 
-    A plain cube would shuffle every stint eight times. With the seasons packed into one number, a
+    A plain cube would shuffle every stint eight times. With the seasons gathered in one set, a
     player needs only a row per team and position, and equal careers are unpacked once.
     """
     where = ["all_teams", "all_positions", "team", "pos"]
@@ -48,15 +48,13 @@ def _distinct_players(stints: DataFrame) -> DataFrame:
         .groupingSets(subsets, "player_id", "team", "pos")
         .agg(
             *[(F.grouping(name) == 1).alias(FILTERS[name]) for name in ("team", "pos")],
-            F.min("season").alias("debut"),
-            season_bits().alias("bits"),
+            F.sort_array(F.collect_set("season")).alias("played"),
         )
-        .groupBy(*where, "debut", "bits")
+        .groupBy(*where, "played")
         .count()
     )
-    played = F.expr("filter(sequence(debut, debut + 63), year -> bit_get(bits, year & 63) = 1)")
     return (
-        careers.withColumn("season", F.explode(F.array_append(played, F.lit(None).cast("int"))))
+        careers.withColumn("season", F.explode(F.array_append("played", F.lit(None).cast("int"))))
         .groupBy(F.col("season").isNull().alias("all_seasons"), "season", *where)
         .agg(F.sum("count").alias("players"))
     )

@@ -14,13 +14,7 @@ from hooplake.functions.measures import all_present
 from hooplake.operators.cleansing import deduplicate, drop_missing
 from hooplake.operators.filters import filter_season_range
 from hooplake.operators.joins import attach
-from hooplake.operators.sequences import (
-    SPLITTING,
-    Sequences,
-    Splitting,
-    longest_group,
-    win_loss_streaks,
-)
+from hooplake.operators.sequences import SPLITTING, Splitting, per_sequence, win_loss_streaks
 from hooplake.schemas import GAMES
 
 LEAGUE_SEASON = ("lg", "season")
@@ -54,9 +48,9 @@ def club_games(games: DataFrame) -> DataFrame:
     return games.selectExpr(*shared, sides).withColumn("won", F.expr("pts_for > pts_against"))
 
 
-def _most_games_of_a_club(reports: DataFrame) -> int:
-    """A bound that needs no deduplication: no club has more games than its league has reports."""
-    return longest_group(reports, LEAGUE_SEASON)
+def _club_reports(reports: DataFrame) -> DataFrame:
+    """No fewer rows for any club than it has games, found without deduplicating."""
+    return club_games(reports.where(is_played()))
 
 
 def club_streaks(reports: DataFrame, splitting: Splitting = SPLITTING) -> DataFrame:
@@ -65,7 +59,7 @@ def club_streaks(reports: DataFrame, splitting: Splitting = SPLITTING) -> DataFr
         club_games(played_games(reports)),
         CLUB_SEASON,
         GAME_ORDER,
-        longest=_most_games_of_a_club(reports),
+        counted=_club_reports(reports),
         splitting=splitting,
     )
     return streaks.selectExpr(
@@ -116,8 +110,14 @@ def rolling_form(reports: DataFrame, span: int = 5, splitting: Splitting = SPLIT
         }
 
     sides = club_games(played_games(reports)).drop("revision", "opponent", "at_home")
-    seasons = Sequences(sides, CLUB_SEASON, GAME_ORDER, _most_games_of_a_club(reports), splitting)
-    return seasons.with_trailing(span, form).select(
+    return per_sequence(
+        sides,
+        CLUB_SEASON,
+        GAME_ORDER,
+        lambda seasons: seasons.with_trailing(span, form),
+        _club_reports(reports),
+        splitting,
+    ).select(
         "game_id", "team", "lg", "season", "game_date", "games", "wins", "pts_per_game", "net_rtg"
     )
 

@@ -19,9 +19,6 @@ from hooplake.operators.sequences import win_loss_streaks
 
 CLUB = ("lg", "abbreviation")
 
-# More than any club can have played, at one season a year.
-_MOST_SEASONS = 10_000
-
 
 def team_ratings(teams: DataFrame, by: Sequence[str] = CLUB) -> DataFrame:
     """The record and the offensive, defensive and net rating, with seasons weighted by games."""
@@ -60,7 +57,7 @@ def winning_season_streaks(teams: DataFrame) -> DataFrame:
         .groupBy(*CLUB, "season")
         .agg((paired_sum("w", "l") > paired_sum("l", "w")).alias("winning"))
     )
-    runs = win_loss_streaks(seasons, CLUB, ["season"], "winning", longest=_MOST_SEASONS)
+    runs = win_loss_streaks(seasons, CLUB, ["season"], "winning", splitting=None)
     return runs.selectExpr(
         *CLUB, "start AS first_season", "end AS last_season", "winning", "length AS seasons"
     )

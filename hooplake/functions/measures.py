@@ -38,18 +38,9 @@ def ratio_of_sums(numerator: str, denominator: str) -> Column:
     return F.try_divide(paired_sum(numerator, denominator), paired_sum(denominator, numerator))
 
 
-def season_bits(season: Column | str = "season") -> Column:
-    """The set of a player's seasons as one number, with bit ``season % 64`` set for each.
-
-    No career spans 64 years, so the set is exact. Unlike a distinct count it is an ordinary
-    aggregate that needs no shuffle of its own.
-    """
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), season))
-
-
 def seasons_played(season: Column | str = "season") -> Column:
-    """The number of a player's distinct seasons."""
-    return F.bit_count(season_bits(season)).cast("bigint")
+    """The number of a player's distinct seasons. Unlike a distinct count, it adds no shuffle."""
+    return F.size(F.collect_set(season)).cast("bigint")
 
 
 def per_game(*stats: str) -> list[Column]:

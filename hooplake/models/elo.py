@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from hooplake.analytics.games import GAME_ORDER, played_games
 from hooplake.operators.joins import attach
 from hooplake.operators.sequences import BLOCK, SPLITTING, Splitting, cut_into_blocks
-from hooplake.sources.storage import materialize, small_table
+from hooplake.sources.storage import Staged, materialize, small_table
 
 START = 1500.0
 K_FACTOR = 20.0
@@ -99,13 +99,16 @@ def _rate_by_block(games: DataFrame, rated: StructType) -> DataFrame:
 
     blocks = games.groupBy("lg", BLOCK)
     starts = small_table(games.sparkSession, [], _BORDER)
-    moved = math.inf
+    moved, earlier = math.inf, None
     while moved > _SETTLED:
         ends = blocks.cogroup(starts.groupBy("lg", BLOCK)).applyInArrow(
             _block_ends, f"{_BORDER}, end DOUBLE, games BIGINT"
         )
         in_order = ends.repartition("lg").sortWithinPartitions("lg", BLOCK)
-        starts = materialize(in_order.mapInArrow(_carry_over, f"{_BORDER}, moved DOUBLE"), "starts")
+        latest = Staged(in_order.mapInArrow(_carry_over, f"{_BORDER}, moved DOUBLE"), "starts")
+        if earlier:
+            earlier.release()
+        starts, earlier = latest.rows, latest
         moved = starts.agg(F.max("moved")).first()[0] or 0.0
     return blocks.cogroup(starts.groupBy("lg", BLOCK)).applyInArrow(play_block, rated)
 

@@ -34,3 +34,18 @@ def robust_scores(training: DataFrame, names: Sequence[str]) -> dict[str, Column
         score = F.zeroifnull((F.col(name) - median) / (high - low or 1.0))
         scores[name] = clipped(score, -_REACH, _REACH)
     return scores
+
+
+def within_usual_range(training: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Hold each column within the reach of its quantiles in ``training``, in its own units.
+
+    The quantiles are exact on a fine logarithmic grid, and so do not depend on partitioning.
+    """
+    grid = [F.sinh(F.rint(F.asinh(name) * 200) / 200) for name in names]
+    found = training.agg(*[F.percentile(value, [0.1, 0.5, 0.9]) for value in grid]).first()
+    held = {}
+    for name, quantiles in zip(names, found):
+        low, median, high = quantiles or (0.0, 0.0, 0.0)
+        reach = _REACH * (high - low)
+        held[name] = clipped(F.col(name), median - reach, median + reach)
+    return held

@@ -29,9 +29,13 @@ class LinearFit:
         return linear(self.intercept, self.coefficients.values(), map(F.col, self.coefficients))
 
 
-def least_squares(df: DataFrame, features: Sequence[str], target: str) -> LinearFit:
+def least_squares(
+    df: DataFrame, features: Sequence[str], target: str, prior_rows: float = 0
+) -> LinearFit:
     """Fit ``target`` on ``features`` with an intercept. No value may be null.
 
+    With ``prior_rows`` it is a ridge fit, drawn toward 0 as if by so many rows with that target.
+
     The values are centred before they are multiplied, which takes a second pass but keeps the sums
     accurate enough to tell whether the fit is unique; MLlib's solver does not report that.
     """
@@ -56,12 +60,11 @@ def least_squares(df: DataFrame, features: Sequence[str], target: str) -> Linear
     among_features, with_target, total = products[:-1, :-1], products[:-1, -1], products[-1, -1]
     scale = np.sqrt(np.diag(among_features))
     scale[scale == 0] = 1
-    solution, _, rank, _ = np.linalg.lstsq(
-        among_features / np.outer(scale, scale), with_target / scale, rcond=_DEPENDENT
-    )
+    correlations = among_features / np.outer(scale, scale) + prior_rows / rows * np.eye(len(scale))
+    solution, _, rank, _ = np.linalg.lstsq(correlations, with_target / scale, rcond=_DEPENDENT)
     slopes = solution / scale
     return LinearFit(
-        intercept=float(means[-1] - means[:-1] @ slopes),
+        intercept=float(means[-1] * (rows / (rows + prior_rows)) - means[:-1] @ slopes),
         coefficients=dict(zip(features, slopes.tolist())),
         rows=rows,
         r_squared=float(slopes @ with_target / total) if total > 0 else None,

@@ -7,45 +7,35 @@ that met, so a system's size depends on the number of clubs and not on the numbe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.analytics.games import CLUB_SEASON, LEAGUE_SEASON, club_games, played_games
-from hooplake.operators.components import connected_components, least_connected
-from hooplake.operators.joins import attach
-from hooplake.sources.storage import materialize
+from hooplake.operators.components import least_connected
 
 AVERAGE = 100.0
-DIRECT_SOLVE_CLUBS = 1_000
 
-# The iterative solver stops at this mean squared error per game, in points.
-_SOLVED = 1e-24
-_SOLUTION = "team STRING, games BIGINT, points BIGINT, strength DOUBLE, lg STRING, season INT"
+# The solver stops once its squared error has shrunk to this share of what it was at the start.
+_SOLVED = 1e-26
+# Without rounding it would need at most one step per club.
+_MOST_STEPS_PER_CLUB = 20
+_SOLUTION = "lg STRING, season INT, team STRING, games BIGINT, points BIGINT, strength DOUBLE"
 
 
-def opponent_adjusted_ratings(
-    reports: DataFrame, direct_solve_clubs: int = DIRECT_SOLVE_CLUBS
-) -> DataFrame:
+def opponent_adjusted_ratings(reports: DataFrame) -> DataFrame:
     """Per club and season: ``margin``, ``schedule_strength`` and their sum, the ``rating``.
 
-    Ratings average 100 in each group of clubs connected by games. A season of up to
-    ``direct_solve_clubs`` clubs is solved inside a task, and any larger one across the cluster.
+    Ratings average 100 in each group of clubs connected by games.
     """
-    pairs = (
+    solved = (
         club_games(played_games(reports))
         .groupBy(*CLUB_SEASON, "opponent")
         .agg(F.count("*").alias("games"), F.sum(F.expr("pts_for - pts_against")).alias("points"))
+        .groupBy(*LEAGUE_SEASON)
+        .applyInArrow(_solve_season, _SOLUTION)
     )
-    # Leagues share their codes, so counting those usually proves every season small.
-    codes = reports.selectExpr("stack(2, home_team, away_team)").distinct()
-    if codes.count() <= direct_solve_clubs:
-        solved = _solve_in_tasks(pairs)
-    else:
-        solved = _solve_by_size(materialize(pairs, "pairs"), direct_solve_clubs)
     margin, rating = F.col("points") / F.col("games"), F.col("strength") + AVERAGE
     return solved.select(
         *CLUB_SEASON,
@@ -56,88 +46,36 @@ def opponent_adjusted_ratings(
     )
 
 
-def _solve_by_size(pairs: DataFrame, direct_solve_clubs: int) -> DataFrame:
-    sizes = pairs.groupBy(*LEAGUE_SEASON).agg(F.count_distinct("team").alias("clubs"))
-    too_large = materialize(sizes.where(F.col("clubs") > direct_solve_clubs), "seasons")
-    if too_large.isEmpty():
-        return _solve_in_tasks(pairs)
-    small, large = (attach(pairs, too_large, LEAGUE_SEASON, how) for how in ("anti", "semi"))
-    return _solve_in_tasks(small).unionByName(_solve_across_tasks(materialize(large, "pairs")))
-
-
-def _solve_in_tasks(pairs: DataFrame) -> DataFrame:
-    def solve_seasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            solutions = [_solve(season.values) for season in batch["pairs"]]
-            owner = np.repeat(np.arange(len(batch)), [len(clubs) for clubs in solutions])
-            clubs = pa.concat_batches(solutions)
-            for key in LEAGUE_SEASON:
-                clubs = clubs.append_column(key, batch[key].take(owner))
-            yield clubs
-
-    met = F.collect_list(F.struct("team", "opponent", "games", "points"))
-    seasons = pairs.groupBy(*LEAGUE_SEASON).agg(met.alias("pairs"))
-    return seasons.mapInArrow(solve_seasons, _SOLUTION)
-
-
-def _solve(pairs: pa.StructArray) -> pa.RecordBatch:
-    team, opponent, games, points = pairs.flatten()
-    codes = pa.concat_arrays([team, opponent]).dictionary_encode()
-    size = len(codes.dictionary)
+def _solve_season(pairs: pa.Table) -> pa.Table:
+    sides = [pairs[side].combine_chunks() for side in ("team", "opponent")]
+    codes = pa.concat_arrays(sides).dictionary_encode()
     own, other = np.split(codes.indices.to_numpy(), 2)
-    meetings = np.zeros((size, size), np.int64)
-    meetings[own, other] = games
-    played, total = meetings.sum(axis=1), np.bincount(own, points, size).astype(np.int64)
-    # Strengths are fixed only up to a constant per connected group; this term makes each sum 0.
-    group = least_connected(size, own, other)
-    centring = (group[:, None] == group) * played[:, None] / size
-    strength = np.linalg.solve(np.diag(played) - meetings + centring, total)
-    return pa.record_batch(
-        {"team": codes.dictionary, "games": played, "points": total, "strength": strength}
-    )
-
-
-def _solve_across_tasks(pairs: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by games played, with one join per iteration."""
-    clubs = (
-        pairs.groupBy(*CLUB_SEASON)
-        .agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
-        .selectExpr("*", "0D AS strength", "1D * points AS residual", "points / games AS heading")
-    )
-    squared_error = F.sum(F.expr("residual * residual / games"))
-    error, games = clubs.agg(squared_error, F.sum("games")).first()
-    target = _SOLVED * max(games, error)
-    while error > target:
-        opponents = clubs.selectExpr(*LEAGUE_SEASON, "team AS opponent", "heading")
-        pulls = (
-            attach(pairs, opponents, [*LEAGUE_SEASON, "opponent"])
-            .groupBy(*CLUB_SEASON)
-            .agg(F.sum(F.expr("games * heading")).alias("pull"))
-        )
-        effect = F.expr("games * heading - pull")
-        clubs = materialize(clubs.drop("pull").join(pulls, list(CLUB_SEASON)), "strengths")
-        step = error / clubs.agg(F.sum(F.col("heading") * effect)).first()[0]
-        clubs = clubs.withColumns(
-            {
-                "strength": F.col("strength") + step * F.col("heading"),
-                "residual": F.col("residual") - step * effect,
-            }
-        )
-        previous, error = error, clubs.agg(squared_error).first()[0]
-        heading = F.expr("residual / games") + error / previous * F.col("heading")
-        clubs = clubs.withColumn("heading", heading)
-    return _centred(clubs, pairs)
-
-
-def _centred(clubs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Shift the strengths so that they average 0 in each group of connected clubs."""
-
-    def node(side: str) -> Column:
-        return F.to_json(F.struct(*LEAGUE_SEASON, F.col(side).alias("team")))
-
-    groups = connected_components(pairs.select(node("team"), node("opponent")).toDF("a", "b"))
-    grouped = materialize(clubs.withColumn("node", node("team")).join(groups, "node"), "strengths")
-    means = grouped.groupBy("component").agg(F.avg("strength").alias("mean"))
-    return attach(grouped, means, ["component"]).selectExpr(
-        *CLUB_SEASON, "games", "points", "strength - mean AS strength"
-    )
+    meetings = pairs["games"].to_numpy()
+    games, points = np.bincount(own, meetings), np.bincount(own, pairs["points"].to_numpy())
+    season = {key: pa.repeat(pairs[key][0], len(games)) for key in LEAGUE_SEASON}
+    totals = {"games": games.astype(np.int64), "points": points.astype(np.int64)}
+    strength = _strengths(own, other, meetings, points)
+    return pa.table({**season, "team": codes.dictionary, **totals, "strength": strength})
+
+
+def _strengths(
+    own: np.ndarray, other: np.ndarray, meetings: np.ndarray, points: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients over the pairs that met, preconditioned by games played."""
+    games, group = np.bincount(own, meetings), least_connected(len(points), own, other)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - np.bincount(group, values)[group] / np.bincount(group)[group]
+
+    strength, residual, heading = np.zeros(len(points)), points, points / games
+    error = first_error = residual @ heading
+    for _ in range(_MOST_STEPS_PER_CLUB * len(points)):
+        if error <= _SOLVED * first_error:
+            return centred(strength)
+        effect = np.bincount(own, meetings * (heading[own] - heading[other]))
+        step = error / (heading @ effect)
+        # A group's residuals add up to 0; centring removes what rounding has added.
+        strength, residual = strength + step * heading, centred(residual - step * effect)
+        previous, error = error, residual @ (residual / games)
+        heading = residual / games + error / previous * heading
+    raise ArithmeticError(f"the ratings of a season of {len(points)} clubs do not converge")

@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.analytics.players import identified
 from hooplake.functions.measures import paired_sum, ratio_of_sums
-from hooplake.models.features import clipped
+from hooplake.models.features import clipped, linear, within_usual_range
 from hooplake.models.regression import least_squares
 from hooplake.operators.trades import PLAYER_SEASON
 from hooplake.sources.storage import materialize
 
-# Per-game figures that carry over between seasons, each with a ceiling that only a typo exceeds.
-_CEILINGS = {"pts": 60.0, "fga": 45.0, "mp": 60.0}
+# Per-game figures that carry over between seasons.
+_FIGURES = ("pts", "fga", "mp")
 # In a career mean, a season weighs this many times as much as the one before it.
 _RECENCY = 1.5
 # A figure from this many games is about half skill and half chance.
 _HALF_TRUST_GAMES = 8.0
-_MOST_GAMES = 100.0
-_YOUNGEST, _PRIME_AGE, _OLDEST = 17.0, 27.0, 45.0
+_PRIME_AGE = 27.0
+# The belief that a player scores the own career mean counts as much as this many training rows.
+_PRIOR_ROWS = 20
 
 
 def scoring_forecast(stints: DataFrame, season: int) -> DataFrame:
     """Forecast ``season`` for everyone who played in the one before, next to what happened so far.
 
-    A linear model learns from all earlier pairs of consecutive seasons how far a player falls back
-    toward the own career mean and the general one, and how age matters. Nothing from ``season``
-    itself enters it.
+    The forecast is the career mean plus a correction for form, role and age. One ridge fit learns
+    that correction from all earlier pairs of consecutive seasons; the fewer there are, the smaller
+    it stays. Its inputs are held within the range usual for those rows, so that a typo cannot bend
+    it. The career mean itself has no ceiling. Nothing from ``season`` enters the forecast.
     """
     history, features = _careers(stints.where(F.col("season") <= season), season)
     history = materialize(history, "careers")
     training = history.where((F.col("season") < season - 1) & F.col("next_scoring").isNotNull())
-    target = clipped(F.col("next_scoring"), 0.0, _CEILINGS["pts"])
-    fit = least_squares(training.withColumn("target", target), features, "target")
-    estimate = fit.prediction() if fit.rows >= 10 * len(features) else F.col("career_pts")
+    training = training.withColumn("surprise", F.col("next_scoring") - F.col("career_pts"))
+    usual = within_usual_range(training, [*features, "surprise"])
+    fit = least_squares(training.withColumns(usual), features, "surprise", _PRIOR_ROWS)
+    correction = linear(fit.intercept, fit.coefficients.values(), map(usual.get, features))
+    estimate = F.col("career_pts") + F.nanvl(correction, F.lit(0.0))
     return history.where(F.col("season") == season - 1).select(
         "player_id",
         F.col("scoring").alias("last_scoring"),
         F.col("next_scoring").alias("actual_scoring"),
-        F.greatest(estimate, F.lit(0.0)).alias("forecast"),
+        clipped(estimate, 0.0, sys.float_info.max).alias("forecast"),
     )
 
 
@@ -51,21 +57,21 @@ def _careers(stints: DataFrame, season: int) -> tuple[DataFrame, list[str]]:
         .agg(
             paired_sum("g", "pts").alias("games"),
             F.avg("age").alias("age"),
-            *[ratio_of_sums(stat, "g").alias(stat) for stat in _CEILINGS],
+            *[ratio_of_sums(stat, "g").alias(stat) for stat in _FIGURES],
         )
         .where(F.col("games") > 0)
     )
     career = Window.partitionBy("player_id").orderBy("season")
-    games = F.least("games", F.lit(_MOST_GAMES))
-    weight = games * F.pow(_RECENCY, F.col("season") - season)
+    games = F.col("games")
+    weight = games / (games + _HALF_TRUST_GAMES) * F.pow(_RECENCY, F.col("season") - season)
     doubt = _HALF_TRUST_GAMES / (F.sum(games).over(career) + _HALF_TRUST_GAMES)
-    past_prime = F.zeroifnull(clipped(F.col("age"), _YOUNGEST, _OLDEST) - _PRIME_AGE)
+    past_prime = F.zeroifnull(F.col("age") - _PRIME_AGE)
 
     features = {"doubt": doubt, "past_prime": past_prime}
-    for stat, ceiling in _CEILINGS.items():
-        last = clipped(F.col(stat), 0.0, ceiling)
+    for stat in _FIGURES:
+        last = F.when(F.col(stat) >= 0, F.col(stat))
         counted = F.when(last.isNotNull(), weight)
-        mean = F.sum(counted * last).over(career) / F.sum(counted).over(career)
+        mean = F.try_divide(F.sum(counted * last).over(career), F.sum(counted).over(career))
         features[f"last_{stat}"] = F.coalesce(last, mean, F.lit(0.0))
         features[f"career_{stat}"] = F.coalesce(mean, F.lit(0.0))
     features["doubted_pts"] = doubt * features["career_pts"]

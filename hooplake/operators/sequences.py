@@ -1,9 +1,9 @@
 """Ordered computations per key that stay parallel when one key holds a large share of the rows.
 
-A window function gives all rows of a key to one task. That is the fastest plan while every key is
-short. Once one is too long, the rows are sorted across the cluster and cut into blocks of equal
-size. Windows then run per block, and what a block needs to know about the blocks before it travels
-as a few rows.
+A window function gives all rows of a key to one task. That is the fastest plan for a short key. The
+rows of keys that are too long, and only those, are sorted across the cluster and cut into blocks of
+equal size. Windows then run per block, and what a block needs to know about the blocks before it
+travels as a few rows.
 """
 
 from __future__ import annotations
@@ -33,11 +33,6 @@ class Splitting:
 SPLITTING = Splitting()
 
 
-def longest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows of the most frequent key."""
-    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def cut_into_blocks(df: DataFrame, order: Sequence[str], block_rows: int) -> DataFrame:
     """Sort all rows and number them, so that each ``BLOCK`` holds ``block_rows`` consecutive ones.
 
@@ -65,31 +60,21 @@ def cut_into_blocks(df: DataFrame, order: Sequence[str], block_rows: int) -> Dat
 
 
 class Sequences:
-    """The rows of ``df`` as one sequence per key. ``order`` must not tie within a key.
+    """The rows of ``df`` as one sequence per key, cut into blocks if ``block_rows`` is given.
 
-    ``longest`` is an upper bound on the rows of any key. It is measured unless the caller has a
-    cheaper way to know it.
+    ``order`` must not tie within a key.
     """
 
     def __init__(
-        self,
-        df: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        longest: int | None = None,
-        splitting: Splitting = SPLITTING,
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 0
     ):
-        self._columns, self._keys, self._block_rows = df.columns, list(keys), splitting.block_rows
-        self._split = (longest_group(df, keys) if longest is None else longest) > splitting.above
-        self._rows = cut_into_blocks(df, [*keys, *order], self._block_rows) if self._split else df
+        self._columns, self._keys, self._block_rows = df.columns, list(keys), block_rows
+        self._split = block_rows > 0
+        self._rows = cut_into_blocks(df, [*keys, *order], block_rows) if self._split else df
         self._piece = [*keys, BLOCK] if self._split else self._keys
         self._window = Window.partitionBy(*self._piece).orderBy(*order)
         self._so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def with_running_total(self, name: str, value: str) -> DataFrame:
-        """Add the sum of ``value`` up to and including each row."""
-        return self._running_total(self._rows, name, value).select(*self._columns, name)
-
     def with_trailing(
         self, size: int, measures: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
@@ -127,13 +112,38 @@ class Sequences:
         return attach(within, offsets, self._piece).withColumn(name, total)
 
 
+def per_sequence(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[Sequences], DataFrame],
+    counted: DataFrame | None = None,
+    splitting: Splitting | None = SPLITTING,
+) -> DataFrame:
+    """``compute`` on the sequences of all keys, with the long ones cut into blocks.
+
+    Lengths are measured on ``counted`` if given: a cheaper table with no fewer rows for any key.
+    A caller who knows that every key is short passes no ``splitting``.
+    """
+    if splitting is None:
+        return compute(Sequences(df, keys, order))
+    lengths = (df if counted is None else counted).groupBy(*keys).count()
+    long_keys = lengths.where(F.col("count") > splitting.above)
+    if long_keys.isEmpty():
+        return compute(Sequences(df, keys, order))
+    long_keys = materialize(long_keys, "keys")
+    short, long = (attach(df, long_keys, keys, how) for how in ("anti", "semi"))
+    in_blocks = Sequences(long, keys, order, splitting.block_rows)
+    return compute(Sequences(short, keys, order)).unionByName(compute(in_blocks))
+
+
 def win_loss_streaks(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     won: str = "won",
-    longest: int | None = None,
-    splitting: Splitting = SPLITTING,
+    counted: DataFrame | None = None,
+    splitting: Splitting | None = SPLITTING,
 ) -> DataFrame:
     """A row per maximal run of equal outcomes. Rows without an outcome do not break a run.
 
@@ -141,7 +151,9 @@ def win_loss_streaks(
     the leading ``order`` column, and ``length`` is the number of rows.
     """
     decided = df.where(F.col(won).isNotNull()).select(*keys, *order, won)
-    runs = Sequences(decided, keys, order, longest, splitting).with_run_number("streak_no", won)
+    runs = per_sequence(
+        decided, keys, order, lambda own: own.with_run_number("streak_no", won), counted, splitting
+    )
     return runs.groupBy(*keys, "streak_no", won).agg(
         F.min(order[0]).alias("start"), F.max(order[0]).alias("end"), F.count("*").alias("length")
     )

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from hooplake.analytics import players, snapshots, teams
+from hooplake.analytics import dashboard, players, snapshots, teams
 from hooplake.plans.gold import player_gold, team_gold
 from hooplake.queries import players as player_queries
 from hooplake.queries.inputs import PLAYER_TABLES, SEASONS
@@ -33,6 +33,16 @@ def test_a_trade_doubles_no_points_and_ties_go_to_the_smaller_id(stints):
     assert_rows(board(since=2025), [(1, "traded", 30.0)])
 
 
+def test_seasons_64_years_apart_are_two_seasons(spark):
+    rows = [stint("a", season, "BOS", pts="10") for season in (1961, 2025)]
+    career = player_gold(frame(spark, PLAYER_TOTALS, rows), range(1950, 2027))
+    summary = players.player_career_stats(career)
+    assert_rows(summary.select("seasons", "pts_per_season"), [(2, 10.0)])
+    assert_rows(players.top_scorers(career, since=1950).select("seasons"), [(2,)])
+    totals = dashboard.filter_totals(career).where("all_teams AND all_positions")
+    assert_rows(totals.select("season", "players"), [(1961, 1), (2025, 1), (None, 1)])
+
+
 def test_shooters_need_enough_attempts(stints):
     def board(**options):
         return players.top_three_point_shooters(stints, **options).select(

@@ -51,6 +51,24 @@ def test_a_club_cut_into_blocks_gives_the_same_result(spark, analysis, block_row
     assert_rows(split, analysis(reports))
 
 
+def test_only_long_clubs_are_sorted_across_tasks_however_large_their_league(spark, monkeypatch):
+    sorted_rows, cut = [], sequences.cut_into_blocks
+
+    def counting(df, *how):
+        sorted_rows.append(df.count())
+        return cut(df, *how)
+
+    monkeypatch.setattr(sequences, "cut_into_blocks", counting)
+    rows = [report(n, f"H{n}", f"A{n}", 2, 1) for n in range(300)]
+    rows += [report(n, "H0", "A0", 2, 1, lg=None) for n in range(300, 600)]
+    hot = [report(n, "hot", f"A{n}", 2, 1) for n in range(600, 750)]
+    splitting = sequences.Splitting(above=100, block_rows=40)
+    assert games.club_streaks(frame(spark, GAME_REPORTS, rows), splitting).count() == 600
+    assert sorted_rows == []
+    assert games.club_streaks(frame(spark, GAME_REPORTS, rows + hot), splitting).count() == 751
+    assert sorted_rows == [150]
+
+
 def test_blocks_are_full_and_consecutive_even_within_one_key(spark):
     rows = spark.range(1_000).withColumn("key", F.lit("hot")).repartition(5)
     blocks = sequences.cut_into_blocks(rows, ["key", "id"], 64)
