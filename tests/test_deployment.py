@@ -7,12 +7,15 @@ from pathlib import Path
 
 SCRIPT = """
 import sys
+from importlib.util import find_spec
 
 sys.path.insert(0, sys.argv[1])
 from hooplake.queries import named_queries
-from tests.support import start_session
+from hooplake.session import build_session
 
-spark = start_session()
+spark = build_session("local[2]", {"spark.ui.enabled": "false"})
+on_executors = spark.sparkContext.range(1).map(lambda _: bool(find_spec("hooplake"))).collect()
+assert on_executors == [False]
 for name in sys.argv[3:]:
     assert named_queries()[name](spark, sys.argv[2]).collect(), name
 """
@@ -26,8 +29,11 @@ WITH_PYTHON_TASKS = [
 
 
 def test_python_tasks_bring_their_own_code(hostile_dir, tmp_path):
-    environment = os.environ | {"PYTHONPATH": "", "SPARK_CONF_DIR": str(tmp_path)}
-    arguments = [Path(__file__).parents[1], hostile_dir, *WITH_PYTHON_TASKS]
+    root = Path(__file__).resolve().parents[1]
+    folders = [folder for folder in sys.path if folder and Path(folder).resolve() != root]
+    settings = {"PYTHONPATH": os.pathsep.join(folders), "SPARK_CONF_DIR": str(tmp_path)}
+    environment = os.environ | settings | {"PYSPARK_PYTHON": sys.executable}
+    arguments = [root, hostile_dir, *WITH_PYTHON_TASKS]
     finished = subprocess.run(
         [sys.executable, "-c", SCRIPT, *arguments],
         cwd=tmp_path,
