@@ -6,6 +6,7 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from hooplake.queries import named_queries
 from hooplake.schemas import GAMES, PLAYERS, TEAMS
 from hooplake.session import build_session
 from hooplake.sources import catalog, listing, readers
-from hooplake.sources.archives import latest_download_month, scan_archives
+from hooplake.sources.archives import latest_download_month
+from hooplake.sources.folders import scan_archives, scan_raw_folder
 from hooplake.sources.lake import Lake
 from hooplake.streaming import ingest, intake, leaderboard, standings, streaks
-from hooplake.streaming.runner import read_feed, wait_for
+from hooplake.streaming.runner import BATCH_BYTES, read_feed, wait_for
 
 _DATASETS = {"players": PLAYERS, "teams": TEAMS}
 _STREAMS = {
@@ -58,6 +60,17 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     bronze.land_archives(_archives(spark, args, args.month), args.lake, args.month)
 
 
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """List every version of every file in Bronze."""
+    _deliver(bronze.bronze_versions(spark, args.lake), args)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Bring Bronze files back to what they held at an earlier time."""
+    wanted = (args.feed, args.month, args.file_name)
+    _deliver(bronze.restore_bronze(spark, args.lake.bronze, args.time, *wanted), args)
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean one month of Bronze players or teams into Silver."""
     files, precedence = _raw_files(spark, args, args.month)
@@ -70,6 +83,12 @@ def _clean_games(spark: SparkSession, args: Namespace) -> None:
     silver.games_to_silver(files, args.lake, precedence)
 
 
+def _clean_all(spark: SparkSession, args: Namespace) -> None:
+    """Clean the players and teams of all months, or of some, and the games."""
+    files, precedence = _raw_files(spark, args, None)
+    silver.all_to_silver(files, args.lake, args.months, precedence)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish one season of players or teams to Gold."""
     dataset = _DATASETS[args.dataset]
@@ -102,13 +121,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dashboard tables from Gold players and teams and the Silver games."""
-    lake = args.lake
-    stints, teams = (readers.scan_dataset(spark, lake.gold(d.name), d) for d in (PLAYERS, TEAMS))
-    games = readers.scan_dataset(spark, args.games or lake.silver_table(GAMES.name), GAMES)
-    marts.publish_career_stats(stints, lake)
-    marts.publish_season_averages(stints, lake)
-    marts.publish_player_dimension(stints, lake)
-    marts.publish_team_performance(games, teams, lake, season_range(args.first, args.last))
+    games = readers.scan_dataset(spark, args.games or args.lake.silver_table(GAMES.name), GAMES)
+    marts.refresh_reports(args.lake, games, season_range(args.first, args.last))
 
 
 def _latest_file(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +139,7 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over the tables gold_players and gold_teams."""
+    """Run SQL over gold_players, gold_teams and the reporting tables."""
     _deliver(catalog.query_gold(spark, args.lake, args.statement), args)
 
 
@@ -137,7 +151,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder of arriving Parquet files."""
     schema, start = _STREAMS[args.name]
-    feed = read_feed(spark, args.feed, schema, args.files_per_batch)
+    feed = read_feed(spark, args.feed, schema, args.batch_bytes)
     started = start(feed, args.lake, every=args.every)
     wait_for(*started if isinstance(started, tuple) else [started])
 
@@ -152,6 +166,8 @@ def _raw_files(spark: SparkSession, args: Namespace, month: str | None) -> tuple
     """The files to clean, and the column that decides between files holding the same key."""
     if args.file_table:
         return readers.scan_parquet(spark, args.file_table), "file_id"
+    if args.raw_folder:
+        return scan_raw_folder(spark, args.raw_folder), "feed"
     return bronze.read_bronze(spark, args.lake, month), "feed"
 
 
@@ -170,12 +186,21 @@ def _month(text: str) -> str:
     return text
 
 
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 _OPTIONS = {
     "dataset": {"choices": _DATASETS},
     "--lake": {"type": Lake, "required": True, "help": "root folder or URI of the lake"},
     "--silver-path": {"required": True, "help": "Silver root, table or single snapshot"},
     "--gold-path": {"required": True, "help": "folder of the Gold table"},
     "--month": {"type": _month, "help": "ingest month as YYYY-MM"},
+    "--months": {"type": _month, "nargs": "+", "help": "ingest months (default: all)"},
+    "time": {"type": _time, "help": "ISO date or time, in UTC unless it says otherwise"},
+    "--file-name": {"help": "only the files of this name"},
+    "--raw-folder": {"help": "folder of [<feed>/]ingest_date=YYYY-MM/<file> to read instead"},
     "--season": {"type": int, "required": True},
     "--first": {"type": int, "default": schemas.FIRST_SEASON, "help": "first season"},
     "--last": {"type": int, "help": "last season (default: the month's year, else this year)"},
@@ -188,7 +213,7 @@ _OPTIONS = {
     "--data-dir": {"required": True, "help": "folder of the source tables"},
     "--feed": {"required": True, "help": "folder into which Parquet files arrive"},
     "--every": {"help": "interval such as '5 minutes' (default: stop once caught up)"},
-    "--files-per-batch": {"type": int},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most input of one batch"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print)"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
 }
@@ -213,9 +238,13 @@ def _parser() -> argparse.ArgumentParser:
         source = landing.add_mutually_exclusive_group(required=True)
         source.add_argument("--downloads", help="folder of <feed>/<name>.zip files")
         source.add_argument("--archive-table", help="Parquet table with a row per download")
-    clean = command("clean", _clean, "dataset --lake --file-table")
+    command("versions", _versions, "--lake --output --rows")
+    restore = command("restore", _restore, "time --lake --month --file-name --output --rows")
+    restore.add_argument("--feed", help="only the files of this feed")
+    clean = command("clean", _clean, "dataset --lake --file-table --raw-folder")
     clean.add_argument("--month", required=True, **_OPTIONS["--month"])
-    command("clean-games", _clean_games, "--lake --file-table")
+    command("clean-games", _clean_games, "--lake --file-table --raw-folder")
+    command("clean-all", _clean_all, "--lake --months --file-table --raw-folder")
     command("publish", _publish, "dataset --season --silver-path --gold-path --month")
     command("backfill", _backfill, "dataset --silver-path --gold-path --month --first --last")
     command("refresh", _refresh, "--lake --month --first --last --run-id --seasons-per-step")
@@ -226,6 +255,6 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "--lake --output --rows").add_argument("statement")
     query = command("query", _query, "--data-dir --output --rows")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
-    stream = command("stream", _stream, "--lake --feed --every --files-per-batch")
+    stream = command("stream", _stream, "--lake --feed --every --batch-bytes")
     stream.add_argument("name", choices=_STREAMS)
     return parser

@@ -48,8 +48,10 @@ def csv_fields(line: Column) -> Column:
 def is_json_object(line: Column) -> Column:
     """True if the line is one complete JSON object and nothing more.
 
-    Spark's parsers stop after the first value, so the line is parsed as an array's only element.
+    Spark's parsers stop after the first value, so the line is parsed as the first element of an
+    array whose only other element must be the line's own checksum.
     """
-    strict = {"allowSingleQuotes": "false"}
-    values = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "ARRAY<STRING>", strict)
-    return line.rlike(r"(?s)\A\s*\{.*\}\s*\z") & F.array_size(values).eqNullSafe(1)
+    strict, checksum = {"allowSingleQuotes": "false"}, F.xxhash64(line).cast("string")
+    array = F.concat(F.lit("["), line, F.lit(","), checksum, F.lit("]"))
+    rest = F.slice(F.from_json(array, "ARRAY<STRING>", strict), 2, 2)
+    return line.rlike(r"(?s)\A\s*\{.*\}\s*\z") & rest.eqNullSafe(F.array(checksum))

@@ -29,12 +29,12 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 def cast_player_columns(df: DataFrame) -> DataFrame:
     """Give a player table its Gold types."""
-    return enforce_schema(df, PLAYERS.required)
+    return enforce_schema(df, PLAYERS.schema)
 
 
 def cast_team_columns(df: DataFrame) -> DataFrame:
     """Give a team table its Gold types."""
-    return enforce_schema(df, TEAMS.required)
+    return enforce_schema(df, TEAMS.schema)
 
 
 def drop_missing(df: DataFrame, required: Sequence[str]) -> DataFrame:

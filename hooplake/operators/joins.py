@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A value is hot if it has more than this many rows, and more than a thousandth of all.
 HOT_ROWS = 100_000
 
+# Up to this many short rows are broadcast to spare much larger ones a shuffle.
+FEW_ROWS = 500_000
+
 _MOST_HOT_VALUES = 1_000
 _SAMPLE_ROWS = 100_000
 _SALTS = 256
@@ -30,6 +33,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
+    """Ask for a broadcast of a lookup of short rows if there are few; else leave it to Spark."""
+    return F.broadcast(lookup) if rows <= FEW_ROWS else lookup
+
+
 def attach_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Collection[object]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hooplake.functions.casts import convert, is_missing
+from hooplake.functions.casts import convert, is_missing, quoted
 
 
 class QualityError(ValueError):
@@ -91,3 +91,13 @@ def check_rules(df: DataFrame, rules: Mapping[str, Column], by: Sequence[str] =
         for name, holds in rules.items()
     ]
     return df.groupBy(*by).agg(F.array(*tallies).alias("tallies")).select(*by, F.inline("tallies"))
+
+
+def control_totals(df: DataFrame, by: Sequence[Column | str], measure: str) -> DataFrame:
+    """Per group: the rows, their values that are not null, and the sum of one measure."""
+    filled = F.expr(" + ".join(f"count({quoted(name)})" for name in df.columns))
+    return df.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        filled.alias("filled_cells"),
+        F.sum(measure).cast("double").alias("total"),
+    )

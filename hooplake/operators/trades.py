@@ -7,7 +7,7 @@ stints and remembers the trade as a flag.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +41,19 @@ def default_team_count(stints: DataFrame) -> DataFrame:
 
 
 def flag_changed_team(
-    stints: DataFrame, combined: DataFrame, hot_players: Collection[str | None] = ()
+    stints: DataFrame,
+    combined: DataFrame,
+    hot_players: Collection[str | None] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``changed_team``: 1 if the player has a combined row in that season, else 0.
 
     No row is added or lost, and a stint without a player id gets 0. Naming ``hot_players``, the ids
-    that hold a large share of the rows, only spreads the work.
+    that hold a large share of the rows, only spreads the work. ``within`` names further columns
+    that must agree, such as the month in a table of several snapshots.
     """
-    traded = distinct_values(drop_missing(combined, PLAYER_SEASON), *PLAYER_SEASON)
+    keys = (*PLAYER_SEASON, *within)
+    traded = distinct_values(drop_missing(combined, PLAYER_SEASON), *keys)
     marks = traded.withColumn("_traded", F.lit(1))
-    flagged = attach_salted(stints, marks, PLAYER_SEASON, hot_players)
+    flagged = attach_salted(stints, marks, keys, hot_players)
     return flagged.withColumn("changed_team", F.coalesce("_traded", F.lit(0))).drop("_traded")

@@ -2,41 +2,40 @@
 
 Bronze holds the raw bytes of every file under its feed, month and file name. The files are packed
 as rows into monthly Parquet folders, because millions of small objects would cost more to list than
-to read. It is versioned: replacing a file adds its next ``version``, readers get the current one,
-and raw data that was overwritten by mistake can be recovered. A landing thus writes only what is
-new and never rewrites a month.
+to read. Nothing in it is ever rewritten: every delivery of a file is one more version, and readers
+get the current one. That is the latest download, unless a restore has gone back to an earlier one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import in_utc_month
 from hooplake.operators.cleansing import deduplicate
-from hooplake.operators.filters import (
-    exclude_files,
-    lookup_rows,
-    partition_values,
-    stamp_ingest_month,
-)
+from hooplake.operators.filters import lookup_rows, partition_values, stamp_ingest_month
+from hooplake.operators.joins import attach, broadcast_if_few
 from hooplake.schemas import UNWANTED_FILES
 from hooplake.sources.archives import expand_archives
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_if_present
-from hooplake.sources.storage import cached
+from hooplake.sources.storage import Location, cached, materialize
 from hooplake.sources.writers import append_new
 
 FILE_KEY = ("feed", "ingest_date", "file_name")
 UNREADABLE = "archives"
 
-_RECENCY = ("downloaded_at", "archive_id", "member_no")
-_STORED = """
-    feed STRING, ingest_date STRING, file_name STRING, version INT, downloaded_at TIMESTAMP,
-    archive_id BIGINT, member_no INT, size_bytes BIGINT, sha256 STRING, content BINARY
-"""
+_DELIVERY = ("downloaded_at", "archive_id", "member_no")
+# ``repair`` counts how often the very same download has come again with other bytes.
+_RECENCY = "downloaded_at TIMESTAMP, archive_id BIGINT, member_no INT, repair INT"
+_FILE = "feed STRING, ingest_date STRING, file_name STRING"
+_STORED = f"{_FILE}, {_RECENCY}, row_id STRING, size_bytes BIGINT, sha256 STRING, content BINARY"
+# A restore makes a ``target`` row current for as long as ``last`` is the file's last version.
+_RESTORES = f"{_FILE}, restore_no INT, last STRING, target STRING"
+_RESTORES_FOLDER = "_history/restores"
 # Whole files make for large rows, so row groups are kept small enough to decode comfortably.
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -50,46 +49,78 @@ def land_archives(archives: DataFrame, lake: Lake, month: str | None = None) ->
     if month:
         archives = archives.where(in_utc_month("downloaded_at", month))
     downloads = archives.select("archive_id", "feed", "downloaded_at", "zip_bytes")
+    wanted = expand_archives(downloads, without=UNWANTED_FILES)
     failed = F.col("error").isNotNull()
-    with cached(stamp_ingest_month(expand_archives(downloads), "downloaded_at")) as members:
+    with cached(stamp_ingest_month(wanted, "downloaded_at")) as members:
         unreadable = members.where(failed).select("archive_id", "feed", "downloaded_at", "error")
         append_new(unreadable, lake.quarantine(UNREADABLE), ["archive_id"])
-        land_bronze(exclude_files(members.where(~failed)), lake)
+        land_bronze(members.where(~failed), lake)
 
 
 def land_bronze(members: DataFrame, lake: Lake) -> None:
-    """Store archive members, replacing the files of the same feed, month and name only.
+    """Store each archive member as a version of its feed, month and file name.
 
-    The latest download wins, then the greatest archive id, then the member listed last. That also
-    holds against what is stored, so repeating a landing or landing an old download changes nothing.
+    Versions are ordered by download time, archive id and place in the archive, whenever they land.
+    A member that is stored already is skipped, so a landing can be repeated.
     """
-    recency = F.struct(*_RECENCY)
-    months = partition_values(members, "ingest_date")
-    stored = (
-        lookup_rows(bronze_versions(members.sparkSession, lake), ingest_date=months)
-        .groupBy(*FILE_KEY)
-        .agg(F.max(F.struct("version", recency.alias("recency"), "sha256")).alias("stored"))
-    )
-    is_news = (
-        F.col("stored").isNull()
-        | (recency > F.col("stored.recency"))
-        | ((recency == F.col("stored.recency")) & (F.col("sha256") != F.col("stored.sha256")))
-    )
-    version = (F.coalesce("stored.version", F.lit(0)) + 1).alias("version")
+    members = members.withColumn("repair", F.lit(0))
+    if Location(members.sparkSession, lake.bronze).partition_values("ingest_date"):
+        members = _not_yet_stored(members, lake)
     (
-        deduplicate(members, FILE_KEY, _RECENCY)
-        .join(stored, list(FILE_KEY), "left")
-        .where(is_news)
-        .select(*FILE_KEY, version, *_RECENCY, "size_bytes", "sha256", "content")
+        members.withColumn("row_id", F.expr("uuid()"))
+        .select(*FILE_KEY, *_DELIVERY, "repair", "row_id", "size_bytes", "sha256", "content")
         .sortWithinPartitions("ingest_date", "file_name", "feed")
         .write.option("parquet.block.size", _ROW_GROUP_BYTES)
         .parquet(lake.bronze, mode="append", partitionBy="ingest_date")
     )
 
 
-def bronze_versions(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every version of every file ever landed."""
-    return scan_if_present(spark, lake.bronze, _STORED)
+def _not_yet_stored(members: DataFrame, lake: Lake) -> DataFrame:
+    months, member = partition_values(members, "ingest_date"), [*FILE_KEY, *_DELIVERY]
+    stored = _stored(members.sparkSession, lake.bronze, ingest_date=months)
+    known = stored.groupBy(*member).agg(F.max(F.struct("repair", "sha256")).alias("known"))
+    return (
+        members.join(broadcast_if_few(known, stored.count()), member, "left")
+        .where(~F.col("sha256").eqNullSafe(F.col("known.sha256")))
+        .withColumn("repair", F.zeroifnull(F.col("known.repair") + 1))
+    )
+
+
+def _stored(spark: SparkSession, bronze_path: str, **wanted: object) -> DataFrame:
+    return lookup_rows(scan_if_present(spark, bronze_path, _STORED), **wanted)
+
+
+def _latest(among: Column) -> Column:
+    """The last of a file's versions that meet a condition."""
+    return F.max(F.when(among, F.struct(*_DELIVERY, "repair", "row_id", "sha256")))
+
+
+def _file_states(versions: DataFrame, bronze_path: str, *more: Column) -> DataFrame:
+    """Per file, its ``last`` version and the id of its ``current`` row. No content is read."""
+    path = f"{bronze_path}/{_RESTORES_FOLDER}"
+    restores = scan_if_present(versions.sparkSession, path, _RESTORES)
+    latest_restore = F.max(F.struct("restore_no", "last", "target")).alias("restore")
+    in_force = F.when(F.col("restore.last") == F.col("last.row_id"), F.col("restore.target"))
+    return (
+        versions.groupBy(*FILE_KEY)
+        .agg(_latest(F.lit(True)).alias("last"), *more)
+        .join(restores.groupBy(*FILE_KEY).agg(latest_restore), list(FILE_KEY), "left")
+        .withColumn("current", F.coalesce(in_force, "last.row_id"))
+    )
+
+
+def _marked(versions: DataFrame, bronze_path: str) -> DataFrame:
+    """The versions without their content, each with whether it ``is_current``."""
+    current = _file_states(versions, bronze_path).select(*FILE_KEY, "current")
+    marked = attach(versions.drop("content"), current, FILE_KEY)
+    return marked.withColumn("is_current", F.col("row_id") == F.col("current"))
+
+
+def _current(versions: DataFrame, bronze_path: str) -> DataFrame:
+    """Leave out the superseded rows. They are found from the keys, so contents stay in place."""
+    marked = _marked(versions, bronze_path)
+    superseded = materialize(marked.where("NOT is_current").select("row_id"), "superseded")
+    return versions.join(broadcast_if_few(superseded, superseded.count()), "row_id", "anti")
 
 
 def read_bronze(
@@ -99,12 +130,54 @@ def read_bronze(
     file_names: Collection[str] | None = None,
 ) -> DataFrame:
     """The current files, with their bytes in ``content`` and the same as UTF-8 text in ``body``."""
-    files = lookup_rows(bronze_versions(spark, lake), ingest_date=month, file_name=file_names)
-    if not files.where(F.col("version") > 1).isEmpty():
-        files = deduplicate(files, FILE_KEY, ["version"])
+    versions = _stored(spark, lake.bronze, ingest_date=month, file_name=file_names)
+    files = _current(versions, lake.bronze).drop("row_id", "repair")
     return files.withColumn("body", F.col("content").cast("string"))
 
 
+def bronze_versions(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every version of every file, numbered from 1, with its source, size and digest."""
+    marked = _marked(_stored(spark, lake.bronze), lake.bronze)
+    versions = deduplicate(marked, [*FILE_KEY, *_DELIVERY, "repair"], ["is_current", "row_id"])
+    number = F.row_number().over(Window.partitionBy(*FILE_KEY).orderBy(*_DELIVERY, "repair"))
+    described = ("archive_id", "downloaded_at", "size_bytes", "sha256", "is_current")
+    return versions.select(*FILE_KEY, number.alias("version_no"), *described)
+
+
+def restore_bronze(
+    spark: SparkSession,
+    bronze_path: str,
+    as_of: datetime,
+    feed: str | None = None,
+    month: str | None = None,
+    file_name: str | None = None,
+) -> DataFrame:
+    """Make each file's last version up to ``as_of`` current again, and report on every file.
+
+    The ``outcome`` is ``restored``, ``unchanged`` if that is the file's last version anyway, or
+    ``no_earlier_version``. Only a pointer is written: no version is lost, restoring to a later time
+    undoes it, and a newer download takes over as usual.
+    """
+    versions = _stored(spark, bronze_path, feed=feed, ingest_date=month, file_name=file_name)
+    target = _latest(F.col("downloaded_at") <= F.lit(as_of)).alias("target")
+    files = materialize(_file_states(versions, bronze_path, target), "restore")
+    files.where("target.row_id != current").selectExpr(
+        *FILE_KEY,
+        "nvl(restore.restore_no, 0) + 1 AS restore_no",
+        "last.row_id AS last",
+        "target.row_id AS target",
+    ).write.parquet(f"{bronze_path}/{_RESTORES_FOLDER}", mode="append")
+
+    outcomes = files.selectExpr(
+        *FILE_KEY,
+        """CASE WHEN target IS NULL THEN 'no_earlier_version'
+            WHEN target = last THEN 'unchanged' ELSE 'restored' END AS outcome""",
+        "if(outcome = 'restored', last.sha256, NULL) AS replaced_sha256",
+    )
+    now = _current(versions, bronze_path).join(outcomes, list(FILE_KEY))
+    return now.select(*FILE_KEY, "outcome", "archive_id", "size_bytes", "sha256", "replaced_sha256")
+
+
 def member_inventory(archives: DataFrame) -> DataFrame:
     """List every archive member, flagging failed downloads, unwanted files and clashing names."""
     members = expand_archives(archives.select("archive_id", "zip_bytes"), with_content=False)

@@ -31,6 +31,7 @@ from hooplake.operators.trades import (
 from hooplake.schemas import COMBINED_MARKERS, FIRST_SEASON, PLAYERS, TEAM_CODES, TEAMS, Dataset
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import dated_snapshot, scan_if_present
+from hooplake.sources.stored_schema import record_schema
 from hooplake.sources.writers import overwrite_partitions
 
 DROPPED_ROWS = "dropped_player_rows"
@@ -54,7 +55,12 @@ def player_gold(
     markers: Iterable[str] = COMBINED_MARKERS,
     hot_players: Collection[str | None] = (),
 ) -> DataFrame:
-    """Gold players from one snapshot: typed stints with current teams, flagged if traded."""
+    """Gold players from one snapshot: typed stints with current teams, flagged if traded.
+
+    A snapshot without ``notes`` gets null ones.
+    """
+    if "notes" not in silver.columns:
+        silver = silver.withColumn("notes", F.lit(None).cast("string"))
     stints = default_team_count(publishable_stints(silver, seasons, teams, markers))
     return flag_changed_team(stints, combined_rows(_keys(silver, seasons), markers), hot_players)
 
@@ -87,7 +93,7 @@ def _curated(silver: DataFrame, dataset: Dataset, seasons: range, rows: int = 0)
 def _publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
     """The rows to count before a write. Flagging trades changes no count, so it is left out."""
     rows = team_gold(silver, seasons) if dataset == TEAMS else publishable_stints(silver, seasons)
-    require_schema(rows, dataset.required)
+    require_schema(rows, dataset.schema)
     return rows
 
 
@@ -98,7 +104,9 @@ def require_publishable(silver: DataFrame, dataset: Dataset, seasons: range) ->
 
 def write_gold(silver: DataFrame, dataset: Dataset, path: str, seasons: range, rows: int) -> None:
     """Curate and write seasons that have passed the checks, which put a bound on their ``rows``."""
-    overwrite_partitions(_curated(silver, dataset, seasons, rows), path, dataset.partition_by, rows)
+    curated = _curated(silver, dataset, seasons, rows)
+    record_schema(silver.sparkSession, path, curated.schema)
+    overwrite_partitions(curated, path, dataset.partition_by, rows)
 
 
 def publish_gold(silver: DataFrame, dataset: Dataset, gold_path: str, seasons: range) -> int:

@@ -1,44 +1,83 @@
-"""The aggregated Gold tables that dashboards read. Each job returns the table as stored."""
+"""The aggregated Gold tables that dashboards read. Each job returns what it has stored."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from hooplake import schemas
 from hooplake.analytics import games, players
-from hooplake.operators.quality import require_rows
+from hooplake.operators.quality import require_rows, require_schema
+from hooplake.schemas import PLAYERS, TEAMS, Dataset
+from hooplake.session import run_together
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_parquet
+from hooplake.sources.readers import scan_dataset, scan_parquet
 from hooplake.sources.storage import cached
+from hooplake.sources.stored_schema import record_schema
 from hooplake.sources.writers import overwrite_partitions, replace_table
 
 
+def refresh_reports(lake: Lake, reports: DataFrame, seasons: range) -> dict[str, DataFrame]:
+    """Rebuild all five reporting tables from the lake's stored Gold and the game ``reports``.
+
+    All are checked before any is written, and each is swapped in whole, so after a stop the job is
+    simply run again. They are left as views of their own names in this session.
+    """
+    spark = reports.sparkSession
+    stints, teams = (scan_dataset(spark, lake.gold(each.name), each) for each in (PLAYERS, TEAMS))
+    tables = [
+        (schemas.PLAYER_DIMENSION, players.player_dimension(stints)),
+        (schemas.SEASON_AVERAGES, players.player_season_averages(stints)),
+        (schemas.CAREER_STATS, players.player_career_stats(stints)),
+        (schemas.SHOOTING_PERCENTAGES, players.season_and_career_shooting(stints)),
+        (schemas.TEAM_PERFORMANCE, games.team_performance(reports, teams, seasons)),
+    ]
+
+    def check(report: Dataset, table: DataFrame) -> int:
+        require_schema(table, report.schema)
+        return require_rows(table, name=report.name)
+
+    with ExitStack() as kept:
+        tables = [(report, kept.enter_context(cached(table))) for report, table in tables]
+        sizes = run_together(spark, *[partial(check, *each) for each in tables])
+        writes = [partial(_replace, *each, lake, rows) for each, rows in zip(tables, sizes)]
+        stored = dict(zip([report.name for report, _ in tables], run_together(spark, *writes)))
+    for name, table in stored.items():
+        table.createOrReplaceTempView(name)
+    return stored
+
+
 def publish_season_averages(stints: DataFrame, lake: Lake) -> DataFrame:
     """Replace the table of per-game averages by player and season."""
-    return _replace(players.player_season_averages(stints), lake.gold("player_season_averages"))
+    return _replace(schemas.SEASON_AVERAGES, players.player_season_averages(stints), lake)
 
 
 def publish_player_dimension(stints: DataFrame, lake: Lake) -> DataFrame:
     """Replace the player dimension."""
-    return _replace(players.player_dimension(stints), lake.gold("player_dimension"))
+    return _replace(schemas.PLAYER_DIMENSION, players.player_dimension(stints), lake)
 
 
 def publish_career_stats(stints: DataFrame, lake: Lake) -> DataFrame:
     """Replace the career table, or fail and keep it if no stint belongs to a known player."""
-    require_rows(players.identified(stints), name="player_career_stats")
-    return _replace(players.player_career_stats(stints), lake.gold("player_career_stats"))
+    require_rows(players.identified(stints), name=schemas.CAREER_STATS.name)
+    return _replace(schemas.CAREER_STATS, players.player_career_stats(stints), lake)
 
 
 def publish_team_performance(
     reports: DataFrame, teams: DataFrame, lake: Lake, seasons: range
 ) -> DataFrame:
     """Replace the seasons of the team performance table that have games; fail if none has."""
-    path = lake.gold("team_performance")
+    report = schemas.TEAM_PERFORMANCE
+    spark, path = reports.sparkSession, lake.gold(report.name)
     with cached(games.team_performance(reports, teams, seasons)) as performance:
-        rows = require_rows(performance, name="team_performance")
-        overwrite_partitions(performance, path, ["season"], rows)
-    return scan_parquet(reports.sparkSession, path, performance.schema)
+        rows = require_rows(performance, name=report.name)
+        record_schema(spark, path, performance.schema)
+        overwrite_partitions(performance, path, report.partition_by, rows)
+    return scan_parquet(spark, path, performance.schema)
 
 
-def _replace(table: DataFrame, path: str) -> DataFrame:
-    replace_table(table, path)
-    return scan_parquet(table.sparkSession, path, table.schema)
+def _replace(report: Dataset, table: DataFrame, lake: Lake, rows: int | None = None) -> DataFrame:
+    replace_table(table, lake.gold(report.name), report.partition_by, rows)
+    return scan_parquet(table.sparkSession, lake.gold(report.name), table.schema)

@@ -15,7 +15,7 @@ from hooplake.schemas import CSV_KINDS, FIRST_SEASON, PLAYERS, TEAMS, Dataset
 from hooplake.session import run_together
 from hooplake.sources.archives import latest_download_month
 from hooplake.sources.lake import Lake, Progress
-from hooplake.sources.readers import scan_parquet
+from hooplake.sources.readers import scan_dataset
 
 
 def refresh_gold_stepwise(
@@ -95,7 +95,7 @@ def monthly_refresh(
 
     def silver(dataset: Dataset) -> DataFrame:
         progress.once(f"silver-{dataset.name}", lambda: clean(dataset))
-        return scan_parquet(spark, lake.snapshot(month, dataset.name), dataset.schema)
+        return scan_dataset(spark, lake.snapshot(month, dataset.name), dataset)
 
     progress.once("bronze", lambda: land_archives(archives, lake, month))
     players, teams = run_together(spark, partial(silver, PLAYERS), partial(silver, TEAMS))

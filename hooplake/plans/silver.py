@@ -1,30 +1,34 @@
 """Cleaning raw Bronze files into typed, deduplicated Silver.
 
 No line disappears unexplained: it becomes a row, loses to a later row of its key, or goes to the
-quarantine with its ``problem``. The files are parsed twice, once cheaply to set bad lines aside and
-count the rest and once in full, which costs less than caching a month of parsed rows.
+quarantine with its ``problem``. The files are parsed once, into a staged table from which the
+quarantine, the row count and Silver are all taken.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hooplake.functions.measures import all_present
 from hooplake.operators.cleansing import deduplicate, drop_missing, enforce_schema
-from hooplake.operators.filters import filter_month, lookup_rows
+from hooplake.operators.filters import filter_month, lookup_rows, partition_values
 from hooplake.operators.quality import QualityError, require_schema, row_counts
-from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, PLAYERS, TEAMS, CsvKind, Dataset
+from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, PLAYERS, TEAMS, Dataset
+from hooplake.session import run_together
 from hooplake.sources.lake import Lake
 from hooplake.sources.raw_files import parse_csv_files, parse_game_logs
-from hooplake.sources.storage import cached
+from hooplake.sources.storage import Staged
 from hooplake.sources.writers import replace_table, write_silver
 
 
+class NothingLeft(QualityError):
+    """Cleaning left a dataset without rows."""
+
+
 def bronze_to_silver(
     files: DataFrame,
     lake: Lake,
@@ -37,24 +41,28 @@ def bronze_to_silver(
 
     Of several lines with one key, the file with the greatest ``precedence`` column wins, then the
     latest line. A dataset made from several kinds of file gets a row for each key in any of them.
-    Nothing is filled in unless ``impute`` is given. The job fails before it touches Silver if no
-    row is left.
+    Nothing is filled in unless ``impute`` is given. If no row is left, or the write fails, Silver
+    stays as it was.
     """
-    tables, all_lines = [], []
-    for kind in CSV_KINDS[dataset.name]:
-        lines = keyed_lines(filter_month(files, month), kind, dataset.key)
-        latest = [precedence, "line_no"]
-        rows = usable(lines).select(*kind.schema.names, *latest)
-        tables.append(deduplicate(rows, dataset.key, latest).drop(*latest))
-        all_lines.append(lines.drop("ingest_date", *kind.schema.names))
-    table = reduce(lambda left, right: left.join(right, list(dataset.key), "full"), tables)
-    table = enforce_schema(table.select(*dataset.schema.names), dataset.schema)
-    if impute:
-        table = impute(table)
-
-    kept = quarantine(reduce(DataFrame.union, all_lines), lake.quarantine(dataset.name, month))
-    _require_fit(table, dataset, kept)
-    write_silver(table, lake, month, dataset.name, dataset.partition_by, kept)
+    winners = {
+        f"kind{number}": F.max_by(
+            F.struct(*[name for name in kind.schema.names if name not in dataset.key]),
+            F.when(F.col("file_name") == kind.file_name, F.struct(precedence, "line_no")),
+        )
+        for number, kind in enumerate(CSV_KINDS[dataset.name])
+    }
+    with stage_lines(csv_lines(filter_month(files, month), dataset)) as lines:
+        table = (
+            usable(lines)
+            .groupBy(*dataset.key)
+            .agg(*[winner.alias(kind) for kind, winner in winners.items()])
+            .select(*dataset.key, *[f"{kind}.*" for kind in winners])
+            .select(*dataset.schema.names)
+        )
+        table = impute(table) if impute else table
+        write = partial(write_silver, table, lake, month, dataset.name, dataset.partition_by)
+        rejects = lake.quarantine(dataset.name, month)
+        _store(lines.drop("ingest_date"), rejects, table, dataset, write)
 
 
 def games_to_silver(files: DataFrame, lake: Lake, precedence: str = "file_id") -> None:
@@ -63,14 +71,36 @@ def games_to_silver(files: DataFrame, lake: Lake, precedence: str = "file_id") -
     The greatest revision wins, then the latest month, the greatest ``precedence`` and the latest
     line. The whole table is replaced, since a correction can move a game to another season.
     """
-    lines = _game_lines(files)
     latest = ["ingest_date", precedence, "line_no"]
-    reports = usable(lines).select(*GAMES.schema.names, *latest)
-    games = deduplicate(reports, GAMES.key, ["revision", *latest]).drop(*latest)
+    with stage_lines(_game_lines(files)) as lines:
+        reports = usable(lines).select(*GAMES.schema.names, *latest)
+        games = deduplicate(reports, GAMES.key, ["revision", *latest]).drop(*latest)
+        write = partial(replace_table, games, lake.silver_table(GAMES.name), GAMES.partition_by)
+        _store(lines, lake.quarantine(GAMES.name), games, GAMES, write)
+
+
+def all_to_silver(
+    files: DataFrame, lake: Lake, months: Collection[str] | None = None, precedence: str = "feed"
+) -> None:
+    """Clean the players and teams of some months, by default of all, and the games of all months.
+
+    A dataset that a month leaves without rows is skipped. The job fails only if all of them are.
+    """
 
-    kept = quarantine(lines.drop(*GAMES.schema.names), lake.quarantine(GAMES.name))
-    _require_fit(games, GAMES, kept)
-    replace_table(games, lake.silver_table(GAMES.name), GAMES.partition_by, kept)
+    def leaves_rows(clean: Callable[[], None]) -> bool:
+        try:
+            clean()
+        except NothingLeft:
+            return False
+        return True
+
+    jobs = [partial(games_to_silver, files, lake, precedence)] + [
+        partial(bronze_to_silver, files, lake, month, dataset, precedence)
+        for month in set(months or partition_values(files, "ingest_date"))
+        for dataset in (PLAYERS, TEAMS)
+    ]
+    if not any(run_together(files.sparkSession, *[partial(leaves_rows, job) for job in jobs])):
+        raise NothingLeft("no usable row is left after cleaning")
 
 
 def import_snapshots(snapshots: DataFrame, lake: Lake, dataset: Dataset) -> None:
@@ -80,34 +110,39 @@ def import_snapshots(snapshots: DataFrame, lake: Lake, dataset: Dataset) -> None
         write_silver(snapshot, lake, month, dataset.name, dataset.partition_by, rows)
 
 
-def keyed_lines(files: DataFrame, kind: CsvKind, key: Sequence[str]) -> DataFrame:
-    """The lines of all files of one kind, with their problem if any. Only the key is typed yet."""
-    lines = parse_csv_files(_named(files, kind.file_name), kind.schema.names)
-    return _require_key(enforce_schema(lines, StructType([kind.schema[n] for n in key])), key)
+def csv_lines(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The typed lines of all files of a dataset's kinds, each with its problem if any."""
+    kinds = []
+    for kind in CSV_KINDS[dataset.name]:
+        as_text = parse_csv_files(_named(files, kind.file_name), kind.schema.names)
+        kinds.append(enforce_schema(as_text, kind.schema))
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+    return _require_key(lines, dataset.key)
+
+
+def stage_lines(lines: DataFrame) -> Staged:
+    """Store parsed lines, with the raw text of only those that are rejected."""
+    return Staged(lines.withColumn("line", F.expr("if(problem IS NULL, NULL, line)")), "lines")
 
 
 def rejection_report(files: DataFrame) -> DataFrame:
     """Count, per feed, month, kind of file and ``problem``, what cleaning would set aside."""
     by = ["feed", "ingest_date", "file_name", "problem"]
-    lines = _game_lines(files).select(*by)
-    for dataset in (PLAYERS, TEAMS):
-        for kind in CSV_KINDS[dataset.name]:
-            lines = lines.union(keyed_lines(files, kind, dataset.key).select(*by))
-    return row_counts(drop_missing(lines, ["problem"]), by)
+    parsed = (_game_lines(files), csv_lines(files, PLAYERS), csv_lines(files, TEAMS))
+    return row_counts(rejected(reduce(DataFrame.union, [each.select(*by) for each in parsed])), by)
 
 
 def usable(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("problem").isNull())
 
 
-def quarantine(lines: DataFrame, path: str) -> int:
-    """Replace the folder's content with the rejected lines, and return the number of the others."""
-    # All usable lines collapse into one null group in their own task, so one pass serves both.
-    rejected = F.when(F.col("problem").isNotNull(), F.struct(*lines.columns))
-    with cached(lines.groupBy(rejected.alias("rejected")).count()) as tally:
-        rejects = drop_missing(tally, ["rejected"]).select("rejected.*")
-        replace_table(rejects.hint("rebalance"), path)
-        return sum(row["count"] for row in tally.where(F.col("rejected").isNull()).collect())
+def rejected(lines: DataFrame) -> DataFrame:
+    return drop_missing(lines, ["problem"])
+
+
+def quarantine(lines: DataFrame, dataset: Dataset, path: str) -> None:
+    """Replace the folder's content with the rejected lines."""
+    replace_table(rejected(lines).drop(*dataset.schema.names).hint("rebalance"), path)
 
 
 def _game_lines(files: DataFrame) -> DataFrame:
@@ -123,7 +158,15 @@ def _require_key(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return lines.withColumn("problem", F.coalesce("problem", unkeyed))
 
 
-def _require_fit(table: DataFrame, dataset: Dataset, rows: int) -> None:
-    require_schema(table, dataset.schema)
-    if rows == 0:
-        raise QualityError(f"no usable {dataset.name} row is left after cleaning")
+def _store(
+    lines: DataFrame, rejects: str, table: DataFrame, dataset: Dataset, write: Callable[[int], None]
+) -> None:
+    """Quarantine the bad lines and, beside that, check and write the table made of the others."""
+
+    def check_and_write() -> None:
+        require_schema(table, dataset.schema)
+        if not (rows := usable(lines).count()):
+            raise NothingLeft(f"no usable {dataset.name} row is left after cleaning")
+        write(rows)
+
+    run_together(lines.sparkSession, partial(quarantine, lines, dataset, rejects), check_and_write)

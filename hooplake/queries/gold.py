@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.operators.quality import row_counts
-from hooplake.plans import current_stints, gold, refresh
-from hooplake.queries import inputs
+from hooplake.operators.quality import control_totals, row_counts
+from hooplake.plans import current_stints, gold, marts, refresh
+from hooplake.queries import inputs, players, teams
 from hooplake.queries.inputs import LAST_FULL_SEASON, PLAYER_TABLES, SEASONS, TEAM_TABLES
 from hooplake.schemas import PLAYERS, TEAMS, Dataset
 from hooplake.session import run_together
@@ -219,6 +219,41 @@ def gold_catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_CATALOG_SQL_SQL = f"WITH {GOLD_TABLES} {PLAYOFF_SCORING_BY_POSITION}"
 
 
+# For each reporting table: the season that its rows are totalled by, their measure, and its SQL.
+_REPORT_TOTALS = {
+    "player_dimension": ("last_season", "name_variants", players.PLAYER_DIMENSION_SQL),
+    "player_season_averages": ("season", "pts_per_game", players.PLAYER_SEASON_AVERAGES_SQL),
+    "player_career_stats": ("last_season", "pts", players.PLAYER_CAREER_STATS_SQL),
+    "shooting_percentages": ("season", "e_fg_percent", players.SHOOTING_PERCENTAGES_SQL),
+    "team_performance_table": ("season", "longest_win_streak", teams.TEAM_PERFORMANCE_TABLE_SQL),
+}
+
+
+def gold_reporting_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish Gold, rebuild the five reporting tables from it, and total up each by season."""
+    lake = Lake.temporary(spark)
+    refresh.refresh_gold(*_snapshots(spark, data_dir), lake, SEASONS)
+    stored = marts.refresh_reports(lake, inputs.reports(spark, data_dir), SEASONS)
+    totals = [
+        control_totals(
+            stored[name], [F.lit(name).alias("table_name"), F.col(season).alias("season")], measure
+        )
+        for name, (season, measure, _) in _REPORT_TOTALS.items()
+    ]
+    return reduce(DataFrame.union, totals)
+
+
+GOLD_REPORTING_REFRESH_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, {season} AS season, count(*) AS row_count,
+        sum(filled)::BIGINT AS filled_cells, sum({measure})::DOUBLE AS total
+    FROM (SELECT *, list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))) AS filled FROM ({sql}))
+    GROUP BY {season}
+    """
+    for name, (season, measure, sql) in _REPORT_TOTALS.items()
+)
+
+
 def player_stint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all snapshots, month by month, into one stored table of current stints."""
     lake = Lake.temporary(spark)

@@ -38,7 +38,7 @@ def silver_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(name: str, dataset: Dataset) -> DataFrame:
         silver = inputs.table(spark, data_dir, name)
-        require_columns(silver, dataset.required.names)
+        require_columns(silver, dataset.schema.names)
         return _labelled(check_schema(silver, dataset.stat_schema, by=["ingest_date"]), dataset)
 
     return report("player_totals", PLAYERS).union(report("team_seasons", TEAMS))

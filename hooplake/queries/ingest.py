@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.operators.filters import newest_month
 from hooplake.operators.quality import QualityError
 from hooplake.plans import bronze, silver
 from hooplake.queries import inputs
-from hooplake.queries.inputs import sql_column, sql_list
+from hooplake.queries.inputs import SEASONS, sql_column, sql_list
 from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, PLAYERS, TEAMS, CsvKind, Dataset
 from hooplake.sources import listing
 from hooplake.sources.lake import Lake
 from hooplake.sources.raw_files import check_csv_files
-from hooplake.sources.readers import scan_parquet
+from hooplake.sources.readers import scan_dataset, scan_parquet
 
 LANDED_FILE = (*bronze.FILE_KEY, "archive_id", "size_bytes", "sha256")
 _KINDS = [kind for kinds in CSV_KINDS.values() for kind in kinds]
@@ -69,11 +71,27 @@ CLEANED_TABLES = f"""
 _NEWEST_FILES = "ingest_date = (SELECT max(ingest_date) FROM bronze_files)"
 
 
-def land_monthly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all downloads in Bronze and list the files that are now current."""
+def _landed(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.temporary(spark)
     bronze.land_archives(inputs.table(spark, data_dir, "source_archives"), lake)
-    return bronze.read_bronze(spark, lake).select(*LANDED_FILE)
+    return lake
+
+
+def land_monthly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all downloads in Bronze and list the files that are now current."""
+    return bronze.read_bronze(spark, _landed(spark, data_dir)).select(*LANDED_FILE)
+
+
+def bronze_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all downloads and list every version of every file that Bronze then holds."""
+    return bronze.bronze_versions(spark, _landed(spark, data_dir))
+
+
+def bronze_restore(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 2, 12, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Land all downloads, bring Bronze back to an earlier time, and report on every file."""
+    return bronze.restore_bronze(spark, _landed(spark, data_dir).bronze, as_of)
 
 
 def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +136,7 @@ def _newest_silver(spark: SparkSession, data_dir: str, dataset: Dataset) -> Data
     if month is None:
         raise QualityError("Bronze holds no files")
     silver.bronze_to_silver(files, lake, month, dataset)
-    return scan_parquet(spark, lake.snapshot(month, dataset.name), dataset.schema)
+    return scan_dataset(spark, lake.snapshot(month, dataset.name), dataset)
 
 
 def player_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +243,40 @@ SILVER_FILE_INVENTORY_SQL = f"""
         parquet_files > 0 AS ready
     FROM silver_objects GROUP BY feed, ingest_date, dataset
 """
+
+
+def lake_refresh_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every feed, landed month and dataset: whether cleaning or publishing is still due."""
+    return listing.refresh_backlog(inputs.table(spark, data_dir, "lake_objects"), SEASONS)
+
+
+LAKE_REFRESH_BACKLOG_SQL = rf"""
+    WITH {_SILVER_OBJECTS},
+    objects AS (SELECT *, string_split(object_key, '/') AS part FROM lake_objects),
+    landed AS (
+        SELECT part[1] AS feed, part[4][13:] AS ingest_date, max(last_modified) AS landed_at
+        FROM objects
+        WHERE regexp_matches(object_key, '(?s)^[^/]+/bronze/stats/ingest_date=\d{{4}}-\d\d/.')
+        GROUP BY ALL
+    ),
+    cleaned AS (
+        SELECT feed, ingest_date, dataset, max(last_modified) AS cleaned_at
+        FROM silver_objects WHERE is_parquet GROUP BY ALL
+    ),
+    months AS (
+        SELECT *, {len(SEASONS)} - (
+            SELECT count(DISTINCT part[4]) FROM objects
+            WHERE part[1:3] = [feed, 'gold', dataset] AND suffix(object_key, '.parquet')
+                AND part[4] IN ({sql_list(f"season={season}" for season in SEASONS)})
+                AND last_modified >= cleaned_at
+        ) AS stale
+        FROM (SELECT *, unnest(['playerdata', 'teamdata']) AS dataset FROM landed)
+        LEFT JOIN cleaned USING (feed, ingest_date, dataset)
+    )
+    SELECT feed, ingest_date, dataset, landed_at, cleaned_at,
+        CASE WHEN cleaned_at IS NULL OR cleaned_at < landed_at THEN 'clean'
+            WHEN stale > 0 AND ingest_date = max(ingest_date) OVER (PARTITION BY feed)
+            THEN 'publish' ELSE 'none' END AS next_step,
+        if(next_step = 'publish', stale, 0) AS stale_seasons
+    FROM months
+"""

@@ -7,14 +7,21 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.analytics import dashboard, players, rosters
+from hooplake.analytics import dashboard, pace, players, rosters
 from hooplake.operators.cleansing import cast_player_columns
 from hooplake.operators.filters import lookup_rows
 from hooplake.operators.trades import combined_rows, extract_team_count
 from hooplake.plans import marts
 from hooplake.plans.gold import player_gold, traded_stints
 from hooplake.queries import inputs
-from hooplake.queries.inputs import IS_COMBINED, LAST_FULL_SEASON, PLAYER_TABLES, SEASONS, sql_ratio
+from hooplake.queries.inputs import (
+    IS_COMBINED,
+    LAST_FULL_SEASON,
+    PLAYER_TABLES,
+    SEASONS,
+    TEAM_TABLES,
+    sql_ratio,
+)
 from hooplake.sources.lake import Lake
 
 
@@ -224,17 +231,38 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.approx_stat_quantiles(inputs.stints(spark, data_dir))
 
 
+def pace_adjusted_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's season per 100 possessions, and the share of the club's plays that they use."""
+    return pace.pace_adjusted(inputs.stints(spark, data_dir), inputs.teams(spark, data_dir))
+
+
+PACE_ADJUSTED_PLAYER_STATS_SQL = f"""
+    WITH {PLAYER_TABLES}, {TEAM_TABLES},
+    rates AS (
+        SELECT lg, season, abbreviation AS team, avg(5 * pace / mp_per_game) AS tempo,
+            avg(5 * plays / mp_per_game) AS play_rate
+        FROM (SELECT *, fga_per_game + 0.44 * fta_per_game + tov_per_game AS plays FROM clubs)
+        WHERE plays IS NOT NULL AND pace > 0 AND mp_per_game > 0 GROUP BY lg, season, abbreviation
+    )
+    SELECT player_id, season, count(*) AS stints, sum(mp * tempo) AS possessions,
+        100 * sum(pts) / possessions AS pts_per_100, 100 * sum(trb) / possessions AS trb_per_100,
+        100 * sum(ast) / possessions AS ast_per_100,
+        sum(fga + 0.44 * fta + tov) / nullif(sum(mp * play_rate), 0) AS usage
+    FROM known_stints JOIN rates USING (lg, season, team)
+    WHERE mp > 0 AND pts + trb + ast + fga + fta + tov IS NOT NULL
+    GROUP BY player_id, season
+"""
+
+
 def player_lookup(
     spark: SparkSession, data_dir: str, player_id: str | None = None, team: str | None = None
 ) -> DataFrame:
     """The Gold rows of a player or team; by default, of a player traded last full season."""
     silver = inputs.newest(spark, data_dir, "player_totals")
-    gold = player_gold(silver, SEASONS)
     if player_id is None and team is None:
         traded = lookup_rows(traded_stints(silver, SEASONS), season=LAST_FULL_SEASON)
-        found = lookup_rows(gold, player_id=list(traded.agg(F.min("player_id")).first()))
-    else:
-        found = lookup_rows(gold, player_id=player_id, team=team)
+        silver = lookup_rows(silver, player_id=list(traded.agg(F.min("player_id")).first()))
+    found = lookup_rows(player_gold(lookup_rows(silver, player_id=player_id), SEASONS), team=team)
     return found.select("player_id", "player", "season", "lg", "team", "g", "pts", "changed_team")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.operators import cleansing, filters, quality, ranking, trades
+from hooplake.operators import cleansing, filters, joins, quality, ranking, trades
 from hooplake.plans import bronze, gold, silver
 from hooplake.queries import inputs
 from hooplake.queries.gold import GOLD_TABLES, gold_adhoc_sql
@@ -33,6 +33,10 @@ def _players(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.newest(spark, data_dir, "player_totals")
 
 
+def _all_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.table(spark, data_dir, "player_totals")
+
+
 def _teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.newest(spark, data_dir, "team_seasons")
 
@@ -150,35 +154,35 @@ QUERY_GOLD_SQL = f"WITH {GOLD_TABLES} {_POINTS_BY_TEAM.replace(':since', str(SEA
 
 
 def filter_season(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON) -> DataFrame:
-    """One season of the newest player snapshot."""
-    return filters.filter_season(_players(spark, data_dir), season)
+    """One season of every player snapshot."""
+    return filters.filter_season(_all_players(spark, data_dir), season)
 
 
-FILTER_SEASON_SQL = f"FROM {_PLAYERS} WHERE season = {LAST_FULL_SEASON}"
+FILTER_SEASON_SQL = f"FROM player_totals WHERE season = {LAST_FULL_SEASON}"
 
 
 def filter_season_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasons of the newest player snapshot that Gold covers."""
-    return filters.filter_season_range(_players(spark, data_dir), SEASONS[0], SEASONS[-1])
+    """The seasons of every player snapshot that Gold covers."""
+    return filters.filter_season_range(_all_players(spark, data_dir), SEASONS[0], SEASONS[-1])
 
 
-FILTER_SEASON_RANGE_SQL = f"FROM {_PLAYERS} WHERE {IN_SEASONS}"
+FILTER_SEASON_RANGE_SQL = f"FROM player_totals WHERE {IN_SEASONS}"
 
 
 def filter_valid_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player rows with one of the current team codes."""
-    return filters.filter_valid_teams(_players(spark, data_dir))
+    return filters.filter_valid_teams(_all_players(spark, data_dir))
 
 
-FILTER_VALID_TEAMS_SQL = f"FROM {_PLAYERS} WHERE {IS_CURRENT}"
+FILTER_VALID_TEAMS_SQL = f"FROM player_totals WHERE {IS_CURRENT}"
 
 
 def lookup_rows(spark: SparkSession, data_dir: str, team: str = "2TM") -> DataFrame:
     """The Silver player rows with one team value; by default, the players who had two teams."""
-    return filters.lookup_rows(_players(spark, data_dir), team=team)
+    return filters.lookup_rows(_all_players(spark, data_dir), team=team)
 
 
-LOOKUP_ROWS_SQL = f"FROM {_PLAYERS} WHERE team = '2TM'"
+LOOKUP_ROWS_SQL = "FROM player_totals WHERE team = '2TM'"
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,18 +208,18 @@ PREVIEW_SQL = """
 
 def combined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that add up traded players' stints."""
-    return trades.combined_rows(_players(spark, data_dir))
+    return trades.combined_rows(_all_players(spark, data_dir))
 
 
-COMBINED_ROWS_SQL = f"FROM {_PLAYERS} WHERE {IS_COMBINED}"
+COMBINED_ROWS_SQL = f"FROM player_totals WHERE {IS_COMBINED}"
 
 
 def stint_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that stand for one team each, known or not."""
-    return trades.stint_rows(_players(spark, data_dir))
+    return trades.stint_rows(_all_players(spark, data_dir))
 
 
-STINT_ROWS_SQL = f"FROM {_PLAYERS} WHERE NOT {IS_COMBINED}"
+STINT_ROWS_SQL = f"FROM player_totals WHERE NOT {IS_COMBINED}"
 
 
 def extract_team_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,25 +235,30 @@ EXTRACT_TEAM_COUNT_SQL = f"""
 
 
 def default_team_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stint with the team count that Gold gives it."""
-    return trades.default_team_count(stint_rows(spark, data_dir).select(*PLAYERS.key))
+    """Every stint of every snapshot, with the team count that Gold gives it."""
+    stints = stint_rows(spark, data_dir).select("ingest_date", *PLAYERS.key)
+    return trades.default_team_count(stints)
 
 
-DEFAULT_TEAM_COUNT_SQL = f"SELECT player_id, season, team, 1 AS team_count {STINT_ROWS_SQL}"
+DEFAULT_TEAM_COUNT_SQL = f"""
+    SELECT ingest_date, player_id, season, team, 1 AS team_count {STINT_ROWS_SQL}
+"""
 
 
 def flag_changed_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stint, of any season and team, with whether its player was traded that season."""
-    keys = _players(spark, data_dir).select(*PLAYERS.key)
-    return trades.flag_changed_team(trades.stint_rows(keys), trades.combined_rows(keys))
+    """Every stint of every snapshot, with whether that snapshot shows a trade in its season."""
+    keys = _all_players(spark, data_dir).select("ingest_date", *PLAYERS.key)
+    stints, combined = trades.stint_rows(keys), trades.combined_rows(keys)
+    hot_players = joins.hot_values(keys, "player_id", keys.count())
+    return trades.flag_changed_team(stints, combined, hot_players, within=["ingest_date"])
 
 
 FLAG_CHANGED_TEAM_SQL = f"""
-    SELECT player_id, season, team,
+    SELECT ingest_date, player_id, season, team,
         (player_id IS NOT NULL AND season IS NOT NULL
-            AND bool_or({IS_COMBINED}) OVER (PARTITION BY player_id, season)
+            AND bool_or({IS_COMBINED}) OVER (PARTITION BY ingest_date, player_id, season)
         )::INTEGER AS changed_team
-    FROM {_PLAYERS} QUALIFY NOT {IS_COMBINED}
+    FROM player_totals QUALIFY NOT {IS_COMBINED}
 """
 
 
@@ -341,7 +350,9 @@ CHECK_SCHEMA_SQL = sql_schema_check("player_totals", PLAYERS, by="lg")
 
 def player_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the Gold player job: the rows that it would write."""
-    return gold.player_gold(_players(spark, data_dir), SEASONS)
+    snapshot = _players(spark, data_dir)
+    hot_players = joins.hot_values(snapshot, "player_id", snapshot.count())
+    return gold.player_gold(snapshot, SEASONS, hot_players=hot_players)
 
 
 PLAYER_GOLD_SQL = f"WITH {PLAYER_TABLES} FROM stints"

@@ -15,17 +15,16 @@ from hooplake.sources.readers import scan_all_snapshots
 from hooplake.streaming import ingest, intake, leaderboard, standings, streaks
 from hooplake.streaming.runner import replay, wait_for
 
-# Each feed's schema, and the columns that tell in which order its rows arrived.
 _FEEDS = {
-    "source_archives": (ARCHIVE_FEED, ["downloaded_at", "archive_id"]),
-    "bronze_files": (FILE_FEED, ["ingest_date", "file_id"]),
-    "player_totals": (POINTS_FEED, ["ingest_date", "season", "player_id"]),
-    "game_reports": (REPORT_FEED, ["reported_at", "game_id"]),
+    "source_archives": ARCHIVE_FEED,
+    "bronze_files": FILE_FEED,
+    "player_totals": POINTS_FEED,
+    "game_reports": REPORT_FEED,
 }
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(spark, inputs.path(data_dir, name), *_FEEDS[name])
+    return replay(spark, inputs.path(data_dir, name), _FEEDS[name])
 
 
 def stream_archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:

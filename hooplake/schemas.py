@@ -102,11 +102,6 @@ class Dataset:
     def stat_schema(self) -> StructType:
         return self.subset(*self.stats)
 
-    @property
-    def required(self) -> StructType:
-        """The columns that Gold cannot do without. A snapshot of one league may omit ``lg``."""
-        return StructType([field for field in self.schema if field.name != "lg"])
-
 
 @dataclass(frozen=True)
 class CsvKind:
@@ -164,6 +159,61 @@ GAMES = Dataset(
     partition_by=("season",),
 )
 
+
+def _report(name: str, key: str, partition_by: str = "", **columns_by_type: str) -> Dataset:
+    types = {"text": StringType(), "int": IntegerType(), "long": LongType(), "double": DoubleType()}
+    fields = [
+        StructField(column, types[kind])
+        for kind, columns in columns_by_type.items()
+        for column in columns.split()
+    ]
+    return Dataset(name, StructType(fields), tuple(key.split()), tuple(partition_by.split()))
+
+
+# The aggregated Gold tables that dashboards read, with the columns that they rely on by type.
+PLAYER_DIMENSION = _report(
+    "player_dimension",
+    key="player_id",
+    text="player_id player main_pos teams",
+    int="last_season",
+    long="name_variants leagues",
+)
+SEASON_AVERAGES = _report(
+    "player_season_averages",
+    key="player_id season",
+    text="player_id",
+    int="season",
+    long="stints g",
+    double="""pts_per_game trb_per_game ast_per_game stl_per_game blk_per_game tov_per_game
+        mp_per_game""",
+)
+CAREER_STATS = _report(
+    "player_career_stats",
+    key="player_id",
+    text="player_id",
+    int="first_season last_season",
+    long="seasons g",
+    double="""pts trb ast pts_per_season trb_per_season ast_per_season
+        pts_per_game trb_per_game ast_per_game""",
+)
+SHOOTING_PERCENTAGES = _report(
+    "shooting_percentages",
+    key="player_id span season",
+    text="player_id span",
+    int="season",
+    double="fg_percent x2p_percent x3p_percent ft_percent e_fg_percent",
+)
+TEAM_PERFORMANCE = _report(
+    "team_performance_table",
+    key="lg season team",
+    partition_by="season",
+    text="lg team",
+    int="season place",
+    long="wins losses longest_win_streak longest_loss_streak",
+    double="o_rtg d_rtg",
+)
+REPORTS = (PLAYER_DIMENSION, SEASON_AVERAGES, CAREER_STATS, SHOOTING_PERCENTAGES, TEAM_PERFORMANCE)
+
 # The raw files from which each monthly Silver dataset is made.
 CSV_KINDS = {
     PLAYERS.name: (CsvKind("Player Totals.csv", PLAYERS.schema),),

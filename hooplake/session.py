@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_JOBS_AT_ONCE = 6
+
 # Results depend on none of these.
 SETTINGS = {
     # Adaptive execution is what splits hot join keys and hot output partitions.
@@ -60,6 +62,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
     A failing job does not stop the others; the first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

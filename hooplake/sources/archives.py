@@ -14,17 +14,16 @@ import struct
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Iterator
-from datetime import timedelta
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from hooplake.functions.dates import month_bounds, utc_month
+from hooplake.functions.dates import utc_month
 from hooplake.operators.quality import QualityError
 
 _MEMBER = pa.schema(
@@ -57,28 +56,6 @@ _DAMAGE = (
 )
 
 
-def scan_archives(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
-    """Read downloads kept as ``<path>/<feed>/<name>.zip``, dated by their modification time.
-
-    With a ``month``, the files of other months are not opened. Spark does not list empty files, so
-    a download of no bytes goes unrecorded.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.zip")
-    if month:
-        start, end = month_bounds(month)
-        just_before = start - timedelta(microseconds=1)
-        reader = reader.options(
-            modifiedAfter=just_before.isoformat(), modifiedBefore=end.isoformat(), timeZone="UTC"
-        )
-    files = reader.load(path, format="binaryFile")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("archive_id"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("feed"),
-        F.col("modificationTime").alias("downloaded_at"),
-        F.col("content").alias("zip_bytes"),
-    )
-
-
 def latest_download_month(archives: DataFrame) -> str:
     """The UTC month of the latest download. Fails if there is none."""
     month = archives.agg(utc_month(F.max("downloaded_at"))).first()[0]
@@ -87,24 +64,30 @@ def latest_download_month(archives: DataFrame) -> str:
     return month
 
 
-def expand_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
+def expand_archives(
+    archives: DataFrame, with_content: bool = True, without: Collection[str] = ()
+) -> DataFrame:
     """Replace ``zip_bytes`` by a row per member; the archive's other columns are repeated.
 
     Folder entries are skipped. ``file_name`` is the member's base name, which ``namesakes`` members
     of the archive have. An archive with any damage gives a single row with ``member_no`` 0 and an
-    ``error``, so that nothing of a failed download can land.
+    ``error``, so that nothing of a failed download can land. Members named in ``without`` are
+    verified like the others, but give no row.
     """
     schema = StructType([*archives.drop("zip_bytes").schema, *from_arrow_schema(_MEMBER)])
-    members = archives.mapInArrow(partial(_expand, with_content=with_content), schema)
+    unpack = partial(_members, with_content=with_content, without=frozenset(without))
+    members = archives.mapInArrow(partial(_expand, unpack=unpack), schema)
     return members if with_content else members.drop("content")
 
 
-def _expand(batches: Iterator[pa.RecordBatch], with_content: bool) -> Iterator[pa.RecordBatch]:
+def _expand(
+    batches: Iterator[pa.RecordBatch], unpack: Callable[[bytes], Iterator[dict]]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried = batch.drop_columns("zip_bytes")
         owners, members, buffered = [], [], 0
         for owner, download in enumerate(batch["zip_bytes"]):
-            for member in _members(download.as_py() or b"", with_content):
+            for member in unpack(download.as_py() or b""):
                 owners.append(owner)
                 members.append(member)
                 buffered += len(member.get("content", b""))
@@ -120,7 +103,7 @@ def _output(carried: pa.RecordBatch, members: list[dict]) -> pa.RecordBatch:
     return pa.record_batch(carried.columns + found.columns, carried.schema.names + _MEMBER.names)
 
 
-def _members(download: bytes, with_content: bool) -> Iterator[dict]:
+def _members(download: bytes, with_content: bool, without: Collection[str]) -> Iterator[dict]:
     """Verify the whole archive in small chunks first, then hand out its members one at a time."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(download))
@@ -131,6 +114,8 @@ def _members(download: bytes, with_content: bool) -> Iterator[dict]:
         return
     names = Counter(member["file_name"] for member in described)
     for number, (entry, member) in enumerate(zip(entries, described), start=1):
+        if member["file_name"] in without:
+            continue
         content = {"content": archive.read(entry)} if with_content else {}
         yield {"member_no": number, "namesakes": names[member["file_name"]], **member, **content}
 

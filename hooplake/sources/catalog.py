@@ -2,41 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.functions.casts import quoted
-from hooplake.schemas import PLAYERS, TEAMS
+from hooplake.operators.quality import QualityError
+from hooplake.schemas import PLAYERS, REPORTS, TEAMS, Dataset
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_dataset
+from hooplake.sources.readers import scan_dataset, scan_parquet
+from hooplake.sources.storage import Location
+from hooplake.sources.stored_schema import stored_schema
 
 GOLD_TABLES = {"gold_players": PLAYERS, "gold_teams": TEAMS}
 
 
-def register_views(spark: SparkSession, lake: Lake) -> None:
-    """Name the stored Gold datasets for this session, as they are now."""
+def scan_report(spark: SparkSession, lake: Lake, report: Dataset) -> DataFrame | None:
+    """A reporting table as it is stored, or None if it has not been published."""
+    schema = stored_schema(spark, lake.gold(report.name))
+    return scan_parquet(spark, lake.gold(report.name), schema) if schema else None
+
+
+def _tables(spark: SparkSession, lake: Lake) -> Iterator[tuple[str, Dataset, DataFrame]]:
     for name, dataset in GOLD_TABLES.items():
-        scan_dataset(spark, lake.gold(dataset.name), dataset).createOrReplaceTempView(name)
+        yield name, dataset, scan_dataset(spark, lake.gold(dataset.name), dataset)
+    for report in REPORTS:
+        if (stored := scan_report(spark, lake, report)) is not None:
+            yield report.name, report, stored
+
+
+def register_views(spark: SparkSession, lake: Lake) -> None:
+    """Name the stored Gold datasets and reporting tables for this session, as they are now."""
+    for report in REPORTS:
+        spark.catalog.dropTempView(report.name)
+    for name, _, stored in _tables(spark, lake):
+        stored.createOrReplaceTempView(name)
 
 
 def register_tables(spark: SparkSession, lake: Lake, database: str) -> None:
-    """Enter the Gold datasets in the catalog as external tables that other sessions can query.
+    """Enter the same tables in the catalog as external ones that other sessions can query.
 
-    Call it again after a refresh to make new partitions known.
+    Call it again after a refresh to make new partitions known. An entry whose location or columns
+    are out of date is made anew, which touches no file. A managed table of the same name owns its
+    files, so it is an error.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    for name, dataset in GOLD_TABLES.items():
-        table = f"{quoted(database)}.{name}"
-        if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, lake.gold(dataset.name), "parquet")
-        spark.catalog.recoverPartitions(table)
+    for name, dataset, stored in _tables(spark, lake):
+        table, folder = f"{quoted(database)}.{name}", Location(spark, lake.gold(dataset.name)).key
+        if spark.catalog.tableExists(table):
+            entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+            if entry["type"] != "EXTERNAL":
+                raise QualityError(f"{table} exists and is not an external table")
+            same_columns = dict(spark.table(table).dtypes) == dict(stored.dtypes)
+            if entry["location"] != folder or not same_columns:
+                spark.sql(f"DROP TABLE {table}")
+        by = f"PARTITIONED BY ({', '.join(dataset.partition_by)})" if dataset.partition_by else ""
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({stored.schema.toDDL()})
+            USING parquet {by} LOCATION :folder""",
+            args={"folder": folder},
+        )
+        if by:
+            spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        spark.catalog.refreshTable(table)
 
 
 def query_gold(
     spark: SparkSession, lake: Lake, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run SQL over ``gold_players`` and ``gold_teams``.
+    """Run SQL over ``gold_players``, ``gold_teams`` and the published reporting tables.
 
     ``parameters`` fill ``:name`` markers, so that a dashboard's filter values never become SQL.
     """

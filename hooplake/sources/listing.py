@@ -1,4 +1,4 @@
-"""Object listings: what the Silver folders hold and which of their files is the newest.
+"""Object listings: what the Silver folders hold, their newest files, and which runs are due.
 
 A listing has a row per object: ``object_key``, ``last_modified`` and ``size_bytes``. It comes from
 ``list_files``, or from an object store's inventory report where there are too many files to walk.
@@ -8,34 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.quality import QualityError
 from hooplake.schemas import PLAYERS, TEAMS
-from hooplake.sources.storage import Location
+from hooplake.sources.storage import Location, small_table
 
 PARQUET = ".parquet"
 SILVER_FOLDER = ("feed", "ingest_date", "dataset")
-_SILVER_KEY = rf"\A([^/]+)/silver/ingest_date=(\d{{4}}-\d\d)/({PLAYERS.name}|{TEAMS.name})/"
+_MONTH, _DATASET = r"ingest_date=(\d{4}-\d\d)", f"({PLAYERS.name}|{TEAMS.name})"
+_BRONZE_KEY = rf"(?s)\A([^/]+)/bronze/stats/{_MONTH}/."
+_SILVER_KEY = rf"\A([^/]+)/silver/{_MONTH}/{_DATASET}/"
+_GOLD_KEY = rf"\A([^/]+)/gold/{_DATASET}/season=(\d{{4}})/"
 
 
 def list_files(spark: SparkSession, prefix: str, suffix: str = PARQUET) -> DataFrame:
-    """List the non-empty files below ``prefix`` that end in ``suffix``, without opening them.
+    """List all files below ``prefix`` that end in ``suffix``, without opening them.
 
     Fails if there are none.
     """
-    if Location(spark, prefix).exists():
-        files = spark.read.load(
-            prefix, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}"
-        ).select(
-            F.col("path").alias("object_key"),
-            F.col("modificationTime").alias("last_modified"),
-            F.col("length").alias("size_bytes"),
-        )
-        if not files.isEmpty():
-            return files
-    raise QualityError(f"no {suffix} file below {prefix}")
+    files = [file for file in Location(spark, prefix).walk() if file.key.endswith(suffix)]
+    if not files:
+        raise QualityError(f"no {suffix} file below {prefix}")
+    return small_table(spark, files, "object_key STRING, last_modified TIMESTAMP, size_bytes LONG")
 
 
 def latest_file(listing: DataFrame, by: Sequence[str] = (), suffix: str = PARQUET) -> DataFrame:
@@ -62,11 +58,12 @@ def latest_file_in(listing: DataFrame, folder: str) -> str:
 
 def silver_objects(listing: DataFrame) -> DataFrame:
     """The objects inside monthly Silver folders, with the feed, month and dataset of each."""
-    parts = {
-        name: F.regexp_extract("object_key", _SILVER_KEY, group)
-        for group, name in enumerate(SILVER_FOLDER, start=1)
-    }
-    return listing.where(F.col("object_key").rlike(_SILVER_KEY)).withColumns(parts)
+    return _matching(listing, _SILVER_KEY, SILVER_FOLDER)
+
+
+def _matching(listing: DataFrame, pattern: str, parts: Sequence[str]) -> DataFrame:
+    found = {name: F.regexp_extract("object_key", pattern, n) for n, name in enumerate(parts, 1)}
+    return listing.where(F.col("object_key").rlike(pattern)).withColumns(found)
 
 
 def silver_inventory(listing: DataFrame) -> DataFrame:
@@ -83,3 +80,47 @@ def silver_inventory(listing: DataFrame) -> DataFrame:
             F.bool_or(parquet).alias("ready"),
         )
     )
+
+
+def refresh_backlog(listing: DataFrame, seasons: range) -> DataFrame:
+    """For each feed, landed month and dataset, the step that is still due.
+
+    A month needs to be ``clean``-ed if Silver is missing or older than Bronze. Otherwise a feed's
+    newest month needs to be ``publish``-ed if any of the seasons is missing in Gold or older than
+    Silver; ``stale_seasons`` then counts those.
+    """
+
+    def last_written(files: DataFrame, pattern: str, folder: Sequence[str], name: str) -> DataFrame:
+        written = F.max("last_modified").alias(name)
+        return _matching(files, pattern, folder).groupBy(*folder).agg(written)
+
+    tables = listing.where(F.col("object_key").endswith(PARQUET))
+    landed = last_written(listing, _BRONZE_KEY, ["feed", "ingest_date"], "landed_at")
+    cleaned = last_written(tables, _SILVER_KEY, SILVER_FOLDER, "cleaned_at")
+    published = (
+        last_written(tables, _GOLD_KEY, ["feed", "dataset", "season"], "published_at")
+        .where(F.col("season").try_cast("int").between(seasons[0], seasons[-1]))
+        .groupBy("feed", "dataset")
+        .agg(F.collect_list("published_at").alias("published"))
+    )
+    newest = F.col("ingest_date") == F.max("ingest_date").over(Window.partitionBy("feed"))
+    fresh = F.array_size(F.filter("published", lambda time: time >= F.col("cleaned_at")))
+    stale = len(seasons) - F.zeroifnull(fresh).cast("bigint")
+    next_step = (
+        F.when(F.col("cleaned_at").isNull() | (F.col("cleaned_at") < F.col("landed_at")), "clean")
+        .when(F.col("newest") & (stale > 0), "publish")
+        .otherwise("none")
+    )
+    return (
+        landed.withColumn("newest", newest)
+        .withColumn("dataset", F.explode(F.lit([PLAYERS.name, TEAMS.name])))
+        .join(cleaned, list(SILVER_FOLDER), "left")
+        .join(published, ["feed", "dataset"], "left")
+        .select(
+            *SILVER_FOLDER,
+            "landed_at",
+            "cleaned_at",
+            next_step.alias("next_step"),
+            F.when(next_step == "publish", stale).otherwise(0).alias("stale_seasons"),
+        )
+    )

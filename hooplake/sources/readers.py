@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hooplake.functions.casts import quoted
+from hooplake.operators.cleansing import deduplicate, enforce_schema
 from hooplake.operators.filters import filter_month, lookup_rows, newest_month
 from hooplake.operators.quality import QualityError
-from hooplake.schemas import Dataset
+from hooplake.schemas import PLAYERS, Dataset
+from hooplake.sources.changelog import ChangeLog
 from hooplake.sources.lake import Lake, month_folder
 from hooplake.sources.storage import Location, escaped, small_table
+from hooplake.sources.stored_schema import IN_FULL, stored_schema
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -34,9 +39,20 @@ def scan_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return scan_parquet(spark, path, schema) if present else small_table(spark, [], schema)
 
 
+def streamed_snapshot(spark: SparkSession, path: str) -> ChangeLog:
+    """A month of Silver players as a stream keeps it: with the file and line of each row."""
+    schema = StructType(list(PLAYERS.schema)).add("file_id", "long").add("line_no", "integer")
+    latest = partial(deduplicate, keys=PLAYERS.key, prefer=["file_id", "line_no"])
+    return ChangeLog(spark, path, schema, latest)
+
+
 def scan_dataset(spark: SparkSession, path: str, dataset: Dataset, folder: str = "") -> DataFrame:
     """Read a stored dataset, or one ``folder`` of it: its own columns in order, then any others."""
+    if (streamed := streamed_snapshot(spark, path)).exists():
+        return streamed.current().select(*dataset.schema.names)
     reader = spark.read.option("basePath", path) if folder else spark.read
+    if schema := stored_schema(spark, path):
+        reader = reader.schema(schema)
     nothing_there = QualityError(f"no Parquet file of {dataset.name} below {path}")
     if not Location(spark, path).exists():
         raise nothing_there
@@ -51,6 +67,9 @@ def scan_dataset(spark: SparkSession, path: str, dataset: Dataset, folder: str =
         team = StructField("team", StringType())
         fields = [team if field.name == "team" else field for field in stored.schema]
         stored = reader.schema(StructType(fields)).parquet(path + folder)
+    for name in dataset.partition_by:
+        if name + IN_FULL in stored.columns:
+            stored = stored.withColumn(name, F.coalesce(name + IN_FULL, name)).drop(name + IN_FULL)
     known = [name for name in dataset.schema.names if name in stored.columns]
     others = [name for name in stored.columns if name not in known]
     return stored.selectExpr(*map(quoted, known + others))
@@ -106,8 +125,9 @@ def scan_all_snapshots(spark: SparkSession, lake: Lake, dataset: Dataset) -> Dat
     """Read all of a lake's cleaned monthly snapshots of a dataset, with their ``ingest_date``."""
     snapshots = small_table(spark, [], dataset.schema).withColumn("ingest_date", F.lit(""))
     for month in _snapshot_months(spark, lake.silver, dataset):
-        snapshot = scan_parquet(spark, lake.snapshot(month, dataset.name), dataset.schema)
-        snapshots = snapshots.union(snapshot.withColumn("ingest_date", F.lit(month)))
+        snapshot = scan_dataset(spark, lake.snapshot(month, dataset.name), dataset)
+        typed = enforce_schema(snapshot, dataset.schema)
+        snapshots = snapshots.union(typed.select(*dataset.schema.names, F.lit(month)))
     return snapshots
 
 

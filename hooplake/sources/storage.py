@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -18,24 +20,37 @@ from hooplake.session import is_local
 # Marks a folder whose content has been written in full.
 COMPLETE = "_COMPLETE"
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def escaped(value: object) -> str:
     """A value as part of a file name, such that it cannot name any other place."""
     return quote(str(value), safe="")
 
 
+class StoredFile(NamedTuple):
+    key: str
+    modified: datetime
+    size: int
+
+
 class Location:
     """A path on a Hadoop file system: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def key(self) -> str:
+        """The path as listings spell it."""
+        return self._system.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
         """The path with its scheme, as other programs must be given it."""
@@ -48,6 +63,42 @@ class Location:
         """Create an empty marker file, and its folders."""
         self._system.create(self._path, True).close()
 
+    def read(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as file:
+            return bytes(file.readAllBytes())
+
+    def create(self, content: bytes) -> None:
+        """Write a small new file, which gets its name only once it is whole."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        with closing(self._system.create(draft._path, False)) as file:
+            file.write(content)
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename a file or folder to a path that is still free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def copy_to(self, target: Location) -> None:
+        settings = self.spark._jsc.hadoopConfiguration()
+        getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._system, self._path, target._system, target._path, False, settings
+        )
+
+    def walk(self) -> Iterator[StoredFile]:
+        """Every file below the folder. Unlike Spark's scans, it misses no empty or hidden one."""
+        folders = [self._path] if self.exists() else []
+        while folders:
+            entries = self._system.listStatus(folders.pop())
+            for entry in map(entries.__getitem__, range(len(entries))):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    modified = _EPOCH + timedelta(milliseconds=entry.getModificationTime())
+                    yield StoredFile(entry.getPath().toString(), modified, entry.getLen())
+
     def children(self) -> list[str]:
         """The names directly inside the folder, or none if there is no such folder."""
         if not self._system.isDirectory(self._path):
@@ -72,11 +123,20 @@ class NewFolder(Location):
         self._system.delete((self / COMPLETE)._path, False)
         self._system.delete(self._path, True)
 
+    def date_in_name_order(self) -> None:
+        """Give the files rising modification times, which is the order that streams go by."""
+        for second, name in enumerate(self.children(), start=1):
+            self._system.setTimes((self / name)._path, 1_000 * second, -1)
+
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 
 
-def _new_scratch(spark: SparkSession, label: str) -> NewFolder:
+def new_scratch(spark: SparkSession, label: str) -> NewFolder:
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    Only a session that runs in one process may leave that setting out; it gets a temporary folder.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -86,11 +146,8 @@ def _new_scratch(spark: SparkSession, label: str) -> NewFolder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
-
-    Only a session that runs in one process may leave that setting out; it gets a temporary folder.
-    """
-    return _new_scratch(spark, label).path
+    """The path of a ``new_scratch`` folder."""
+    return new_scratch(spark, label).path
 
 
 def small_table(
@@ -119,7 +176,7 @@ class Staged:
     """
 
     def __init__(self, df: DataFrame, label: str = "step", compression: str = "snappy"):
-        self._folder = _new_scratch(df.sparkSession, label)
+        self._folder = new_scratch(df.sparkSession, label)
         path = f"{self._folder.path}/rows"
         df.write.parquet(path, compression=compression)
         self.rows = df.sparkSession.read.schema(df.schema).parquet(path)

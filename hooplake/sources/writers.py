@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.operators.filters import partition_values
+from hooplake.operators.quality import QualityError
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_if_present, scan_parquet
+from hooplake.sources.readers import scan_if_present, scan_parquet, streamed_snapshot
 from hooplake.sources.storage import COMPLETE, Location, NewFolder
+from hooplake.sources.stored_schema import IN_FULL, record_schema
 
 # Up to this many rows, opening the files costs more than filling them.
 SMALL_WRITE_ROWS = 1_000_000
 
+# The text values that come back unchanged from the name of a folder, on any file system.
+_FIT_FOR_A_FOLDER = r"\A(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
+
 # Marks the journal of an interrupted merge once a later run has finished that merge.
 _APPLIED = "_APPLIED"
 
@@ -40,8 +46,28 @@ def _overwrite(df: DataFrame, path: str, by: Sequence[str], rows: int | None, mo
 def replace_table(
     df: DataFrame, path: str, by: Sequence[str] = (), rows: int | None = None
 ) -> None:
-    """Make ``df`` the whole content of a table. ``rows`` bounds its size, if that is known."""
-    _overwrite(df, path, by, rows, "static")
+    """Make ``df`` the whole content of a table. ``rows`` bounds its size, if that is known.
+
+    The rows are written beside the table and take its place only once they are complete, so a
+    failed write leaves it as it was. The earlier content is kept in the sibling ``_replaced``.
+    """
+    spark = df.sparkSession
+    table = Location(spark, path)
+    parent, _, name = table.key.rpartition("/")
+    incoming = NewFolder(spark, parent, "_incoming")
+    written, now = incoming / "rows", datetime.now(timezone.utc)
+    earlier = Location(spark, f"{parent}/_replaced/{name}-{now:%Y%m%dT%H%M%S.%f}")
+    try:
+        _overwrite(df, written.path, by, rows, "static")
+        record_schema(spark, written.path, df.schema)
+        if table.exists():
+            table.move_to(earlier)
+        written.move_to(table)
+    finally:
+        if earlier.exists() and not table.exists():
+            earlier.move_to(table)
+        incoming.remove()
+    spark.catalog.refreshByPath(path)
 
 
 def overwrite_partitions(
@@ -61,8 +87,20 @@ def write_silver(
     by: Sequence[str] = (),
     rows: int | None = None,
 ) -> None:
-    """Replace one month of one Silver dataset."""
-    replace_table(df, lake.snapshot(month, dataset), by, rows)
+    """Replace one month of one Silver dataset, unless a stream keeps that month.
+
+    A value of a ``by`` column that cannot name a folder, such as a very long one, is filed under
+    its digest and kept in the rows, from where ``scan_dataset`` brings it back.
+    """
+    path = lake.snapshot(month, dataset)
+    if streamed_snapshot(df.sparkSession, path).exists():
+        raise QualityError(f"{path} is kept by a stream")
+    for name in [name for name, kind in df.dtypes if name in by and kind == "string"]:
+        unfit = ~F.col(name).rlike(_FIT_FOR_A_FOLDER)
+        if not df.select(name).where(unfit).isEmpty():
+            short = F.when(unfit, F.concat(F.lit("~"), F.md5(name))).otherwise(F.col(name))
+            df = df.withColumns({name: short, name + IN_FULL: F.when(unfit, F.col(name))})
+    replace_table(df, path, by, rows)
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -5,22 +5,20 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooplake.operators.cleansing import deduplicate, enforce_schema
-from hooplake.operators.filters import filter_month
+from hooplake.operators.filters import filter_month, partition_values
+from hooplake.operators.quality import QualityError
 from hooplake.plans.bronze import land_archives
-from hooplake.plans.silver import keyed_lines, quarantine, usable
-from hooplake.schemas import CSV_KINDS, PLAYERS
+from hooplake.plans.silver import csv_lines, quarantine, stage_lines, usable
+from hooplake.schemas import PLAYERS
 from hooplake.session import run_together
 from hooplake.sources.lake import Lake
-from hooplake.sources.storage import cached
-from hooplake.sources.writers import merge_into
+from hooplake.sources.readers import streamed_snapshot
+from hooplake.sources.storage import Location
 from hooplake.streaming.runner import start_batches
 
 REJECTED_LINES = "streamed_playerdata"
-_LATEST = ("file_id", "line_no")
 
 
 def start_landing(archives: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -35,25 +33,22 @@ def _land_batch(archives: DataFrame, lake: Lake, _batch: int) -> None:
 def start_cleaning(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Merge each player CSV file into the Silver snapshot of its month.
 
-    These snapshots are partitioned by season and keep each row's ``file_id`` and ``line_no``, by
-    which later batches settle repeated keys. A month is kept either by this job or by the batch
-    job, not by both.
+    A batch appends only its own rows; ``scan_dataset`` and the other Silver readers settle repeated
+    keys. A month is kept either by this job or by the batch job, and each refuses the other's.
     """
     return start_batches(files, clean_batch, lake, "cleaning", every)
 
 
 def clean_batch(files: DataFrame, lake: Lake, batch: int) -> None:
-    """Quarantine one batch's bad lines and merge the rest into the seasons that they touch."""
-    (kind,) = CSV_KINDS[PLAYERS.name]
-    lines = enforce_schema(keyed_lines(files, kind, PLAYERS.key), PLAYERS.schema)
-
-    def merge(month: str, seasons: list[int]) -> None:
-        rows = filter_month(usable(lines), month).select(*PLAYERS.schema.names, *_LATEST)
-        latest = partial(deduplicate, keys=PLAYERS.key, prefer=_LATEST)
-        merge_into(rows, lake.snapshot(month, PLAYERS.name), "season", latest, seasons)
-
-    with cached(lines):
+    """Quarantine one batch's bad lines and add the rest to their months."""
+    spark = files.sparkSession
+    with stage_lines(csv_lines(files, PLAYERS)) as lines:
         rejects = f"{lake.quarantine(REJECTED_LINES)}/batch={batch}"
-        quarantine(lines.drop(*PLAYERS.schema.names), rejects)
-        touched = usable(lines).groupBy("ingest_date").agg(F.collect_set("season")).collect()
-        run_together(files.sparkSession, *[partial(merge, *folders) for folders in touched])
+        writes = [partial(quarantine, lines, PLAYERS, rejects)]
+        for month in partition_values(usable(lines), "ingest_date"):
+            path = lake.snapshot(month, PLAYERS.name)
+            if Location(spark, path).partition_values("season"):
+                raise QualityError(f"{path} is kept by the batch job")
+            rows = filter_month(usable(lines), month)
+            writes.append(partial(streamed_snapshot(spark, path).append, rows, batch))
+        run_together(spark, *writes)

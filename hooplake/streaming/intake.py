@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hooplake.functions.dates import utc_date
 from hooplake.operators.quality import row_counts
 from hooplake.schemas import REPORT_FEED
+from hooplake.sources.changelog import ChangeLog, adding_up
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_if_present
-from hooplake.sources.writers import replace_table
 from hooplake.streaming.runner import start, start_batches
 
 REPORTS = "game_reports"
@@ -35,7 +35,12 @@ def start_intake(
 
 
 def _count_arrivals(days: DataFrame, lake: Lake, batch: int) -> None:
-    replace_table(row_counts(days, ["report_date"]), f"{lake.silver_table(ARRIVALS)}/batch={batch}")
+    _arrivals(days.sparkSession, lake).append(row_counts(days, ["report_date"]), batch)
+
+
+def _arrivals(spark: SparkSession, lake: Lake) -> ChangeLog:
+    schema = "report_date DATE, row_count BIGINT"
+    return ChangeLog(spark, lake.silver_table(ARRIVALS), schema, adding_up(["report_date"]))
 
 
 def read_reports(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -57,11 +62,7 @@ def feed_health(spark: SparkSession, lake: Lake) -> DataFrame:
             F.max(delay).alias("max_delay_days"),
         )
     )
-    arrived = (
-        scan_if_present(spark, lake.silver_table(ARRIVALS), "report_date DATE, row_count BIGINT")
-        .groupBy("report_date")
-        .agg(F.sum("row_count").alias("arrivals"))
-    )
+    arrived = _arrivals(spark, lake).current().withColumnRenamed("row_count", "arrivals")
     # While the jobs run, the count of arrivals may be a batch behind the stored reports.
     copies = F.greatest(F.col("arrivals") - F.col("reports"), F.lit(0)).alias("copies")
     return stored.join(arrived, "report_date", "left").select(

@@ -1,7 +1,8 @@
 """Each season's top scorers, kept current as snapshot rows and their corrections arrive.
 
 A correction can lower a total and let anyone move up, so the board alone is not enough state. The
-job keeps the current points of every stint and ranks again the seasons that a batch touches.
+job keeps the current points of every stint. A batch holds its own players against the board, and
+ranks a whole season again only if it touches someone who is on that season's board.
 """
 
 from __future__ import annotations
@@ -19,18 +20,20 @@ from hooplake.operators.filters import (
     filter_season_range,
     filter_valid_teams,
     lookup_rows,
-    partition_values,
     season_range,
 )
 from hooplake.operators.ranking import top_k_per_group
 from hooplake.schemas import PLAYERS, POINTS_FEED
+from hooplake.sources.changelog import ChangeLog
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_if_present, scan_parquet
-from hooplake.sources.writers import merge_into, overwrite_partitions
 from hooplake.streaming.runner import start_batches
 
 TABLE = "season_leaderboard"
 
+_STINT = "player_id STRING, season INT, team STRING, ingest_date STRING, pts DOUBLE"
+_PLACE = "season INT, place INT, player_id STRING, pts DOUBLE, batch BIGINT"
+_PLAYER = ["season", "player_id"]
+
 
 def start_leaderboard(
     snapshots: DataFrame,
@@ -50,24 +53,37 @@ def start_leaderboard(
 
 
 def rank_batch(points: DataFrame, lake: Lake, batch: int, k: int = 10) -> None:
-    """Merge one batch of stint points and rewrite the boards of its seasons."""
-    touched = partition_values(points, "season")
+    """Append one batch of stint points, and the new boards of its seasons."""
+    spark = points.sparkSession
+    latest = partial(deduplicate, keys=PLAYERS.key, prefer=["ingest_date", "pts"])
+    stints = ChangeLog(spark, lake.state(f"{TABLE}/stint_points"), _STINT, latest)
+    boards = _boards(spark, lake)
+    leaders = boards.current()
+    placed = points.join(leaders, _PLAYER, "left")
+    touched = placed.groupBy("season").agg(F.count("place")).collect()
     if not touched:
         return
-    path = lake.state(f"{TABLE}/stint_points")
-    latest = partial(deduplicate, keys=PLAYERS.key, prefer=["ingest_date", "pts"])
-    merge_into(points, path, "season", latest, touched)
+    shaken = [season for season, on_board in touched if on_board]
+    steady = [season for season, on_board in touched if not on_board]
+
+    stints.append(points, batch)
+    stored = stints.changes()
+    challengers = lookup_rows(stored, season=steady).join(points, _PLAYER, "semi")
     totals = (
-        lookup_rows(scan_parquet(points.sparkSession, path, points.schema), season=touched)
-        .groupBy("season", "player_id")
+        latest(lookup_rows(stored, season=shaken).unionByName(challengers))
+        .groupBy(*_PLAYER)
         .agg(F.sum("pts").alias("pts"))
+        .union(lookup_rows(leaders, season=steady).select(*_PLAYER, "pts"))
     )
-    # Players without points rank last and are stored too, so that an emptied board is overwritten.
+    # Players without points rank last and are stored too, so that an emptied place is replaced.
     board = top_k_per_group(totals, ["season"], [F.desc("pts"), "player_id"], k)
-    board = board.withColumn("batch", F.lit(batch).cast("bigint"))
-    overwrite_partitions(board, lake.gold(TABLE), ["season"], k * len(touched))
+    boards.append(board.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+
+
+def _boards(spark: SparkSession, lake: Lake) -> ChangeLog:
+    newest = partial(deduplicate, keys=["season", "place"], prefer=["batch"])
+    return ChangeLog(spark, lake.gold(TABLE), _PLACE, newest)
 
 
 def read_leaderboard(spark: SparkSession, lake: Lake) -> DataFrame:
-    schema = "season INT, place INT, player_id STRING, pts DOUBLE"
-    return drop_missing(scan_if_present(spark, lake.gold(TABLE), schema), ["pts"])
+    return drop_missing(_boards(spark, lake).current().drop("batch"), ["pts"])

@@ -7,20 +7,21 @@ A batch appends only its own entries, and looks up only the games that it has se
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.analytics.games import is_played
 from hooplake.operators.cleansing import drop_missing
-from hooplake.sources.readers import scan_if_present, scan_parquet
+from hooplake.sources.changelog import ChangeLog, adding_up
 from hooplake.sources.storage import cached
-from hooplake.sources.writers import replace_table
 
 _RESULT = ("lg", "season", "game_date", "home_team", "away_team", "home_pts", "away_pts")
 _ENTRY = ("game_id", *_RESULT, "weight")
 _STORED = """
     game_id BIGINT, lg STRING, season INT, game_date DATE, home_team STRING, away_team STRING,
-    home_pts INT, away_pts INT, weight BIGINT, batch BIGINT
+    home_pts INT, away_pts INT, weight BIGINT
 """
 
 
@@ -41,26 +42,31 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
     )
 
 
-def book(games: DataFrame, path: str, batch: int) -> DataFrame:
-    """Write and return the entries that bring the ledger in line with ``latest_revisions``.
+def open_ledger(spark: SparkSession, path: str) -> ChangeLog:
+    """A ledger, in which entries that cancel out vanish as it is compacted."""
+    # Sorted by season, the entries of other seasons are skipped by their Parquet statistics.
+    return ChangeLog(spark, path, _STORED, lambda rows: net(rows).sortWithinPartitions("season"))
+
+
+def book(
+    games: DataFrame, ledger: ChangeLog, batch: int, post: Callable[[DataFrame], None]
+) -> None:
+    """Book the entries that bring the ledger in line with ``latest_revisions``.
 
-    They depend only on earlier batches, so a repeated batch writes the same entries again.
+    ``post`` gets them first, to update what is derived from the ledger. A batch that is repeated
+    after a stop therefore either finds the same entries again, or has nothing left to do.
     """
-    spark, folder = games.sparkSession, f"{path}/batch={batch}"
     with cached(games.selectExpr("game_id", "result.*", "1L AS weight", "booked")) as latest:
-        new = latest.where(is_played() & F.col("booked").isNull())
         repeats = drop_missing(latest, ["booked"])
-        taken_back = (
-            read_ledger(spark, path)
-            .where((F.col("batch") < batch) & _in_booked_seasons(repeats))
-            .join(repeats, "game_id", "semi")
-            .withColumn("weight", -F.col("weight"))
-        )
-        corrections = repeats.where(is_played()).select(*_ENTRY).union(taken_back.select(*_ENTRY))
-        entries = new.select(*_ENTRY).union(net(corrections))
-        # Sorted by season, the entries of other seasons are skipped by their Parquet statistics.
-        replace_table(entries.hint("rebalance", "season").sortWithinPartitions("season"), folder)
-    return scan_parquet(spark, folder, entries.schema)
+        # This reads the whole batch, which Spark requires in order to store its own state.
+        earlier = ledger.changes().where(_in_booked_seasons(repeats))
+        if ledger.holds(batch):
+            return
+        taken_back = earlier.join(repeats, "game_id", "semi").withColumn("weight", -F.col("weight"))
+        results = latest.where(is_played()).select(*_ENTRY)
+        with cached(net(results.unionByName(taken_back))) as entries:
+            post(entries)
+            ledger.append(entries, batch)
 
 
 def _in_booked_seasons(repeats: DataFrame) -> Column:
@@ -73,12 +79,6 @@ def _in_booked_seasons(repeats: DataFrame) -> Column:
     return F.col("season").isin(seasons) | F.col("season").between(low, high)
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """All entries, with the batch that booked each."""
-    return scan_if_present(spark, path, _STORED)
-
-
 def net(entries: DataFrame) -> DataFrame:
     """Let equal entries of opposite weight cancel out."""
-    netted = entries.groupBy(*entries.drop("weight").columns).agg(F.sum("weight").alias("weight"))
-    return netted.where(F.col("weight") != 0)
+    return adding_up(entries.drop("weight").columns)(entries)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hooplake.operators.joins import broadcast_if_few
 from hooplake.session import is_local, temporary_settings
 from hooplake.sources.lake import Lake
-from hooplake.sources.storage import scratch_folder
+from hooplake.sources.storage import new_scratch, small_table
+
+BATCH_BYTES = 1 << 30
 
 _POLL_SECONDS = 0.05
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -28,28 +33,53 @@ _STATE_DEFAULTS = {
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Follow a folder into which a feed drops Parquet files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """Follow a folder into which a feed drops Parquet files, oldest first.
+
+    A batch takes as many files as fit into ``batch_bytes``, and at least one.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType, arrival: Sequence[str], batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batch_bytes: int = BATCH_BYTES,
+    least_batches: int = 3,
 ) -> DataFrame:
-    """Feed a stored table to a streaming job in about ``batches`` parts, to build up its state.
+    """Feed a stored table to a streaming job in the order in which its rows were stored.
 
-    A table of many files is read where it is. One of too few files is first cut along ``arrival``.
+    A batch holds about ``batch_bytes`` of the table, or less so that there are ``least_batches``.
+    A stream cannot divide a file, so a table with a larger file is first copied in smaller ones.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, files = f"{scratch_folder(spark, 'replay')}/feed", batches
-        table.repartitionByRange(batches, *arrival).write.parquet(path)
-    return read_feed(spark, path, schema, math.ceil(files / batches))
+    about = [f"_metadata.file_{name}" for name in ("modification_time", "path", "size")]
+    files = sorted(table.groupBy(F.struct(*about)).count().collect())
+    sizes = [file.file_size for file, _ in files]
+    batches = max(least_batches, math.ceil(sum(sizes) / batch_bytes))
+    batch_bytes = sum(sizes) // batches + 1
+    if len(files) > 1 and max(sizes) <= batch_bytes:
+        return read_feed(spark, path, schema, batch_bytes)
+
+    places = [
+        (file.file_path, start, file.file_size / rows)
+        for (file, rows), start in zip(files, accumulate(sizes, initial=0))
+    ]
+    places = small_table(spark, places, "path STRING, start BIGINT, row_bytes DOUBLE")
+    folder = new_scratch(spark, "replay")
+    (
+        table.selectExpr("struct(*) AS row", "_metadata.file_path AS path", "_metadata.row_index")
+        .join(broadcast_if_few(places, len(files)), "path")
+        .selectExpr("row", "start + row_index * row_bytes AS place")
+        .repartitionById(batches, (F.col("place") / batch_bytes).cast("int"))
+        .sortWithinPartitions("place")
+        .select("row.*")
+        .write.parquet(folder.path, mode="append")
+    )
+    folder.date_in_name_order()
+    return read_feed(spark, folder.path, schema, batch_bytes=1)
 
 
 def start(

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hooplake.analytics.games import CLUB_SEASON, club_games
+from hooplake.sources.changelog import ChangeLog, adding_up
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_if_present
-from hooplake.sources.writers import merge_into
-from hooplake.streaming.ledger import book, latest_revisions
+from hooplake.streaming.ledger import book, latest_revisions, open_ledger
 from hooplake.streaming.runner import start_batches
 
 TABLE = "standings"
@@ -35,18 +31,18 @@ def start_standings(reports: DataFrame, lake: Lake, every: str | None = None) ->
 
 def read_standings(spark: SparkSession, lake: Lake) -> DataFrame:
     """The standings, without the clubs whose games have all been taken back."""
-    return scan_if_present(spark, lake.gold(TABLE), _LINE).where("wins + losses > 0")
+    return _table(spark, lake).current()
+
+
+def _table(spark: SparkSession, lake: Lake) -> ChangeLog:
+    return ChangeLog(spark, lake.gold(TABLE), _LINE, adding_up(CLUB_SEASON))
 
 
 def _add_batch(games: DataFrame, lake: Lake, batch: int) -> None:
-    entries = book(games, lake.state(f"{TABLE}/ledger"), batch)
+    spark = games.sparkSession
     tallies = [f"weight * {tally} AS {name}" for name, tally in _TALLIES.items()]
-    changes = club_games(entries).selectExpr(*CLUB_SEASON, *tallies, "bigint(NULL) AS batch")
-    merge_into(changes, lake.gold(TABLE), "season", partial(_added_up, batch=batch))
 
+    def post(entries: DataFrame) -> None:
+        _table(spark, lake).append(club_games(entries).selectExpr(*CLUB_SEASON, *tallies), batch)
 
-def _added_up(rows: DataFrame, batch: int) -> DataFrame:
-    """Add the changes, which have no ``batch``, to the stored lines that do not hold them yet."""
-    total = "if(max(batch) = {1}, sum(if(batch IS NULL, 0, {0})), sum({0})) AS {0}"
-    totals = [F.expr(total.format(name, batch)) for name in _TALLIES]
-    return rows.groupBy(*CLUB_SEASON).agg(*totals, F.expr(f"{batch}L AS batch"))
+    book(games, open_ledger(spark, lake.state(f"{TABLE}/ledger")), batch, post)

@@ -14,24 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hooplake.analytics.games import GAME_ORDER, closing_runs, club_games
-from hooplake.operators.cleansing import drop_missing
+from hooplake.operators.cleansing import deduplicate, drop_missing
 from hooplake.operators.filters import distinct_values
 from hooplake.operators.joins import attach
+from hooplake.sources.changelog import ChangeLog
 from hooplake.sources.lake import Lake
-from hooplake.sources.readers import scan_if_present
-from hooplake.sources.writers import merge_into
-from hooplake.streaming.ledger import book, latest_revisions, net, read_ledger
+from hooplake.streaming.ledger import book, latest_revisions, net, open_ledger
 from hooplake.streaming.runner import start_batches
 
 TABLE = "current_streaks"
 
-_LINE = """
-    lg STRING, team STRING, won BOOLEAN, games BIGINT, start_date DATE, last_date DATE,
-    last_game_id BIGINT
-"""
-_CLUB_YEAR = ("lg", "team", "year")
-# Streaks span seasons, so their table is partitioned by a hash of the league instead.
-_BUCKETS = 8
+_RUN = "won BOOLEAN, games BIGINT, start_date DATE, last_date DATE, last_game_id BIGINT"
+_YEARS = f"ARRAY<STRUCT<year INT, unbroken BOOLEAN, {_RUN}>>"
+_LINE = f"lg STRING, team STRING, {_RUN}, years {_YEARS}, batch BIGINT"
+_CLUB = ("lg", "team")
+_CLUB_YEAR = (*_CLUB, "year")
 
 
 def start_streaks(reports: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -41,32 +38,39 @@ def start_streaks(reports: DataFrame, lake: Lake, every: str | None = None) -> S
 
 def read_streaks(spark: SparkSession, lake: Lake) -> DataFrame:
     """The running streaks, without the clubs whose games have all been taken back."""
-    return drop_missing(scan_if_present(spark, lake.gold(TABLE), _LINE), ["won"])
+    return drop_missing(_table(spark, lake).current().drop("years", "batch"), ["won"])
+
+
+def _table(spark: SparkSession, lake: Lake) -> ChangeLog:
+    newest = partial(deduplicate, keys=_CLUB, prefer=["batch"])
+    return ChangeLog(spark, lake.gold(TABLE), _LINE, newest)
 
 
 def _apply_batch(games: DataFrame, lake: Lake, batch: int) -> None:
-    path, bucket = lake.state(f"{TABLE}/ledger"), F.pmod(F.hash("lg"), F.lit(_BUCKETS))
-    entries = book(games, path, batch)
-    years, buckets = entries.agg(F.collect_set(F.year("game_date")), F.collect_set(bucket)).first()
+    table = _table(games.sparkSession, lake)
+    ledger = open_ledger(games.sparkSession, lake.state(f"{TABLE}/ledger"))
+    book(games, ledger, batch, partial(_post, ledger=ledger, table=table, batch=batch))
+
+
+def _post(entries: DataFrame, ledger: ChangeLog, table: ChangeLog, batch: int) -> None:
+    """Append a new line for each club that the entries touch."""
+    [years] = entries.agg(F.collect_set(F.year("game_date"))).first()
     if not years:
         return
     # The bound on the date itself lets the scan skip the earlier years.
     since = F.expr(f"game_date >= make_date({min(years)}, 1, 1)")
-    in_years = since & F.year("game_date").isin(years)
-    booked = _yearly_sides(read_ledger(games.sparkSession, path).where(in_years))
+    earlier = ledger.changes().where(since & F.year("game_date").isin(years))
+    booked = _yearly_sides(earlier.unionByName(entries))
     touched = distinct_values(_yearly_sides(entries), *_CLUB_YEAR)
     runs = closing_runs(net(attach(booked, touched, _CLUB_YEAR, "semi")), _CLUB_YEAR)
     # Every touched year also gets a row without a run, which displaces the stored summary even if
     # all games of that year were taken back.
     summary = F.struct(*runs.drop("lg", "team").columns)
     changes = runs.unionByName(touched, allowMissingColumns=True).select(
-        "lg",
-        "team",
-        F.array(summary).alias("years"),
-        F.lit(None).cast("bigint").alias("batch"),
-        bucket.alias("bucket"),
+        *_CLUB, F.array(summary).alias("years"), F.lit(None).cast("bigint").alias("batch")
     )
-    merge_into(changes, lake.gold(TABLE), "bucket", partial(_pieced_together, batch=batch), buckets)
+    stored = table.combine(attach(table.changes().select(*changes.columns), touched, _CLUB, "semi"))
+    table.append(_pieced_together(stored.unionByName(changes), batch), batch)
 
 
 def _yearly_sides(entries: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def _yearly_sides(entries: DataFrame) -> DataFrame:
 def _pieced_together(rows: DataFrame, batch: int) -> DataFrame:
     """Replace stored years by the changed ones, which have no ``batch``, and follow the run."""
     return (
-        rows.groupBy("lg", "team", "bucket")
+        rows.groupBy(*_CLUB)
         .agg(
             F.expr("flatten(collect_list(if(batch IS NULL, years, NULL))) AS changed"),
             F.expr("flatten(collect_list(if(batch IS NULL, NULL, years))) AS stored"),
@@ -91,7 +95,7 @@ def _pieced_together(rows: DataFrame, batch: int) -> DataFrame:
                 AND forall(slice(years, 1, later), l -> l.unbroken AND l.won = y.won)) AS run""",
         )
         .selectExpr(
-            *("lg", "team", "bucket", "years", f"{batch}L AS batch", "latest.won"),
+            *(*_CLUB, "years", f"{batch}L AS batch", "latest.won"),
             "aggregate(run.games, 0L, (total, games) -> total + games) AS games",
             "array_min(run.start_date) AS start_date",
             *("latest.last_date", "latest.last_game_id"),

@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hooplake.sources.lake import Lake
 from tests.samples import write_hostile_tables
-from tests.support import start_session
+from tests.support import executed_plan, start_session
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,16 @@ def any_dir(request):
 @pytest.fixture
 def lake(tmp_path):
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The physical plans of all that a test writes to Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -4,12 +4,12 @@ import hashlib
 import os
 import random
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 
 from hooplake.plans import bronze
 from hooplake.queries import ingest, steps, streams
 from hooplake.schemas import UNWANTED_FILES
-from hooplake.sources import archives
+from hooplake.sources import archives, folders
 from tests import brute_force
 from tests.samples import SOURCE_ARCHIVES, download, frame, utc, zipped
 from tests.support import assert_rows
@@ -70,8 +70,53 @@ def test_a_later_landing_replaces_same_named_files_and_leaves_the_rest(spark, la
     assert_rows(land(spark, lake, second), expected)
     assert_rows(land(spark, lake, first), expected)
     assert_rows(land(spark, lake, first, second), expected)
-    versions = bronze.bronze_versions(spark, lake).select("file_name", "content")
-    assert_rows(versions, [*expected, ("a.csv", b"old")])
+    versions = bronze.bronze_versions(spark, lake).where("file_name = 'a.csv'")
+    assert_rows(
+        versions.select("version_no", "size_bytes", "sha256", "is_current"),
+        [(n, *digest(content), n == 3) for n, content in enumerate([b"old", b"draft", b"new"], 1)],
+    )
+
+
+def test_versions_and_a_restore_are_as_plain_python_finds_them(spark, any_dir):
+    history, as_of = defaultdict(list), utc(2026, 2, 12)
+    for row in brute_force.table(any_dir, "source_archives"):
+        time = row["downloaded_at"].replace(tzinfo=as_of.tzinfo)
+        for number, (path, content) in enumerate(brute_force.members(row["zip_bytes"]) or []):
+            if (name := path.split("/")[-1]) not in UNWANTED_FILES:
+                version = time, row["archive_id"], number, *digest(content)
+                history[row["feed"], f"{time:%Y-%m}", name].append(version)
+    listed, restored = [], []
+    for file, versions in history.items():
+        versions.sort()
+        for n, (_, archive, _, *content) in enumerate(versions, 1):
+            listed.append((*file, n, archive, *content, n == len(versions)))
+        *_, target = [None, *(version for version in versions if version[0] <= as_of)]
+        last = versions[-1]
+        outcome = {None: "no_earlier_version", last: "unchanged"}.get(target, "restored")
+        _, archive, _, *content = target or last
+        replaced = last[-1] if outcome == "restored" else None
+        restored.append((*file, outcome, archive, *content, replaced))
+    assert_rows(ingest.bronze_file_versions(spark, any_dir).drop("downloaded_at"), listed)
+    assert_rows(ingest.bronze_restore(spark, any_dir), restored)
+
+
+def test_a_restore_lasts_until_it_is_undone_or_a_newer_download_lands(spark, lake):
+    def delivery(day, content):
+        return download(day, utc(2026, 1, day), zipped([("a.csv", content), ("b.csv", content)]))
+
+    def restore(day, **only):
+        bronze.restore_bronze(spark, lake.bronze, utc(2026, 1, day), **only)
+        return bronze.read_bronze(spark, lake).select("file_name", "content")
+
+    old = b"\xef\xbb\xbfold\r\n"
+    land(spark, lake, delivery(9, "new"))
+    land(spark, lake, delivery(1, old), delivery(1, old))
+    assert_rows(restore(1, file_name="a.csv"), [("a.csv", old), ("b.csv", b"new")])
+    assert_rows(land(spark, lake, delivery(9, "new")), [("a.csv", old), ("b.csv", b"new")])
+    assert_rows(restore(9), [("a.csv", b"new"), ("b.csv", b"new")])
+    assert_rows(restore(5), [("a.csv", old), ("b.csv", old)])
+    assert_rows(land(spark, lake, delivery(20, "last")), [("a.csv", b"last"), ("b.csv", b"last")])
+    assert bronze.bronze_versions(spark, lake).count() == 6
 
 
 def test_a_download_repaired_in_place_replaces_what_it_landed(spark, lake):
@@ -124,15 +169,28 @@ def test_zip_files_on_disk_land_by_folder_and_modification_time(spark, lake, tmp
     file.parent.mkdir(parents=True)
     file.write_bytes(zipped([("a.csv", "1")]))
     os.utime(file, (JANUARY.timestamp(),) * 2)
-    bronze.land_archives(archives.scan_archives(spark, str(tmp_path / "downloads")), lake)
+    bronze.land_archives(folders.scan_archives(spark, str(tmp_path / "downloads")), lake)
     landed = bronze.read_bronze(spark, lake).select(*bronze.FILE_KEY, "body")
     assert_rows(landed, [("north league", "2026-01", "a.csv", "1")])
 
 
+def test_no_download_on_disk_is_passed_over(spark, lake, tmp_path):
+    names = ["f/a.zip", "f/_new.zip", "_g/a.zip", "f/[1] {50%}*.zip", "f/empty.zip"]
+    for number, name in enumerate(names):
+        file = tmp_path / "downloads" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(b"" if "empty" in name else zipped([(str(number), "")]))
+    for _ in range(2):
+        bronze.land_archives(folders.scan_archives(spark, str(tmp_path / "downloads")), lake)
+    landed = bronze.bronze_versions(spark, lake).select("feed", "file_name")
+    assert_rows(landed, [("f", "0"), ("f", "1"), ("_g", "2"), ("f", "3")])
+    assert_rows(spark.read.parquet(lake.quarantine(bronze.UNREADABLE)).select("feed"), [("f",)])
+
+
 def test_only_the_zip_files_of_the_month_are_listed(spark, tmp_path):
     times = [utc(2025, 12, 31, 23, 59, 59), utc(2026, 1, 1), LATE_JANUARY, utc(2026, 2, 1)]
     for number, time in enumerate(times):
         (tmp_path / f"{number}.zip").write_bytes(zipped([]))
         os.utime(tmp_path / f"{number}.zip", (time.timestamp(),) * 2)
-    listed = archives.scan_archives(spark, str(tmp_path), "2026-01").inputFiles()
+    listed = folders.scan_archives(spark, str(tmp_path), "2026-01").inputFiles()
     assert sorted(map(os.path.basename, listed)) == ["1.zip", "2.zip"]

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from hooplake.cli import main
-from hooplake.schemas import GAME_LOG_FILE
+from hooplake.schemas import GAME_LOG_FILE, PLAYERS
+from hooplake.sources.readers import scan_all_snapshots
 from hooplake.streaming.intake import read_reports
 from tests import samples
 from tests.samples import PLAYER_CSV, RATINGS_CSV, club, csv_text, stint
@@ -50,7 +51,7 @@ def test_the_stages_can_be_run_one_by_one(spark, lake, downloads, tmp_path):
         *stages, "clean-games", "refresh", "merge", "marts", "register --database staged"
     ]:
         run(spark, f"{stage} --lake {lake.root}")
-    performance = spark.read.parquet(lake.gold("team_performance")).select("team", "wins", "o_rtg")
+    performance = spark.table("staged.team_performance_table").select("team", "wins", "o_rtg")
     assert_rows(performance, [("BOS", 1, 99.0), ("LAL", 0, None)])
     assert spark.table("staged.gold_players").count() == 2
 
@@ -64,6 +65,46 @@ def test_the_stages_can_be_run_one_by_one(spark, lake, downloads, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in "pt"] == [2, 1]
 
 
+def test_plain_files_are_cleaned_with_or_without_feed_folders(spark, lake, tmp_path):
+    def points(*values):
+        rows = [stint(player, 2016, "BOS", pts=pts) for player, pts in zip("ab", values)]
+        return csv_text(PLAYER_CSV.schema.names, rows)
+
+    files = {
+        f"ingest_date=2016-01/{PLAYER_CSV.file_name}": points(1),
+        f"ingest_date=2016-01/{GAME_LOG_FILE}": GAME,
+        f"_early/bronze/stats/ingest_date=2016-02/{PLAYER_CSV.file_name}": points(2, 3),
+        f"late/ingest_date=2016-02/{PLAYER_CSV.file_name}": points(4),
+        f"late/ingest_date=2016-02/{RATINGS_CSV.file_name}": "",
+        "late/ingest_date=2016-02/player totals.csv": points(5),
+    }
+    for name, text in files.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_text(text)
+    places = f"--lake {lake.root} --raw-folder {tmp_path}/raw"
+
+    def stored():
+        return scan_all_snapshots(spark, lake, PLAYERS).select("ingest_date", "pts")
+
+    run(spark, f"clean players --month 2016-01 {places}")
+    assert_rows(stored(), [("2016-01", 1.0)])
+    run(spark, f"clean-all --months 2016-02 {places}")
+    assert_rows(stored(), [("2016-01", 1.0), ("2016-02", 4.0), ("2016-02", 3.0)])
+    assert spark.read.parquet(lake.silver_table("gamedata")).count() == 1
+    rejects = spark.read.parquet(lake.quarantine("teamdata")).select("feed", "problem")
+    assert_rows(rejects, [("late", "missing_columns")])
+    assert not os.path.exists(lake.snapshot("2016-02", "teamdata"))
+    assert main(f"clean-all --lake {lake.root} --raw-folder {lake.silver}".split(), spark) == 1
+
+
+def test_bronze_versions_are_listed_and_restored(spark, lake, downloads, capsys):
+    run(spark, f"land --lake {lake.root} --downloads {downloads}")
+    run(spark, f"versions --lake {lake.root}")
+    assert capsys.readouterr().out.count("true") == 3
+    run(spark, f"restore 2016-01-31 --lake {lake.root} --feed feed --file-name", GAME_LOG_FILE)
+    assert capsys.readouterr().out.count("no_earlier_version") == 1
+
+
 def test_a_failed_gate_is_reported_with_a_failing_status(spark, lake, downloads, capsys):
     assert main(
         f"monthly --lake {lake.root} --downloads {downloads} --last 2017".split(), spark

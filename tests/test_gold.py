@@ -1,5 +1,6 @@
 """Publishing Gold: trades, gates, reruns, restarts and the whole monthly refresh."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ from hooplake.operators.quality import QualityError
 from hooplake.plans import current_stints, gold, marts, refresh
 from hooplake.queries.gold import monthly_refresh_end_to_end
 from hooplake.schemas import COMBINED_MARKERS, PLAYERS, TEAM_CODES, TEAMS
+from hooplake.sources.catalog import query_gold
 from hooplake.sources.readers import scan_dataset, scan_parquet, scan_partition
 from tests import brute_force, samples
 from tests.samples import PLAYER_TOTALS, TEAM_SEASONS, club, frame, report, stint
@@ -68,12 +70,14 @@ def test_team_codes_and_markers_can_be_changed(players):
 
 
 def test_unlisted_columns_pass_through_and_listed_ones_are_required(spark, lake, players, teams):
-    widened = players.drop("lg", "notes").withColumn("shoe.size", F.lit(48))
+    widened = players.drop("notes").withColumn("shoe.size", F.lit(48))
     gold.publish_gold(widened, PLAYERS, lake.gold(PLAYERS.name), SEASONS)
-    assert stored(spark, lake).columns == [*widened.columns, "team_count", "changed_team"]
+    assert stored(spark, lake).columns == [*widened.columns, "notes", "team_count", "changed_team"]
     for dataset, silver in [(PLAYERS, players), (TEAMS, teams)]:
-        with pytest.raises(QualityError, match="missing columns: age"):
-            gold.publish_gold(silver.drop("age"), dataset, lake.gold("unused"), SEASONS)
+        for column in ("age", "lg"):
+            with pytest.raises(QualityError, match=f"missing columns: {column}"):
+                gold.publish_gold(silver.drop(column), dataset, lake.gold("unused"), SEASONS)
+    assert not os.path.exists(lake.gold("unused"))
 
 
 def test_a_backfill_equals_its_single_seasons_and_can_be_repeated(spark, lake, players, tmp_path):
@@ -224,3 +228,27 @@ def test_marts_are_replaced_but_never_by_nothing(spark, lake, players, teams):
     with pytest.raises(QualityError):
         marts.publish_team_performance(games.limit(0), clubs, lake, SEASONS)
     assert data_files(lake.root) == before
+
+
+def test_reporting_tables_are_checked_together_and_recover_from_a_stop(
+    spark, lake, players, teams, monkeypatch
+):
+    refresh.refresh_gold(players, teams, lake, SEASONS)
+    games = frame(spark, samples.GAME_REPORTS, [report(1, "BOS", "LAL", 2, 1)])
+    before, replace = data_files(lake.root), marts.replace_table
+    with pytest.raises(QualityError, match="team_performance_table has no rows"):
+        marts.refresh_reports(lake, games.limit(0), SEASONS)
+    assert data_files(lake.root) == before
+
+    def die_at_careers(table, path, *layout):
+        if path.endswith("player_career_stats"):
+            raise ConnectionError("made-up outage")
+        replace(table, path, *layout)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(marts, "replace_table", die_at_careers)
+        marts.refresh_reports(lake, games.withColumn("season", F.lit(2024)), SEASONS)
+    marts.refresh_reports(lake, games, SEASONS)
+    assert spark.table("player_career_stats").count() == 4
+    sql = "SELECT season, team, wins FROM team_performance_table"
+    assert_rows(query_gold(spark.newSession(), lake, sql), [(2025, "BOS", 1), (2025, "LAL", 0)])

@@ -2,7 +2,10 @@
 
 import re
 
-from hooplake.queries import gold, players, steps, teams
+import pytest
+
+from hooplake.plans import bronze
+from hooplake.queries import gold, ingest, inputs, players, steps, teams
 from hooplake.session import temporary_settings
 from tests.support import executed_plan, final_plan
 
@@ -22,6 +25,34 @@ def test_filters_and_columns_reach_the_silver_scan(spark, data_dir):
     assert read == {"player_id", "season", "team", "player", "pts", "ingest_date"}
 
 
+def test_a_looked_up_player_reaches_both_scans(spark, data_dir):
+    plan = executed_plan(players.player_lookup(spark, data_dir, "a"))
+    pushed = re.findall("PushedFilters: .*", plan)
+    assert len(pushed) == 2 and all("EqualTo(player_id,a)" in filters for filters in pushed)
+
+
+@pytest.mark.parametrize(
+    ("job", "kinds"),
+    [
+        (ingest.player_bronze_to_silver, 1),
+        (ingest.team_bronze_to_silver, 2),
+        (ingest.game_bronze_to_silver, 1),
+    ],
+)
+def test_raw_text_is_scanned_and_shuffled_once(spark, hostile_dir, write_plans, job, kinds):
+    job(spark, hostile_dir)
+    [parsing] = [plan for plan in write_plans if "bronze_files.parquet" in plan]
+    assert parsing.count("FileScan") == parsing.count("Exchange") == kinds
+
+
+def test_landing_and_reading_bronze_shuffle_no_contents(spark, hostile_dir, lake, write_plans):
+    with temporary_settings(spark, NO_BROADCAST):
+        bronze.land_archives(inputs.table(spark, hostile_dir, "source_archives"), lake)
+        assert "Exchange" not in write_plans[-1]
+        assert not bronze.bronze_versions(spark, lake).where("NOT is_current").isEmpty()
+        assert shuffles(bronze.read_bronze(spark, lake)) == 0
+
+
 def test_a_gold_slice_reads_only_its_own_folder(spark, hostile_dir):
     listed = gold.gold_partition_read(spark, hostile_dir).inputFiles()
     assert listed and all("/season=2016/team=BOS/" in file for file in listed)

@@ -17,11 +17,11 @@ WITH_SQL = {
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_and_stays_in_the_jvm(spark, any_dir, name):
+def test_query_matches_its_sql_and_stays_in_the_jvm(spark, any_dir, name, write_plans):
     query, sql = WITH_SQL[name]
     result = query(spark, any_dir)
     assert_matches_sql(result, any_dir, sql)
-    plan = executed_plan(result)
+    plan = "".join([*write_plans, executed_plan(result)])
     for operator in ("Cartesian", "NestedLoopJoin", "EvalPython", "InArrow", "InPandas"):
         assert operator not in plan
 

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from hooplake.operators.cleansing import impute_missing
 from hooplake.operators.quality import QualityError
@@ -13,6 +14,7 @@ from hooplake.plans import silver
 from hooplake.queries.ingest import silver_rejection_report
 from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, PLAYERS, TEAMS
 from hooplake.sources.readers import scan_all_snapshots, scan_parquet
+from hooplake.streaming.ingest import clean_batch
 from tests import brute_force
 from tests.samples import (
     BRONZE_FILES,
@@ -118,6 +120,47 @@ def test_without_usable_rows_silver_stays_as_it_was(spark, lake, files):
     assert data_files(lake.silver) == before
 
 
+def test_a_failed_write_leaves_the_earlier_month_readable(spark, lake):
+    def fail_while_writing(rows):
+        return rows.withColumn("pos", F.raise_error("made-up outage").cast("string"))
+
+    clean(spark, lake, [csv_file(1, PLAYER_CSV, [stint("kept", 2025, "BOS")])])
+    before, later = data_files(lake.silver), [csv_file(1, PLAYER_CSV, [stint("b", 2025, "BOS")])]
+    with pytest.raises(Exception, match="made-up outage"):
+        clean(spark, lake, later, impute=fail_while_writing)
+    assert data_files(lake.silver) == before
+    assert_rows(scan_all_snapshots(spark, lake, PLAYERS).select("player_id"), [("kept",)])
+
+
+def test_teams_that_cannot_name_a_folder_come_back_unchanged(spark, lake):
+    teams = ["X" * 300, "X" * 301, "/" * 64, "Ö😀", "a\tb", "..", "BOS"]
+    teams.append("__HIVE_DEFAULT_PARTITION__")
+    file = csv_file(1, PLAYER_CSV, [stint("a", 2025, team) for team in teams])
+    assert_rows(clean(spark, lake, [file]).select("team"), [(team,) for team in teams])
+    assert data_files(f"{lake.snapshot('2026-02', PLAYERS.name)}/season=2025/team=BOS")
+
+
+def test_batch_and_stream_refuse_each_others_months(spark, lake):
+    def files(player, month):
+        return [csv_file(1, PLAYER_CSV, [stint(player, 2025, "BOS")], month=month)]
+
+    clean_batch(frame(spark, BRONZE_FILES, files("streamed", "2026-01")), lake, 0)
+    clean(spark, lake, files("batched", "2026-02"))
+    with pytest.raises(QualityError, match="kept by a stream"):
+        clean(spark, lake, files("late", "2026-01"), month="2026-01")
+    with pytest.raises(QualityError, match="kept by the batch job"):
+        clean_batch(frame(spark, BRONZE_FILES, files("late", "2026-02")), lake, 1)
+    stored = scan_all_snapshots(spark, lake, PLAYERS).select("player_id")
+    assert_rows(stored, [("streamed",), ("batched",)])
+
+
+def test_a_line_must_be_one_object_even_if_it_closes_brackets(spark):
+    lines = ['{"game_id":8}] [{"game_id":9}', '{"game_id":8},0] [{}', '{"game_id":8},{"game_id":9}']
+    log = raw_file(1, GAME_LOG_FILE, "\n".join([*lines, ' {"game_id": 1, "lg": "]"} ']))
+    found = silver.rejection_report(frame(spark, BRONZE_FILES, [log]))
+    assert_rows(found.select("problem", "row_count"), [("not_an_object", 3)])
+
+
 def test_imputation_is_opt_in_and_must_keep_the_schema(spark, lake):
     files = [csv_file(1, PLAYER_CSV, [stint("a", 2025, "BOS")])]
     assert_rows(clean(spark, lake, files).select("gs"), [(None,)])

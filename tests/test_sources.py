@@ -7,13 +7,15 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hooplake.operators.cleansing import deduplicate
 from hooplake.operators.quality import QualityError
 from hooplake.plans.refresh import refresh_gold
 from hooplake.schemas import PLAYERS, TEAMS
 from hooplake.session import temporary_settings
-from hooplake.sources import catalog, listing, readers, storage, writers
+from hooplake.sources import catalog, changelog, listing, readers, storage, writers
+from hooplake.sources.lake import Lake
 from tests.samples import PLAYER_TOTALS, TEAM_SEASONS, club, frame, stint
 from tests.support import assert_rows, data_files
 
@@ -75,6 +77,15 @@ def test_the_latest_parquet_file_of_a_folder(spark, tmp_path):
             listing.list_files(spark, str(prefix), suffix)
 
 
+def test_empty_and_hidden_files_are_listed_and_can_be_the_latest(spark, tmp_path):
+    for modified, (name, content) in enumerate([("a", "x"), ("_b", "x"), ("empty", "")]):
+        (tmp_path / f"{name}.parquet").write_text(content)
+        os.utime(tmp_path / f"{name}.parquet", (modified, modified))
+    files = listing.list_files(spark, str(tmp_path))
+    assert files.count() == 3
+    assert listing.latest_file(files).first().object_key.endswith("empty.parquet")
+
+
 def test_only_the_partitions_written_are_replaced(spark, tmp_path):
     def write(*rows):
         table = spark.createDataFrame(list(rows), "v STRING, season INT, team STRING")
@@ -144,10 +155,51 @@ def test_gold_can_be_queried_by_name(spark, lake):
     assert_rows(filtered({"team": "x' OR '' = '"}), [])
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    (file,) = storage.materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+def test_views_and_catalog_follow_new_columns_and_a_new_lake(spark, lake, tmp_path):
+    def publish(into, seasons, **more):
+        players = frame(spark, PLAYER_TOTALS, [stint("a", season, "BOS") for season in seasons])
+        teams = frame(spark, TEAM_SEASONS, [club("BOS", season) for season in seasons])
+        refresh_gold(players.withColumns(more), teams, into, seasons)
+        catalog.register_tables(spark, into, "following")
+
+    publish(lake, range(2024, 2026))
+    publish(lake, range(2025, 2026), agent=F.lit("x"))
+    expected = [(2024, None), (2025, "x")]
+    assert_rows(catalog.query_gold(spark, lake, "SELECT season, agent FROM gold_players"), expected)
+    assert_rows(spark.sql("SELECT season, agent FROM following.gold_players"), expected)
+    with pytest.raises(QualityError, match="agent is stored as string"):
+        publish(lake, range(2025, 2026), agent=F.lit(1))
+
+    before = data_files(lake.root)
+    publish(Lake(str(tmp_path / "other lake")), range(2020, 2021), agent=F.lit("y"))
+    assert_rows(spark.sql("SELECT season, agent FROM following.gold_players"), [(2020, "y")])
+    assert data_files(lake.root) == before
+
+
+def test_a_change_log_is_compacted_and_survives_failed_and_repeated_appends(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(changelog, "FAN_IN", 3)
+    log = changelog.ChangeLog(spark, str(tmp_path), "k INT, n LONG", changelog.adding_up(["k"]))
+    for batch in range(12):
+        changes = spark.sql(f"VALUES (0, 1L), (1, {(-1) ** batch}L) AS changes (k, n)")
+        if batch in (3, 8):
+            with pytest.raises(Exception, match="made-up outage"):
+                log.append(changes.withColumn("n", F.raise_error("made-up outage")), batch)
+            assert_rows(log.current().where("k = 0"), [(0, batch)])
+        log.append(changes, batch)
+        log.append(changes, batch)
+    assert_rows(log.current(), [(0, 12)])
+    assert len({os.path.dirname(file) for file in log.changes().inputFiles()}) == 2
+    assert len({file.parent for file in data_files(tmp_path)}) == 2 + len(log.superseded()) == 4
+
+
+def test_staged_rows_lie_in_the_shared_folder_until_they_are_released(spark, tmp_path, monkeypatch):
+    get, named = spark.conf.get, {"spark.checkpoint.dir": str(tmp_path)}
+    monkeypatch.setattr(spark.conf, "get", lambda key, *other: named.get(key) or get(key, *other))
+    with storage.Staged(spark.range(1, numPartitions=1)) as rows:
+        assert rows.count() == len(data_files(tmp_path)) == 1
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -5,8 +5,13 @@ batch is also cut short after its writes, so that the restart has to repeat it.
 """
 
 import hashlib
+import os
 import random
+from functools import partial
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,11 +22,20 @@ from hooplake import schemas
 from hooplake.plans.bronze import read_bronze
 from hooplake.queries import streams
 from hooplake.queries.inputs import SEASONS
-from hooplake.sources import writers
+from hooplake.sources.changelog import ChangeLog
 from hooplake.sources.readers import scan_all_snapshots, scan_parquet
 from hooplake.streaming import ingest, intake, leaderboard, runner, standings, streaks
 from tests import brute_force
-from tests.samples import GAME_REPORTS, frame, report
+from tests.samples import (
+    BRONZE_FILES,
+    GAME_REPORTS,
+    PLAYER_CSV,
+    csv_text,
+    frame,
+    raw_file,
+    report,
+    stint,
+)
 from tests.support import assert_matches_sql, assert_rows, data_files
 
 PARTS = 3
@@ -150,20 +164,22 @@ def test_correcting_an_old_game_joins_runs_across_years(spark, lake, arrive):
     assert_rows(run(), [(True, 3)])
 
 
-def test_standings_survive_a_death_in_the_middle_of_swapping_folders(
+def test_standings_and_streaks_survive_a_death_between_their_table_and_their_ledger(
     spark, lake, arrive, monkeypatch
 ):
-    swap = writers.overwrite_partitions
+    append = ChangeLog.append
 
-    def lose_a_line_and_die(merged, path, by):
-        swap(merged.where("team = 'A'") if path == lake.gold(standings.TABLE) else merged, path, by)
-        if path == lake.gold(standings.TABLE):
+    def die_at_the_ledger(log, changes, batch):
+        if log.path.endswith("ledger"):
             raise ConnectionError("made-up outage")
+        append(log, changes, batch)
 
     arrive(report(1, "A", "B", 2, 1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
-        patch.setattr(writers, "overwrite_partitions", lose_a_line_and_die)
+        patch.setattr(ChangeLog, "append", die_at_the_ledger)
         arrive(report(2, "A", "B", 2, 1))
+    arrive()
+    assert_rows(streaks.read_streaks(spark, lake).select("team", "games"), [("A", 2), ("B", 2)])
     arrive(report(3, "B", "A", 2, 1))
     lines = standings.read_standings(spark, lake).select("team", "wins", "losses")
     assert_rows(lines, [("A", 2, 1), ("B", 1, 2)])
@@ -171,22 +187,65 @@ def test_standings_survive_a_death_in_the_middle_of_swapping_folders(
 
 def test_voiding_a_clubs_only_game_removes_it_and_leaves_other_seasons_alone(spark, lake, arrive):
     arrive(report(1, "A", "B", 2, 1, season=2024), report(2, "C", "D", 2, 1, lg="M"))
-    older_season = data_files(f"{lake.gold(standings.TABLE)}/season=2024")
+    first_batch = set(data_files(lake.gold(standings.TABLE)))
     arrive(report(2, None, None, None, None, revision=2, lg=None, season=None))
     arrive(report(2, "C", "D", 2, 1, lg="M"))
     for read in (standings.read_standings, streaks.read_streaks):
         assert_rows(read(spark, lake).select("team"), [("A",), ("B",)])
-    assert data_files(f"{lake.gold(standings.TABLE)}/season=2024") == older_season
-
-
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_in_several_batches(spark, lake, tmp_path, files):
-    table = spark.range(600, numPartitions=files)
-    table.write.parquet(f"{tmp_path}/table")
-    before, sizes = spark.conf.getAll, []
-    feed = runner.replay(spark, f"{tmp_path}/table", table.schema, ["id"])
-    runner.wait_for(
-        runner.start_batches(feed, lambda rows, *_: sizes.append(rows.count()), lake, "count", None)
-    )
-    assert len(sizes) == 3 and sum(sizes) == 600
-    assert spark.conf.getAll == before
+    assert first_batch and first_batch <= set(data_files(lake.gold(standings.TABLE)))
+
+
+def rows_written(lake, work):
+    before = set(data_files(lake.root))
+    work()
+    return sum(pq.read_metadata(file).num_rows for file in set(data_files(lake.root)) - before)
+
+
+def test_one_more_game_writes_two_lines_and_an_entry_however_many_are_stored(lake, arrive):
+    arrive(*[report(n, f"H{n % 300}", f"A{n % 7}", 2, 1, day=n % 90) for n in range(2_000)])
+    assert rows_written(lake, lambda: arrive(report(-1, "H0", "A0", 2, 1, day=9))) == 2 * (2 + 1)
+
+
+def test_one_more_stint_writes_one_row_and_one_board(spark, lake):
+    def points(*rows):
+        stints = spark.createDataFrame(rows, "player_id STRING, ingest_date STRING, pts DOUBLE")
+        return stints.selectExpr("*", "2025 AS season", "'BOS' AS team")
+
+    leaderboard.rank_batch(points(*[(f"p{n}", "2026-01", n / 2) for n in range(2_000)]), lake, 0, 2)
+    changes = [("p5", 5_000.0, "p5 p1999"), ("p1999", 0.0, "p5 p1998"), ("new", 1.0, "p5 p1998")]
+    for batch, (player, pts, board) in enumerate(changes, start=1):
+        rank = partial(leaderboard.rank_batch, points((player, "2026-02", pts)), lake, batch, 2)
+        assert rows_written(lake, rank) == 1 + 2
+        found = leaderboard.read_leaderboard(spark, lake).select("place", "player_id")
+        assert_rows(found, enumerate(board.split(), start=1))
+
+
+def test_one_more_line_writes_one_silver_row(spark, lake):
+    def clean(batch, players):
+        text = csv_text(PLAYER_CSV.schema.names, [stint(n, 2025, "BOS") for n in range(players)])
+        files = frame(spark, BRONZE_FILES, [raw_file(batch, PLAYER_CSV.file_name, text)])
+        ingest.clean_batch(files, lake, batch)
+
+    clean(0, 2_000)
+    assert rows_written(lake, lambda: clean(1, 1)) == 1
+
+
+@pytest.mark.parametrize("files", [1, 2, 16])
+def test_a_replay_keeps_the_stored_order_in_batches_of_bounded_size(spark, lake, tmp_path, files):
+    stored, folder = random.Random(1).sample(range(10**9), 3_200), tmp_path / "table"
+    folder.mkdir()
+    for number, ids in enumerate(np.array_split(stored, files)):
+        pq.write_table(pa.table({"id": ids}), file := folder / f"{files - number}.parquet")
+        os.utime(file, (1 + number,) * 2)
+    size = sum(file.stat().st_size for file in folder.iterdir())
+    before, batches = spark.conf.getAll, []
+
+    def keep(rows, *_):
+        batches.append({row.id for row in rows.collect()})
+
+    feed = runner.replay(spark, str(folder), spark.range(0).schema, batch_bytes=size // 5)
+    runner.wait_for(runner.start_batches(feed, keep, lake, "order", None))
+    assert max(map(len, batches)) <= len(stored) / 5 + 1
+    ends = [0, *accumulate(map(len, batches))]
+    assert batches == [set(stored[first:end]) for first, end in pairwise(ends)]
+    assert ends[-1] == len(stored) and spark.conf.getAll == before
