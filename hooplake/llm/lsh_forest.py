@@ -39,10 +39,9 @@ def signatures(sets: Sequence[np.ndarray]) -> tuple[pa.Array, pa.Array]:
             permuted = odd[first : first + _HASHED_AT_ONCE, None] * _MULTIPLIERS
             np.minimum(values, permuted.min(axis=0), out=values)
     mixed = scramble(least.astype(np.uint64))
-    paths = mixed.astype(np.uint8).view(np.int64).ravel()
-    sketches = np.packbits(mixed & 256 > 0)
     rows = np.arange(len(sets) + 1)
-    return pa.ListArray.from_arrays(rows * TREES, paths), binary_array(sketches, rows * _VALUES // 8)
+    paths = pa.ListArray.from_arrays(rows * TREES, mixed.astype(np.uint8).view(np.int64).ravel())
+    return paths, binary_array(np.packbits(mixed & 256 > 0), rows * _VALUES // 8)
 
 
 def least_depth(similarity: float) -> int:

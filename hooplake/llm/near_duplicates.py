@@ -148,8 +148,8 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, similarity: Similari
         labelled = split.join(groups.toDF("id", "label"), "id", "left")
         labelled = labelled.withColumn("label", F.coalesce("label", "id"))
         with stage(_with_outsiders(labelled), "split") as split:
-            remaining = _links(_tile_pairs(_open_members(split, similarity), similarity), similarity)
-            return connected_components(groups.toDF("a", "b").union(remaining))
+            tiled = _tile_pairs(_open_members(split, similarity), similarity)
+            return connected_components(groups.toDF("a", "b").union(_links(tiled, similarity)))
 
 
 def _with_outsiders(members: DataFrame) -> DataFrame:

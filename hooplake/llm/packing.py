@@ -54,7 +54,8 @@ class RoundRobin:
         while (waiting := credits[-1] < costs).any():
             shares = np.where(waiting, weights, 0)
             shares = [Fraction(s) for s in (shares if shares.any() else waiting * totals).tolist()]
-            quantum = np.array([math.ceil(window * UNIT * s / sum(shares)) for s in shares])
+            per_share = window * UNIT / sum(shares)
+            quantum = np.array([math.ceil(share * per_share) for share in shares])
             served = quantum > 0
             rounds = int((-((credits[-1] - costs)[served] // quantum[served])).min())
             first_rounds.append(first_rounds[-1] + rounds)

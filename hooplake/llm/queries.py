@@ -49,8 +49,9 @@ WITH vectors AS (
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 )
 SELECT q.vec_id AS query_id,
-       (row_number() OVER (
-           PARTITION BY q.vec_id ORDER BY list_inner_product(q.v, c.v) DESC, c.vec_id))::INT AS rank,
+       row_number() OVER (
+           PARTITION BY q.vec_id ORDER BY list_inner_product(q.v, c.v) DESC, c.vec_id
+       )::INTEGER AS rank,
        c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
 FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
 WHERE q.vec_id % 50 = 0
@@ -119,7 +120,8 @@ WITH texts AS (
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT id, least(len(words), 10) AS n, unnest(list_transform(
-        range(greatest(len(words) - 9, 1)), lambda i: array_to_string(words[i + 1:i + 10], ' '))) AS run
+        range(greatest(len(words) - 9, 1)), lambda i: array_to_string(words[i + 1:i + 10], ' ')
+    )) AS run
     FROM texts WHERE is_item AND len(words) > 0
 ), runs AS (
     SELECT id, n, unnest(range(len(words) - n + 1)) AS place, unnest(list_transform(

@@ -12,7 +12,7 @@ import xxhash
 
 from hooplake.llm.execution import bounds_of, scramble
 
-# A shingle held by more than one in this many sets is compared as a bit, the others by their owners.
+# A shingle held by more than one in this many sets is compared as a bit, the others by holders.
 _COMMON = 64
 
 

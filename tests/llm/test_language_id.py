@@ -77,7 +77,8 @@ def test_odd_texts_and_degenerate_models(spark, dictionaries):
     nothing = train_dictionaries(table(spark, [], LABELLED))
     assert {row.lang_pred for row in identify_language(docs, nothing).collect()} == {"und"}
     single = train_dictionaries(table(spark, [("a", "xx")], LABELLED))
-    assert {row[2:4] for row in identify_language(docs, single).collect()} == {("und", 0), ("xx", 1)}
+    verdicts = {row[2:4] for row in identify_language(docs, single).collect()}
+    assert verdicts == {("und", 0), ("xx", 1)}
 
 
 def test_the_query_is_accurate_on_held_out_documents_and_does_not_shuffle(spark, data_dir):

@@ -63,7 +63,8 @@ def test_all_statements_of_a_long_notice_file_are_found_with_their_places(scan):
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     both = (None, "Either the MIT licence or the Apache License 2.0. Or Apache License, version 2.")
-    cases = [(n, text, []) for n, text in enumerate(ODD_TEXTS)] + [(*both, ["Apache-2.0", "MIT"])] * 2
+    cases = [(n, text, []) for n, text in enumerate(ODD_TEXTS)]
+    cases += [(*both, ["Apache-2.0", "MIT"])] * 2
     cases.append((99, f"{prose(1, 100_000)} (CC-BY-SA 4.0)", ["CC-BY-SA-4.0"]))
     docs = with_clashes(table(spark, [case[:2] for case in cases]), "findings", "licenses")
     assert_rows(scan_licenses(docs).select("doc_id", "text", "licenses"), cases)
@@ -87,9 +88,7 @@ def test_the_query_finds_exactly_the_license_lines_without_a_shuffle(spark, data
     }
     found = queries.document_licenses(spark, data_dir)
     assert "Exchange" not in executed_plan(found)
-    expected = [
-        (doc["doc_id"], [name for name, line in lines.items() if line.lower() in doc["text"].lower()])
-        for doc in stored_rows(data_dir)
-    ]
+    texts = {doc["doc_id"]: doc["text"].lower() for doc in stored_rows(data_dir)}
+    expected = [(n, [name for name in lines if lines[name].lower() in texts[n]]) for n in texts]
     assert any(names for _, names in expected)
     assert_rows(found.select("doc_id", "licenses"), expected)

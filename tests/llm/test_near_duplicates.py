@@ -36,7 +36,8 @@ def test_shingle_sets_have_the_right_sizes_and_overlaps(width):
     texts = [text or "" for text in ODD_TEXTS] + ["A b a B a b", "a b", "É a b", "é a\x0bb c d e f"]
     hashed = [set(each.tolist()) for each in shingle_sets(pa.array(["x y", *texts])[1:], width)]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_the_forest_proposes_every_pair_at_the_threshold():

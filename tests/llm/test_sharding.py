@@ -17,7 +17,7 @@ def least_capacity(sizes, shards):
     """The best largest shard over all contiguous partitions, by dynamic programming."""
     ends = best = np.array([0, *accumulate(sizes)])
     for _ in range(shards - 1):
-        best = [np.maximum(best[: at + 1], end - ends[: at + 1]).min() for at, end in enumerate(ends)]
+        best = [np.maximum(best[: n + 1], end - ends[: n + 1]).min() for n, end in enumerate(ends)]
     return best[-1]
 
 

@@ -71,7 +71,8 @@ def test_counts_equal_the_librarys_whichever_tier_answers(spark, tokenizer, opti
 
 def test_frequent_pre_tokens_are_answered_by_the_table(spark):
     file = tokenizer_file(TOKENIZERS[0])
-    texts = table(spark, [(1, "the cat sat " * 9 + "once")]).select(text_bytes("text").alias("text"))
+    texts = table(spark, [(1, "the cat sat " * 9 + "once")])
+    texts = texts.select(text_bytes("text").alias("text"))
     frequent = token_counts._frequent_table(texts, per_worker(spark, Encoder, *file), 12, 1 << 20)
     encoder = Encoder(*file)
     counts = token_counts._count(pa.array(["the cat sat once"]), frequent, encoder)

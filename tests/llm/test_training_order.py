@@ -86,7 +86,8 @@ def test_reading_resumes_at_any_slot(spark, written, slot):
 def test_only_the_key_decides_the_order(spark, written, tmp_path):
     write(table(spark, ROWS[::-1], parts=7), tmp_path / "again", passes=1)
     write(table(spark, ROWS), tmp_path / "other", key="second", passes=1)
-    assert shard_bytes(tmp_path / "again") == shard_bytes(written) != shard_bytes(tmp_path / "other")
+    assert shard_bytes(tmp_path / "again") == shard_bytes(written)
+    assert shard_bytes(tmp_path / "other") != shard_bytes(written)
 
 
 def test_an_earlier_output_is_never_overwritten(spark, written):
