@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.execution import column, stage
-from hooplake.operators.joins import attach
+from hooplake.operators.joins import attach, attach_salted, hot_values
 
 # A site's boilerplate is filed under this many keys, so that looking a line up stays short.
 _BUCKETS = 256
@@ -35,7 +35,8 @@ def drop_boilerplate_lines(
     Lines end at line feeds and are compared without the blanks around them, by a 64-bit hash.
 
     Counts are summed inside tasks and shuffled by host and line, so a large host is spread like any
-    other. A host has at most its mean lines per page over ``ratio`` lines of boilerplate.
+    other. A host has at most its mean lines per page over ``ratio`` lines of boilerplate. If those
+    of all hosts are too many to broadcast, the pages of hot hosts are salted for the join.
 
     A line counts once per page, and every row is a page, repeated or not. Blank lines always stay.
     A null text stays null and has no lines, but is a page of its host. Pages with a null host
@@ -54,7 +55,8 @@ def drop_boilerplate_lines(
         listed = F.array_contains(F.try_element_at(known, F.pmod(key, F.lit(_BUCKETS))), key)
         return ~F.coalesce(listed, F.lit(False))
 
-    marked = attach(rows, _boilerplate(rows, ratio, least_pages), ["host"])
+    hot_hosts = hot_values(rows, "host", rows.count())
+    marked = attach_salted(rows, _boilerplate(rows, ratio, least_pages), ["host"], hot_hosts)
     cleaned = marked.select("page", "lines", F.filter("lines", is_content).alias("kept"))
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "kept"))
     counts = {"n_lines": n_lines, "n_dropped": n_lines - n_kept} if with_counts else {}
