@@ -5,7 +5,7 @@ which greedy filling needs no more than the given number of shards is found by b
 the cuts are those of that filling.
 
 The search runs on block totals, and fetches single group sizes only for the blocks that a cut falls
-into. For ``n`` rows and ``k`` shards the driver so holds about ``sqrt(n * k)`` numbers, yet the
+into. For ``n`` rows and ``k`` shards it so collects about ``sqrt(n * k)`` numbers, yet the
 result is that of a search over all groups.
 """
 

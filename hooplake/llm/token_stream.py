@@ -2,7 +2,7 @@
 
 Documents stand in the order of a seeded hash, which does not depend on how the input is
 partitioned. The range of that hash is cut into blocks. Running sums are taken inside each block,
-and only one total per block reaches the driver, so a stream may hold any share of the corpus.
+and only one total per block is collected, so a stream may hold any share of the corpus.
 """
 
 from __future__ import annotations
