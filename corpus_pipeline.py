@@ -2,10 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from hooplake.llm.execution import stage
 from hooplake.llm.language_id import drop_rejected, train_dictionaries
 from hooplake.llm.line_dedup import drop_boilerplate_lines
 from hooplake.llm.near_duplicates import drop_near_duplicates
-from hooplake.llm.packing import pack_mixture
+from hooplake.llm.packing import assemble_sequences, pack_mixture
+from hooplake.session import build_session
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         docs, previous = stored.rows, stored
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
