@@ -37,7 +37,7 @@ class ChangeLog:
     combine: Callable[[DataFrame], DataFrame]
 
     def exists(self) -> bool:
-        return self._folder.exists()
+        return Location(self.spark, self.path).contains(_SEGMENTS)
 
     def holds(self, batch: int) -> bool:
         """True if this batch, the latest of its stream, has been appended."""

@@ -59,6 +59,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def contains(self, name: str) -> bool:
+        """True if this is a folder with an entry of that name."""
+        return self._system.isDirectory(self._path) and (self / name).exists()
+
     def touch(self) -> None:
         """Create an empty marker file, and its folders."""
         self._system.create(self._path, True).close()

@@ -22,7 +22,9 @@ _FOLDER = "_schema"
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """All columns ever recorded for the table, or None if it was written by something else."""
-    folder = Location(spark, path) / _FOLDER
+    if not Location(spark, path).contains(_FOLDER):
+        return None
+    folder = Location(spark, f"{path}/{_FOLDER}")
     versions = [name for name in folder.children() if name.endswith(".json")]
     return StructType.fromJson(json.loads((folder / versions[-1]).read())) if versions else None
 
