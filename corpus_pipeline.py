@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. In every stage, long texts count in full, further
+columns of any name do no harm, and no documents give no rows.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -23,29 +24,47 @@ from hooplake.session import build_session
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that fit none clearly."""
+    """Learn the languages from the labelled documents, and drop those that fit none clearly.
+
+    Null texts and those without a letter go too. A document without a label is judged like any
+    other, so without any label none stays. Repeated rows stay or go together.
+    """
     return drop_rejected(docs, train_dictionaries(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats, and the documents that have nothing else."""
+    """Remove the lines that a source repeats, and the documents that have nothing else.
+
+    Null and blank texts go too. A document without a source keeps all its lines. Each of repeated
+    rows counts as a page. ``n_chars`` is brought up to date.
+    """
     cleaned = drop_boilerplate_lines(docs, host_column="source", with_counts=False)
     written = cleaned.where(F.col("text").rlike(r"\S"))
     return written.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    First means the smallest id; rows without one go, and one row stays of those that share an id.
+    Null and blank texts are like no other, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that has ten words in a row of a benchmark item."""
+    """Drop the documents that have ten words in a row of a benchmark item, or all of a short one.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of sequences of 2048 tokens that all mix the sources."""
+    """The pieces, with their token ids, of sequences of 2048 tokens that all mix the sources.
+
+    Every row is packed, whatever its id or source; a null or empty text is just its end token.
+    """
     return pack_mixture(docs, "word_bpe_49k.json", end_id=1)
 
 
