@@ -8,6 +8,8 @@ checked when it is loaded; one that fails the check is given whole texts.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Callable, Iterable
 from itertools import chain, pairwise
@@ -34,6 +36,9 @@ _PROBES = [
     "café é ΟΔΟΣ. Straße    wide ▁ a▁ b 日本語。 www.example.com, 'so.' (a.) b,\n",
 ]
 
+_LATIN = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
+
 # Protocol buffers merge when joined. This one sets ``normalizer_spec.add_dummy_prefix`` to false.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
@@ -159,4 +164,32 @@ def _load_tokenizers(content: bytes) -> tuple[int, Encode, Encode, bool, list[st
         return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     entries = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return tokenizer.get_vocab_size(), encode, encode, False, entries
+    spelling = None if any(map(_PLAIN_WORD.fullmatch, entries)) else _spelling(tokenizer)
+    tokenize = tokenizer.model.tokenize
+
+    def encode_pre_tokens(texts: list[str]) -> list[list[int]]:
+        """Plain words go straight to the model, which takes a quarter of the time."""
+        plain = [spelling and _PLAIN_WORD.fullmatch(text) for text in texts]
+        others = iter(encode([text for text, is_plain in zip(texts, plain) if not is_plain]))
+        return [
+            [token.id for token in tokenize(text.translate(spelling))] if is_plain else next(others)
+            for text, is_plain in zip(texts, plain)
+        ]
+
+    return tokenizer.get_vocab_size(), encode, encode_pre_tokens, False, entries
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the model gets for each character of a plain word, if it gets such words whole."""
+
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is None:
+            return [text]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LATIN}
+    spelling[ord(" ")] = "".join(pieces(" a")).removesuffix(spelling[ord("a")])
+    words = [gap + word for gap in ("", " ") for word in (*_LATIN, _LATIN, _LATIN[::-1])]
+    return spelling if all(pieces(word) == [word.translate(spelling)] for word in words) else None
