@@ -32,8 +32,8 @@ from hooplake.operators.joins import attach
 _SIGNED = "id LONG, text_hash LONG, size LONG, digest BINARY, paths ARRAY<LONG>, sketch BINARY"
 # Fewer documents than this in a tile would seldom meet a partner there.
 _LEAST_TILE_DOCS = 8
-# Each side of the comparison in step 4 is cut into this many slices before slices start to grow.
-_SLICES = 8
+# In step 4, each side is cut into up to _SLICES slices, or more once each has _SLICE_TILES tiles.
+_SLICES, _SLICE_TILES = 8, 64
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    tile_shingles: int = 1 << 16
+    tile_shingles: int = 1 << 13
 
     def __post_init__(self) -> None:
         if self.words < 1 or self.tile_shingles < 1 or not 0 < self.percent <= 100:
@@ -170,7 +170,7 @@ def _open_members(members: DataFrame, similarity: Similarity) -> DataFrame:
     t, and only shingles that occur in two groups can be shared. This settles, for instance, pages
     that are alike only in their template. With a single slice of outsiders, comparing is cheaper.
     """
-    crowded = F.col("outside_size") > _SLICES * similarity.tile_shingles
+    crowded = F.col("outside_size") > _SLICE_TILES * similarity.tile_shingles
     tested, percent, words = members.where(crowded), similarity.percent, similarity.words
     if tested.isEmpty():
         return members
@@ -200,7 +200,7 @@ def _tile_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     def slices_of(side: Column) -> Column:
         tiles = F.ceil(F.sum(F.when(side, F.col("size")).otherwise(0)) / similarity.tile_shingles)
-        return F.greatest(F.least(tiles, F.lit(_SLICES)), F.ceil(tiles / _SLICES))
+        return F.greatest(F.least(tiles, F.lit(_SLICES)), F.ceil(tiles / _SLICE_TILES))
 
     outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
     counts = members.groupBy("neighbourhood").agg(

@@ -76,7 +76,7 @@ def test_the_threshold_is_inclusive_and_links_are_transitive(spark):
     assert_rows(groups(spark, rows, Similarity(2, 80)), expected)
 
 
-@pytest.mark.parametrize("tile_shingles", [1 << 16, 500])
+@pytest.mark.parametrize("tile_shingles", [Similarity().tile_shingles, 60])
 def test_no_link_is_lost_in_large_loose_groups(spark, tile_shingles):
     draw = random.Random(tile_shingles)
     base, template = made_up_words(1, 100), prose(2, 80)
@@ -99,7 +99,7 @@ def test_pages_alike_only_in_their_template_are_settled_without_comparing_them(s
 
     monkeypatch.setattr(near_duplicates, "_tile_pairs", counting)
     rows = [(n, f"{prose(0, 84)} own{n} {prose(n + 1, 14)}") for n in range(300)]
-    assert groups(spark, rows, Similarity(tile_shingles=500)).where("kept").count() == 300
+    assert groups(spark, rows, Similarity(tile_shingles=60)).where("kept").count() == 300
     assert compared == [0]
 
 
