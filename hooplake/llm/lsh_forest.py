@@ -64,24 +64,14 @@ def candidate_edges(signed: DataFrame, similarity: float) -> DataFrame:
     """Edges ``(a, b)`` that connect all candidates among rows of ``id``, ``paths`` and ``sketch``.
 
     A tree gives at most one edge per set. The trees are sorted by range with the id as the last
-    key, so even a region that holds most of the corpus is shared out between tasks.
+    key, so even a region that holds most of the corpus is shared out between tasks. Neighbours
+    that the border of a range parts meet in the other trees.
     """
     depth, bits = least_depth(similarity), most_differing_bits(similarity)
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
-            leaves = pa.concat_batches(held)
-            sketches = flat_bytes(leaves["sketch"])[0].view(np.uint64).reshape(len(leaves), -1)
-            pairs = [
-                np.stack([a, b])[:, np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1) <= bits]
-                for a, b in neighbours(leaves["tree"].to_numpy(), leaves["path"].to_numpy(), depth)
-            ]
-            roots = np.arange(len(leaves))
-            for a, b in pairs:
-                roots = least_connected(len(roots), roots[a], roots[b])[roots]
-            joined = np.flatnonzero(roots != np.arange(len(roots)))
-            ends = np.sort(leaves["id"].to_numpy()[[joined, roots[joined]]], axis=0)
-            yield pa.record_batch({"a": ends[0], "b": ends[1]})
+            yield _connect(pa.concat_batches(held), depth, bits)
 
     order = ("tree", "path", "id")
     return (
@@ -93,6 +83,18 @@ def candidate_edges(signed: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _connect(leaves: pa.RecordBatch, depth: int, bits: int) -> pa.RecordBatch:
+    """Tie each row of a sorted range to the first that it reaches through candidates."""
+    sketches = flat_bytes(leaves["sketch"])[0].view(np.uint64).reshape(len(leaves), -1)
+    rows = roots = np.arange(len(leaves))
+    for a, b in neighbours(leaves["tree"].to_numpy(), leaves["path"].to_numpy(), depth):
+        alike = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1) <= bits
+        roots = least_connected(len(rows), roots[a[alike]], roots[b[alike]])[roots]
+    joined = np.flatnonzero(roots != rows)
+    ends = np.sort(leaves["id"].to_numpy()[[joined, roots[joined]]], axis=0)
+    return pa.record_batch({"a": ends[0], "b": ends[1]})
+
+
 def neighbours(
     trees: np.ndarray, paths: np.ndarray, shallowest: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -7,7 +7,8 @@
    against all its members, again in tiles. So a document is found even if it resembles only one of
    a million near copies, which the forest cannot tell apart.
 
-Only links that join two groups are ever emitted, never the pairs within a group.
+Only links that join two groups are ever emitted, never the pairs within a group. No link is false.
+One at the very threshold is missed about twice in 100,000 times, and a stronger one far less often.
 """
 
 from __future__ import annotations
