@@ -33,7 +33,7 @@ from hooplake.operators.joins import attach
 _SIGNED = "id LONG, text_hash LONG, size LONG, digest BINARY, paths ARRAY<LONG>, sketch BINARY"
 # Fewer documents than this in a tile would seldom meet a partner there.
 _LEAST_TILE_DOCS = 8
-# In step 4, each side is cut into up to _SLICES slices, or more once each has _SLICE_TILES tiles.
+# In step 4 a slice is at most _SLICE_TILES tiles. A small side is cut into up to _SLICES anyway.
 _SLICES, _SLICE_TILES = 8, 64
 
 
@@ -199,13 +199,16 @@ def _open_members(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _tile_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which every slice of outsiders meets itself and each later slice of members."""
 
-    def slices_of(side: Column) -> Column:
+    def slices_of(side: Column, wanted: Column) -> Column:
         tiles = F.ceil(F.sum(F.when(side, F.col("size")).otherwise(0)) / similarity.tile_shingles)
-        return F.greatest(F.least(tiles, F.lit(_SLICES)), F.ceil(tiles / _SLICE_TILES))
+        return F.greatest(F.least(tiles, wanted, F.lit(_SLICES)), F.ceil(tiles / _SLICE_TILES))
 
+    # Every slice of outsiders costs a copy of the group, so a large group gets as few as possible.
     outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
+    inner_slices = slices_of(~outside, F.lit(_SLICES))
+    outer_slices = slices_of(outside, F.floor(F.try_divide(F.lit(_SLICES**2), inner_slices)))
     counts = members.groupBy("neighbourhood").agg(
-        slices_of(outside).alias("outer"), slices_of(~outside).alias("inner")
+        outer_slices.alias("outer"), inner_slices.alias("inner")
     )
     draw = F.xxhash64("id")
     own = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
