@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import in_utc_month
 from hooplake.operators.cleansing import deduplicate
 from hooplake.operators.filters import lookup_rows, partition_values, stamp_ingest_month
 from hooplake.operators.joins import attach, broadcast_if_few
+from hooplake.operators.sequences import per_sequence
 from hooplake.schemas import UNWANTED_FILES
 from hooplake.sources.archives import expand_archives
 from hooplake.sources.lake import Lake
@@ -137,11 +138,13 @@ def read_bronze(
 
 def bronze_versions(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every version of every file, numbered from 1, with its source, size and digest."""
-    marked = _marked(_stored(spark, lake.bronze), lake.bronze)
-    versions = deduplicate(marked, [*FILE_KEY, *_DELIVERY, "repair"], ["is_current", "row_id"])
-    number = F.row_number().over(Window.partitionBy(*FILE_KEY).orderBy(*_DELIVERY, "repair"))
+    stored, order = _stored(spark, lake.bronze), [*_DELIVERY, "repair"]
+    versions = deduplicate(_marked(stored, lake.bronze), [*FILE_KEY, *order], ["row_id"])
+    numbered = per_sequence(
+        versions, FILE_KEY, order, lambda file: file.with_run_number("version_no", "row_id"), stored
+    )
     described = ("archive_id", "downloaded_at", "size_bytes", "sha256", "is_current")
-    return versions.select(*FILE_KEY, number.alias("version_no"), *described)
+    return numbered.select(*FILE_KEY, F.col("version_no").cast("int"), *described)
 
 
 def restore_bronze(
