@@ -15,9 +15,11 @@ from hooplake.operators.joins import attach, attach_salted, hot_values
 # A site's boilerplate is filed under this many keys, so that looking a line up stays short.
 _BUCKETS = 256
 
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
-_INLINE_TAG = r"(?i)</?(?:a|abbr|b|code|em|i|small|span|strong|sub|sup|u)\b[^<>]*+>"
-_BREAKS = r"(?:<[a-zA-Z/!][^<>]*+>\s*+)++"
+# Each pattern starts with a plain "<", so that the matcher passes over text quickly.
+_HIDDEN = r"<(?is:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
+_INLINE_TAG = r"</?(?i:a|abbr|b|code|em|i|small|span|strong|sub|sup|u)\b[^<>]*+>"
+_TAG = r"<[a-zA-Z/!][^<>]*+>\s*+"
+_BREAKS = f"{_TAG}(?:{_TAG})*+"
 
 
 def drop_boilerplate_lines(

@@ -155,7 +155,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select(
         "page_id", url_host(F.col("url")).alias("host"), markup_lines(F.col("html")).alias("text")
     )
-    return drop_boilerplate_lines(pages, least_pages=3)
+    return drop_boilerplate_lines(stage(pages, "pages").rows, least_pages=3)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
