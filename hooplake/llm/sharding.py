@@ -2,7 +2,8 @@
 
 Rows of one group stay together, and a shard is a run of successive groups. The least capacity with
 which greedy filling needs no more than the given number of shards is found by binary search, and
-the cuts are those of that filling.
+the cuts are those of that filling. A group that exceeds the capacity takes a shard of its own. No
+cut could make that shard smaller, and the other shards stay even instead of growing to match it.
 
 The search runs on block totals, and fetches single group sizes only for the blocks that a cut falls
 into. For ``n`` rows and ``k`` shards it so collects about ``sqrt(n * k)`` numbers, yet the
@@ -32,10 +33,10 @@ def assign_shards(
     """Add each row's ``shard``, from 0, and its ``slot`` in that shard, gapless from 0.
 
     Rows are ordered by ``group``, nulls first as one group, and inside a group by ``order``; rows
-    equal in both take neighbouring slots. A null or negative ``size`` counts as 0. The last shards
-    stay empty if the least capacity does not need them, as when one group is very large; such a
-    group is still handled by many tasks. All columns pass through, except that ``shard`` and
-    ``slot`` are replaced. An empty table stays empty.
+    equal in both take neighbouring slots. A null or negative ``size`` counts as 0. A very large
+    group fills one shard alone, and is still handled by many tasks. The last shards stay empty if
+    the least capacity does not need them, as when there are few groups. All columns pass through,
+    except that ``shard`` and ``slot`` are replaced. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -76,36 +77,42 @@ def minimax_cuts(
     """Where each shard after the first begins, as a block and the number of a group in it.
 
     ``open_blocks`` gives the group sizes of blocks. A block that has not been opened is taken to
-    be divisible anywhere, which can only lower the least capacity. Once all the cuts at that
-    capacity lie in opened blocks, it is therefore the true least capacity.
+    be divisible anywhere. If it hides a group beyond the capacity, a cut falls into it and it is
+    opened; otherwise this can only lower the least capacity. Once all the cuts at that capacity
+    lie in opened blocks, it is therefore the true least capacity.
     """
     edges = [0, *accumulate(block_sizes)]
     total = edges[-1]
-    group_starts: dict[int, list[int]] = {}
+    group_edges: dict[int, list[int]] = {}
+
+    def group_at(position: int) -> tuple[tuple[int, int], Sequence[int]]:
+        """The block and number of the group that holds a position, and where it starts and ends."""
+        block = bisect_right(edges, position) - 1
+        bounds = group_edges.get(block, [position, position + 1])
+        group = bisect_right(bounds, position) - 1
+        return (block, group), bounds[group : group + 2]
 
     def fill(capacity: int) -> list[tuple[int, int]] | None:
         cuts, start = [], 0
         while start + capacity < total:
-            if len(cuts) == shards - 1:
+            _, (before, after) = group_at(start + capacity)
+            start = before if before > start else after
+            if start < total:
+                cuts.append(group_at(start)[0])
+            if len(cuts) == shards:
                 return None
-            start += capacity
-            block, group = bisect_right(edges, start) - 1, 0
-            if block in group_starts:
-                group = bisect_right(group_starts[block], start) - 1
-                start = group_starts[block][group]
-            cuts.append((block, group))
         return cuts
 
     while True:
         capacity = bisect_left(range(total), True, key=lambda size: fill(size) is not None)
         cuts = fill(capacity)
-        closed = {block for block, _ in cuts} - set(group_starts)
+        closed = {block for block, _ in cuts} - set(group_edges)
         if not closed:
             return cuts
         # The next cuts will lie close to these, so their neighbours are fetched with them.
-        near = {block + step for block in closed for step in (-1, 0, 1)} - set(group_starts)
+        near = {block + step for block in closed for step in (-1, 0, 1)} - set(group_edges)
         for block, sizes in open_blocks(sorted(near - {-1, len(block_sizes)})).items():
-            group_starts[block] = list(accumulate(sizes[:-1], initial=edges[block]))
+            group_edges[block] = list(accumulate(sizes, initial=edges[block]))
 
 
 def _cut_places(groups: DataFrame, shards: int) -> list[int]:

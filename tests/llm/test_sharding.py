@@ -50,6 +50,18 @@ def test_only_a_small_share_of_many_groups_is_looked_at():
     assert len(opened) * 250 < 0.02 * len(sizes)
 
 
+@pytest.mark.parametrize("place", [0, 7_001, 20_000])
+def test_a_huge_group_stands_alone_and_the_other_shards_share_the_rest(place):
+    sizes = np.random.default_rng(place).integers(1, 900, 20_000).tolist()
+    rest = sum(sizes)
+    sizes.insert(place, rest // 2)
+    loads, _ = cut(sizes, 16, 35)
+    assert loads == cut(sizes, 16, len(sizes))[0]
+    assert len(loads) == 16 and max(loads) == rest // 2
+    # The group parts the rest in two, which wastes less than one of the fifteen other shards.
+    assert sorted(loads)[-2] < 1.01 * rest / 14
+
+
 def assert_gapless_slots(rows):
     slots = defaultdict(list)
     for row in rows:
@@ -77,6 +89,7 @@ def test_groups_stay_whole_and_in_order_even_if_one_has_a_third_of_the_rows(spar
         sizes[row.site] += max(row.weight or 0, 0)
         loads[row.shard] += max(row.weight or 0, 0)
     assert max(loads.values()) == least_capacity(sizes.values(), 7)
+    assert sorted(loads) == list(range(7))
 
 
 def test_written_shards_hold_every_odd_row_with_equal_texts_together(spark, tmp_path):
