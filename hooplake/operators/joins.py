@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hooplake.functions.casts import quoted
+from hooplake.sources.storage import small_table
 
 # A value is hot if it has more than this many rows, and more than a thousandth of all.
 HOT_ROWS = 100_000
@@ -13,6 +17,9 @@ HOT_ROWS = 100_000
 # Up to this many short rows are broadcast to spare much larger ones a shuffle.
 FEW_ROWS = 500_000
 
+# A task that joins and writes a part of one folder gets about this many rows.
+FILE_ROWS = 1_000_000
+
 _MOST_HOT_VALUES = 1_000
 _SAMPLE_ROWS = 100_000
 _SALTS = 256
@@ -48,14 +55,57 @@ def attach_salted(
     """
     if not hot:
         return attach(rows, lookup, keys)
-    key = F.col(keys[0])
-    is_hot = key.isin(*hot) | (key.isNull() & F.lit(None in hot))
+    is_hot = _is_among(keys[0], hot)
     own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     salted = rows.withColumn("_salt", own_salt)
     return attach(salted, lookup.withColumn("_salt", all_salts), [*keys, "_salt"]).drop("_salt")
 
 
+def attach_by_folder(
+    rows: DataFrame, lookup: DataFrame, folders: Sequence[str], key: str, hot: Collection[object]
+) -> DataFrame:
+    """``attach`` on ``folders`` and ``key``, in a shuffle that also serves a partitioned write.
+
+    Each folder gets a task for every ``FILE_ROWS`` of its rows. A key goes to one of those tasks,
+    and a ``hot`` key is dealt over all of them. The ``folders`` columns must not be null, and may
+    have ``FEW_ROWS`` combinations at most, which bounds the broadcast of the tasks' numbers.
+    """
+    sizes = rows.groupBy(*folders).count()
+    counted = sizes.take(FEW_ROWS + 1)
+    if len(counted) > FEW_ROWS or any(None in folder for folder in counted):
+        raise ValueError(f"{', '.join(folders)} must have few values, and no nulls")
+    shares, tasks = [], 0
+    for *folder, count in counted:
+        needed = -(-count // FILE_ROWS)
+        shares.append((*folder, tasks, needed))
+        tasks += needed
+    schema = StructType(sizes.schema.fields[:-1]).add("_first", "integer").add("_tasks", "integer")
+    layout = F.broadcast(small_table(rows.sparkSession, shares, schema))
+
+    def placed(side: DataFrame, place: Column) -> DataFrame:
+        numbered = side.join(layout, list(folders)).withColumn("_place", place)
+        numbered = numbered.withColumn("_task", F.expr("int(_first + _place)"))
+        return numbered.drop("_first", "_tasks", "_place").repartitionById(max(tasks, 1), "_task")
+
+    is_hot, width = _is_among(key, hot), F.col("_tasks")
+    hashed = F.pmod(F.xxhash64(key), width)
+    own_place = F.when(is_hot, F.spark_partition_id() % width).otherwise(hashed)
+    all_places = F.when(is_hot, F.sequence(F.lit(0), width - 1)).otherwise(F.array(hashed))
+    left, right = placed(rows, own_place), placed(lookup, F.explode(all_places))
+    aliases = {name: f"_lookup_{name}" for name in (*folders, "_task", key)}
+    # A null-safe comparison would hide that both sides are already partitioned by task.
+    matches = [F.col(name) == F.col(aliases[name]) for name in (*folders, "_task")]
+    matches.append(F.col(key).eqNullSafe(F.col(aliases[key])))
+    joined = left.join(right.withColumnsRenamed(aliases), matches, "left")
+    added = [name for name in lookup.columns if name not in aliases]
+    return joined.select(*map(quoted, [*rows.columns, *added]))
+
+
+def _is_among(name: str, values: Collection[object]) -> Column:
+    return F.col(name).isin(*values) | (F.col(name).isNull() & F.lit(None in values))
+
+
 def hot_values(df: DataFrame, column: str, rows: int) -> list:
     """Estimate from a sample which values are hot among the ``rows`` rows of ``df``."""
     if rows <= HOT_ROWS:

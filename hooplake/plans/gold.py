@@ -20,7 +20,7 @@ from hooplake.operators.filters import (
     partition_values,
     seasons_until,
 )
-from hooplake.operators.joins import hot_values
+from hooplake.operators.joins import attach_by_folder, hot_values
 from hooplake.operators.quality import require_rows, require_schema
 from hooplake.operators.trades import (
     combined_rows,
@@ -32,7 +32,7 @@ from hooplake.schemas import COMBINED_MARKERS, FIRST_SEASON, PLAYERS, TEAM_CODES
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import dated_snapshot, scan_if_present
 from hooplake.sources.stored_schema import record_schema
-from hooplake.sources.writers import overwrite_partitions
+from hooplake.sources.writers import SMALL_WRITE_ROWS, overwrite_partitions
 
 DROPPED_ROWS = "dropped_player_rows"
 
@@ -59,12 +59,30 @@ def player_gold(
 
     A snapshot without ``notes`` gets null ones.
     """
-    if "notes" not in silver.columns:
-        silver = silver.withColumn("notes", F.lit(None).cast("string"))
-    stints = default_team_count(publishable_stints(silver, seasons, teams, markers))
+    stints = default_team_count(publishable_stints(_with_notes(silver), seasons, teams, markers))
     return flag_changed_team(stints, combined_rows(_keys(silver, seasons), markers), hot_players)
 
 
+def player_gold_by_folder(
+    silver: DataFrame, seasons: range, hot_players: Collection[str | None] = ()
+) -> DataFrame:
+    """The rows of ``player_gold``, each already in the task that should write its file.
+
+    Trades are found on the key columns, so the wide rows are shuffled once for both the flag and
+    the write, however many players were traded.
+    """
+    stints = default_team_count(publishable_stints(_with_notes(silver), seasons))
+    traded = traded_stints(silver, seasons).withColumnRenamed("changed_team", "_traded")
+    flagged = attach_by_folder(stints, traded, PLAYERS.partition_by, "player_id", hot_players)
+    return flagged.withColumn("changed_team", F.coalesce("_traded", F.lit(0))).drop("_traded")
+
+
+def _with_notes(silver: DataFrame) -> DataFrame:
+    if "notes" in silver.columns:
+        return silver
+    return silver.withColumn("notes", F.lit(None).cast("string"))
+
+
 def traded_stints(silver: DataFrame, seasons: range) -> DataFrame:
     """The distinct keys of the Gold stints that are flagged, without handling the wide rows."""
     keys = _keys(silver, seasons)
@@ -85,9 +103,11 @@ def team_gold(silver: DataFrame, seasons: range) -> DataFrame:
 def _curated(silver: DataFrame, dataset: Dataset, seasons: range, rows: int = 0) -> DataFrame:
     if dataset == TEAMS:
         return team_gold(silver, seasons)
-    keys = filter_valid_teams(_keys(silver, seasons))
-    hot_players = hot_values(keys, "player_id", rows)
-    return player_gold(silver, seasons, hot_players=hot_players)
+    return player_gold(silver, seasons, hot_players=_hot_players(silver, seasons, rows))
+
+
+def _hot_players(silver: DataFrame, seasons: range, rows: int) -> list[str | None]:
+    return hot_values(filter_valid_teams(_keys(silver, seasons)), "player_id", rows)
 
 
 def _publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
@@ -103,10 +123,17 @@ def require_publishable(silver: DataFrame, dataset: Dataset, seasons: range) ->
 
 
 def write_gold(silver: DataFrame, dataset: Dataset, path: str, seasons: range, rows: int) -> None:
-    """Curate and write seasons that have passed the checks, which put a bound on their ``rows``."""
-    curated = _curated(silver, dataset, seasons, rows)
+    """Curate and write seasons that have passed the checks, which put a bound on their ``rows``.
+
+    A small table is not worth a task per folder. Its size changes the plan, but never a row.
+    """
+    by_folder = dataset == PLAYERS and rows > SMALL_WRITE_ROWS
+    if by_folder:
+        curated = player_gold_by_folder(silver, seasons, _hot_players(silver, seasons, rows))
+    else:
+        curated = _curated(silver, dataset, seasons, rows)
     record_schema(silver.sparkSession, path, curated.schema)
-    overwrite_partitions(curated, path, dataset.partition_by, rows)
+    overwrite_partitions(curated, path, dataset.partition_by, rows, clustered=by_folder)
 
 
 def publish_gold(silver: DataFrame, dataset: Dataset, gold_path: str, seasons: range) -> int:

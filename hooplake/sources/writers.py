@@ -38,8 +38,8 @@ def _clustered(df: DataFrame, by: Sequence[str], rows: int | None) -> DataFrame:
     return df.hint("rebalance", *by)
 
 
-def _overwrite(df: DataFrame, path: str, by: Sequence[str], rows: int | None, mode: str) -> None:
-    writer = _clustered(df, by, rows).write.option("partitionOverwriteMode", mode)
+def _overwrite(df: DataFrame, path: str, by: Sequence[str], mode: str) -> None:
+    writer = df.write.option("partitionOverwriteMode", mode)
     writer.parquet(path, mode="overwrite", partitionBy=list(by), compression="snappy")
 
 
@@ -58,7 +58,7 @@ def replace_table(
     written, now = incoming / "rows", datetime.now(timezone.utc)
     earlier = Location(spark, f"{parent}/_replaced/{name}-{now:%Y%m%dT%H%M%S.%f}")
     try:
-        _overwrite(df, written.path, by, rows, "static")
+        _overwrite(_clustered(df, by, rows), written.path, by, "static")
         record_schema(spark, written.path, df.schema)
         if table.exists():
             table.move_to(earlier)
@@ -71,12 +71,15 @@ def replace_table(
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, by: Sequence[str], rows: int | None = None
+    df: DataFrame, path: str, by: Sequence[str], rows: int | None = None, clustered: bool = False
 ) -> None:
-    """Replace the partitions that ``df`` has rows for and leave all others in place."""
+    """Replace the partitions that ``df`` has rows for and leave all others in place.
+
+    Rows that are already ``clustered`` by folder are written as they lie, without a shuffle.
+    """
     if not by:
         raise ValueError("name the partition columns, or use replace_table")
-    _overwrite(df, path, by, rows, "dynamic")
+    _overwrite(df if clustered else _clustered(df, by, rows), path, by, "dynamic")
 
 
 def write_silver(

@@ -4,6 +4,7 @@ import random
 import statistics
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from hooplake.analytics import games
 from hooplake.operators import components, distribution, joins, neighbours, sequences, trades
 from hooplake.plans import gold
-from hooplake.queries import ingest
+from hooplake.queries import ingest, inputs
 from hooplake.schemas import PLAYERS
 from hooplake.session import temporary_settings
 from hooplake.sources import raw_files
 from hooplake.sources.writers import overwrite_partitions
 from tests import brute_force
 from tests.samples import GAME_REPORTS, frame, random_reports, report
-from tests.support import assert_matches_sql, assert_rows, final_plan
+from tests.support import assert_matches_sql, assert_rows, data_files, final_plan
 
 # With these, adaptive execution treats a few kilobytes as it would treat gigabytes.
 TINY_CLUSTER = {
@@ -160,15 +161,20 @@ def test_the_trade_join_splits_a_hot_player(spark):
         assert_rows(flagged.groupBy("changed_team").count(), [(1, 18_000), (0, 36_000)])
 
 
-def test_gold_salts_hot_players_even_if_their_rows_are_exact_copies(spark, lake, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_ROWS", 1_000)
+def snapshot_of_copies(spark):
+    """One club, with a quarter of the rows each for two players and for the missing id."""
     player = "CASE id % 4 WHEN 0 THEN 'traded' WHEN 1 THEN 'loyal' WHEN 2 THEN string(id DIV 8) END"
-    silver = spark.range(16_000, numPartitions=16).selectExpr(
+    return spark.range(16_000, numPartitions=16).selectExpr(
         f"{player} AS player_id",
         "2025 AS season",
         "if(id IN (0, 2, 3), '2TM', 'BOS') AS team",
         *[f"'1' AS {name}" for name in PLAYERS.schema.names if name not in PLAYERS.key],
     )
+
+
+def test_gold_salts_hot_players_even_if_their_rows_are_exact_copies(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1_000)
+    silver = snapshot_of_copies(spark)
     hot, seasons = joins.hot_values(silver, "player_id", 16_000), range(2025, 2026)
     assert set(hot) == {"traded", "loyal", None}
 
@@ -181,6 +187,35 @@ def test_gold_salts_hot_players_even_if_their_rows_are_exact_copies(spark, lake,
     assert_rows(flags, [(1, 4_000), (0, 11_997)])
 
 
+def test_large_gold_is_flagged_and_written_evenly_in_one_shuffle_of_its_rows(
+    spark, lake, monkeypatch, write_plans
+):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1_000)
+    monkeypatch.setattr(joins, "FILE_ROWS", 2_000)
+    monkeypatch.setattr(gold, "SMALL_WRITE_ROWS", 0)
+    path = lake.gold(PLAYERS.name)
+    with temporary_settings(spark, TINY_CLUSTER):
+        gold.publish_gold(snapshot_of_copies(spark), PLAYERS, path, range(2025, 2026))
+    flags = spark.read.parquet(path).groupBy("changed_team").count()
+    assert_rows(flags, [(1, 4_000), (0, 11_997)])
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(path)]
+    assert len(sizes) == 8 and max(sizes) < 2_200
+    # A plan lists the way of the wide rows first, from the write down to their source.
+    way_of_the_rows, source, _ = write_plans[-1].partition("Range (")
+    assert source and way_of_the_rows.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("hot_players", [(), (None, "hot")])
+def test_gold_by_folder_has_the_rows_of_plain_gold(spark, any_dir, monkeypatch, hot_players):
+    monkeypatch.setattr(joins, "FILE_ROWS", 25)
+    silver = inputs.newest(spark, any_dir, "player_totals").withColumn("a.b", F.lit("extra"))
+    for seasons in (range(2025, 2027), range(1900, 1901)):
+        found = gold.player_gold_by_folder(silver, seasons, hot_players)
+        expected = gold.player_gold(silver, seasons)
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, expected)
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, tmp_path):
     rows = spark.range(20_000, numPartitions=8).selectExpr("id", "if(id < 5, 'LAL', 'BOS') AS team")
     with temporary_settings(spark, TINY_CLUSTER):
