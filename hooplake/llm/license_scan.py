@@ -37,6 +37,7 @@ CUES = (
     "creative commons",
     "cc by",
     "cc 0",
+    "gpl",
 )
 NEGATIONS = frozenset({"not", "no", "never", "neither", "nor", "cannot"})
 # Words that turn one license into another, or into none. So does a changed number.
@@ -52,9 +53,21 @@ DECISIVE = NEGATIONS | {
     "without",
 }
 
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+# Words that lead up to the name of a license. A negation reaches across them.
+LEAD_INS = frozenset(
+    "a an available be by conditions covered distributed governed licensed longer of provided "
+    "published released subject terms the to under".split()
+)
+# Spellings of one word.
+SYNONYMS = {"v": "version", "noderivs": "noderivatives"}
+
+_COMPOUND = r"(?i:share[ -]alike|non[ -]commercial|no[ -]deriv(?:ative)?s)\b"
+_WORD = re.compile(rf"{_COMPOUND}|\d+(?:\.\d+)*|[^\W\d_]+(?:(?<=[nN])['’][tT]\b)?")
+_SENTENCE_END = re.compile(r"[.;!?]|\n\s*\n")
 _CODE_BYTES = 5
-_WINNERS = 6
+_WINNERS = 8
+# So many words before a finding may negate it, whatever stands between.
+_NEGATION_REACH = 3
 # Long words of templates that are at most _GAP words apart form a block, with _MARGIN around it.
 _ANCHOR_LETTERS, _GAP, _MARGIN = 5, 16, 8
 
@@ -87,9 +100,9 @@ def scan_licenses(
     A finding has the template's ``license`` and ``form``, its ``start`` and ``end`` in characters,
     the ``reduction`` in size as a share of what the template saves on itself, the ``similarity``
     of the wording, and the exact ``differences``. It is ``confirmed`` if the similarity reaches
-    ``least_similarity``, no decisive word differs, and no negation stands just before it. Others
-    are near misses worth a look. Case, punctuation and line breaks never count. Where templates
-    tie, the earlier one wins. There is no shuffle.
+    ``least_similarity``, no decisive word differs, and no negation leads up to it in its sentence.
+    Others are near misses worth a look. Case, punctuation and line breaks are no part of a
+    wording. Where templates tie, the earlier one wins. There is no shuffle.
 
     Null and empty texts have no findings. Repeated rows each get the same answer. Other columns
     pass through, and those with the two new names are replaced. An empty table stays empty.
@@ -113,7 +126,24 @@ def scan_licenses(
 
 
 def _normalised(word: str) -> str:
-    return word.lower().removesuffix(".0").replace("licenc", "licens")
+    word = word.lower().removesuffix(".0").replace("licenc", "licens")
+    word = word.replace(" ", "").replace("-", "")
+    return "not" if word.endswith(("n't", "n’t")) else SYNONYMS.get(word, word)
+
+
+def _negation(matches: Sequence[re.Match], start: int) -> str | None:
+    """The negation, if any, that leads up to the word at ``start`` within its sentence."""
+    unbroken = True
+    for place in range(start - 1, -1, -1):
+        match, word = matches[place], _normalised(matches[place][0])
+        out_of_reach = not unbroken and start - place > _NEGATION_REACH
+        gap = match.string[match.end() : matches[place + 1].start()]
+        if out_of_reach or _SENTENCE_END.search(gap):
+            break
+        if word in NEGATIONS:
+            return word
+        unbroken &= word in LEAD_INS
+    return None
 
 
 def _coded(words: Sequence[str]) -> bytes:
@@ -167,6 +197,9 @@ class Scanner:
                 if first + best.start < end:
                     words[first + best.start : first + best.end] = blanks
                     start, last = matches[first + best.start], matches[first + best.end - 1]
+                    if negation := _negation(matches, first + best.start):
+                        differences = [f"-> {negation}", *best.differences]
+                        best = best._replace(differences=differences, confirmed=False)
                     findings.append(best._replace(start=start.start(), end=last.end()))
         return sorted(findings, key=lambda finding: finding.start)
 
@@ -208,8 +241,7 @@ class Scanner:
             del runs[-1]
         start, end = runs[0].b, runs[-1].b + runs[-1].size
 
-        lead = block[max(start - 3, 0) : start]
-        changes = [(expected[: runs[0].a], [word for word in lead if word in NEGATIONS])]
+        changes = [(expected[: runs[0].a], [])]
         for run, following in pairwise(runs):
             old, new = run.a + run.size, run.b + run.size
             changes.append((expected[old : following.a], block[new : following.b]))

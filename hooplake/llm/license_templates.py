@@ -73,30 +73,42 @@ _CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _CC_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
 
 
+def _notices(license: str, *wordings: str) -> list[Template]:
+    return [Template(license, "notice", wording) for wording in wordings]
+
+
 def _templates() -> Iterator[Template]:
     yield Template("MIT", "text", _MIT)
-    yield Template("MIT", "notice", "the MIT License")
+    yield from _notices("MIT", "the MIT License", "MIT License")
+    yield Template("MIT-0", "notice", "MIT No Attribution License")
     yield Template("ISC", "text", _ISC)
-    yield Template("ISC", "notice", "the ISC License")
+    yield from _notices("ISC", "the ISC License", "ISC License")
     yield Template("BSD-2-Clause", "text", _BSD_2)
     yield Template("BSD-2-Clause", "notice", "BSD 2-Clause License")
     yield Template("BSD-3-Clause", "text", _BSD_3)
     yield Template("BSD-3-Clause", "notice", "BSD 3-Clause License")
     yield Template("Apache-2.0", "text", _APACHE)
-    yield Template("Apache-2.0", "notice", "Apache License, Version 2.0")
+    yield from _notices(
+        "Apache-2.0", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"
+    )
     yield Template("MPL-2.0", "text", _MPL)
-    yield Template("MPL-2.0", "notice", "Mozilla Public License 2.0")
+    yield from _notices(
+        "MPL-2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"
+    )
     for short, name, versions in _GNU_LICENSES:
         for version in versions:
             header = _GNU.format(name=name, version=version)
             yield Template(f"{short}-{version}-or-later", "text", header)
-            yield Template(f"{short}-{version}", "notice", f"{name}, version {version}")
+            for title in (f"{name}, version ", f"{short} version ", f"{short}v"):
+                notice = title + version
+                yield Template(f"{short}-{version}", "notice", notice)
+                yield Template(f"{short}-{version}-or-later", "notice", f"{notice} or later")
     for terms in _CC_LICENSES:
         name = "-".join(_CC_TERMS[term] for term in terms.split("-"))
-        for version in ("3.0", "4.0"):
+        for version in ("2.0", "2.5", "3.0", "4.0"):
             yield Template(f"CC-{terms}-{version}", "notice", f"CC {terms} {version}")
             yield Template(f"CC-{terms}-{version}", "notice", f"Creative Commons {name} {version}")
-    yield Template("CC0-1.0", "notice", "CC0 1.0 Universal")
+    yield from _notices("CC0-1.0", "CC0 1.0 Universal", "CC0 1.0")
     yield Template(
         "Unlicense", "notice", "free and unencumbered software released into the public domain"
     )

@@ -46,6 +46,9 @@ def test_harmless_differences_are_listed_and_decisive_ones_refuse(scan):
     [
         "They lost their driving license, and the public never heard that version.",
         "This file is not released under the MIT License.",
+        "This isn't under the MIT License.",
+        "It is not licensed under the terms of the Apache License, Version 2.0.",
+        "It is no longer\n * distributed under the GPLv3.",
         "Copyright law grants rights, all of which are reserved for a time.",
     ],
 )
@@ -53,6 +56,29 @@ def test_talk_of_licenses_is_no_license(scan, text):
     assert confirmed(scan(text)) == []
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Released under MIT License.", "MIT"),
+        ("Warranty? No. Under the MIT License.", "MIT"),
+        ("No warranty at all, and licensed under the MIT License", "MIT"),
+        ("SPDX-License-Identifier: MIT-0", "MIT-0"),
+        ("Licensed under Apache License 2.0", "Apache-2.0"),
+        ("under the Apache 2.0 licence", "Apache-2.0"),
+        ("GNU General Public License v3.0", "GPL-3.0"),
+        ("GNU General Public License, version 2 or later", "GPL-2.0-or-later"),
+        ("GNU Lesser General Public License v2.1", "LGPL-2.1"),
+        ("under the GNU AGPL v3", "AGPL-3.0"),
+        ("License: GPLv2", "GPL-2.0"),
+        ("Creative Commons Attribution-Share Alike 3.0 Unported", "CC-BY-SA-3.0"),
+        ("Creative Commons Attribution-Non-Commercial-NoDerivs 2.5", "CC-BY-NC-ND-2.5"),
+    ],
+)
+def test_the_usual_spellings_of_a_notice_are_confirmed_in_any_surroundings(scan, notice, name):
+    for seed in range(20):
+        assert confirmed(scan(f"{prose(seed, seed)}. {notice}\n{prose(-seed, seed % 7)}")) == [name]
+
+
 def test_all_statements_of_a_long_notice_file_are_found_with_their_places(scan):
     names = [*FULL_TEXTS] * 3
     text = "É\n" + "\n\n".join(FULL_TEXTS[name] for name in names)
