@@ -19,9 +19,13 @@ FEW_ROWS = 500_000
 
 # A task that joins and writes a part of one folder gets about this many rows.
 FILE_ROWS = 1_000_000
+# Adaptive execution cannot split such a task, so hot keys are sought down to a much smaller share.
+MOST_HOT_IN_FOLDERS = 100_000
 
 _MOST_HOT_VALUES = 1_000
 _SAMPLE_ROWS = 100_000
+# The sample is large enough to draw a barely hot value this often.
+_LEAST_DRAWS = 100
 _SALTS = 256
 
 
@@ -106,11 +110,15 @@ def _is_among(name: str, values: Collection[object]) -> Column:
     return F.col(name).isin(*values) | (F.col(name).isNull() & F.lit(None in values))
 
 
-def hot_values(df: DataFrame, column: str, rows: int) -> list:
-    """Estimate from a sample which values are hot among the ``rows`` rows of ``df``."""
+def hot_values(df: DataFrame, column: str, rows: int, most: int = _MOST_HOT_VALUES) -> list:
+    """Estimate from a sample which values are hot among the ``rows`` rows of ``df``.
+
+    Each has more than one in ``most`` of the rows, which bounds their number.
+    """
     if rows <= HOT_ROWS:
         return []
-    fraction = min(_SAMPLE_ROWS / rows, 1.0)
+    threshold = max(HOT_ROWS, rows / most)
+    fraction = min(max(_SAMPLE_ROWS / rows, _LEAST_DRAWS / threshold), 1.0)
     counts = df.select(column).sample(fraction, seed=0).groupBy(column).count()
-    hot = counts.where(F.col("count") > fraction * max(HOT_ROWS, rows / _MOST_HOT_VALUES))
+    hot = counts.where(F.col("count") > fraction * threshold)
     return [value for value, _ in hot.collect()]

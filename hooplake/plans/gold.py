@@ -20,7 +20,7 @@ from hooplake.operators.filters import (
     partition_values,
     seasons_until,
 )
-from hooplake.operators.joins import attach_by_folder, hot_values
+from hooplake.operators.joins import MOST_HOT_IN_FOLDERS, attach_by_folder, hot_values
 from hooplake.operators.quality import require_rows, require_schema
 from hooplake.operators.trades import (
     combined_rows,
@@ -103,11 +103,9 @@ def team_gold(silver: DataFrame, seasons: range) -> DataFrame:
 def _curated(silver: DataFrame, dataset: Dataset, seasons: range, rows: int = 0) -> DataFrame:
     if dataset == TEAMS:
         return team_gold(silver, seasons)
-    return player_gold(silver, seasons, hot_players=_hot_players(silver, seasons, rows))
-
-
-def _hot_players(silver: DataFrame, seasons: range, rows: int) -> list[str | None]:
-    return hot_values(filter_valid_teams(_keys(silver, seasons)), "player_id", rows)
+    keys = filter_valid_teams(_keys(silver, seasons))
+    hot_players = hot_values(keys, "player_id", rows)
+    return player_gold(silver, seasons, hot_players=hot_players)
 
 
 def _publishable(silver: DataFrame, dataset: Dataset, seasons: range) -> DataFrame:
@@ -129,7 +127,9 @@ def write_gold(silver: DataFrame, dataset: Dataset, path: str, seasons: range, r
     """
     by_folder = dataset == PLAYERS and rows > SMALL_WRITE_ROWS
     if by_folder:
-        curated = player_gold_by_folder(silver, seasons, _hot_players(silver, seasons, rows))
+        keys = filter_valid_teams(_keys(silver, seasons))
+        hot_players = hot_values(keys, "player_id", rows, MOST_HOT_IN_FOLDERS)
+        curated = player_gold_by_folder(silver, seasons, hot_players)
     else:
         curated = _curated(silver, dataset, seasons, rows)
     record_schema(silver.sparkSession, path, curated.schema)
