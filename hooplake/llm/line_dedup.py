@@ -29,6 +29,7 @@ def drop_boilerplate_lines(
     host_column: str = "host",
     text_column: str = "text",
     with_counts: bool = True,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove each line that stands on more than ``ratio`` of its host's pages.
 
@@ -40,9 +41,12 @@ def drop_boilerplate_lines(
     other. A host has at most its mean lines per page over ``ratio`` lines of boilerplate. If those
     of all hosts are too many to broadcast, the pages of hot hosts are salted for the join.
 
-    A line counts once per page, and every row is a page, repeated or not. Blank lines always stay.
-    A null text stays null and has no lines, but is a page of its host. Pages with a null host
-    belong to no site and stay as they are. An empty table stays empty.
+    A line counts once per page, and every row is a page, repeated or not. Without ``count_copies``,
+    a host's pages with the same set of lines count as one, so that an article served under many
+    addresses is not taken for boilerplate. Either way every row is cleaned and returned.
+
+    Blank lines always stay. A null text stays null and has no lines, but is a page of its host.
+    Pages with a null host belong to no site and stay as they are. An empty table stays empty.
     """
     text = column(text_column)
     rows = pages.select(
@@ -58,7 +62,8 @@ def drop_boilerplate_lines(
         return ~F.coalesce(listed, F.lit(False))
 
     hot_hosts = hot_values(rows, "host", rows.count())
-    marked = attach_salted(rows, _boilerplate(rows, ratio, least_pages), ["host"], hot_hosts)
+    boilerplate = _boilerplate(rows, ratio, least_pages, count_copies)
+    marked = attach_salted(rows, boilerplate, ["host"], hot_hosts)
     cleaned = marked.select("page", "lines", F.filter("lines", is_content).alias("kept"))
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "kept"))
     counts = {"n_lines": n_lines, "n_dropped": n_lines - n_kept} if with_counts else {}
@@ -71,13 +76,16 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
-def _boilerplate(rows: DataFrame, ratio: float, least_pages: int) -> DataFrame:
+def _boilerplate(rows: DataFrame, ratio: float, least_pages: int, count_copies: bool) -> DataFrame:
     """Per host, the keys of its boilerplate lines by bucket."""
     # Every page is given a blank line, so the count of that line is the host's number of pages.
     blank = _line_key(F.lit(""))
     lines = F.array_append(F.coalesce("lines", F.array()), "")
-    keys = F.explode_outer(F.array_distinct(F.transform(lines, _line_key))).alias("key")
-    counts = rows.where(F.col("host").isNotNull()).select("host", keys).groupBy("host", "key")
+    keys = F.array_distinct(F.transform(lines, _line_key)).alias("keys")
+    pages = rows.where(F.col("host").isNotNull()).select("host", keys)
+    if not count_copies:
+        pages = pages.withColumn("keys", F.sort_array("keys")).distinct()
+    counts = pages.select("host", F.explode_outer("keys").alias("key")).groupBy("host", "key")
     with stage(counts.count().where(F.col("count") >= least_pages), "lines") as repeated:
         totals = repeated.where(F.col("key") == blank).selectExpr("host", "count AS pages")
         shares = attach(repeated.where(F.col("key") != blank), totals, ["host"])

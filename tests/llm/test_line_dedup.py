@@ -54,6 +54,16 @@ def test_a_hot_host_and_odd_pages_give_what_plain_counting_gives(spark):
     assert_rows(found.select("host", "text", "n_lines", "n_dropped"), cleaned(pages, 0.1, 3))
 
 
+def test_a_much_copied_article_is_no_boilerplate_if_copies_count_once(spark):
+    copies = [("site", "Menu\nTitle\nStory"), ("site", "Story\nTitle\nMenu\nMenu")] * 20
+    others = [("site", f"Menu\nPage {n}") for n in range(4)]
+    lone = [("other", "Menu")] * 9 + [("site", None)]
+    pages = table(spark, copies + others + lone, PAGES)
+    found = drop_boilerplate_lines(pages, with_counts=False, count_copies=False)
+    articles = [("site", "Title\nStory"), ("site", "Story\nTitle")] * 20
+    assert_rows(found, articles + [("site", f"Page {n}") for n in range(4)] + lone)
+
+
 def test_no_pages_stay_no_pages(spark):
     assert drop_boilerplate_lines(table(spark, [], PAGES)).collect() == []
 
