@@ -35,10 +35,13 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and the documents that have nothing else.
 
-    Null and blank texts go too. A document without a source keeps all its lines. Each of repeated
-    rows counts as a page. ``n_chars`` is brought up to date.
+    Null and blank texts go too. A document without a source keeps all its lines. Copies and
+    repeated rows count as one page, so a much-copied text reaches the next stage, which keeps one.
+    ``n_chars`` is brought up to date.
     """
-    cleaned = drop_boilerplate_lines(docs, host_column="source", with_counts=False)
+    cleaned = drop_boilerplate_lines(
+        docs, host_column="source", with_counts=False, count_copies=False
+    )
     written = cleaned.where(F.col("text").rlike(r"\S"))
     return written.withColumn("n_chars", F.length("text").cast("long"))
 
