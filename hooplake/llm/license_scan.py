@@ -70,6 +70,8 @@ _WINNERS = 8
 _NEGATION_REACH = 3
 # Long words of templates that are at most _GAP words apart form a block, with _MARGIN around it.
 _ANCHOR_LETTERS, _GAP, _MARGIN = 5, 16, 8
+# A long text is read in passages of about this many words, so that its words are never all held.
+PASSAGE_WORDS = 4_096
 
 
 class Finding(NamedTuple):
@@ -187,8 +189,21 @@ class Scanner:
         self.cue = re.compile("|".join(cue.replace(" ", "[^a-z0-9]*") for cue in sorted(cues)))
 
     def scan(self, text: str) -> list[Finding]:
-        matches = list(_WORD.finditer(text))
-        words = [_normalised(match[0]) for match in matches]
+        return [each for passage in self._passages(text) for each in self._scan_passage(*passage)]
+
+    def _passages(self, text: str) -> Iterator[tuple[list[re.Match], list[str]]]:
+        """All words of a text, as found and as normalised, cut only far from any block."""
+        matches, words, since_anchor = [], [], 0
+        for match in _WORD.finditer(text):
+            matches.append(match)
+            words.append(word := _normalised(match[0]))
+            since_anchor = 0 if word in self._anchors else since_anchor + 1
+            if since_anchor >= 2 * _GAP and len(words) >= PASSAGE_WORDS:
+                yield matches[:-_GAP], words[:-_GAP]
+                matches, words, since_anchor = matches[-_GAP:], words[-_GAP:], _GAP
+        yield matches, words
+
+    def _scan_passage(self, matches: list[re.Match], words: list[str]) -> list[Finding]:
         findings = []
         for first, end, reach in self._blocks(words):
             block = words[first:reach]

@@ -1,8 +1,10 @@
+import math
 import textwrap
+import tracemalloc
 
 import pytest
 
-from hooplake.llm import queries
+from hooplake.llm import license_scan, queries
 from hooplake.llm.license_scan import Scanner, scan_licenses
 from hooplake.llm.license_templates import TEMPLATES, Template
 from tests.llm.corpus import ODD_TEXTS, prose, stored_rows, table, with_clashes
@@ -87,6 +89,28 @@ def test_all_statements_of_a_long_notice_file_are_found_with_their_places(scan):
     assert text[findings[0].start : findings[0].end] == FULL_TEXTS["MIT"].rstrip(".")
 
 
+def test_reading_in_passages_changes_no_finding(scan, monkeypatch):
+    wordings = [*FULL_TEXTS.values(), "not made available under the MIT License", "CC BY 4.0"] * 4
+    text = " ".join(f"{prose(n, n)} {wording}" for n, wording in enumerate(wordings))
+    monkeypatch.setattr(license_scan, "PASSAGE_WORDS", math.inf)
+    at_once = scan(text)
+    monkeypatch.setattr(license_scan, "PASSAGE_WORDS", 1)
+    assert len(at_once) == len(wordings) and scan(text) == at_once
+
+
+def test_the_memory_of_a_scan_does_not_grow_with_the_text(scan):
+    def peak(words):
+        text = f"{prose(1, words)} under the MIT License"
+        tracemalloc.start()
+        try:
+            assert confirmed(scan(text)) == ["MIT"]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(100_000) < 2 * peak(10_000)
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     both = (None, "Either the MIT licence or the Apache License 2.0. Or Apache License, version 2.")
     cases = [(n, text, []) for n, text in enumerate(ODD_TEXTS)]
