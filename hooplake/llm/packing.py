@@ -32,6 +32,8 @@ from hooplake.llm.token_stream import token_streams
 
 # Quanta and deficits are whole numbers of this fraction of a token.
 UNIT = 1 << 16
+# Placing a token takes a count for every queue. This many counts are held at a time.
+_COUNTS_AT_ONCE = 1 << 16
 
 _PIECES = (
     "doc_id LONG, start LONG, length LONG, doc_tokens LONG, sequence_id LONG, offset LONG, "
@@ -85,6 +87,11 @@ class RoundRobin:
     def output_place(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How many tokens of all queues are sent before the token at each place of a queue."""
         rounds = self.round_of(queues, places)
+        count = len(places) * len(self.totals) // _COUNTS_AT_ONCE + 1
+        parts = (np.array_split(values, count) for values in (queues, places, rounds))
+        return np.concatenate(list(map(self._sent_ahead, *parts)))
+
+    def _sent_ahead(self, queues: np.ndarray, places: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         had_their_turn = np.arange(len(self.totals)) < queues[:, None]
         sent = np.where(had_their_turn, self.sent_before(rounds + 1), self.sent_before(rounds))
         sent[np.arange(len(places)), queues] = places

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -45,6 +46,19 @@ def test_the_schedule_is_that_of_one_sequential_pass(seed):
     assert queues[np.argsort(sent_at)].tolist() == sequential_round_robin(*settings)
 
 
+def test_hundreds_of_sources_are_scheduled_in_little_memory():
+    settings = [100] * 400, [1 + queue % 3 for queue in range(400)], 2048, 4
+    queues, places = np.divmod(np.arange(40_000), 100)
+    schedule = RoundRobin(*settings)
+    tracemalloc.start()
+    try:
+        sent_at = schedule.output_place(queues, places)
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+    assert queues[np.argsort(sent_at)].tolist() == sequential_round_robin(*settings)
+
+
 def assert_sequences_are_full(pieces, length):
     filled = Counter()
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
