@@ -64,7 +64,7 @@ def top_k_inner_product(
         shards = _parts(stored, task_values, least=spark.sparkContext.defaultParallelism)
         asked = asked.withColumn("block", _part_of("id", blocks))
         stored = stored.withColumn("shard", _part_of("id", shards))
-        wave = range(0, 1)
+        wave, earlier = range(0, 1), None
         while wave:
             kth = best.where(F.col("rank") == k).withColumnRenamed("query_id", "id")
             left = asked.join(kth, "id", "left").withColumn("shard", _each_of(wave))
@@ -73,7 +73,10 @@ def top_k_inner_product(
             paired = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
             found = paired.applyInArrow(search, found_schema).union(best.drop("rank"))
             ranked = found.withColumn("rank", F.row_number().over(by_score))
-            best = stage(ranked.where(F.col("rank") <= k), "best").rows
+            latest = stage(ranked.where(F.col("rank") <= k), "best")
+            if earlier:
+                earlier.release()
+            best, earlier = latest.rows, latest
             wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
     return best.select("query_id", "rank", "vec_id", "score")
 
