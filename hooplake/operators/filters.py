@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from hooplake.functions.dates import month_start, utc_month
 from hooplake.schemas import FIRST_SEASON, TEAM_CODES, UNWANTED_FILES
 
+# Up to this many distinct values are fetched to narrow a scan. Beyond that, the scan reads all.
+MOST_LISTED = 10_000
+
 
 def season_range(first: int = FIRST_SEASON, last: int | None = None) -> range:
     """The seasons from ``first`` to ``last``, both included; by default up to the current year."""
@@ -73,6 +76,12 @@ def partition_values(df: DataFrame, column: str) -> list:
     return sorted(row[0] for row in distinct_values(df, column).dropna().collect())
 
 
+def values_if_few(df: DataFrame, column: str) -> list | None:
+    """The sorted non-null values of a column, or None if it has more than ``MOST_LISTED``."""
+    found = distinct_values(df, column).dropna().orderBy(column).take(MOST_LISTED + 1)
+    return [value for (value,) in found] if len(found) <= MOST_LISTED else None
+
+
 def newest_month(df: DataFrame) -> str | None:
     """The greatest ``ingest_date``, or None if there are no rows."""
     newest = df.select("ingest_date").orderBy(F.desc("ingest_date")).first()

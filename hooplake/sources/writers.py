@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.filters import partition_values
+from hooplake.operators.filters import values_if_few
 from hooplake.operators.quality import QualityError
 from hooplake.sources.lake import Lake
 from hooplake.sources.readers import scan_if_present, scan_parquet, streamed_snapshot
@@ -113,17 +113,13 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 
 def merge_into(
-    updates: DataFrame,
-    path: str,
-    partition: str,
-    resolve: Callable[[DataFrame], DataFrame],
-    touched: Sequence[object] | None = None,
+    updates: DataFrame, path: str, partition: str, resolve: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Upsert rows into a table, reading and rewriting only the partitions that they fall into.
 
     ``resolve`` reduces stored and new rows together to one row per key. The ``partition`` column
-    is part of that key and never null; ``touched`` lists its values in ``updates``, if the caller
-    knows them. ``updates`` must not read the table, and a table has one writer at a time.
+    is part of that key and never null. ``updates`` must not read the table, and a table has one
+    writer at a time.
 
     Swapping Parquet folders is not atomic, and the old rows exist nowhere else. The merged rows
     therefore go to a journal first, from which the next merge completes an interrupted swap.
@@ -134,12 +130,14 @@ def merge_into(
     if not table.partition_values(partition):
         overwrite_partitions(resolve(updates), path, [partition])
         return
+    stored, touched = scan_parquet(spark, path, updates.schema), values_if_few(updates, partition)
     if touched is None:
-        touched = partition_values(updates, partition)
-    if not touched:
+        stored = stored.join(updates.select(partition).distinct(), partition, "semi")
+    elif touched:
+        stored = stored.where(F.col(partition).isin(*touched))
+    else:
         return
-    stored = scan_parquet(spark, path, updates.schema).where(F.col(partition).isin(*touched))
-    merged = resolve(stored.unionByName(updates))
+    merged = resolve(updates.unionByName(stored))
     journal = NewFolder(spark, (table / "_journal").path, "merge")
     merged.write.parquet(journal.path, mode="append")
     (journal / COMPLETE).touch()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hooplake.analytics.games import is_played
 from hooplake.operators.cleansing import drop_missing
+from hooplake.operators.filters import values_if_few
 from hooplake.sources.changelog import ChangeLog, adding_up
 from hooplake.sources.storage import cached
 
@@ -71,12 +72,12 @@ def book(
 
 def _in_booked_seasons(repeats: DataFrame) -> Column:
     """The seasons to look in: those of the games, and all between for games that changed season."""
-    seasons, low, high = repeats.selectExpr(
-        "collect_set(booked.low)",
-        "min(booked.low) FILTER (WHERE booked.low < booked.high)",
-        "max(booked.high) FILTER (WHERE booked.low < booked.high)",
-    ).first()
-    return F.col("season").isin(seasons) | F.col("season").between(low, high)
+    spans = values_if_few(repeats, "booked")
+    if spans is None:
+        return F.lit(True)
+    moved = [season for span in spans if span.low != span.high for season in span]
+    between = F.col("season").between(min(moved, default=None), max(moved, default=None))
+    return F.col("season").isin([span.low for span in spans if span.low is not None]) | between
 
 
 def net(entries: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hooplake.operators import filters
 from hooplake.operators.cleansing import deduplicate
 from hooplake.operators.quality import QualityError
 from hooplake.plans.refresh import refresh_gold
@@ -107,7 +108,9 @@ def merge(spark, path, *rows):
     )
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("most_listed", [filters.MOST_LISTED, 1])
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, monkeypatch, most_listed):
+    monkeypatch.setattr(filters, "MOST_LISTED", most_listed)
     merge(spark, tmp_path, ("a", 2, 2016), ("b", 1, 2016), ("c", 1, 2017))
     untouched = data_files(tmp_path / "season=2017")
     merge(spark, tmp_path, ("a", 1, 2016), ("b", 2, 2016), ("d", 1, 2018))

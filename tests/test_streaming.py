@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hooplake import schemas
+from hooplake.operators import filters
 from hooplake.plans.bronze import read_bronze
 from hooplake.queries import streams
 from hooplake.queries.inputs import SEASONS
@@ -73,7 +74,12 @@ def deliver(spark, hostile_dir, tmp_path, monkeypatch):
     return parts
 
 
-def test_standings_and_streaks_are_right_after_every_batch(spark, lake, deliver):
+@pytest.mark.parametrize("most_listed", [filters.MOST_LISTED, 1])
+def test_standings_and_streaks_are_right_after_every_batch(
+    spark, lake, deliver, monkeypatch, most_listed
+):
+    monkeypatch.setattr(filters, "MOST_LISTED", most_listed)
+
     def start(feed):
         return standings.start_standings(feed, lake), streaks.start_streaks(feed, lake)
 
