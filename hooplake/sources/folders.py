@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from hooplake.operators.joins import broadcast_if_few
 from hooplake.operators.quality import QualityError
 from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE
+from hooplake.session import temporary_settings
+from hooplake.sources.file_tree import file_content, list_tree, tasks_can_open
 from hooplake.sources.storage import Location, StoredFile, scratch_folder, small_table
 
 _RAW_NAMES = {GAME_LOG_FILE, *(kind.file_name for kinds in CSV_KINDS.values() for kind in kinds)}
 _RAW_PATH = re.compile(r"(?:(.*?)/)??(?:bronze/stats/)?ingest_date=([^/]*)/([^/]+)", re.DOTALL)
+_RAW_LABELS = "feed STRING, ingest_date STRING, file_name STRING"
+
+_TASK_BYTES = 32 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def scan_archives(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
@@ -38,15 +44,38 @@ def scan_raw_folder(spark: SparkSession, path: str) -> DataFrame:
     """The CSV and JSON files of the known kinds, as ``feed, ingest_date, file_name, body``.
 
     They lie in ``<path>/[<feed>/][bronze/stats/]ingest_date=YYYY-MM/``. Without a feed folder, the
-    feed is the empty text.
+    feed is the empty text. A filter on the month or the name leaves all other files unopened.
+
+    Tasks list and read the files. Only a folder that PyArrow cannot open is walked by one process.
     """
-    root, groups = _existing(spark, path), defaultdict(list)
-    prefix = f"{root.key}/"
+    root = _existing(spark, path)
+    if not tasks_can_open(root):
+        return _walk_raw_folder(root)
+    listing = list_tree(root, _raw_labels, _RAW_LABELS)
+    # Files are cleaned by month and name, so the largest such group sets the number of tasks.
+    groups = listing.groupBy("ingest_date", "file_name").agg(F.sum("size").alias("size"))
+    largest = groups.agg(F.max("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, largest // _TASK_BYTES)
+    body = file_content(root, "path").cast("string")
+    return listing.repartition(tasks, "path").withColumn("body", body).drop("path", "size")
+
+
+def _raw_labels(path: str) -> dict[str, str] | None:
+    """What a path below a raw folder says about its file, or None if that is of no known kind."""
+    parts = _RAW_PATH.fullmatch(path)
+    if not parts or parts[3] not in _RAW_NAMES:
+        return None
+    feed, month, name = parts.groups("")
+    return {"feed": unquote(feed), "ingest_date": unquote(month), "file_name": name}
+
+
+def _walk_raw_folder(root: Location) -> DataFrame:
+    """``scan_raw_folder`` on any file system that Spark can reach."""
+    spark, prefix, groups = root.spark, f"{root.key}/", defaultdict(list)
     for file in root.walk():
-        parts = _RAW_PATH.fullmatch(file.key.removeprefix(prefix))
-        if parts and parts[3] in _RAW_NAMES:
-            groups[unquote(parts[2]), parts[3]].append((file, unquote(parts[1] or "")))
-    files = small_table(spark, [], "feed STRING, ingest_date STRING, file_name STRING, body STRING")
+        if labels := _raw_labels(file.key.removeprefix(prefix)):
+            groups[labels["ingest_date"], labels["file_name"]].append((file, labels["feed"]))
+    files = small_table(spark, [], f"{_RAW_LABELS}, body STRING")
     # With a scan for each month and name, a filter on them leaves all other files unopened.
     for (month, name), group in groups.items():
         found, body = _read(spark, group, "feed STRING"), F.col("content").cast("string")
@@ -70,7 +99,10 @@ def _read(spark: SparkSession, files: Sequence[tuple], labels: str) -> DataFrame
     found = small_table(spark, empty, schema).withColumn("content", F.lit(b""))
     if filled:
         literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path, *_ in filled]
-        contents = spark.read.load(literal_paths, format="binaryFile").select("path", "content")
+        # Left to itself, Spark starts a task for every path, only to look up one file's size.
+        cores = spark.sparkContext.defaultParallelism
+        with temporary_settings(spark, {_LISTING_TASKS: str(cores)}):
+            contents = spark.read.load(literal_paths, format="binaryFile").select("path", "content")
         listing = broadcast_if_few(small_table(spark, filled, schema), len(filled))
         found = found.unionByName(contents.join(listing, "path"))
     return found.drop("path")
