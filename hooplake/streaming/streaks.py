Work out each batch's streaks once in stream_current_streaks

Symptom: stream_current_streaks read, joined and netted the stored games twice to find the runs of every batch.
Evidence: On 1.24 M reports, each batch ran those three stages twice and derived its touched club years three or four times; Spark reuses no shuffle that comes from a cached table.
Fix: Keep the touched years and their games for the length of the batch, and leave out games that precede both a win and a loss added by that batch, since no run reaches them. Stored tables and checkpoints keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2866 -> 1798 s, shuffle 6.01 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.75 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 370 -> 305 MB; at 6 GB of input CPU 8217 -> 4579 s, shuffle 35.95 -> 16.90 GB, spill 0.00 -> 0.00 GB, read 22.68 -> 14.10 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 742 -> 390 MB; with hot keys, at 1 GB of input CPU 2381 -> 1883 s, shuffle 6.24 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.84 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 370 -> 305 MB.

@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hooplake.analytics.games import GAME_ORDER, closing_runs, club_games
 from hooplake.operators.cleansing import deduplicate, drop_missing
-from hooplake.operators.filters import distinct_values
+from hooplake.operators.filters import partition_values
 from hooplake.operators.joins import attach
 from hooplake.sources.changelog import ChangeLog
 from hooplake.sources.lake import Lake
+from hooplake.sources.storage import cached
 from hooplake.streaming.ledger import book, latest_revisions, net, open_ledger
 from hooplake.streaming.runner import start_batches
 
@@ -54,23 +55,48 @@ def _apply_batch(games: DataFrame, lake: Lake, batch: int) -> None:
 
 def _post(entries: DataFrame, ledger: ChangeLog, table: ChangeLog, batch: int) -> None:
     """Append a new line for each club that the entries touch."""
-    [years] = entries.agg(F.collect_set(F.year("game_date"))).first()
-    if not years:
-        return
-    # The bound on the date itself lets the scan skip the earlier years.
-    since = F.expr(f"game_date >= make_date({min(years)}, 1, 1)")
-    earlier = ledger.changes().where(since & F.year("game_date").isin(years))
-    booked = _yearly_sides(earlier.unionByName(entries))
-    touched = distinct_values(_yearly_sides(entries), *_CLUB_YEAR)
-    runs = closing_runs(net(attach(booked, touched, _CLUB_YEAR, "semi")), _CLUB_YEAR)
+    # Spark shares no shuffle that comes from the cached entries, so what is used twice is kept.
+    with cached(_touched_years(entries)) as touched:
+        years = partition_values(touched, "year")
+        if not years:
+            return
+        # The bound on the date itself lets the scan skip the earlier years.
+        since = F.expr(f"game_date >= make_date({min(years)}, 1, 1)")
+        earlier = ledger.changes().where(since & F.year("game_date").isin(years))
+        with cached(_closing_games(earlier.unionByName(entries), touched)) as sides:
+            changes = _summaries(closing_runs(sides, _CLUB_YEAR), touched)
+            lines = attach(table.changes().select(*changes.columns), touched, _CLUB, "semi")
+            table.append(_pieced_together(table.combine(lines).unionByName(changes), batch), batch)
+
+
+def _touched_years(entries: DataFrame) -> DataFrame:
+    """The club years of the entries, each with the ``earliest`` day that its last run depends on.
+
+    A game that the entries add stands, whatever the ledger holds. If they add both a win and a
+    loss, no run reaches back past the two. Otherwise ``earliest`` is null: the whole year counts.
+    """
+    last_win, last_loss = (
+        F.max(F.when((F.col("weight") > 0) & (F.col("won") == won), F.col("game_date")))
+        for won in (True, False)
+    )
+    earliest = F.when(last_win.isNotNull() & last_loss.isNotNull(), F.least(last_win, last_loss))
+    return _yearly_sides(entries).groupBy(*_CLUB_YEAR).agg(earliest.alias("earliest"))
+
+
+def _closing_games(booked: DataFrame, touched: DataFrame) -> DataFrame:
+    """The games that still stand in each touched club year, from its ``earliest`` day on."""
+    sides = attach(_yearly_sides(booked), touched, _CLUB_YEAR, "inner")
+    return net(sides.where("earliest IS NULL OR game_date >= earliest").drop("earliest"))
+
+
+def _summaries(runs: DataFrame, touched: DataFrame) -> DataFrame:
+    """The changed years, shaped like stored lines but without a ``batch``."""
     # Every touched year also gets a row without a run, which displaces the stored summary even if
     # all games of that year were taken back.
     summary = F.struct(*runs.drop("lg", "team").columns)
-    changes = runs.unionByName(touched, allowMissingColumns=True).select(
+    return runs.unionByName(touched, allowMissingColumns=True).select(
         *_CLUB, F.array(summary).alias("years"), F.lit(None).cast("bigint").alias("batch")
     )
-    stored = table.combine(attach(table.changes().select(*changes.columns), touched, _CLUB, "semi"))
-    table.append(_pieced_together(stored.unionByName(changes), batch), batch)
 
 
 def _yearly_sides(entries: DataFrame) -> DataFrame:

@@ -170,6 +170,34 @@ def test_correcting_an_old_game_joins_runs_across_years(spark, lake, arrive):
     assert_rows(run(), [(True, 3)])
 
 
+def test_runs_are_found_from_one_reading_of_the_games_that_can_matter(arrive, monkeypatch):
+    arrive(*[report(day, "A", "B", 2, 1) for day in range(10, 40)])
+    seen, closing_runs = [], streaks.closing_runs
+
+    def recording(sides, by):
+        seen.append((sides.is_cached, {side.game_id for side in sides.collect()}))
+        return closing_runs(sides, by)
+
+    monkeypatch.setattr(streaks, "closing_runs", recording)
+    arrive(report(37, "A", "B", 0, 1, revision=2), report(40, "A", "B", 2, 1))
+    assert seen == [(True, {37, 38, 39, 40})]
+
+
+def test_only_games_that_stand_end_a_run(spark, lake, arrive):
+    def run():
+        return streaks.read_streaks(spark, lake).where("team = 'A'").select("won", "games")
+
+    arrive(*[report(day, "A", "B", 2 * (day != 14), 1) for day in range(10, 17)])
+    assert_rows(run(), [(True, 2)])
+    voided = report(14, "A", "B", None, None, revision=2)
+    unplayed = [report(20, "A", None, 0, 1), report(21, "A", "B", 0, 1, season=None)]
+    arrive(voided, *unplayed, *[report(22, "A", "B", 2, 1)] * 2)
+    assert_rows(run(), [(True, 7)])
+    # On one day, the ids decide: this loss comes just before the stored win number 12.
+    arrive(report(1, "A", "B", 0, 1, day=12), report(23, "A", "B", 2, 1))
+    assert_rows(run(), [(True, 6)])
+
+
 def test_standings_and_streaks_survive_a_death_between_their_table_and_their_ledger(
     spark, lake, arrive, monkeypatch
 ):
