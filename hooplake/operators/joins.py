@@ -67,15 +67,21 @@ def attach_salted(
 
 
 def attach_by_folder(
-    rows: DataFrame, lookup: DataFrame, folders: Sequence[str], key: str, hot: Collection[object]
+    rows: DataFrame,
+    lookup: DataFrame,
+    folders: Sequence[str],
+    key: str,
+    hot: Collection[object],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``attach`` on ``folders`` and ``key``, in a shuffle that also serves a partitioned write.
 
     Each folder gets a task for every ``FILE_ROWS`` of its rows. A key goes to one of those tasks,
     and a ``hot`` key is dealt over all of them. The ``folders`` columns must not be null, and may
     have ``FEW_ROWS`` combinations at most, which bounds the broadcast of the tasks' numbers.
+    A caller who has counted the rows of every folder already passes those ``sizes``.
     """
-    sizes = rows.groupBy(*folders).count()
+    sizes = rows.groupBy(*folders).count() if sizes is None else sizes
     counted = sizes.take(FEW_ROWS + 1)
     if len(counted) > FEW_ROWS or any(None in folder for folder in counted):
         raise ValueError(f"{', '.join(folders)} must have few values, and no nulls")
@@ -110,15 +116,29 @@ def _is_among(name: str, values: Collection[object]) -> Column:
     return F.col(name).isin(*values) | (F.col(name).isNull() & F.lit(None in values))
 
 
-def hot_values(df: DataFrame, column: str, rows: int, most: int = _MOST_HOT_VALUES) -> list:
+def least_sample_share() -> float:
+    """The share of its rows that shows a table's hot values, whatever its size."""
+    return min(_LEAST_DRAWS / HOT_ROWS, 1.0)
+
+
+def hot_values(
+    df: DataFrame,
+    column: str,
+    rows: int,
+    most: int = _MOST_HOT_VALUES,
+    draws: DataFrame | None = None,
+) -> list:
     """Estimate from a sample which values are hot among the ``rows`` rows of ``df``.
 
-    Each has more than one in ``most`` of the rows, which bounds their number.
+    Each has more than one in ``most`` of the rows, which bounds their number. A caller who has
+    drawn the ``least_sample_share`` already passes the ``draws``: each value with its ``count``.
     """
     if rows <= HOT_ROWS:
         return []
     threshold = max(HOT_ROWS, rows / most)
-    fraction = min(max(_SAMPLE_ROWS / rows, _LEAST_DRAWS / threshold), 1.0)
-    counts = df.select(column).sample(fraction, seed=0).groupBy(column).count()
-    hot = counts.where(F.col("count") > fraction * threshold)
+    fraction = least_sample_share()
+    if draws is None:
+        fraction = min(max(_SAMPLE_ROWS / rows, _LEAST_DRAWS / threshold), 1.0)
+        draws = df.select(column).sample(fraction, seed=0).groupBy(column).count()
+    hot = draws.where(F.col("count") > fraction * threshold)
     return [value for value, _ in hot.collect()]

@@ -49,6 +49,11 @@ def require_rows(df: DataFrame, seasons: Sequence[int] | None = None, name: str
             raise QualityError(f"{name} has no rows")
         return total
     counts = dict(row_counts(df.where(F.col("season").isin(*seasons)), ["season"]).collect())
+    return require_seasons(counts, seasons, name)
+
+
+def require_seasons(counts: Mapping[int, int], seasons: Sequence[int], name: str) -> int:
+    """``require_rows`` for rows that have been counted by season already."""
     empty = [str(season) for season in seasons if season not in counts]
     if empty:
         raise QualityError(f"{name} has no rows for season {', '.join(empty)}")

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from hooplake.operators.filters import seasons_until
 from hooplake.plans.bronze import land_archives, read_bronze
-from hooplake.plans.gold import require_publishable, write_gold
+from hooplake.plans.gold import player_census, require_publishable, write_gold
 from hooplake.plans.silver import bronze_to_silver
 from hooplake.schemas import CSV_KINDS, FIRST_SEASON, PLAYERS, TEAMS, Dataset
 from hooplake.session import run_together
 from hooplake.sources.archives import latest_download_month
 from hooplake.sources.lake import Lake, Progress
 from hooplake.sources.readers import scan_dataset
+from hooplake.sources.storage import cached
 
 
 def refresh_gold_stepwise(
@@ -32,20 +33,26 @@ def refresh_gold_stepwise(
     """
     spark = players.sparkSession
     progress = Progress(spark, lake.state(f"refresh/{run_id}") if run_id else None)
-    tables = [(players, PLAYERS), (teams, TEAMS)]
-    sizes = run_together(spark, *[partial(require_publishable, *t, seasons) for t in tables])
 
-    def write(silver: DataFrame, dataset: Dataset, rows: int, step: range) -> None:
+    def check(silver: DataFrame, dataset: Dataset, census: DataFrame | None) -> int:
+        return require_publishable(silver, dataset, seasons, census)
+
+    def write(
+        silver: DataFrame, dataset: Dataset, census: DataFrame | None, rows: int, step: range
+    ) -> None:
         progress.once(
             f"gold-{dataset.name}-{step[0]}-{step[-1]}",
-            lambda: write_gold(silver, dataset, lake.gold(dataset.name), step, rows),
+            lambda: write_gold(silver, dataset, lake.gold(dataset.name), step, rows, census),
         )
 
-    length = seasons_per_step or len(seasons)
-    for start in range(0, len(seasons), length):
-        step = seasons[start : start + length]
-        run_together(spark, *[partial(write, *t, rows, step) for t, rows in zip(tables, sizes)])
-        yield step
+    with cached(player_census(players, seasons)) as census:
+        tables = [(players, PLAYERS, census), (teams, TEAMS, None)]
+        sizes = run_together(spark, *[partial(check, *t) for t in tables])
+        length = seasons_per_step or len(seasons)
+        for start in range(0, len(seasons), length):
+            step = seasons[start : start + length]
+            run_together(spark, *[partial(write, *t, rows, step) for t, rows in zip(tables, sizes)])
+            yield step
 
 
 def refresh_gold(

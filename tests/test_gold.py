@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from hooplake.operators import joins
 from hooplake.operators.quality import QualityError
 from hooplake.plans import current_stints, gold, marts, refresh
 from hooplake.queries.gold import monthly_refresh_end_to_end
@@ -105,6 +106,36 @@ def test_one_empty_season_keeps_everything_from_being_written(spark, lake, playe
     assert data_files(lake.root) == before
 
 
+@pytest.mark.parametrize(("small_write_rows", "passes"), [(gold.SMALL_WRITE_ROWS, 2), (0, 3)])
+def test_a_refresh_counts_samples_and_finds_trades_in_one_pass(
+    spark, lake, players, teams, monkeypatch, small_write_rows, passes
+):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    monkeypatch.setattr(gold, "SMALL_WRITE_ROWS", small_write_rows)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    source = spark.sparkContext.parallelize(players.collect(), 2).map(counted)
+    refresh.refresh_gold(spark.createDataFrame(source, players.schema), teams, lake, SEASONS)
+    assert_rows(flags(stored(spark, lake)), FLAGGED)
+    assert rows_read.value == passes * len(TRADES)
+
+
+def test_a_refresh_refuses_players_without_keys_or_stints(lake, players, teams):
+    only_combined = players.withColumn("team", F.expr("if(season = 2025, '2TM', team)"))
+    for snapshot, message in [
+        (players.drop("player_id", "age"), "missing columns: player_id, age"),
+        (players.limit(0), "playerdata has no rows for season 2024, 2025"),
+        (only_combined, "playerdata has no rows for season 2025"),
+    ]:
+        with pytest.raises(QualityError, match=message):
+            refresh.refresh_gold(snapshot, teams, lake, SEASONS)
+    assert not data_files(lake.root)
+
+
 def test_a_restart_writes_only_what_is_left(spark, lake, players, teams):
     arguments = (players, teams, lake, SEASONS, "nightly", 1)
     assert next(refresh.refresh_gold_stepwise(*arguments)) == range(2024, 2025)

@@ -205,6 +205,21 @@ def test_large_gold_is_flagged_and_written_evenly_in_one_shuffle_of_its_rows(
     assert source and way_of_the_rows.count("Exchange") == 1
 
 
+def test_a_census_is_small_and_still_spreads_hot_players(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1_000)
+    monkeypatch.setattr(joins, "FILE_ROWS", 2_000)
+    monkeypatch.setattr(gold, "SMALL_WRITE_ROWS", 0)
+    silver, seasons, path = snapshot_of_copies(spark), range(2025, 2026), lake.gold(PLAYERS.name)
+    census = gold.player_census(silver, seasons)
+    assert census.count() < 1_000
+    assert gold.require_publishable(silver, PLAYERS, seasons, census) == 15_997
+    with temporary_settings(spark, TINY_CLUSTER):
+        gold.write_gold(silver, PLAYERS, path, seasons, 15_997, census)
+    assert_rows(spark.read.parquet(path).groupBy("changed_team").count(), [(1, 4_000), (0, 11_997)])
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(path)]
+    assert len(sizes) == 8 and max(sizes) < 2_200
+
+
 @pytest.mark.parametrize("hot_players", [(), (None, "hot")])
 def test_gold_by_folder_has_the_rows_of_plain_gold(spark, any_dir, monkeypatch, hot_players):
     monkeypatch.setattr(joins, "FILE_ROWS", 25)
