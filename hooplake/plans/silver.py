@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.measures import all_present
 from hooplake.operators.cleansing import deduplicate, drop_missing, enforce_schema
 from hooplake.operators.filters import filter_month, lookup_rows, partition_values
+from hooplake.operators.joins import MOST_HOT_IN_FOLDERS, hot_values
 from hooplake.operators.quality import QualityError, require_schema, row_counts
 from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE, GAMES, PLAYERS, TEAMS, Dataset
 from hooplake.session import run_together
@@ -24,6 +25,11 @@ from hooplake.sources.raw_files import parse_csv_files, parse_game_logs
 from hooplake.sources.storage import Staged
 from hooplake.sources.writers import replace_table, write_silver
 
+# A task that settles repeated keys and writes the winners gets about this many lines.
+TASK_LINES = 100_000
+# Whole folders load the tasks evenly only if at least this many fit into each.
+_TASK_FOLDERS = 8
+
 
 class NothingLeft(QualityError):
     """Cleaning left a dataset without rows."""
@@ -52,17 +58,20 @@ def bronze_to_silver(
         for number, kind in enumerate(CSV_KINDS[dataset.name])
     }
     with stage_lines(csv_lines(filter_month(files, month), dataset)) as lines:
+        folders = row_counts(usable(lines), dataset.partition_by)
+        rows, largest = folders.agg(F.sum("row_count"), F.max("row_count")).fillna(0).first()
         table = (
-            usable(lines)
-            .groupBy(*dataset.key)
+            _by_folder(usable(lines), dataset, precedence, rows, largest)
+            .groupBy(*_folders_first(dataset))
             .agg(*[winner.alias(kind) for kind, winner in winners.items()])
             .select(*dataset.key, *[f"{kind}.*" for kind in winners])
             .select(*dataset.schema.names)
         )
         table = impute(table) if impute else table
-        write = partial(write_silver, table, lake, month, dataset.name, dataset.partition_by)
+        target = (lake, month, dataset.name, dataset.partition_by)
+        write = partial(write_silver, table, *target, clustered=impute is None)
         rejects = lake.quarantine(dataset.name, month)
-        _store(lines.drop("ingest_date"), rejects, table, dataset, write)
+        _store(lines.drop("ingest_date"), rejects, table, dataset, write, rows)
 
 
 def games_to_silver(files: DataFrame, lake: Lake, precedence: str = "file_id") -> None:
@@ -76,7 +85,7 @@ def games_to_silver(files: DataFrame, lake: Lake, precedence: str = "file_id") -
         reports = usable(lines).select(*GAMES.schema.names, *latest)
         games = deduplicate(reports, GAMES.key, ["revision", *latest]).drop(*latest)
         write = partial(replace_table, games, lake.silver_table(GAMES.name), GAMES.partition_by)
-        _store(lines, lake.quarantine(GAMES.name), games, GAMES, write)
+        _store(lines, lake.quarantine(GAMES.name), games, GAMES, write, usable(lines).count())
 
 
 def all_to_silver(
@@ -158,14 +167,45 @@ def _require_key(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return lines.withColumn("problem", F.coalesce("problem", unkeyed))
 
 
+def _folders_first(dataset: Dataset) -> list[str]:
+    return list(dict.fromkeys([*dataset.partition_by, *dataset.key]))
+
+
+def _by_folder(
+    lines: DataFrame, dataset: Dataset, precedence: str, rows: int, largest: int
+) -> DataFrame:
+    """Bring each of the ``rows`` usable lines to the task that writes its key's file.
+
+    The columns that name the folders are part of the key, so this one shuffle also serves to settle
+    repeated keys. Unless even the ``largest`` folder is small, the tasks get equal ranges of keys
+    instead of whole folders, and a much-repeated key is first reduced where it is read.
+    """
+    # No key is null here. Once Spark knows that, it does not sort the rows again to write them.
+    lines = lines.fillna("", dataset.partition_by)
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, rows // TASK_LINES)
+    if largest * _TASK_FOLDERS <= TASK_LINES:
+        return lines.repartition(tasks, *dataset.partition_by)
+    digest = F.xxhash64(*dataset.key)
+    if hot := hot_values(lines.select(digest.alias("key")), "key", rows, MOST_HOT_IN_FOLDERS):
+        repeats = lines.where(digest.isin(hot))
+        latest = deduplicate(repeats, [*dataset.key, "file_name"], [precedence, "line_no"])
+        lines = lines.where(~digest.isin(hot)).union(latest)
+    return lines.repartitionByRange(tasks, *_folders_first(dataset))
+
+
 def _store(
-    lines: DataFrame, rejects: str, table: DataFrame, dataset: Dataset, write: Callable[[int], None]
+    lines: DataFrame,
+    rejects: str,
+    table: DataFrame,
+    dataset: Dataset,
+    write: Callable[[int], None],
+    rows: int,
 ) -> None:
     """Quarantine the bad lines and, beside that, check and write the table made of the others."""
 
     def check_and_write() -> None:
         require_schema(table, dataset.schema)
-        if not (rows := usable(lines).count()):
+        if not rows:
             raise NothingLeft(f"no usable {dataset.name} row is left after cleaning")
         write(rows)
 

@@ -10,11 +10,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.operators.filters import values_if_few
 from hooplake.operators.joins import broadcast_if_few
 from hooplake.operators.quality import QualityError
 from hooplake.schemas import CSV_KINDS, GAME_LOG_FILE
 from hooplake.session import temporary_settings
 from hooplake.sources.file_tree import file_content, list_tree, tasks_can_open
+from hooplake.sources.raw_files import LARGE_FEEDS
 from hooplake.sources.storage import Location, StoredFile, scratch_folder, small_table
 
 _RAW_NAMES = {GAME_LOG_FILE, *(kind.file_name for kinds in CSV_KINDS.values() for kind in kinds)}
@@ -22,6 +24,8 @@ _RAW_PATH = re.compile(r"(?:(.*?)/)??(?:bronze/stats/)?ingest_date=([^/]*)/([^/]
 _RAW_LABELS = "feed STRING, ingest_date STRING, file_name STRING"
 
 _TASK_BYTES = 32 << 20
+# A larger file would hold up the task that reads it, if that task also had to parse it.
+_SMALL_FILE_BYTES = _TASK_BYTES // 4
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -57,7 +61,9 @@ def scan_raw_folder(spark: SparkSession, path: str) -> DataFrame:
     largest = groups.agg(F.max("size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, largest // _TASK_BYTES)
     body = file_content(root, "path").cast("string")
-    return listing.repartition(tasks, "path").withColumn("body", body).drop("path", "size")
+    files = listing.repartition(tasks, "path").withColumn("body", body).drop("path", "size")
+    large_feeds = values_if_few(listing.where(F.col("size") > _SMALL_FILE_BYTES), "feed")
+    return files if large_feeds is None else files.withMetadata("body", {LARGE_FEEDS: large_feeds})
 
 
 def _raw_labels(path: str) -> dict[str, str] | None:

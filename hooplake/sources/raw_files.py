@@ -17,6 +17,10 @@ from hooplake.schemas import CsvKind
 
 PIECE_LINES = 2_000
 
+# A reader that has dealt its files out to tasks says so in the metadata of ``body``: under this
+# name it lists the feeds that have a file too large for one task.
+LARGE_FEEDS = "large_feeds"
+
 GAME_LOG_SCHEMA = """
     game_id BIGINT, revision INT, lg STRING, season INT, game_date STRING,
     home STRUCT<team: STRING, pts: INT>, away STRUCT<team: STRING, pts: INT>, possessions INT
@@ -27,7 +31,8 @@ def _in_pieces(files: DataFrame, lines: Column) -> DataFrame:
     """Replace ``body`` by pieces of ``lines``, each with the number of lines ``skipped`` before it.
 
     Parsing costs far more than moving the text, so the pieces are dealt out to all tasks. A file
-    that holds much of the data is then no slower than many small ones.
+    that holds much of the data is then no slower than many small ones. Small files that their
+    reader has dealt out already stay where they are.
     """
     pieces = f"""inline(transform(
         sequence(0, size(lines) - 1, {PIECE_LINES}),
@@ -35,7 +40,16 @@ def _in_pieces(files: DataFrame, lines: Column) -> DataFrame:
     ))"""
     others = [quoted(name) for name in files.drop("body").columns]
     cut = files.withColumn("lines", lines).selectExpr(*others, pieces)
-    return cut.repartition(F.xxhash64(*others, "skipped"))
+    by_piece = F.xxhash64(*others, "skipped")
+    large_feeds = files.schema["body"].metadata.get(LARGE_FEEDS)
+    if large_feeds is None or "feed" not in files.columns:
+        return cut.repartition(by_piece)
+    if not large_feeds:
+        return cut
+    is_large = F.col("feed").isin(large_feeds).eqNullSafe(True)
+    # With a set number of tasks, pieces that compress well are not merged into one task again.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut.where(~is_large).union(cut.where(is_large).repartition(tasks, by_piece))
 
 
 def _numbered_lines(files: DataFrame, lines: Column) -> DataFrame:

@@ -44,12 +44,17 @@ def _overwrite(df: DataFrame, path: str, by: Sequence[str], mode: str) -> None:
 
 
 def replace_table(
-    df: DataFrame, path: str, by: Sequence[str] = (), rows: int | None = None
+    df: DataFrame,
+    path: str,
+    by: Sequence[str] = (),
+    rows: int | None = None,
+    clustered: bool = False,
 ) -> None:
     """Make ``df`` the whole content of a table. ``rows`` bounds its size, if that is known.
 
     The rows are written beside the table and take its place only once they are complete, so a
     failed write leaves it as it was. The earlier content is kept in the sibling ``_replaced``.
+    Rows that are already ``clustered`` by folder are written as they lie, without a shuffle.
     """
     spark = df.sparkSession
     table = Location(spark, path)
@@ -58,7 +63,7 @@ def replace_table(
     written, now = incoming / "rows", datetime.now(timezone.utc)
     earlier = Location(spark, f"{parent}/_replaced/{name}-{now:%Y%m%dT%H%M%S.%f}")
     try:
-        _overwrite(_clustered(df, by, rows), written.path, by, "static")
+        _overwrite(df if clustered else _clustered(df, by, rows), written.path, by, "static")
         record_schema(spark, written.path, df.schema)
         if table.exists():
             table.move_to(earlier)
@@ -89,6 +94,7 @@ def write_silver(
     dataset: str,
     by: Sequence[str] = (),
     rows: int | None = None,
+    clustered: bool = False,
 ) -> None:
     """Replace one month of one Silver dataset, unless a stream keeps that month.
 
@@ -103,7 +109,7 @@ def write_silver(
         if not df.select(name).where(unfit).isEmpty():
             short = F.when(unfit, F.concat(F.lit("~"), F.md5(name))).otherwise(F.col(name))
             df = df.withColumns({name: short, name + IN_FULL: F.when(unfit, F.col(name))})
-    replace_table(df, path, by, rows)
+    replace_table(df, path, by, rows, clustered)
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:

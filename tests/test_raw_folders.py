@@ -5,10 +5,13 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from hooplake.plans.silver import csv_lines
 from hooplake.schemas import GAME_LOG_FILE, PLAYERS
+from hooplake.session import temporary_settings
 from hooplake.sources.folders import scan_raw_folder
+from hooplake.sources.raw_files import parse_csv_files
 from hooplake.sources.storage import Location
 from tests.support import assert_rows, executed_plan
 
@@ -120,6 +123,26 @@ def test_parsing_reads_each_file_once(spark, tmp_path):
     assert plan.count("read_files(") == 1
 
 
+def test_small_files_are_parsed_where_they_are_read(spark, tmp_path):
+    folder = write_files(tmp_path, {f"ingest_date=2026-01/{PLAYER_FILE}": b"text"})
+    plan = executed_plan(csv_lines(scan_raw_folder(spark, folder), PLAYERS))
+    after_reading, reading, _ = plan.partition("read_files(")
+    assert reading and "Exchange" not in after_reading
+
+
+def test_only_a_large_file_is_dealt_out_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hooplake.sources.folders._SMALL_FILE_BYTES", 100_000)
+    sizes = {"large": 50_000, "small": 10_000}
+    bodies = {feed: b"a,b\n" + b"1,2\n" * lines for feed, lines in sizes.items()} | {"empty": b""}
+    write_files(tmp_path, {f"{f}/ingest_date=2026-01/{PLAYER_FILE}": b for f, b in bodies.items()})
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = parse_csv_files(scan_raw_folder(spark, str(tmp_path)), ["b"])
+        tasks = lines.groupBy("feed", F.spark_partition_id()).count()
+        found = dict(tasks.groupBy("feed").agg(F.collect_list("count")).collect())
+    assert found["small"] == [10_000] and found["empty"] == [1]
+    assert sum(found["large"]) == 50_000 and max(found["large"]) < 25_000
+
+
 def test_files_larger_than_the_buffers_come_through_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("hooplake.sources.file_tree._BUFFER_ROWS", 3)
     monkeypatch.setattr("hooplake.sources.file_tree._BUFFER_BYTES", 2)

@@ -5,9 +5,11 @@ import re
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hooplake.operators import joins
 from hooplake.operators.cleansing import impute_missing
 from hooplake.operators.quality import QualityError
 from hooplake.plans import silver
@@ -181,6 +183,37 @@ def test_a_team_found_in_only_one_kind_of_file_is_kept(spark, lake):
     assert_rows(teams, [("The BOS", True, 82), ("The LAL", False, None), ("The MIA", None, 3)])
 
 
+@pytest.mark.parametrize("task_lines", [1_000, 1])
+def test_one_shuffle_and_one_sort_settle_keys_and_fill_folders(
+    spark, lake, write_plans, monkeypatch, task_lines
+):
+    monkeypatch.setattr(silver, "TASK_LINES", task_lines)
+    rows = [stint(player, 2025, "BOS", pts=pts) for pts in (1, 2) for player in ("a", "b", None)]
+    stored = clean(spark, lake, [csv_file(1, PLAYER_CSV, rows)])
+    assert_rows(stored.select("player_id", "pts"), [("a", 2.0), ("b", 2.0)])
+    [plan] = [plan for plan in write_plans if "max_by" in plan]
+    assert plan.count("Exchange") == 1
+    assert re.findall(r"Sort \[(\w+)#[^,]*, (\w+)#", plan) == [("season", "team")]
+
+
+def test_a_crowded_folder_is_split_and_a_hot_key_is_reduced_first(
+    spark, lake, write_plans, monkeypatch
+):
+    monkeypatch.setattr(silver, "TASK_LINES", 200)
+    monkeypatch.setattr(joins, "HOT_ROWS", 200)
+    others = [club(f"C{n}", 2025, w=n) for n in range(1_000)] + [club("BOS", None)]
+    files = [
+        csv_file(3, RATINGS_CSV, [club("BOS", 2025, w=n) for n in range(300)]),
+        csv_file(2, RATINGS_CSV, [*others, club("BOS", 2025, w=-1)]),
+        csv_file(1, PER_GAME_CSV, [club("BOS", 2025, g=n) for n in range(83)]),
+    ]
+    teams = clean(spark, lake, files, TEAMS).select("team", "w", "g")
+    assert_rows(teams, [("The BOS", 299, 82), *[(f"The C{n}", n, None) for n in range(1_000)]])
+    assert max(pq.read_metadata(file).num_rows for file in data_files(lake.silver)) < 400
+    [plan] = [plan for plan in write_plans if "max_by" in plan]
+    assert "partial_max_by" in plan.partition("Exchange rangepartitioning")[2]
+
+
 def test_games_keep_their_latest_revision_whole(spark, lake):
     def rebuild(*files):
         silver.games_to_silver(frame(spark, BRONZE_FILES, files), lake)
